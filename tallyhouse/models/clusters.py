@@ -33,7 +33,8 @@ class ClusterModel:
         if count == 0:
             return untrained
         points = untrained._standardise(customers).select(F.array(*_COORDINATES).alias("features"))
-        centres = KMeans(k=clusters, seed=seed, maxIter=60, tol=3e-3).fit(points).clusterCenters()
+        # The block solver fails when there are fewer distinct points than clusters.
+        centres = KMeans(k=clusters, seed=seed, maxIter=60, tol=3e-3, solver="row").fit(points).clusterCenters()
         return cls(*scaling, sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1]))
 
     def predict(self, customers: DataFrame) -> DataFrame:

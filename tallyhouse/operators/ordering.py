@@ -33,8 +33,8 @@ def cumulate(
     sums = {"rows": F.expr("count(*)"), **{name: F.sum(name) for name in amounts}}
     part = ["_slice", *within]
 
-    group = Window.partitionBy(*within)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    group = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         sliced.groupBy(*part)
         .agg(*(value.alias(f"_{name}") for name, value in sums.items()))

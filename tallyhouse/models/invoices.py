@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.operators.ordering import cumulate
 from tallyhouse.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def unusual_invoices(silver: DataFrame, prior_invoices: int = 5, threshold: floa
 
     reasons = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS trait)" for name in traits)
     scored = (
-        join_null_safe(invoices, customers, ["customer_id"])
+        join_null_safe(invoices, size_checked(customers), ["customer_id"])
         .withColumns(deviations)
         .selectExpr(
             *_INVOICE,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.sources.scratch import materialize
 
 # A node with more edges than this has them dealt out to several tasks.
@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component in ``merge``, where they have one."""
     names = merge.selectExpr(f"node AS {column}", "component AS _merged")
-    return join_null_safe(rows, names, [column], "left").withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    renamed = join_null_safe(rows, names, [column], "left")
+    return renamed.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
 def page_rank(
@@ -57,32 +58,35 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank over ``item, partner, weight`` edges, as ``node, degree, total_weight, score``.
 
-    The edges are partitioned and cached once; only scores move in each iteration.
+    The edges are reduced to numbers, partitioned and cached once; only scores move in an iteration.
     """
-    arcs = _both_directions(materialize(edges), "weight")
-    totals = (F.expr("count(*) AS degree"), F.expr("sum(weight) AS total_weight"))
-    nodes = materialize(arcs.groupBy("node").agg(*totals))
-    node_count, widest = nodes.selectExpr("greatest(count(*), 1)", "coalesce(max(degree), 0)").first()
-
-    has_hubs = widest > shard_size
-    shards = f"(degree + {shard_size - 1}) div {shard_size}"
-    key = ["node", "shard"] if has_hubs else ["node"]
-    if has_hubs:
-        with_degree = join_null_safe(arcs, nodes, ["node"])
-        arcs = with_degree.selectExpr(*arcs.columns, f"pmod(xxhash64(neighbour), {shards}) AS shard")
-
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arcs = arcs.repartition(partitions, *key).persist()
-    new_score = ((1 - damping) / node_count + damping * F.expr("sum(weight * flow)")).alias("score")
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    named_arcs = _both_directions(materialize(edges), "weight")
+    # The checkpoint behind the size check also fixes the numbers, so that a retry cannot change them.
+    nodes = size_checked(
+        named_arcs.groupBy("node")
+        .agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS total_weight"))
+        .selectExpr("*", "monotonically_increasing_id() AS id", f"(degree - 1) div {shard_size} + 1 AS shards")
+    )
+    node_count, has_hubs = nodes.selectExpr("greatest(count(*), 1)", "max(shards) > 1").first()
+    key, target = (["id", "shard"], ["target", "target_shards"]) if has_hubs else (["id"], ["target"])
+
+    arcs = (
+        named_arcs.join(nodes, "node")
+        .join(nodes.selectExpr("node AS neighbour", "id AS target", "shards AS target_shards"), "neighbour")
+        .withColumn("shard", F.expr("pmod(xxhash64(target), shards)"))
+        .selectExpr(*key, *target, "weight / total_weight AS share")
+        .repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+        .persist()
+    )
+    new_score = ((1 - damping) / node_count + damping * F.expr("sum(share * score)")).alias("score")
+    each_shard = ["explode(sequence(0L, target_shards - 1)) AS shard"] if has_hubs else []
     try:
-        for done in range(1, iterations + 1):
-            shard = [f"explode(sequence(0L, {shards} - 1)) AS shard"] if has_hubs else []
-            flows = scores.selectExpr("node", "score / total_weight AS flow", *shard)
-            received = arcs.join(flows.hint("shuffle_hash"), key).selectExpr("neighbour AS node", "weight", "flow")
-            scores = received.groupBy("node").agg(*totals, new_score)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+        scores = materialize(arcs.withColumn("score", F.lit(1 / node_count)).groupBy(*target).agg(new_score))
+        for left in reversed(range(iterations - 1)):
+            sources = scores.selectExpr("target AS id", "score", *each_shard).hint("shuffle_hash")
+            scores = arcs.join(sources, key).groupBy(*target).agg(new_score)
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
     finally:
         arcs.unpersist()
-    return scores
+    return scores.join(nodes, F.expr("target = id")).select("node", "degree", "total_weight", "score")

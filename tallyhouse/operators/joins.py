@@ -1,36 +1,46 @@
-"""Joins on business keys, in which a missing value is a value like any other."""
+"""Joins on business keys, and the choice of how to run them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. The keys come from ``left``.
 
-    There is no hint on purpose: adaptive execution broadcasts a side once it has measured it to be
-    small, and otherwise splits the partitions of hot keys.
+    It also suits keys that may be hot. Adaptive execution splits a skewed partition only if no later
+    step relies on the join's partitioning, and no step can rely on that of a null-safe join.
     """
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     condition = F.expr(" AND ".join(f"{key} <=> _right_{key}" for key in keys))
     return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
-def broadcast_hint_for(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
-    """Measure ``keys``, and return the hint to put on them or any subset: broadcast, or none at all.
+def join_strategy(side: DataFrame) -> Literal["broadcast", "merge"]:
+    """Measure ``side``, and name the join hint for it or any part of it.
 
-    Adaptive execution learns sizes only after it has started to shuffle both sides. When a few
-    keys are looked up in the whole history, measuring first spares that shuffle.
+    Spark's own estimates stem from compressed file sizes and can pick the wrong side, and adaptive
+    execution learns better only after it has shuffled both. Beyond the limit, the answer is a
+    sort-merge join, which spills to disk and whose hot keys adaptive execution splits.
     """
-    row_bytes = " + ".join(f"16 + coalesce(octet_length(CAST({name} AS string)), 0)" for name in keys.columns)
-    size = keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return F.broadcast if size <= max_bytes else lambda side: side
+    row_bytes = " + ".join(f"16 + coalesce(octet_length(CAST(`{name}` AS string)), 0)" for name in side.columns)
+    size = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
+    return "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+
+
+def size_checked(side: DataFrame) -> DataFrame:
+    """The smaller side of a join, computed once and marked for broadcast only if it measures small."""
+    side = materialize(side)
+    return side.hint(join_strategy(side))
 
 
 def stack_rows(*parts: DataFrame) -> DataFrame:

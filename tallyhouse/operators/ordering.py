@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.sources.scratch import materialize
 
 
@@ -92,8 +92,21 @@ def with_dense_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """
     values = _one_row_per_measure(materialize(rows), measures)
     ranks = cumulate(values.select("_measure", "_value").distinct(), [F.asc_nulls_last("_value")], ["_measure"])
-    ranked = join_null_safe(values, ranks.withColumnRenamed("running_rows", "_result"), ["_measure", "_value"])
-    return _one_column_per_measure(ranked, rows.columns, measures)
+    ranks = size_checked(ranks.selectExpr("_measure", "_value", "running_rows AS _result"))
+    return _one_column_per_measure(join_null_safe(values, ranks, ["_measure", "_value"]), rows.columns, measures)
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int, position: str | None = None
+) -> DataFrame:
+    """The first ``size`` rows of each group, numbered from 1 in the column ``position`` if one is named.
+
+    This needs no slices: Spark applies a small limit in every map task, so a huge group is cut down
+    before the shuffle.
+    """
+    numbered = rows.withColumn("_position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    first = numbered.where(f"_position <= {size}")
+    return first.withColumnRenamed("_position", position) if position else first.drop("_position")
 
 
 def _one_row_per_measure(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:

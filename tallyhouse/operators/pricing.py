@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window, day_of, month_start, week_start
 from tallyhouse.functions.money import exact_price, rounded_ratio, total
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.operators.ordering import cumulate
 from tallyhouse.operators.series import fill_gaps, validity_periods
 from tallyhouse.operators.silver import LINE_KEY, product_lines
@@ -30,7 +30,7 @@ def price_outliers(silver: DataFrame, factor: int = 5, min_lines: int = 5) -> Da
     direction = f"""
         CASE WHEN price >= {factor} * median_price THEN 'high' WHEN {factor} * price <= median_price THEN 'low' END"""
     return (
-        join_null_safe(lines, medians, ["stock_code"])
+        join_null_safe(lines, size_checked(medians), ["stock_code"])
         .selectExpr(*LINE_KEY, "invoice_date", "unit_price", "median_price", f"{direction} AS direction")
         .where("direction IS NOT NULL")
     )

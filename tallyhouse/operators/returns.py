@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import minute_number
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators.cleaning import clean_movements
-from tallyhouse.operators.joins import join_null_safe, stack_rows
+from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
 from tallyhouse.operators.silver import LINE_KEY, to_silver
+from tallyhouse.sources.scratch import materialize
 
 _PURCHASE = ("customer_id", "stock_code")
 
@@ -26,7 +27,7 @@ def silver_movements(raw: DataFrame) -> DataFrame:
 def _sales_of_returned_goods(movements: DataFrame, returns: DataFrame) -> DataFrame:
     """Most goods never come back; leaving their sales out first makes the later shuffles small."""
     sales = movements.where("NOT is_return AND stock_code IS NOT NULL")
-    return join_null_safe(sales, returns.select(*_PURCHASE).distinct(), _PURCHASE, "semi")
+    return join_null_safe(sales, size_checked(returns.select(*_PURCHASE).distinct()), _PURCHASE, "semi")
 
 
 def match_returns(movements: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def match_returns(movements: DataFrame) -> DataFrame:
     and the latest sale is carried forward. No return is ever paired with every earlier sale.
     """
     instant = (*_PURCHASE, "invoice_date")
-    returns = movements.where("is_return")
+    returns = materialize(movements.where("is_return").select(*LINE_KEY, "invoice_date", "quantity", "total_price"))
     sales = _sales_of_returned_goods(movements, returns).selectExpr(
         *instant, "struct(invoice_no IS NULL AS unnumbered, invoice_no, invoice_date, quantity) AS sale"
     )
     timeline = (
-        stack_rows(sales, returns.select(*instant, "is_return"))
+        stack_rows(sales, returns.selectExpr(*instant, "true AS is_return"))
         .groupBy(*instant)
         .agg(F.expr("min(sale) AS sale"), F.expr("max(is_return) AS has_return"))
     )

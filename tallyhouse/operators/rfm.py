@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import SEGMENTS, Segments, customer_segment
 from tallyhouse.functions.money import rounded_ratio
-from tallyhouse.operators.joins import broadcast_hint_for, join_null_safe, stack_rows
+from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
 from tallyhouse.operators.ordering import with_tiles
 from tallyhouse.sources.scratch import materialize
 
@@ -51,8 +51,7 @@ def customer_totals(silver: DataFrame) -> DataFrame:
 
 def updated_totals(earlier: DataFrame, silver: DataFrame, changed_lines: DataFrame) -> DataFrame:
     """``customer_totals`` taken anew for the accounts in ``changed_lines``, and from ``earlier`` for the rest."""
-    accounts = materialize(changed_lines.select("customer_id").distinct())
-    accounts = broadcast_hint_for(accounts)(accounts)
+    accounts = size_checked(changed_lines.select("customer_id").distinct())
     return stack_rows(
         earlier.select(*CUSTOMER_KEY, *_TOTALS).join(accounts, "customer_id", "anti"),
         customer_totals(join_null_safe(silver, accounts, ["customer_id"], "semi")),

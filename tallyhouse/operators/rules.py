@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import OTHER_SEGMENT, PRODUCT, CategoryRule, first_match
+from tallyhouse.operators.joins import join_null_safe, size_checked
 
 # Up to this many rules become one CASE expression, which needs no shuffle.
 MAX_INLINE_RULES = 200
@@ -59,7 +60,7 @@ def _match_by_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.min("rule").alias("_rule"))
     )
-    return lines.join(winners, "stock_code", "left").select(*lines.columns, "_rule")
+    return join_null_safe(lines, size_checked(winners), ["stock_code"], "left")
 
 
 def segment_by_rules(scored: DataFrame, rules: DataFrame) -> DataFrame:

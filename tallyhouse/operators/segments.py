@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of, month_start
 from tallyhouse.functions.labels import SEGMENTS, UNSCORED_SEGMENT, Segments
 from tallyhouse.functions.money import ratio, total
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, size_checked
+from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.rfm import CUSTOMER_KEY, rfm_scores, with_segment
 from tallyhouse.operators.series import validity_periods
 from tallyhouse.operators.silver import product_lines
@@ -93,23 +94,22 @@ def segment_migration(silver: DataFrame, days: int = 90, segments: Segments = SE
 
 def segment_top_products(silver: DataFrame, customers: DataFrame, size: int = 10) -> DataFrame:
     """Each segment's best sellers. ``lift`` is their share there over their share in all segments."""
-    purchases = product_lines(silver).groupBy(*CUSTOMER_KEY, "stock_code").agg(total("total_price").alias("revenue"))
+    segments = size_checked(customers.select(*CUSTOMER_KEY, "customer_segment"))
     sales = materialize(
-        join_null_safe(purchases, customers.select(*CUSTOMER_KEY, "customer_segment"), CUSTOMER_KEY)
+        join_null_safe(product_lines(silver), segments, CUSTOMER_KEY)
         .groupBy("customer_segment", "stock_code")
-        .agg(F.expr("sum(revenue) AS revenue"), F.expr("count(DISTINCT customer_id) AS buyers"))
-    )
-    # The rank limit is applied in every map task, so a segment's whole range is never shuffled.
-    best_first = Window.partitionBy("customer_segment").orderBy(F.desc("revenue"), "stock_code")
-    best = (
-        sales.where("revenue > 0")
-        .withColumn("product_rank", F.row_number().over(best_first))
-        .where(F.col("product_rank") <= size)
+        .agg(total("total_price").alias("revenue"), F.expr("count(DISTINCT customer_id) AS buyers"))
     )
+    best_first = [F.desc("revenue"), "stock_code"]
+    best = top_per_group(sales.where("revenue > 0"), ["customer_segment"], best_first, size, "product_rank")
+    segment_totals = sales.groupBy("customer_segment").agg(F.expr("sum(revenue) AS segment_revenue"))
     lift = ratio("revenue", "segment_revenue") / ratio("code_revenue", "all_revenue")
     return (
-        best.join(sales.groupBy("customer_segment").agg(F.expr("sum(revenue) AS segment_revenue")), "customer_segment")
-        .join(sales.groupBy("stock_code").agg(F.expr("sum(revenue) AS code_revenue")), "stock_code")
+        sales.groupBy("stock_code")
+        .agg(F.expr("sum(revenue) AS code_revenue"))
+        # There are no more segments than the 125 score codes, which bounds both broadcasts.
+        .join(F.broadcast(best), "stock_code")
+        .join(F.broadcast(segment_totals), "customer_segment")
         .withColumn("all_revenue", sales.agg(F.sum("revenue")).scalar())
         .select("customer_segment", "product_rank", "stock_code", "revenue", "buyers", lift.alias("lift"))
     )

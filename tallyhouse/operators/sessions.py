@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import minute_number
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, size_checked
 
 SESSION_GAP_MINUTES = 30
 
@@ -28,7 +28,7 @@ def buying_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
         "customer_id", "slot", pauses.alias("session_no")
     )
     return (
-        join_null_safe(slotted, numbered, ["customer_id", "slot"])
+        join_null_safe(slotted, size_checked(numbered), ["customer_id", "slot"])
         .groupBy("customer_id", "session_no")
         .agg(
             F.expr("min(invoice_date) AS session_start"),

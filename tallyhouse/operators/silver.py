@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallyhouse.functions.dates import calendar_fields
 from tallyhouse.functions.labels import CATEGORY_RULES, PRODUCT, CategoryRule, product_category
 from tallyhouse.functions.money import line_total
+from tallyhouse.operators.ordering import top_per_group
 
 LINE_KEY = ("invoice_no", "stock_code", "customer_id")
 
@@ -32,13 +33,8 @@ def version_order(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> list[Colum
 
 
 def deduplicate_lines(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
-    """Keep the best version of each line. The others are dropped, not added in.
-
-    Spark applies the limit of one row per key before the shuffle as well as after it, so even a
-    line with countless copies leaves each map task only once.
-    """
-    versions = Window.partitionBy(*key).orderBy(*version_order(lines, key))
-    return lines.withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
+    """Keep the best version of each line. The others are dropped, not added in."""
+    return top_per_group(lines, key, version_order(lines, key), 1)
 
 
 def enrich_transactions(lines: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES) -> DataFrame:

@@ -62,6 +62,7 @@ class Warehouse:
         self.database = database
         self.file_format = file_format
         self.created_at = created_at
+        self._registered: dict[Table, tuple] = {}
 
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
@@ -156,19 +157,27 @@ class Warehouse:
         return rows
 
     def _register(self, table: Table, note: dict) -> None:
+        """Define the table in the catalog if it is new or has changed, and announce its current files."""
         catalog, name = self.spark.catalog, f"`{self.database}`.`{table.name}`"
+        definition = (note["schema"], note["format"])
+        if self._registered.get(table) != definition:
+            self._define(name, table, *definition)
+            self._registered[table] = definition
+        if table.partition_by:
+            catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
+
+    def _define(self, name: str, table: Table, schema: dict, file_format: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        if catalog.tableExists(name):
+        if self.spark.catalog.tableExists(name):
             # Dropping an external table only forgets it; dropping any other would destroy data.
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {name}")
-        columns = StructType.fromJson(note["schema"]).toDDL()
+        columns = StructType.fromJson(schema).toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {note['format']} {partitioning} LOCATION '{location}'")
-        if table.partition_by:
-            catalog.recoverPartitions(name)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {file_format} {partitioning} LOCATION '{location}'")
 
     def _scan(self, table: Table, note: dict) -> DataFrame:
         schema = StructType.fromJson(note["schema"])

@@ -29,8 +29,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # On inputs this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which must make no difference.
             "spark.sql.session.timeZone": "America/New_York",
@@ -59,9 +57,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
+def as_on_a_cluster(configure, monkeypatch):
     """Keep tiny shuffles in several partitions, and join by shuffling, as happens with large data."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", 0)
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tallyhouse.operators import customers, marts, products, rfm
+from tallyhouse.operators import customers, joins, marts, products, rfm
 from tallyhouse.plans.layers import store_silver
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.tables import SILVER
@@ -43,6 +43,28 @@ def test_a_month_of_silver_is_found_by_folder_name(data, warehouse, plan_of):
     assert re.search(r"PartitionFilters: .*year.*month", plan_of(month))
 
 
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_below_the_size_limit(spark, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    side = joins.size_checked(spark.range(2).selectExpr("id", "repeat('x', 1000) AS text"))
+    assert join in plan_of(joins.join_null_safe(spark.range(100), side, ["id"]))
+
+
+def test_a_hot_join_key_is_split_even_when_it_is_grouped_by_next(spark, plan_of, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    lines = spark.range(50_000, numPartitions=8).selectExpr("if(id % 10 = 0, id % 100, NULL) AS account", "id")
+    accounts = spark.range(100).selectExpr("nullif(id, 1) AS account").distinct().hint("merge")
+    totals = joins.join_null_safe(lines, accounts, ["account"]).groupBy("account").sum("id")
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
 @pytest.mark.parametrize(
     "operator",
     [

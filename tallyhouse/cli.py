@@ -17,10 +17,10 @@ from tallyhouse.plans.refresh import refresh_warehouse, warehouse_summary
 from tallyhouse.plans.reporting import REPORTS
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import start_session
-from tallyhouse.sources.inputs import read_lines, stream_feed
+from tallyhouse.sources.inputs import read_source, stream_feed
 from tallyhouse.sources.tables import CUSTOMERS, SILVER
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import customers, layers, revenue
+from tallyhouse.streaming import customers, layers, returns, revenue, sessions
 
 STREAMS = {
     "bronze_ingest": layers.bronze_ingest,
@@ -29,8 +29,8 @@ STREAMS = {
     "hourly_revenue": revenue.hourly_revenue,
     "segment_revenue": revenue.segment_revenue,
     "customer_metrics": customers.customer_metrics,
-    "buying_sessions": customers.buying_sessions,
-    "quick_returns": customers.quick_returns,
+    "buying_sessions": sessions.buying_sessions,
+    "quick_returns": returns.quick_returns,
 }
 
 PREDICTIONS = {
@@ -56,7 +56,7 @@ def ingest(args: argparse.Namespace) -> None:
 def merge(args: argparse.Namespace) -> None:
     """Merge new and corrected lines into silver, and update the daily and customer tables."""
     warehouse, settings = _warehouse(args), _settings(args)
-    delivery = read_lines(warehouse.spark, args.source, args.format, args.extra_fields)
+    delivery = read_source(warehouse.spark, args.source, args.format, args.extra_fields)
     incremental.merge_delivery(warehouse, delivery, settings)
     incremental.catch_up_days(warehouse, settings)
     incremental.catch_up_customers(warehouse, settings)

@@ -29,13 +29,12 @@ def demand_forecast(silver: DataFrame, cutoff: date | None = None, weeks: int =
     The default cutoff holds the latest ``weeks`` back as a test. ``baseline_quantity`` is the last
     week before the cutoff, and each earlier week weighs ``decay`` times the one after it.
     """
-    sales = materialize(
-        silver.groupBy("stock_code", "product_category", day_of().alias("day"), "quantity").agg(F.expr("count(*) AS lines"))
-    )
+    alike = silver.groupBy("stock_code", "product_category", day_of().alias("day"), "quantity")
+    sales = materialize(alike.agg(F.expr("count(*) AS lines")))
     cutoff = cutoff or days_before_latest(sales, "day", 7 * weeks)
     aged = product_lines(sales).withColumn("age", F.expr(f"floor(datediff(DATE '{cutoff}', day) / 7)"))
     aged = aged.withColumn("regular", F.expr(f"lines * least(quantity, {_bulk_limit(aged.where('age >= 0'))})"))
-    season = _season(aged, weeks, decay)
+    season = _season(aged.where("age >= 0"), weeks, decay)
 
     # The weights of a young product sum to less than 1. Two extra empty weeks temper a lucky start.
     level = f"sum(if(age >= 0, regular * pow({decay}, age), 0)) * {1 - decay} / (1 - pow({decay}, max(age) + 3))"
@@ -59,9 +58,9 @@ def _bulk_limit(history: DataFrame) -> int:
     return history.selectExpr(f"CAST(least({limit}, 2147483647) AS int)").first()[0]
 
 
-def _season(aged: DataFrame, weeks: int, decay: float) -> float:
+def _season(history: DataFrame, weeks: int, decay: float) -> float:
     """A year ago, how the coming weeks compared with the smoothed level then; 1 without that much history."""
-    year_ago = aged.selectExpr("regular", f"age - {_WEEKS_PER_YEAR} AS age").where(f"age >= {-min(weeks, _WEEKS_PER_YEAR)}")
+    year_ago = history.selectExpr("regular", f"age - {_WEEKS_PER_YEAR} AS age").where(f"age >= {-weeks}")
     coming, smoothed, oldest = year_ago.selectExpr(
         f"sum(if(age < 0, regular, 0)) / {weeks}", f"sum(if(age >= 0, regular * pow({decay}, age), 0))", "max(age)"
     ).first()

@@ -7,6 +7,8 @@ account a sensible norm until it has a history of its own.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,28 +18,35 @@ from tallyhouse.operators.ordering import cumulate
 from tallyhouse.sources.scratch import materialize
 
 _INVOICE = ("invoice_no", "customer_id")
+_ASPECTS = ("size", "timing", "mix")
+
+
+class _Trait(NamedTuple):
+    """``min_spread`` keeps a trifle from looking dramatic for a very regular customer."""
+
+    name: str
+    aspect: str
+    min_spread: float
+    value: str
+
 
-_TRAITS = {
-    "size": {
-        "value": "log1p(invoice_value)",
-        "lines": "ln(line_count)",
-        "units_per_line": "ln(total_quantity / line_count)",
-    },
-    "timing": {
-        "time_of_day": "hour(invoice_date) + minute(invoice_date) / 60",
-        "weekend": "double(dayofweek(invoice_date) IN (1, 7))",
-    },
-    "mix": {
-        "unfamiliar_products": "unfamiliar_lines / line_count",
-        "price_level": "log1p(double(invoice_value) / total_quantity)",
-    },
-}
+_TRAITS = (
+    _Trait("value", "size", 0.25, "log1p(invoice_value)"),
+    _Trait("lines", "size", 0.25, "ln(line_count)"),
+    _Trait("units_per_line", "size", 0.25, "ln(total_quantity / line_count)"),
+    _Trait("time_of_day", "timing", 0.75, "hour(invoice_date) + minute(invoice_date) / 60"),
+    _Trait("weekend", "timing", 0.3, "double(dayofweek(invoice_date) IN (1, 7))"),
+    # Two extra lines in the denominator: one new product on its own is no new mix.
+    _Trait("unfamiliar_products", "mix", 0.08, "unfamiliar_lines / (line_count + 2)"),
+    _Trait("price_level", "mix", 0.2, "log1p(double(invoice_value) / total_quantity)"),
+)
 
 
 def unusual_invoices(silver: DataFrame, prior_invoices: int = 5, threshold: float = 6.0) -> DataFrame:
-    """Every invoice with its distance from the customer's norm, in standard deviations. Reads twice.
+    """Every invoice with its distance from the customer's norm, in standard deviations.
 
     Args:
+        silver: It is read twice, so pass a stored or materialized table.
         prior_invoices: How many invoices' worth of weight the norm of all customers has.
         threshold: The ``anomaly_score`` from which ``is_unusual`` is set.
 
@@ -45,22 +54,18 @@ def unusual_invoices(silver: DataFrame, prior_invoices: int = 5, threshold: floa
         The invoice's totals, a score each for size, timing and mix, the overall ``anomaly_score``,
         the trait that is furthest off as ``main_reason``, ``is_unusual``, and ``review_rank`` from 1.
     """
-    traits = {name: value for group in _TRAITS.values() for name, value in group.items()}
-    invoices = materialize(_invoices(silver).withColumns({name: F.expr(value) for name, value in traits.items()}))
+    invoices = materialize(_invoices(silver).withColumns({trait.name: F.expr(trait.value) for trait in _TRAITS}))
 
-    moments = [F.expr(f"struct(avg({name}) AS mean, var_pop({name}) AS variance) AS {name}_norm") for name in traits]
-    everybody = invoices.agg(*moments).first()
-    customers = invoices.groupBy("customer_id").agg(F.expr("count(*) AS n"), *moments)
+    norms = [F.expr(f"struct(avg({name}) AS mean, var_pop({name}) AS variance) AS {name}_norm") for name, *_ in _TRAITS]
+    everybody = invoices.agg(*norms).first()
+    customers = size_checked(invoices.groupBy("customer_id").agg(F.expr("count(*) AS n"), *norms))
     deviations = {
-        f"{name}_z": F.expr(_deviation(name, *everybody[f"{name}_norm"], prior_invoices)) for name in traits
+        f"{trait.name}_z": F.expr(_deviation(trait, norm.mean or 0.0, norm.variance or 0.0, prior_invoices))
+        for trait, norm in zip(_TRAITS, everybody)
     }
-
-    def distance(names) -> str:
-        return f"round(sqrt({' + '.join(f'{name}_z * {name}_z' for name in names)}), 6)"
-
-    reasons = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS trait)" for name in traits)
+    reasons = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS trait)" for name, *_ in _TRAITS)
     scored = (
-        join_null_safe(invoices, size_checked(customers), ["customer_id"])
+        join_null_safe(invoices, customers, ["customer_id"])
         .withColumns(deviations)
         .selectExpr(
             *_INVOICE,
@@ -68,8 +73,8 @@ def unusual_invoices(silver: DataFrame, prior_invoices: int = 5, threshold: floa
             "line_count",
             "total_quantity",
             "invoice_value",
-            *(f"{distance(group)} AS {aspect}_score" for aspect, group in _TRAITS.items()),
-            f"{distance(traits)} AS anomaly_score",
+            *(f"{_distance(aspect)} AS {aspect}_score" for aspect in _ASPECTS),
+            f"{_distance(*_ASPECTS)} AS anomaly_score",
             f"greatest({reasons}).trait AS main_reason",
         )
         .withColumn("is_unusual", F.col("anomaly_score") >= threshold)
@@ -81,6 +86,7 @@ def unusual_invoices(silver: DataFrame, prior_invoices: int = 5, threshold: floa
 def _invoices(silver: DataFrame) -> DataFrame:
     """Invoice totals, with the number of lines whose product is on no other invoice of the customer."""
     lines = silver.where("invoice_no IS NOT NULL")
+    # The minimum of a hash keeps this a hash aggregation; that of the text would make Spark sort.
     unfamiliar = (
         lines.groupBy("customer_id", "stock_code")
         .agg(F.expr("count(*) AS invoices"), F.expr("min(xxhash64(invoice_no)) AS invoice_hash"))
@@ -95,15 +101,19 @@ def _invoices(silver: DataFrame) -> DataFrame:
         total("total_price").alias("invoice_value"),
         F.expr("xxhash64(invoice_no) AS invoice_hash"),
     )
-    return totals.join(unfamiliar, ["customer_id", "invoice_hash"], "left").fillna({"unfamiliar_lines": 0})
+    both = totals.join(unfamiliar.hint("merge"), ["customer_id", "invoice_hash"], "left")
+    return both.fillna({"unfamiliar_lines": 0})
 
 
-def _deviation(trait: str, overall_mean: float | None, overall_variance: float | None, prior: int) -> str:
-    """SQL for the standardised distance of ``trait`` from the blended norm of the other ``n - 1`` invoices."""
-    if overall_variance is None or overall_variance < 1e-12:
-        return "0D"
-    own_mean, own_variance = f"{trait}_norm.mean", f"{trait}_norm.variance"
-    mean = f"(n * {own_mean} - {trait} + {prior} * {overall_mean}D) / (n - 1 + {prior})"
-    others_squares = f"greatest(n * {own_variance} - pow({trait} - {own_mean}, 2) * n / greatest(n - 1, 1), 0)"
+def _deviation(trait: _Trait, overall_mean: float, overall_variance: float, prior: int) -> str:
+    """SQL for the standardised distance of a trait from the blended norm of the other ``n - 1`` invoices."""
+    own_mean, own_variance = f"{trait.name}_norm.mean", f"{trait.name}_norm.variance"
+    mean = f"(n * {own_mean} - {trait.name} + {prior} * {overall_mean}D) / (n - 1 + {prior})"
+    others_squares = f"n * {own_variance} - pow({trait.name} - {own_mean}, 2) * n / greatest(n - 1, 1)"
     variance = f"({others_squares} + {prior} * {overall_variance}D) / (greatest(n - 2, 0) + {prior})"
-    return f"({trait} - {mean}) / sqrt({variance})"
+    return f"({trait.name} - {mean}) / sqrt(greatest({variance}, {trait.min_spread**2}D))"
+
+
+def _distance(*aspects: str) -> str:
+    squares = (f"{trait.name}_z * {trait.name}_z" for trait in _TRAITS if trait.aspect in aspects)
+    return f"round(sqrt({' + '.join(squares)}), 6)"

@@ -41,7 +41,8 @@ def customer_snapshots(silver: DataFrame, cutoff: date | None = None, horizon: i
     The default cutoff holds the latest horizon back as a test. Pass the day of the latest sale to
     look into the future instead.
     """
-    visits = materialize(silver.groupBy("customer_id", day_of().alias("day")).agg(total("total_price").alias("revenue")))
+    revenue = total("total_price").alias("revenue")
+    visits = materialize(silver.groupBy("customer_id", day_of().alias("day")).agg(revenue))
     cutoff = cutoff or days_before_latest(visits, "day", horizon)
     aged = (
         visits.selectExpr("*", f"explode(sequence(0, {max(365 // horizon, 1)})) AS periods_back")
@@ -109,8 +110,9 @@ class ValueModel:
 
 def churn_quality(scores: DataFrame) -> dict:
     """Exact area under the ROC curve beside that of recency, and squared error beside the base rate's."""
+    rankings = "stack(2, 'auc', churn_probability, 'recency_auc', double(recency)) AS (name, score)"
     levels = (
-        scores.selectExpr("stack(2, 'auc', churn_probability, 'recency_auc', double(recency)) AS (name, score)", "churned")
+        scores.selectExpr(rankings, "churned")
         .groupBy("name", "score")
         .agg(F.expr("count_if(churned) AS gone"), F.expr("count_if(NOT churned) AS stayed"))
     )

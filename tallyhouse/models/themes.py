@@ -33,22 +33,25 @@ def description_themes(master: DataFrame, themes: int = 24, vocabulary_size: int
             "stock_code", "description", "total_revenue", f"{_WORDS} AS words"
         )
     )
+    columns = ("stock_code", "description", "theme_id", "theme", "total_revenue")
+    no_theme = {"theme_id": F.lit(None).cast("int"), "theme": F.lit(UNTHEMED)}
     weights = dict(_word_weights(products, vocabulary_size).collect())
-    vocabulary = list(weights)
-    has_known_word = F.exists("words", lambda word: word.isin(vocabulary))
-    parts = [products.where(~has_known_word).withColumns({"theme_id": F.lit(None).cast("int"), "theme": F.lit(UNTHEMED)})]
+    if not weights:
+        return products.withColumns(no_theme).select(*columns)
 
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
-        scaler = ElementwiseProduct(scalingVec=Vectors.dense([*weights.values()]), inputCol="present", outputCol="features")
-        vectors = scaler.transform(counter.transform(products.where(has_known_word)))
-        model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="theme_id").fit(vectors)
-        names = [
-            " / ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:3] if centre[index] > 0)
-            for centre in model.clusterCenters()
-        ]
-        parts.append(model.transform(vectors).withColumn("theme", F.get(F.lit(names), "theme_id")))
-    return stack_rows(*parts).select("stock_code", "description", "theme_id", "theme", "total_revenue")
+    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
+    present = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present").transform(products)
+    vectors = ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features").transform(present)
+    has_known_word = F.size(F.unwrap_udt("present")["values"]) > 0
+    known = vectors.where(has_known_word)
+
+    model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="theme_id").fit(known)
+    names = [
+        " / ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:3] if centre[index] > 0)
+        for centre in model.clusterCenters()
+    ]
+    themed = model.transform(known).withColumn("theme", F.get(F.lit(names), "theme_id"))
+    return stack_rows(themed, vectors.where(~has_known_word).withColumns(no_theme)).select(*columns)
 
 
 def _word_weights(products: DataFrame, vocabulary_size: int) -> DataFrame:
@@ -60,7 +63,8 @@ def _word_weights(products: DataFrame, vocabulary_size: int) -> DataFrame:
     """
     variants = products.withColumn("stem", F.regexp_replace("stock_code", r"(?<=\d)\D+$", ""))
     stem_sizes = variants.groupBy("stem").agg(F.expr("count(*) AS variants"))
-    usage = variants.selectExpr("stem", "explode(words) AS word").groupBy("stem", "word").agg(F.expr("count(*) AS users"))
+    words = variants.selectExpr("stem", "explode(words) AS word")
+    usage = words.groupBy("stem", "word").agg(F.expr("count(*) AS users"))
     return (
         join_null_safe(usage, stem_sizes, ["stem"])
         .groupBy("word")

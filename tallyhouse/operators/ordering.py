@@ -33,16 +33,17 @@ def cumulate(
     sums = {"rows": F.expr("count(*)"), **{name: F.sum(name) for name in amounts}}
     part = ["_slice", *within]
 
-    earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    group = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slices = f"PARTITION BY {', '.join(within)} ORDER BY _slice" if within else "ORDER BY _slice"
+    earlier_slices = f"OVER ({slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    all_slices = f"OVER ({slices} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     carried = (
         sliced.groupBy(*part)
         .agg(*(value.alias(f"_{name}") for name, value in sums.items()))
-        .select(
+        .selectExpr(
             *part,
-            F.expr("count(*)").over(group).alias("_slices"),
-            *(F.sum(f"_{name}").over(earlier_slices).alias(f"_before_{name}") for name in sums),
-            *(F.sum(f"_{name}").over(group).alias(f"_overall_{name}") for name in sums),
+            f"count(*) {all_slices} AS _slices",
+            *(f"sum(_{name}) {earlier_slices} AS _before_{name}" for name in sums),
+            *(f"sum(_{name}) {all_slices} AS _overall_{name}" for name in sums),
         )
         .where("_slices > 1")
     )

@@ -14,10 +14,10 @@ from tallyhouse.operators.silver import LINE_KEY, product_lines
 
 
 def price_outliers(silver: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
-    """Lines priced at least ``factor`` times above or below their product's median. Reads twice.
+    """Lines priced at least ``factor`` times above or below their product's median.
 
     The median is exact (the lower middle price) and comes from counts per price, so the lines of a
-    best seller are never sorted.
+    best seller are never sorted. ``silver`` is read twice, so pass a stored or materialized table.
     """
     lines = product_lines(silver).withColumn("price", exact_price())
     histogram = lines.groupBy("stock_code", "price").agg(F.expr("count(*) AS lines"))

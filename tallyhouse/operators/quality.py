@@ -89,6 +89,20 @@ def duplicate_audit(bronze: DataFrame) -> DataFrame:
     )
 
 
+def category_audit(silver: DataFrame) -> DataFrame:
+    """Every stock code that the category rules keep out of the product table, with its revenue.
+
+    The built-in prefixes also catch goods whose code happens to start with D, C or M. Charges have
+    short names for codes, so ``looks_like_product`` marks those with a run of three digits.
+    """
+    charges = silver.where(f"product_category != '{PRODUCT}'").groupBy("stock_code", "product_category")
+    return charges.agg(
+        F.expr("count(*) AS line_count"),
+        total("total_price").alias("total_revenue"),
+        F.expr("stock_code RLIKE '[0-9]{3}' AS looks_like_product"),
+    )
+
+
 def reconcile_revenue(
     bronze: DataFrame, silver: DataFrame, timeseries: DataFrame, geography: DataFrame, days: DataFrame
 ) -> DataFrame:

@@ -62,7 +62,7 @@ def match_returns(movements: DataFrame) -> DataFrame:
     )
 
 
-def quick_returns(movements: DataFrame, hours: int = 168) -> DataFrame:
+def returns_within(movements: DataFrame, hours: int) -> DataFrame:
     """The returns that follow a purchase of the same goods by 0 to ``hours`` hours, inclusive.
 
     Adds ``sale_count`` and ``last_sale_date``. Each sale raises a counter at its own minute and
@@ -80,8 +80,9 @@ def quick_returns(movements: DataFrame, hours: int = 168) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("max(sold_at) AS sold_at"), F.expr("max(is_return) AS has_return"))
     )
     so_far = Window.partitionBy(*_PURCHASE).orderBy("minute")
+    counters = {"sale_count": F.sum("step").over(so_far), "last_sale_date": F.max("sold_at").over(so_far)}
     fitting = (
-        timeline.withColumns({"sale_count": F.sum("step").over(so_far), "last_sale_date": F.max("sold_at").over(so_far)})
+        timeline.withColumns(counters)
         .where("has_return AND sale_count > 0")
         .select(*instant, "sale_count", "last_sale_date")
     )

@@ -81,8 +81,7 @@ def rfm_metrics(silver: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def rfm_measures(silver: DataFrame) -> DataFrame:
     """Only the three scored columns of ``rfm_metrics``, which spares the count of distinct products."""
-    totals, latest_sale = _totals_and_latest_sale(silver, _SCORING_TOTALS)
-    return totals.withColumn("recency", F.datediff(latest_sale, "last_purchase")).select(*CUSTOMER_KEY, *MEASURES)
+    return _measures(*_totals_and_latest_sale(silver, _SCORING_TOTALS))
 
 
 def valid_customers(metrics: DataFrame) -> DataFrame:
@@ -99,6 +98,12 @@ def rfm_validation(metrics: DataFrame) -> DataFrame:
     )
 
 
+def scoring_readiness(silver: DataFrame) -> DataFrame:
+    """The ``analysis_date`` and the counts of ``rfm_validation``, from one pass over the lines."""
+    totals, latest_sale = _totals_and_latest_sale(silver, _SCORING_TOTALS)
+    return rfm_validation(_measures(totals, latest_sale)).select(latest_sale.alias("analysis_date"), "*")
+
+
 def rfm_scores(metrics: DataFrame, conventional: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """Score valid customers from 1 to 5 by exact quintiles, separately in each group of ``within``.
 
@@ -139,6 +144,10 @@ def score_distribution(scored: DataFrame) -> DataFrame:
     return scores.groupBy("dimension", "score").agg(F.expr("count(*) AS customer_count"))
 
 
+def _measures(totals: DataFrame, as_of: Column) -> DataFrame:
+    return totals.withColumn("recency", F.datediff(as_of, "last_purchase")).select(*CUSTOMER_KEY, *MEASURES)
+
+
 def _with_scores(customers: DataFrame, scores: dict[str, str]) -> DataFrame:
     scored = customers.withColumns({name: F.expr(value) for name, value in scores.items()})
     return scored.withColumn("rfm_score", F.expr("CAST(r_score * 100 + f_score * 10 + m_score AS string)"))

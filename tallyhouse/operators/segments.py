@@ -10,7 +10,7 @@ from tallyhouse.functions.labels import SEGMENTS, UNSCORED_SEGMENT, Segments
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.operators.ordering import top_per_group
-from tallyhouse.operators.rfm import CUSTOMER_KEY, rfm_scores, with_segment
+from tallyhouse.operators.rfm import CUSTOMER_KEY, MEASURES, rfm_scores, with_segment
 from tallyhouse.operators.series import validity_periods
 from tallyhouse.operators.silver import product_lines
 from tallyhouse.sources.scratch import materialize
@@ -29,6 +29,7 @@ def _segments_by_period(invoice_days: DataFrame, segments: Segments) -> DataFram
     adds to frequency in the first period in which it has a paid line.
     """
     period_ends = invoice_days.groupBy("period").agg(F.expr("max(day) AS latest_day"))
+    # One entry per period, so the calendar bounds the array.
     snapshots = period_ends.agg(F.expr("collect_list(struct(period, latest_day))")).scalar()
 
     first_period = F.min("period").over(Window.partitionBy(*CUSTOMER_KEY, "invoice_no"))
@@ -115,6 +116,31 @@ def segment_top_products(silver: DataFrame, customers: DataFrame, size: int = 10
     )
 
 
+def account_segments(silver: DataFrame, segments: Segments = SEGMENTS) -> DataFrame:
+    """One segment per account, scored on all its purchases with 5 as the best on every measure.
+
+    This is the table to send a campaign to. In the customer table, a stray spelling of the country
+    gives a good account a second row with a poor segment. ``home_country`` is where it spends most.
+    """
+    invoice_days = _invoice_days(silver)
+    paid = invoice_days.where("revenue > 0")
+    accounts = (
+        paid.groupBy(*CUSTOMER_KEY)
+        .agg(F.expr("sum(revenue) AS revenue"), F.expr("max(day) AS last_day"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("min_by(country, struct(-revenue, country IS NULL, country)) AS country"),
+            F.expr("count(*) AS country_count"),
+            F.expr("sum(revenue) AS monetary"),
+            F.expr("max(last_day) AS last_day"),
+        )
+        .join(paid.groupBy("customer_id").agg(F.expr("count(DISTINCT invoice_no) AS frequency")), "customer_id")
+        .withColumn("recency", F.datediff(invoice_days.agg(F.max("day")).scalar(), "last_day"))
+        .select(*CUSTOMER_KEY, "country_count", *MEASURES)
+    )
+    return with_segment(rfm_scores(accounts, conventional=True), segments).withColumnRenamed("country", "home_country")
+
+
 def with_control_group(customers: DataFrame, share: float = 0.1, seed: str = "campaign") -> DataFrame:
     """Mark each account as ``is_control`` with probability ``share``.
 

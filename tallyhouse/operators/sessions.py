@@ -11,12 +11,13 @@ from tallyhouse.operators.joins import join_null_safe, size_checked
 SESSION_GAP_MINUTES = 30
 
 
-def buying_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session; a pause of more than ``gap_minutes`` starts a new one. Reads twice.
+def find_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per session; a pause of more than ``gap_minutes`` starts a new one.
 
     Lines within one slot of ``gap_minutes`` always share a session, so sessions are found among
     slots. A customer's window then has one row per slot, even for an account that never pauses;
     Spark's ``session_window`` would send all of that account's lines to one task.
+    ``lines`` is read twice, so pass a stored or materialized table.
     """
     slotted = lines.withColumn("slot", F.floor(minute_number() / gap_minutes))
     slots = slotted.groupBy("customer_id", "slot").agg(

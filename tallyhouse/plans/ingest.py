@@ -10,12 +10,12 @@ from tallyhouse.sources.tables import MALFORMED, RAW
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def ingest_exports(folder: str, warehouse: Warehouse, in_parts: bool = False) -> tuple[DataFrame, DataFrame]:
+def ingest_exports(folder: str, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Replace the raw table and the quarantine of malformed records, and return both.
 
     The raw table's folder can then be the source of a full refresh.
     """
-    parsed = parse_records(read_records(warehouse.spark, folder, in_parts)).persist()
+    parsed = parse_records(read_records(warehouse.spark, folder)).persist()
     try:
         raw = warehouse.replace(RAW, parsed.where("malformed_text IS NULL").drop("malformed_text"))
         broken = parsed.where("malformed_text IS NOT NULL").select("file_name", "malformed_text")

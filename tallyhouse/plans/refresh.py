@@ -15,7 +15,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import stack_rows
 from tallyhouse.plans import layers
 from tallyhouse.plans.layers import DEFAULTS, Settings
-from tallyhouse.sources.inputs import fingerprint, read_lines
+from tallyhouse.sources.inputs import fingerprint, read_source
 from tallyhouse.sources.tables import BRONZE, CUSTOMERS, DAYS, GEOGRAPHY, PRODUCTS, SILVER, TIMESERIES, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def refresh_warehouse(
             warehouse.set_properties(table, row_count=load().count(), refreshed_from=mark)
         return keep
 
-    raw = read_lines(spark, source, source_format, extra_fields)
+    raw = read_source(spark, source, source_format, extra_fields)
     kept_bronze = step(BRONZE, lambda: layers.load_bronze(warehouse, raw), resume)
     kept_silver = step(SILVER, lambda: layers.load_silver(warehouse, settings), kept_bronze)
 

@@ -29,6 +29,15 @@ class Dataset:
     def feed(self) -> DataFrame:
         return inputs.read_feed(self.spark, self.path("invoice_feed"))
 
+    def export_records(self) -> DataFrame:
+        return inputs.read_export_records(self.spark, self.path("invoice_csv_records"))
+
+    def category_rules(self) -> DataFrame:
+        return inputs.read_category_rules(self.spark, self.path("category_rules"))
+
+    def segment_rules(self) -> DataFrame:
+        return inputs.read_segment_rules(self.spark, self.path("segment_rules"))
+
     def bronze(self) -> DataFrame:
         return clean_transactions(self.raw())
 

@@ -28,8 +28,8 @@ def ingest_transactions(spark: SparkSession, data_dir: str, target: str | None =
     """Land the branch exports as text files and load them, with malformed records set aside."""
     data = Dataset(spark, data_dir)
     folder = scratch_folder(spark, "exports")
-    land_records(spark.read.schema("file_name string, raw_text string").parquet(data.path("invoice_csv_records")), folder)
-    return stack_rows(*ingest_exports(folder, data.warehouse(target), in_parts=True))
+    land_records(data.export_records(), folder)
+    return stack_rows(*ingest_exports(folder, data.warehouse(target)))
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from tallyhouse.operators import pricing, products, returns
 from tallyhouse.operators.rules import categorize_by_rules
 from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.queries.dataset import Dataset
-from tallyhouse.sources.inputs import read_category_rules
 from tallyhouse.sources.scratch import materialize
 
 
@@ -17,7 +16,7 @@ def categorize_products_by_rules(spark: SparkSession, data_dir: str) -> DataFram
     """Lines categorized by the user's own rule table instead of the built-in prefixes."""
     data = Dataset(spark, data_dir)
     lines = data.lean_silver().select(*LINE_KEY, "total_price")
-    return as_doubles(categorize_by_rules(lines, read_category_rules(spark, data.path("category_rules"))))
+    return as_doubles(categorize_by_rules(lines, data.category_rules()))
 
 
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import as_doubles
-from tallyhouse.operators import marts, quality, rfm
+from tallyhouse.operators import feed, marts, quality, rfm
 from tallyhouse.operators.cleaning import reject_lines
 from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.plans import layers
@@ -55,6 +55,16 @@ def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(quality.duplicate_audit(Dataset(spark, data_dir).bronze()))
 
 
+def category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock codes that count as charges, and which of them look like goods filed wrongly."""
+    return as_doubles(quality.category_audit(Dataset(spark, data_dir).lean_silver()))
+
+
+def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many feed messages came repeated, undated, early or late."""
+    return feed.feed_timeliness(Dataset(spark, data_dir).feed())
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the layers that have months, and check that their revenue agrees in each."""
     data = Dataset(spark, data_dir)

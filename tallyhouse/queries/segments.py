@@ -9,7 +9,6 @@ from tallyhouse.operators import rfm, segments
 from tallyhouse.operators.rules import segment_by_rules
 from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.queries.dataset import Dataset
-from tallyhouse.sources.inputs import read_segment_rules
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import SEGMENT_HISTORY
 
@@ -21,10 +20,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis date, and how many customers have measures that would distort the scores."""
-    data = Dataset(spark, data_dir)
-    # The latest version of a line always survives, so bronze has the same latest sale as silver.
-    analysis_date = rfm.analysis_date(data.bronze()).alias("analysis_date")
-    return rfm.rfm_validation(rfm.rfm_measures(data.silver())).select(analysis_date, "*")
+    return rfm.scoring_readiness(Dataset(spark, data_dir).silver())
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +38,15 @@ def rfm_segments_conventional(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(rfm.compare_directions(Dataset(spark, data_dir).scored_customers()))
 
 
+def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One conventional segment per account, across its countries, with its home country."""
+    return as_doubles(segments.account_segments(Dataset(spark, data_dir).silver()))
+
+
 def segment_customers_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments by the user's own table of score codes."""
     data = Dataset(spark, data_dir)
-    customers = segment_by_rules(data.scored_customers(), read_segment_rules(spark, data.path("segment_rules")))
+    customers = segment_by_rules(data.scored_customers(), data.segment_rules())
     return as_doubles(customers.select(*rfm.CUSTOMER_KEY, "monetary", "rfm_score", "customer_segment", "rule_id"))
 
 

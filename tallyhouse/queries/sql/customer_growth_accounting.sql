@@ -8,10 +8,12 @@ WITH active AS (
         CASE WHEN is_new IS NULL THEN 'lapsed' WHEN is_new THEN 'new' WHEN was_active THEN 'retained'
              ELSE 'reactivated' END AS kind
     FROM active
-    FULL JOIN (SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_active FROM active)
+    FULL JOIN (
+        SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_active FROM active)
     USING (customer_id, month_start)
 ), months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM active
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM active
 )
 SELECT month_start,
     count(*) FILTER (kind = 'new') AS new_customers,

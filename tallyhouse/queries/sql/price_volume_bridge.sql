@@ -8,7 +8,8 @@ WITH sold AS (
         SELECT stock_code, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, units AS old_units, cents AS old_cents
         FROM sold) USING (stock_code, month_start)
 ), months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)[2:])::DATE AS month_start FROM sold
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)[2:])::DATE AS month_start
+    FROM sold
 )
 SELECT month_start,
     coalesce(sum(old_cents), 0) / 100 AS previous_revenue,

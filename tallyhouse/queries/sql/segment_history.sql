@@ -1,7 +1,8 @@
 -- uses: silver segment_snapshots
 SELECT customer_id, country, customer_segment,
     date_trunc('month', min(cutoff))::DATE AS from_month,
-    lead(date_trunc('month', min(cutoff))::DATE) OVER (PARTITION BY customer_id, country ORDER BY min(cutoff)) AS to_month,
+    lead(date_trunc('month', min(cutoff))::DATE) OVER (PARTITION BY customer_id, country ORDER BY min(cutoff))
+        AS to_month,
     count(*) AS snapshot_count
 FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id, country ORDER BY cutoff)

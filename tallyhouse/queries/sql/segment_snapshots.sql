@@ -3,7 +3,8 @@
 WITH cutoffs AS (
     SELECT last_day(date) AS cutoff FROM silver UNION SELECT unnest([max(date), max(date) - 90]) FROM silver
 ), measures AS (
-    SELECT cutoff, customer_id, country, max(date) AS last_date, count(DISTINCT invoice_no) AS invoices, sum(cents) AS cents
+    SELECT cutoff, customer_id, country,
+        max(date) AS last_date, count(DISTINCT invoice_no) AS invoices, sum(cents) AS cents
     FROM silver JOIN cutoffs ON date <= cutoff
     WHERE cents > 0 GROUP BY 1, 2, 3 HAVING invoices > 0
 ), scored AS (

@@ -2,7 +2,8 @@
 WITH sales AS (
     SELECT customer_segment, stock_code, sum(cents) AS cents, count(DISTINCT goods.customer_id) AS buyers
     FROM goods
-    JOIN gold_customer_analytics AS c ON goods.customer_id = c.customer_id AND goods.country IS NOT DISTINCT FROM c.country
+    JOIN gold_customer_analytics AS c
+        ON goods.customer_id = c.customer_id AND goods.country IS NOT DISTINCT FROM c.country
     GROUP BY customer_segment, stock_code
 )
 SELECT customer_segment,

@@ -1,7 +1,7 @@
 -- uses: messages
 WITH lines AS (
-    SELECT *, invoice_date > lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) + INTERVAL 30 MINUTE
-        AS after_pause
+    SELECT *, invoice_date > lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)
+        + INTERVAL 30 MINUTE AS after_pause
     FROM messages WHERE NOT is_return AND NOT is_late
 )
 SELECT customer_id, min(invoice_date) AS session_start, max(invoice_date) AS session_end,

@@ -1,11 +1,13 @@
-"""Queries about revenue by country and calendar period."""
+"""Queries about revenue by country, channel and calendar period."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import as_doubles
-from tallyhouse.operators import marts, trends
+from tallyhouse.operators import feed, marts, trends
+from tallyhouse.operators.cleaning import clean_transactions
+from tallyhouse.operators.silver import to_silver
 from tallyhouse.queries.dataset import Dataset
 
 
@@ -27,3 +29,9 @@ def country_period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a country's revenue is far from what is usual for that weekday."""
     return as_doubles(trends.revenue_anomalies(trends.country_days(Dataset(spark, data_dir).silver())))
+
+
+def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue, orders and customers of each order channel in the feed."""
+    lines = Dataset(spark, data_dir).feed().drop("message_id", "sent_at")
+    return as_doubles(feed.channel_performance(to_silver(clean_transactions(lines))))

@@ -23,17 +23,19 @@ def land_records(records: DataFrame, folder: str) -> None:
     """Write ``file_name, raw_text`` rows as text files into a new folder.
 
     Each export becomes a subfolder with one part per task, so a very large one never passes
-    through a single writer. Read the folder back with ``read_records(..., in_parts=True)``.
+    through a single writer.
     """
     records.select("raw_text", "file_name").write.partitionBy("file_name").text(folder)
 
 
-def read_records(spark: SparkSession, folder: str, in_parts: bool = False) -> DataFrame:
-    """Every line of the exports in ``folder``, as ``file_name, raw_text``."""
-    if in_parts:
-        parts = spark.read.schema("raw_text string, file_name string").text(folder)
-        return parts.selectExpr("coalesce(file_name, '') AS file_name", "raw_text")
-    return spark.read.text(folder).selectExpr("_metadata.file_name", "value AS raw_text")
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line in ``folder`` as ``file_name, raw_text``, from plain files or those of ``land_records``."""
+    lines = spark.read.text(folder)
+    if "file_name" not in lines.columns:
+        return lines.selectExpr("_metadata.file_name", "value AS raw_text")
+    # Without the schema, Spark would take a name such as 007 for a number.
+    parts = spark.read.schema("raw_text string, file_name string").text(folder)
+    return parts.selectExpr("coalesce(file_name, '') AS file_name", "raw_text")
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 LINE_FIELDS = {
     "invoice_no": "string",
@@ -18,20 +19,49 @@ LINE_FIELDS = {
 LINE_COLUMNS = tuple(LINE_FIELDS)
 LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LINE_FIELDS.items())
 FEED_SCHEMA = f"message_id bigint, sent_at timestamp_ntz, {LINE_SCHEMA}, order_channel string"
+EXPORT_RECORD_SCHEMA = "file_name string, raw_text string"
 CATEGORY_RULE_SCHEMA = "rule_id bigint, match_kind string, match_text string, category_name string"
 SEGMENT_RULE_SCHEMA = "rule_id bigint, score_code string, segment_name string"
 
 
-def read_lines(spark: SparkSession, path: str, file_format: str = "parquet", extra_fields: str = "") -> DataFrame:
-    """Raw invoice lines from Parquet, ORC, JSON, or CSV with a header.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines from Parquet files that have exactly the line schema's names."""
+    return _use_idle_cores(spark.read.schema(LINE_SCHEMA).parquet(path))
 
-    ``extra_fields`` names further columns to carry along, such as ``"order_channel string"``. CSV
-    that may hold broken records should go through ``sources.csv_exports``, which sets them aside.
+
+def read_source(spark: SparkSession, path: str, file_format: str = "parquet", extra_fields: str = "") -> DataFrame:
+    """Raw invoice lines under the line schema, from files that another system wrote.
+
+    CSV has a header and is read by position; if it may hold broken records, send it through
+    ``sources.csv_exports`` first. Parquet, ORC and JSON are read by name, ignoring case and
+    underscores. A missing line column is an error, as it would otherwise empty every table.
+
+    Args:
+        extra_fields: Further columns to carry along, such as ``"order_channel string"``.
     """
-    schema = f"{LINE_SCHEMA}, {extra_fields}" if extra_fields else LINE_SCHEMA
-    options = {"header": "true", "escape": '"'} if file_format == "csv" else {}
-    lines = spark.read.load(path, file_format, schema, **options)
-    return _use_idle_cores(lines) if file_format == "parquet" else lines
+    schema = StructType.fromDDL(f"{LINE_SCHEMA}, {extra_fields}" if extra_fields else LINE_SCHEMA)
+    if file_format == "csv":
+        return spark.read.csv(path, schema, header=True, escape='"')
+    present = spark.read.load(path, file_format).columns
+    spelled = StructType([StructField(_spelling(field.name, present), field.dataType) for field in schema])
+    lines = spark.read.load(path, file_format, spelled)
+    return (_use_idle_cores(lines) if file_format == "parquet" else lines).toDF(*schema.names)
+
+
+def conform_lines(rows: DataFrame) -> DataFrame:
+    """Bring any DataFrame of raw lines, such as one made from pandas, to the line schema."""
+    return rows.selectExpr(
+        *(f"try_cast(`{_spelling(name, rows.columns)}` AS {kind}) AS {name}" for name, kind in LINE_FIELDS.items())
+    )
+
+
+def _spelling(name: str, present: list[str]) -> str:
+    for candidate in present:
+        if candidate.lower().replace("_", "") == name.lower().replace("_", ""):
+            return candidate
+    if name in LINE_FIELDS:
+        raise ValueError(f"the input has no column {name}, only {', '.join(present)}")
+    return name
 
 
 def _use_idle_cores(scan: DataFrame) -> DataFrame:
@@ -57,6 +87,10 @@ def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None =
     return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(folder)
 
 
+def read_export_records(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EXPORT_RECORD_SCHEMA).parquet(path)
+
+
 def read_category_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATEGORY_RULE_SCHEMA).parquet(path)
 

@@ -32,7 +32,7 @@ def scratch_root(spark: SparkSession) -> str:
                 raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
             own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
             atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-            context.setCheckpointDir(own_folder)
+            context.setCheckpointDir(f"file://{own_folder}")
         return context.getCheckpointDir()
 
 

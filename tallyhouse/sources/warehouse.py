@@ -96,19 +96,20 @@ class Warehouse:
     def create(self, table: Table, like: DataFrame) -> None:
         """Create an empty table with the columns of ``like``, unless the table exists."""
         if not self._note(table):
-            files.make_folder(self.spark, self.path(table))
+            self._refuse_foreign_folder(table)
             self._write_note(table, self._new_note(self._stamp(table, like)))
-            self.publish(table)
+        files.make_folder(self.spark, self.path(table))
 
     def replace(self, table: Table, rows: DataFrame, **properties) -> DataFrame:
         """Replace the whole table by ``rows``, which must not read it, and return what was stored."""
         rows = self._stamp(table, rows)
         earlier = self._note(table)
-        if earlier and table.keeps_columns:
+        if not earlier:
+            self._refuse_foreign_folder(table)
+        elif table.keeps_columns:
             rows = self._with_stored_columns(rows, earlier)
-        if earlier:
-            self._write_note(table, {**earlier, "complete": False, "properties": {}})
         note = self._new_note(rows, **properties)
+        self._write_note(table, {**(earlier or note), "complete": False, "properties": {}})
         self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="static")
         self._write_note(table, note)
         return self._publish(table, note).drop(STAMP)
@@ -148,6 +149,11 @@ class Warehouse:
         """Make a table that another session stored queryable by name. Every write does so itself."""
         self._publish(table, self._note(table))
 
+    def _refuse_foreign_folder(self, table: Table) -> None:
+        """A folder without a note was made by somebody else, and must never be overwritten."""
+        if files.exists(self.spark, self.path(table)):
+            raise FileExistsError(f"{self.path(table)} exists but is not a table of this warehouse")
+
     def _publish(self, table: Table, note: dict) -> DataFrame:
         rows = self._scan(table, note)
         if self.database is None:

@@ -10,11 +10,12 @@ from tallyhouse.functions.dates import calendar_fields, day_of, hour_start, is_o
 from tallyhouse.functions.labels import UNSCORED_SEGMENT
 from tallyhouse.functions.money import line_total
 from tallyhouse.operators.cleaning import clean_transactions
+from tallyhouse.operators.feed import IS_LATE
 from tallyhouse.operators.joins import join_null_safe, stack_rows
 from tallyhouse.operators.rfm import CUSTOMER_KEY
 from tallyhouse.sources.tables import BY_MONTH, CUSTOMERS, Table
 from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
-from tallyhouse.streaming.sinks import IS_LATE, append_once, for_each_batch
+from tallyhouse.streaming.sinks import append_once, for_each_batch
 
 HOURLY_REVENUE = Table("hourly_revenue", BY_MONTH)
 LATE_MESSAGES = Table("late_messages", ("sent_week",))
@@ -35,9 +36,11 @@ def hourly_revenue(feed: DataFrame, warehouse: Warehouse, max_disorder: str = "7
     on the time of sale would not do: one post-dated invoice would push it past valid sales.
     """
     hour = (*BY_MONTH, "hour_start", "country")
+    # Spark's first watermark is the start of 1970, and no message may lie behind it.
+    sent_instant = F.timestamp_seconds(60 * F.greatest(minute_number("sent_at"), F.lit(1)))
     first_deliveries = (
         _priced_sales(feed)
-        .withColumn("sent_instant", F.timestamp_seconds(minute_number("sent_at") * 60))
+        .withColumn("sent_instant", sent_instant)
         .withWatermark("sent_instant", max_disorder)
         .dropDuplicates(["message_id", "sent_instant"])
         .drop("sent_instant")

@@ -68,6 +68,7 @@ ODD_MESSAGES = [
     *[message(100, line("odd31", when=_NOON), timedelta(hours=24), channel="web")] * 3,
     message(101, line("odd31", when=_NOON), timedelta(hours=24, milliseconds=1), channel="phone"),
     message(102, line("odd32", when="12/24/2025 10:00"), sent_at=datetime(2025, 5, 13)),
+    message(104, line("odd34", when=_NOON), sent_at=datetime(1969, 12, 31)),
     *[message(103, line("odd33", when=None, price=nan), sent_at=_NOON)] * 2,
 ]
 

@@ -85,7 +85,9 @@ def assert_frequent(reported: list, truth: list[tuple]) -> None:
 
 
 def test_frequent_products_of_the_sample(spark, sample_dir):
-    counts = "SELECT year, month, stock_code, count(*), sum(count(*)) OVER (PARTITION BY year, month) FROM {} GROUP BY 1, 2, 3"
+    counts = """
+        SELECT year, month, stock_code, count(*), sum(count(*)) OVER (PARTITION BY year, month)
+        FROM {} GROUP BY year, month, stock_code"""
     assert_frequent(estimates.approx_frequent_products(spark, sample_dir).collect(), exact(sample_dir, "goods", counts))
 
 
@@ -110,7 +112,8 @@ def test_the_control_group_is_a_fair_and_repeatable_tenth(spark):
 
 def test_every_scored_customer_is_marked_once(spark, sample_dir):
     rows = segments.segment_holdout_sample(spark, sample_dir).collect()
-    truth = exact(sample_dir, "gold_customer_analytics", "SELECT customer_id, country, customer_segment, monetary FROM {}")
+    customers = "SELECT customer_id, country, customer_segment, monetary FROM {}"
+    truth = exact(sample_dir, "gold_customer_analytics", customers)
     assert len(rows) == len(truth) and {row[:4] for row in rows} == set(truth)
     marks = defaultdict(set)
     for row in rows:

@@ -153,7 +153,7 @@ def test_silver_ignores_row_order_repeats_and_session_settings(spark, configure)
 
 def test_further_columns_settle_the_last_ties(spark):
     bronze = clean_transactions(raw_frame(spark, [line()]))
-    versions = bronze.selectExpr("*", "stack(3, NULL, map(1, 1), 'web', map(1, 3), 'web', map(1, 2)) AS (channel, tags)")
-    kept = deduplicate_lines(versions)
+    versions = "stack(3, NULL, map(1, 1), 'web', map(1, 3), 'web', map(1, 2)) AS (channel, tags)"
+    kept = deduplicate_lines(bronze.selectExpr("*", versions))
     assert rows_of(kept, "channel", "tags") == [("web", {1: 2})]
     assert_same_rows(deduplicate_lines(kept), kept)

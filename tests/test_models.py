@@ -76,7 +76,9 @@ def test_value_forecast_beats_repeating_the_last_period(silver, warehouse):
 def test_periods_end_on_the_right_days_even_with_too_little_to_learn_from(spark):
     end = datetime(2025, 5, 1, 9)
     purchases = [(1, 0), (1, 89), (1, 90), (1, 179), (1, 180), (2, 95), (3, 89)]
-    lines = [line(str(n), when=end - timedelta(age), customer=who, price=2.0**n) for n, (who, age) in enumerate(purchases)]
+    lines = [
+        line(str(n), when=end - timedelta(age), customer=who, price=2.0**n) for n, (who, age) in enumerate(purchases)
+    ]
     snapshots = outlook.customer_snapshots(silver_frame(spark, lines))
 
     churn = sorted(outlook.ChurnModel.fit(snapshots).predict(snapshots).collect())
@@ -168,10 +170,16 @@ def test_invoices_are_unusual_by_their_own_customers_standard(spark):
         units = units or (500 if customer == 0 else 5)
         when = monday + timedelta(weeks=week, days=draw.randrange(5), hours=hour, minutes=draw.randrange(120))
         codes = codes or draw.sample(range(10), draw.randint(4, 6))
-        return [line(name, f"1{code}", when, quantity=draw.randint(units, 2 * units), customer=customer) for code in codes]
+        return [
+            line(name, f"1{code}", when, quantity=draw.randint(units, 2 * units), customer=customer) for code in codes
+        ]
 
     usual = [raw for who in range(12) for week in range(40) for raw in invoice(f"{who}-{week}", who, week)]
-    planted = invoice("bulk", 1, 41, units=500) + invoice("night", 2, 41, 1) + invoice("new", 3, 41, codes=range(20, 25))
+    planted = [
+        *invoice("bulk", 1, 41, units=500),
+        *invoice("night", 2, 41, hour=1),
+        *invoice("new", 3, 41, codes=range(20, 25)),
+    ]
     odd = [line(None), line("only", None, customer=99, quantity=7)]
     ranked = unusual_invoices(silver_frame(spark, usual + planted + odd)).orderBy("review_rank").collect()
 

@@ -40,7 +40,8 @@ def test_giant_sets_count_without_being_paired_up(spark):
     # Pairing up these two sets would take ten billion rows.
     giants = spark.range(200_000).selectExpr("id % 2 AS set_id", "id div 2 AS item")
     members = giants.union(frame(spark, [(2, 17), (2, 99_999)], "set_id", "item"))
-    assert [({row.item, row.partner}, row.shared) for row in overlapping_pairs(members, 3).collect()] == [({17, 99_999}, 3)]
+    (pair,) = overlapping_pairs(members, 3).collect()
+    assert ({pair.item, pair.partner}, pair.shared) == ({17, 99_999}, 3)
 
 
 def test_components_span_long_chains_and_stars(spark):

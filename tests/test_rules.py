@@ -42,4 +42,5 @@ def test_the_lowest_usable_rule_wins(spark, rules, max_inline):
 
 
 def test_without_rules_everything_is_a_product(spark, rules):
-    assert rows_of(categorize_by_rules(frame(spark, [("AB",)], "stock_code"), rules.limit(0))) == [("AB", "Product", None)]
+    lines = frame(spark, [("AB",)], "stock_code")
+    assert rows_of(categorize_by_rules(lines, rules.limit(0))) == [("AB", "Product", None)]

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.plans.ingest import ingest_exports
 from tallyhouse.sources.csv_exports import HEADER
-from tallyhouse.sources.inputs import read_lines
+from tallyhouse.sources.inputs import conform_lines, read_source
 from tallyhouse.sources.scratch import scratch_folder, scratch_root
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,7 +28,19 @@ def sales(spark):
 def test_lines_survive_a_round_trip(spark, tmp_path, file_format):
     lines = raw_frame(spark, [line(description='6" MUG, "さくら"'), line(None, quantity=None, customer=None)])
     lines.write.save(str(tmp_path / "lines"), file_format, header=True, escape='"')
-    assert_same_rows(read_lines(spark, str(tmp_path / "lines"), file_format), lines)
+    assert_same_rows(read_source(spark, str(tmp_path / "lines"), file_format), lines)
+
+
+def test_columns_are_found_in_any_spelling_and_missed_loudly(spark, tmp_path):
+    lines = raw_frame(spark, [line()])
+    respelled = lines.toDF(*(name.title().replace("_", "") for name in lines.columns))
+    respelled.selectExpr("'web' AS OrderChannel", "*").write.parquet(str(tmp_path / "lines"))
+
+    read = read_source(spark, str(tmp_path / "lines"), extra_fields="order_channel string, till int")
+    assert_same_rows(read, lines.selectExpr("*", "'web' AS order_channel", "NULL AS till"))
+    assert_same_rows(conform_lines(spark.createDataFrame(respelled.toPandas())), lines)
+    with pytest.raises(ValueError, match="unit_price"):
+        conform_lines(respelled.drop("UnitPrice"))
 
 
 def test_a_folder_of_exports_is_split_into_raw_and_malformed(warehouse, tmp_path):
@@ -109,6 +121,16 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path, sales):
     assert spark.table("taken.sales").count() == 3
 
 
+def test_a_folder_that_is_not_a_warehouse_table_is_left_alone(spark, tmp_path, sales):
+    foreign = tmp_path / SALES.name / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep me")
+    for write in (Warehouse.replace, Warehouse.append, Warehouse.replace_partitions):
+        with pytest.raises(FileExistsError):
+            write(Warehouse(spark, str(tmp_path)), SALES, sales)
+    assert foreign.read_text() == "keep me"
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "trial")
 

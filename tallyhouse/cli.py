@@ -70,7 +70,7 @@ def backfill(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Run a stream job over the feed files that arrive in a folder."""
     warehouse = _warehouse(args)
-    writer = STREAMS[args.job](stream_feed(warehouse.spark, args.inbox), warehouse)
+    writer = STREAMS[args.job](stream_feed(warehouse.spark, args.inbox, args.files_per_batch), warehouse)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -155,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("inbox", help="folder in which Parquet files of messages arrive")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else catch up and stop")
+    streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this many files")
     command(cluster, stored).add_argument("--clusters", type=int, default=5)
     predicting = command(predict, stored)
     predicting.add_argument("model", choices=PREDICTIONS)

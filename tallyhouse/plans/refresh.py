@@ -5,9 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import stack_rows
 from tallyhouse.plans import layers
 from tallyhouse.plans.layers import DEFAULTS, Settings
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import fingerprint, read_source
 from tallyhouse.sources.tables import BRONZE, CUSTOMERS, DAYS, GEOGRAPHY, PRODUCTS, SILVER, TIMESERIES, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -50,31 +49,27 @@ def refresh_warehouse(
     inputs = (fingerprint(spark, source), source_format, extra_fields, settings)
     mark = hashlib.sha256(repr(inputs).encode()).hexdigest()
 
-    def step(table: Table, load: Callable[[], DataFrame], may_keep: bool) -> bool:
+    def step(table: Table, may_keep: bool, load: Callable[..., DataFrame], *arguments) -> bool:
         keep = may_keep and warehouse.properties(table).get("refreshed_from") == mark
         if keep:
             log.info("%s: kept from the earlier attempt", table.name)
             warehouse.publish(table)
         else:
-            warehouse.set_properties(table, row_count=load().count(), refreshed_from=mark)
+            stored = load(warehouse, *arguments)
+            warehouse.set_properties(table, row_count=stored.count(), refreshed_from=mark)
         return keep
 
     raw = read_source(spark, source, source_format, extra_fields)
-    kept_bronze = step(BRONZE, lambda: layers.load_bronze(warehouse, raw), resume)
-    kept_silver = step(SILVER, lambda: layers.load_silver(warehouse, settings), kept_bronze)
-
-    # Gold tables depend on silver alone. Side by side, one's small last stages overlap another's scan.
-    gold = {
-        CUSTOMERS: lambda: layers.load_customers(warehouse, settings),
-        PRODUCTS: lambda: layers.load_products(warehouse),
-        TIMESERIES: lambda: layers.load_timeseries(warehouse),
-        GEOGRAPHY: lambda: layers.load_geography(warehouse),
-        DAYS: lambda: layers.load_days(warehouse, settings),
-    }
-    with ThreadPoolExecutor(len(gold)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step), *entry, kept_silver) for entry in gold.items()]
-    for run in runs:
-        run.result()
+    kept_bronze = step(BRONZE, resume, layers.load_bronze, raw)
+    kept_silver = step(SILVER, kept_bronze, layers.load_silver, settings)
+    side_by_side(
+        spark,
+        lambda: step(CUSTOMERS, kept_silver, layers.load_customers, settings),
+        lambda: step(PRODUCTS, kept_silver, layers.load_products),
+        lambda: step(TIMESERIES, kept_silver, layers.load_timeseries),
+        lambda: step(GEOGRAPHY, kept_silver, layers.load_geography),
+        lambda: step(DAYS, kept_silver, layers.load_days, settings),
+    )
 
     row_counts = {table.name: warehouse.properties(table)["row_count"] for table in REVENUE_COLUMNS}
     log.info("rows per table: %s", row_counts)

@@ -10,6 +10,7 @@ from tallyhouse.operators.cleaning import reject_lines
 from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.plans import layers
 from tallyhouse.queries.dataset import Dataset
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import REJECTED
 
@@ -69,11 +70,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, target: str | Non
     """Store the layers that have months, and check that their revenue agrees in each."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(target)
-    stored = (
-        layers.load_bronze(warehouse, data.raw()),
-        layers.load_silver(warehouse),
-        layers.load_timeseries(warehouse),
-        layers.load_geography(warehouse),
-        layers.load_days(warehouse),
+    bronze = layers.load_bronze(warehouse, data.raw())
+    silver = layers.load_silver(warehouse)
+    gold = side_by_side(
+        spark,
+        lambda: layers.load_timeseries(warehouse),
+        lambda: layers.load_geography(warehouse),
+        lambda: layers.load_days(warehouse),
     )
-    return as_doubles(quality.reconcile_revenue(*stored))
+    return as_doubles(quality.reconcile_revenue(bronze, silver, *gold))

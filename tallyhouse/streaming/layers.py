@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.cleaning import clean_transactions, reject_lines
 from tallyhouse.plans.incremental import catch_up_days, merge_delivery
 from tallyhouse.plans.layers import DEFAULTS, Settings
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import LINE_COLUMNS
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -23,8 +24,11 @@ def bronze_ingest(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def update(batch: DataFrame, _: int) -> None:
         columns = ("message_id", "sent_at", *LINE_COLUMNS, "total_price", "order_channel", "sent_week")
-        append_once(warehouse, BRONZE_MESSAGES, clean_transactions(batch).select(*columns))
-        append_once(warehouse, REJECTED_MESSAGES, reject_lines(batch))
+        side_by_side(
+            warehouse.spark,
+            lambda: append_once(warehouse, BRONZE_MESSAGES, clean_transactions(batch).select(*columns)),
+            lambda: append_once(warehouse, REJECTED_MESSAGES, reject_lines(batch)),
+        )
 
     return for_each_batch(feed.withColumn("sent_week", week_start("sent_at")), warehouse, "bronze_ingest", update)
 

@@ -9,7 +9,9 @@ import pytest
 
 from tallyhouse.session import start_session
 from tallyhouse.sources.warehouse import Warehouse
-from tests.odd_rows import ODD_TABLES
+from tests.builders import FEED, write_lines
+from tests.odd_rows import ODD_LINES, ODD_TABLES
+from tests.simulation import simulated_lines
 
 
 def pytest_addoption(parser):
@@ -29,6 +31,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which must make no difference.
             "spark.sql.session.timeZone": "America/New_York",
@@ -81,3 +84,14 @@ def sample_dir(data_root, tmp_path_factory, request) -> str:
         table = pq.read_table(data_root / request.config.getoption("--scale") / f"{name}.parquet")
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session", params=["simulated", pytest.param("sf0.01", marks=pytest.mark.exhaustive)])
+def shop_dir(request, tmp_path_factory) -> str:
+    """A history with enough customers to learn from: simulated with odd rows added, or a sample."""
+    if request.param != "simulated":
+        return str(request.getfixturevalue("data_root") / request.param)
+    folder = tmp_path_factory.mktemp("shop")
+    write_lines(folder / "invoice_lines.parquet", simulated_lines() + ODD_LINES)
+    pq.write_table(FEED.empty_table(), folder / "invoice_feed.parquet")
+    return str(folder)

@@ -19,24 +19,24 @@ def exact(data_dir: str, table: str, select: str) -> list[tuple]:
     return connect(data_dir).sql(select.format(f"({sql_for(table)})")).fetchall()
 
 
-def test_distinct_counts_are_close_at_every_level(spark, sample_dir):
+def test_distinct_counts_are_close_at_every_level(spark, shop_dir):
     truth = exact(
-        sample_dir,
+        shop_dir,
         "silver",
         """SELECT ['country_month', 'country', 'month', 'total'][grouping(country, month_start) + 1],
                country, month_start, count(*),
                count(DISTINCT customer_id), count(DISTINCT invoice_no), count(DISTINCT stock_code)
            FROM {} GROUP BY CUBE (country, month_start)""",
     )
-    estimated = {row[:4]: row[4:] for row in estimates.approx_distinct_rollup(spark, sample_dir).collect()}
+    estimated = {row[:4]: row[4:] for row in estimates.approx_distinct_rollup(spark, shop_dir).collect()}
     assert set(estimated) == {row[:4] for row in truth}
     for row in truth:
         assert all(abs(guess - count) <= 0.05 * count for guess, count in zip(estimated[row[:4]], row[4:]))
 
 
-def test_scores_by_value_follow_the_true_positions_and_serve_new_customers(spark, sample_dir, warehouse):
-    scored = estimates.approx_rfm_scores(spark, sample_dir, warehouse.location).collect()
-    assert {row[:5] for row in scored} == {row[:5] for row in exact(sample_dir, "rfm_scores", "FROM {}")}
+def test_scores_by_value_follow_the_true_positions_and_serve_new_customers(spark, shop_dir, warehouse):
+    scored = estimates.approx_rfm_scores(spark, shop_dir, warehouse.location).collect()
+    assert {row[:5] for row in scored} == {row[:5] for row in exact(shop_dir, "rfm_scores", "FROM {}")}
     for measure in (
         [(row.recency, 6 - row.r_score) for row in scored],
         [(-row.frequency, row.f_score) for row in scored],
@@ -53,16 +53,16 @@ def test_scores_by_value_follow_the_true_positions_and_serve_new_customers(spark
     assert (row.r_score, row.m_score) == (5, 1)
 
 
-def test_quantiles_are_actual_values_near_the_right_rank(spark, sample_dir):
+def test_quantiles_are_actual_values_near_the_right_rank(spark, shop_dir):
     truth = exact(
-        sample_dir,
+        shop_dir,
         "silver",
         """SELECT country, year, month, list(value ORDER BY value)
            FROM (SELECT country, year, month, invoice_no, sum(cents) / 100 AS value
                  FROM {} WHERE invoice_no IS NOT NULL GROUP BY ALL)
            GROUP BY ALL""",
     )
-    estimated = {row[:3]: row[3:] for row in estimates.approx_basket_quantiles(spark, sample_dir).collect()}
+    estimated = {row[:3]: row[3:] for row in estimates.approx_basket_quantiles(spark, shop_dir).collect()}
     assert set(estimated) == {row[:3] for row in truth}
     for *cell, values in truth:
         count, *quantiles = estimated[tuple(cell)]
@@ -84,11 +84,11 @@ def assert_frequent(reported: list, truth: list[tuple]) -> None:
             assert lines < 0.003 * month_lines
 
 
-def test_frequent_products_of_the_sample(spark, sample_dir):
+def test_frequent_products_are_found_in_every_month(spark, shop_dir):
     counts = """
         SELECT year, month, stock_code, count(*), sum(count(*)) OVER (PARTITION BY year, month)
         FROM {} GROUP BY year, month, stock_code"""
-    assert_frequent(estimates.approx_frequent_products(spark, sample_dir).collect(), exact(sample_dir, "goods", counts))
+    assert_frequent(estimates.approx_frequent_products(spark, shop_dir).collect(), exact(shop_dir, "goods", counts))
 
 
 def test_frequent_products_stand_out_from_more_codes_than_a_sketch_holds(spark):
@@ -110,10 +110,10 @@ def test_the_control_group_is_a_fair_and_repeatable_tenth(spark):
     assert drawn.intersect(with_control_group(customers, seed="another")).count() < 300
 
 
-def test_every_scored_customer_is_marked_once(spark, sample_dir):
-    rows = segments.segment_holdout_sample(spark, sample_dir).collect()
+def test_every_scored_customer_is_marked_once(spark, shop_dir):
+    rows = segments.segment_holdout_sample(spark, shop_dir).collect()
     customers = "SELECT customer_id, country, customer_segment, monetary FROM {}"
-    truth = exact(sample_dir, "gold_customer_analytics", customers)
+    truth = exact(shop_dir, "gold_customer_analytics", customers)
     assert len(rows) == len(truth) and {row[:4] for row in rows} == set(truth)
     marks = defaultdict(set)
     for row in rows:

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from tallyhouse.models import demand, outlook
 from tallyhouse.models.base import days_before_latest
 from tallyhouse.models.clusters import ClusterModel
-from tallyhouse.models.invoices import unusual_invoices
 from tallyhouse.models.themes import UNTHEMED, description_themes
 from tallyhouse.operators.products import product_master
 from tallyhouse.operators.rfm import rfm_measures, valid_customers
 from tallyhouse.operators.silver import product_lines
 from tallyhouse.plans import training
+from tallyhouse.queries import predictions
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.scratch import materialize
-from tests.builders import frame, line, silver_frame
+from tests.builders import frame, line, silver_frame, write_lines
 from tests.comparison import assert_same_rows
+from tests.simulation import KINDS
 
 
 @pytest.fixture(scope="module")
-def silver(spark, data_root):
-    odd = [line(None, None, country=None), line(price=0.001, customer=2), line(quantity=2**31 - 1, customer=3)]
-    return materialize(Dataset(spark, str(data_root / "sf0.01")).silver().unionByName(silver_frame(spark, odd)))
+def silver(spark, shop_dir):
+    return materialize(Dataset(spark, shop_dir).silver())
 
 
 def with_other_future(silver, days: int):
@@ -43,8 +43,8 @@ def area_under_curve(scores: np.ndarray, outcomes: np.ndarray) -> float:
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes][None, :]).mean() + 1) / 2
 
 
-def test_churn_beats_the_baselines_without_seeing_the_future(silver, warehouse):
-    stored = training.score_churn(silver, warehouse)
+def test_churn_beats_the_baselines_without_seeing_the_future(spark, shop_dir, silver, warehouse):
+    stored = predictions.churn_scores(spark, shop_dir, warehouse.location)
     scores = stored.toPandas()
     churned, probability = scores.churned.to_numpy(), scores.churn_probability.to_numpy()
     expected = {
@@ -63,8 +63,8 @@ def test_churn_beats_the_baselines_without_seeing_the_future(silver, warehouse):
     assert_same_rows(model.predict(snapshots).drop("churned"), stored.drop("churned"))
 
 
-def test_value_forecast_beats_repeating_the_last_period(silver, warehouse):
-    forecast = training.forecast_value(silver, warehouse).toPandas().astype(float)
+def test_value_forecast_beats_repeating_the_last_period(spark, shop_dir, silver, warehouse):
+    forecast = predictions.customer_value_forecast(spark, shop_dir, warehouse.location).drop("customer_id").toPandas()
     errors = np.log1p(forecast).sub(np.log1p(forecast.actual_revenue), axis=0).pow(2).mean()
     assert forecast.predicted_revenue.between(0, 1e30).all()
     assert errors.predicted_revenue < errors.baseline_revenue
@@ -88,8 +88,8 @@ def test_periods_end_on_the_right_days_even_with_too_little_to_learn_from(spark)
     assert all(0 < row.churn_probability < 1 for row in churn) and all(row.predicted_revenue >= 0 for row in value)
 
 
-def test_demand_forecast_beats_last_week_and_zero(silver, warehouse):
-    stored = training.forecast_demand(silver, warehouse)
+def test_demand_forecast_beats_last_week_and_zero(spark, shop_dir, silver, warehouse):
+    stored = predictions.product_demand_forecast(spark, shop_dir, warehouse.location)
     forecast = stored.toPandas()
     error = ((forecast.actual_quantity - forecast.forecast_quantity) ** 2).sum()
     assert (forecast.groupby("stock_code").week_no.agg(set) == {1, 2, 3, 4}).all()
@@ -114,7 +114,7 @@ def test_demand_weeks_count_back_from_the_latest_sale_of_any_kind(spark):
     ]
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_popularity(silver, warehouse):
+def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop_dir, silver, warehouse):
     cutoff = days_before_latest(silver, "invoice_date", 90).date()
     owned, later = defaultdict(set), set()
     for customer, code, time in product_lines(silver).select("customer_id", "stock_code", "invoice_date").collect():
@@ -127,7 +127,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(silver, war
     popular = {(who, code) for who in owned for code in [code for code in chart if code not in owned[who]][:10]}
 
     lists = defaultdict(list)
-    for row in sorted(training.recommend_products(silver, warehouse).collect()):
+    for row in sorted(predictions.product_recommendations(spark, shop_dir, warehouse.location).collect()):
         lists[row.customer_id].append(row)
 
     assert set(lists) == set(owned)
@@ -141,9 +141,9 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(silver, war
     assert figures == {"hits": hits, "popularity_hits": len(popular & later)}
 
 
-def test_clusters_are_tighter_than_spend_quintiles_and_can_be_reapplied(silver, warehouse):
+def test_clusters_are_tighter_than_spend_quintiles_and_can_be_reapplied(spark, shop_dir, silver, warehouse):
     customers = valid_customers(rfm_measures(silver))
-    stored = training.cluster_customers(customers, warehouse)
+    stored = predictions.customer_clusters(spark, shop_dir, warehouse.location)
     table = stored.toPandas().sort_values("monetary_z")
     points, clusters = table[["recency_z", "frequency_z", "monetary_z"]].to_numpy(), table.cluster.to_numpy()
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
@@ -162,7 +162,7 @@ def test_equal_customers_share_one_cluster_at_the_origin(spark):
     assert {row[2:] for row in ClusterModel.fit(customers).predict(customers).collect()} == {(0, 0, 0, 0)}
 
 
-def test_invoices_are_unusual_by_their_own_customers_standard(spark):
+def test_invoices_are_unusual_by_their_own_customers_standard(spark, tmp_path):
     draw = random.Random(11)
     monday = datetime(2024, 1, 1)
 
@@ -181,7 +181,8 @@ def test_invoices_are_unusual_by_their_own_customers_standard(spark):
         *invoice("new", 3, 41, codes=range(20, 25)),
     ]
     odd = [line(None), line("only", None, customer=99, quantity=7)]
-    ranked = unusual_invoices(silver_frame(spark, usual + planted + odd)).orderBy("review_rank").collect()
+    write_lines(tmp_path / "invoice_lines.parquet", usual + planted + odd)
+    ranked = predictions.unusual_invoices(spark, str(tmp_path)).orderBy("review_rank").collect()
 
     assert [row.review_rank for row in ranked] == list(range(1, 12 * 40 + 5))
     reasons = {row.invoice_no: row.main_reason for row in ranked[:4] if row.is_unusual}
@@ -206,3 +207,15 @@ def test_themes_follow_the_kind_of_goods_and_not_their_colour(spark):
     assert themes.pop("9") == {UNTHEMED} and len(themes) == len(kinds)
     for kind_no, (theme,) in themes.items():
         assert set(kinds[int(kind_no)].upper().split()) <= set(theme.split(" / "))
+
+
+def test_every_product_gets_one_theme_that_names_its_kind(spark, shop_dir, silver):
+    themed = predictions.description_themes(spark, shop_dir)
+    assert_same_rows(themed.select("stock_code"), product_lines(silver).select("stock_code").distinct())
+    named = [
+        not set(kind.split()).isdisjoint(row.theme.split(" / "))
+        for row in themed.collect()
+        for kind in KINDS
+        if kind in (row.description or "")
+    ]
+    assert sum(named) >= 0.8 * len(named) > 0

@@ -12,7 +12,10 @@ import pytest
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.overlap import overlapping_pairs
 from tallyhouse.operators.similarity import similar_customers
+from tallyhouse.queries import customers
+from tallyhouse.queries.catalog import sql_for
 from tests.builders import frame
+from tests.comparison import connect
 
 
 @pytest.mark.parametrize("min_shared, min_share", [(1, Fraction(0)), (3, Fraction(0)), (4, Fraction(1, 3))])
@@ -71,10 +74,12 @@ def test_page_rank_equals_the_plain_iteration(spark, shard_size):
     assert {row.node: row.score for row in ranked.collect()} == pytest.approx(scores, rel=1e-12)
 
 
-def assert_look_alikes(spark, bought: dict[int, set[int]], **options) -> None:
+def look_alikes(spark, bought: dict[int, set], **options) -> list:
     rows = [(customer, str(code), "Product") for customer, codes in bought.items() for code in codes]
-    listed = similar_customers(frame(spark, rows, "customer_id", "stock_code", "product_category"), **options).collect()
+    return similar_customers(frame(spark, rows, "customer_id", "stock_code", "product_category"), **options).collect()
 
+
+def assert_true_and_nearly_complete(listed: list, bought: dict[int, set]) -> None:
     eligible = {customer: codes for customer, codes in bought.items() if len(codes) >= 10}
     similar = {
         (a, b): (len(ours & theirs), len(ours & theirs) / len(ours | theirs))
@@ -88,14 +93,21 @@ def assert_look_alikes(spark, bought: dict[int, set[int]], **options) -> None:
     assert len(listed) >= 0.97 * sum(min(count, 5) for count in Counter(a for a, _ in similar).values())
 
 
-def test_look_alikes_are_true_and_nearly_complete(spark):
+def test_look_alikes_of_a_shop_agree_with_brute_force(spark, shop_dir):
+    purchases = connect(shop_dir).sql(f"SELECT customer_id, list(stock_code) FROM ({sql_for('goods')}) GROUP BY 1")
+    bought = {customer: set(codes) for customer, codes in purchases.fetchall()}
+    assert_true_and_nearly_complete(customers.similar_customers(spark, shop_dir).collect(), bought)
+
+
+def test_large_sets_are_verified_row_by_row(spark):
     draw = random.Random(5)
     bought = {customer: set(draw.sample(range(70), draw.randint(8, 24))) for customer in range(150)}
-    assert_look_alikes(spark, bought, max_array_size=18)
+    assert_true_and_nearly_complete(look_alikes(spark, bought, max_array_size=18), bought)
 
 
 def test_crowds_of_equal_and_nearly_equal_customers_get_full_lists(spark):
     equal = {customer: set(range(12)) for customer in range(100)}
     nearly_equal = {customer: {*range(20, 40), customer} for customer in range(100, 700)}
     outsiders = {1000: {*range(20, 30), 2000, 2001}, 1001: set(range(5, 16)), 1002: set(range(3000, 3010))}
-    assert_look_alikes(spark, equal | nearly_equal | outsiders)
+    bought = equal | nearly_equal | outsiders
+    assert_true_and_nearly_complete(look_alikes(spark, bought), bought)

@@ -54,19 +54,20 @@ def report(warehouse: Warehouse, table: Table, **figures) -> None:
     warehouse.set_properties(table, figures=figures)
 
 
-def last_merge(warehouse: Warehouse) -> int:
-    """The number of the latest merge into silver, 0 before the first."""
-    return warehouse.properties(SILVER_CHANGES).get("last_merge", 0)
+def merges_begun(warehouse: Warehouse) -> int:
+    return warehouse.properties(SILVER_CHANGES).get("merges_begun", 0)
 
 
 def silver_state(warehouse: Warehouse) -> dict:
-    """Which load of silver, after how many merges, a table built now would reflect."""
-    return {"silver_load": warehouse.properties(SILVER).get("silver_load"), "after_merge": last_merge(warehouse)}
+    """Which load of silver, after which finished merge, a table built now would reflect."""
+    silver = warehouse.properties(SILVER)
+    return {"silver_load": silver.get("silver_load"), "after_merge": silver.get("last_merge", 0)}
 
 
 def store_silver(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Replace silver by lines that are already prepared, as a new starting point for merges."""
-    return warehouse.replace(SILVER, silver, silver_load=uuid.uuid4().hex, after_merge=last_merge(warehouse))
+    """Replace silver by lines that are already prepared. Earlier merges no longer concern it."""
+    merges = merges_begun(warehouse)
+    return warehouse.replace(SILVER, silver, silver_load=uuid.uuid4().hex, after_merge=merges, last_merge=merges)
 
 
 def load_bronze(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

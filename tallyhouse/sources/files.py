@@ -1,4 +1,4 @@
-"""Small text files on whatever file system a path names (local, HDFS or an object store)."""
+"""Folders and small text files on whatever file system a path names (local, HDFS or an object store)."""
 
 from __future__ import annotations
 
@@ -26,6 +26,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named folder that the caller has just made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address with its scheme."""
     file_system, location = _locate(spark, path)

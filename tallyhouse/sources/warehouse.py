@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -34,6 +35,10 @@ def in_partitions(table: Table, partitions: Collection[Partition]) -> Column:
     return F.expr(f"({', '.join(table.partition_by)}) IN ({', '.join(f'({text})' for text in literals)})")
 
 
+def _folder_of(table: Table, partition: Partition) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, partition))
+
+
 class Warehouse:
     """The tables below one location. A table must have one writer at a time.
 
@@ -88,17 +93,24 @@ class Warehouse:
     def read(self, table: Table, with_stamp: bool = False) -> DataFrame:
         """The stored rows, with columns in the order in which they were written."""
         note = self._note(table)
-        if not note.get("complete"):
-            raise LookupError(f"{self.path(table)} is missing, or its last load did not finish")
+        if not note.get("complete") or "pending" in note:
+            raise LookupError(f"{self.path(table)} is missing, or its last write has not finished")
         rows = self._scan(table, note)
         return rows if with_stamp else rows.drop(STAMP)
 
-    def create(self, table: Table, like: DataFrame) -> None:
-        """Create an empty table with the columns of ``like``, unless the table exists."""
+    def prepare(self, table: Table, like: DataFrame) -> None:
+        """Make a table ready for an update: create it with the columns of ``like``, or ``recover`` it."""
         if not self._note(table):
             self._refuse_foreign_folder(table)
             self._write_note(table, self._new_note(self._stamp(table, like)))
         files.make_folder(self.spark, self.path(table))
+        self.recover(table)
+
+    def recover(self, table: Table) -> None:
+        """Finish a ``replace_partitions`` that was stopped. A writer calls this before it reads the table."""
+        note = self._note(table)
+        if "pending" in note:
+            self._apply_pending(table, note)
 
     def replace(self, table: Table, rows: DataFrame, **properties) -> DataFrame:
         """Replace the whole table by ``rows``, which must not read it, and return what was stored."""
@@ -109,14 +121,15 @@ class Warehouse:
         elif table.keeps_columns:
             rows = self._with_stored_columns(rows, earlier)
         note = self._new_note(rows, **properties)
-        self._write_note(table, {**(earlier or note), "complete": False, "properties": {}})
+        unfinished = {"schema": (earlier or note)["schema"], "complete": False, "properties": {}}
+        self._write_note(table, {**note, **unfinished})
         self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="static")
         self._write_note(table, note)
         return self._publish(table, note).drop(STAMP)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and any new columns that they bring, and return the whole table."""
-        self.create(table, rows)
+        self.prepare(table, rows)
         note = self._note(table)
         rows = self._stamp(table, rows)
         if not set(rows.columns) <= {field["name"] for field in note["schema"]["fields"]}:
@@ -131,24 +144,35 @@ class Warehouse:
 
         ``rows`` may read the table. Partitions listed in ``may_empty`` are replaced too, by
         nothing, if no row falls in them.
+
+        Spark deletes a partition's folder before it moves the new one in, which on an object store
+        takes a while. So the rows are staged first, and a stop at any moment loses nothing.
         """
-        self.create(table, rows)
-        note = self._note(table)
-        rows = self._stamp(table, rows)
-        emptied = set(may_empty)
-        if emptied:
-            emptied -= partitions_of(table, rows.where(in_partitions(table, emptied)))
-        self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="dynamic")
-        for partition in emptied:
-            folder = "/".join(f"{name}={value}" for name, value in zip(table.partition_by, partition))
-            nothing = rows.drop(*table.partition_by).limit(0)
-            nothing.write.save(f"{self.path(table)}/{folder}", note["format"], "overwrite")
-        self._publish(table, note)
+        self.prepare(table, rows)
+        staged = f"{self.location}/_staged/{table.name}-{uuid.uuid4().hex}"
+        self._stamp(table, rows).write.parquet(staged)
+        pending = {"staged": staged, "may_empty": [_folder_of(table, partition) for partition in may_empty]}
+        note = {**self._note(table), "pending": pending}
+        self._write_note(table, note)
+        self._apply_pending(table, note)
+        files.remove_own_folder(self.spark, staged)
 
     def publish(self, table: Table) -> None:
         """Make a table that another session stored queryable by name. Every write does so itself."""
         self._publish(table, self._note(table))
 
+    def _apply_pending(self, table: Table, note: dict) -> None:
+        pending = note.pop("pending")
+        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(pending["staged"])
+        self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="dynamic")
+        if pending["may_empty"]:
+            filled = {_folder_of(table, partition) for partition in partitions_of(table, rows)}
+            for folder in set(pending["may_empty"]) - filled:
+                nothing = rows.drop(*table.partition_by).limit(0)
+                nothing.write.save(f"{self.path(table)}/{folder}", note["format"], "overwrite")
+        self._write_note(table, note)
+        self._publish(table, note)
+
     def _refuse_foreign_folder(self, table: Table) -> None:
         """A folder without a note was made by somebody else, and must never be overwritten."""
         if files.exists(self.spark, self.path(table)):

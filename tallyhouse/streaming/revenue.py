@@ -67,7 +67,7 @@ def _add_once(warehouse: Warehouse, table: Table, additions: DataFrame, key: tup
     """Add sums to a stored table. Each row remembers its last batch and refuses the same one again."""
     amounts = [(name, kind) for name, kind in additions.dtypes if name not in key]
     additions = additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    warehouse.create(table, like=additions)
+    warehouse.prepare(table, like=additions)
     partitions = partitions_of(table, additions)
     if not partitions:
         return
@@ -100,7 +100,7 @@ def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
                 F.expr("count(DISTINCT customer_id) AS buyers"),
             )
         )
-        warehouse.create(SEGMENT_REVENUE, like=recomputed)
+        warehouse.prepare(SEGMENT_REVENUE, like=recomputed)
         untouched = warehouse.read(SEGMENT_REVENUE).where(in_months & ~is_touched)
         warehouse.replace_partitions(SEGMENT_REVENUE, stack_rows(untouched, recomputed))
 

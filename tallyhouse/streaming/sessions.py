@@ -51,6 +51,7 @@ def _sessions(lines: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _reopen(warehouse: Warehouse, batch: DataFrame, first_day: date, gap_minutes: int) -> None:
+    warehouse.recover(SESSIONS)
     news = batch.groupBy("customer_id").agg(F.expr("min(invoice_date) AS since"))
     recent = materialize(
         warehouse.read(SESSIONS)
@@ -67,5 +68,5 @@ def _reopen(warehouse: Warehouse, batch: DataFrame, first_day: date, gap_minutes
     lines = join_null_safe(stored_lines, starts, ["customer_id"]).where("invoice_date >= since")
 
     untouched = recent.where("NOT is_reopened").drop("since", "is_reopened")
-    sessions = stack_rows(untouched, materialize(_sessions(lines, gap_minutes)))
+    sessions = stack_rows(untouched, _sessions(lines, gap_minutes))
     warehouse.replace_partitions(SESSIONS, sessions, may_empty=[(day,) for day in start_day_by_end_day])

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans.ingest import ingest_exports
 from tallyhouse.sources.csv_exports import HEADER
@@ -94,6 +95,25 @@ def test_only_named_partitions_are_replaced_or_emptied(spark, warehouse, sales):
     assert untouched and untouched <= data_files(warehouse.path(SALES))
 
 
+def test_a_rewrite_that_stops_with_its_partition_gone_is_finished_later(spark, warehouse, sales, monkeypatch):
+    warehouse.replace(SALES, sales)
+    rewritten = warehouse.read(SALES).where("year = 2023").selectExpr("year", "upper(item) AS item")
+
+    def lose_partition(*_, **__):
+        sales.drop("year").limit(0).write.parquet(f"{warehouse.path(SALES)}/year=2023", "overwrite")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "save", lose_partition)
+        warehouse.replace_partitions(SALES, rewritten, may_empty=[(2024,)])
+
+    later = Warehouse(spark.newSession(), warehouse.location)
+    with pytest.raises(LookupError):
+        later.read(SALES)
+    later.recover(SALES)
+    assert rows_of(later.read(SALES)) == [(2023, "A"), (2025, "c")]
+
+
 def test_an_interrupted_load_is_not_mistaken_for_a_table(spark, warehouse, sales):
     warehouse.replace(SALES, sales)
     with pytest.raises(Exception, match="stopped"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import join_null_safe, size_checked
-from tallyhouse.operators.ordering import cumulate
+from tallyhouse.operators.ordering import with_positions
 from tallyhouse.sources.scratch import materialize
 
 _INVOICE = ("invoice_no", "customer_id")
@@ -79,8 +79,8 @@ def unusual_invoices(silver: DataFrame, prior_invoices: int = 5, threshold: floa
         )
         .withColumn("is_unusual", F.col("anomaly_score") >= threshold)
     )
-    ranked = cumulate(scored, [F.desc("anomaly_score"), *_INVOICE])
-    return ranked.selectExpr(*scored.columns, "running_rows AS review_rank")
+    ranked = with_positions(scored, [F.desc("anomaly_score"), *_INVOICE])
+    return ranked.selectExpr(*scored.columns, "position AS review_rank")
 
 
 def _invoices(silver: DataFrame) -> DataFrame:

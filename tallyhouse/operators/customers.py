@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_window, day_of, month_start
 from tallyhouse.functions.labels import PRODUCT
 from tallyhouse.functions.money import ratio, total
-from tallyhouse.operators.ordering import cumulate, tile_number
+from tallyhouse.operators.ordering import cumulate, tile_number, with_positions
 from tallyhouse.operators.series import fill_gaps
 from tallyhouse.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ def revenue_concentration(silver: DataFrame) -> DataFrame:
     """The revenue of each hundredth of the customers, best first, and its cumulative share."""
     customers = silver.groupBy("customer_id").agg(total("total_price").alias("revenue"))
     percentiles = (
-        cumulate(customers, [F.desc("revenue"), "customer_id"])
+        with_positions(customers, [F.desc("revenue"), "customer_id"])
         .groupBy(tile_number(100).alias("top_percent"))
         .agg(
             F.expr("count(*) AS customer_count"),

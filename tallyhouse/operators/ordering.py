@@ -2,7 +2,7 @@
 
 A window function sends each of its partitions to one task, which fails for a global order and for
 a group that holds a large share of the rows. Here the order is cut into slices of about equal size
-by a range shuffle. Windows run within a slice, and a small table carries totals across slices.
+by a range shuffle. Rows are counted within a slice, and a small table carries totals across slices.
 """
 
 from __future__ import annotations
@@ -16,6 +16,33 @@ from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.sources.scratch import materialize
 
 
+def with_positions(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` along ``order``, from 1, and the ``group_size``, in one shuffle.
+
+    ``order`` should tell all rows of a group apart. ``within`` must have a bounded number of groups,
+    such as calendar periods; ``cumulate`` takes any number.
+    """
+    keys = [*within, *order]
+    # The ids count up in steps of one within a slice. The checkpoint fixes them, and the sampled
+    # slice boundaries, for both readers below and across retries.
+    numbers = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(numbers))
+    part = ["_slice", *within]
+    earlier_slices, all_slices = _slice_frames(within)
+    offsets = (
+        sliced.groupBy(*part)
+        .agg(F.expr("count(*) AS _rows"), F.expr("min(_id) AS _first_id"))
+        .selectExpr(
+            *part,
+            f"coalesce(sum(_rows) {earlier_slices}, 0) + 1 - _first_id AS _offset",
+            f"sum(_rows) {all_slices} AS group_size",
+        )
+    )
+    # At most one row per shuffle partition and one per group.
+    placed = join_null_safe(sliced, F.broadcast(offsets), part)
+    return placed.select(*rows.columns, F.expr("_id + _offset AS position"), "group_size")
+
+
 def cumulate(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -33,9 +60,7 @@ def cumulate(
     sums = {"rows": F.expr("count(*)"), **{name: F.sum(name) for name in amounts}}
     part = ["_slice", *within]
 
-    slices = f"PARTITION BY {', '.join(within)} ORDER BY _slice" if within else "ORDER BY _slice"
-    earlier_slices = f"OVER ({slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    all_slices = f"OVER ({slices} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    earlier_slices, all_slices = _slice_frames(within)
     carried = (
         sliced.groupBy(*part)
         .agg(*(value.alias(f"_{name}") for name, value in sums.items()))
@@ -59,11 +84,11 @@ def cumulate(
 
 
 def tile_number(tiles: int) -> Column:
-    """What ``ntile(tiles)`` gives a row of ``cumulate``: the first tiles take the leftover rows."""
-    size, larger = f"(overall_rows div {tiles})", f"(overall_rows % {tiles})"
+    """What ``ntile(tiles)`` gives a row of ``with_positions``: the first tiles take the leftover rows."""
+    size, larger = f"(group_size div {tiles})", f"(group_size % {tiles})"
     from_zero = f"""
-        CASE WHEN running_rows <= {larger} * ({size} + 1) THEN (running_rows - 1) div ({size} + 1)
-             ELSE (running_rows - 1 - {larger}) div {size} END"""
+        CASE WHEN position <= {larger} * ({size} + 1) THEN (position - 1) div ({size} + 1)
+             ELSE (position - 1 - {larger}) div {size} END"""
     return F.expr(f"CAST({from_zero} + 1 AS int)")
 
 
@@ -78,10 +103,10 @@ def with_tiles(
 
     Each measure is a numeric SQL expression, taken ascending. ``ties`` are the columns that settle
     equal values, ascending with nulls last, and must be unique within a group. All measures share
-    one range shuffle.
+    one range shuffle. As for ``with_positions``, the groups of ``within`` must be few.
     """
     order = ["_value", *map(F.asc_nulls_last, ties)]
-    placed = cumulate(_one_row_per_measure(rows, measures), order, [*within, "_measure"])
+    placed = with_positions(_one_row_per_measure(rows, measures), order, [*within, "_measure"])
     return _one_column_per_measure(placed.withColumn("_result", tile_number(tiles)), rows.columns, measures)
 
 
@@ -92,8 +117,9 @@ def with_dense_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     distinct. Only distinct values are sorted, so a value that many rows share costs nothing extra.
     """
     values = _one_row_per_measure(materialize(rows), measures)
-    ranks = cumulate(values.select("_measure", "_value").distinct(), [F.asc_nulls_last("_value")], ["_measure"])
-    ranks = size_checked(ranks.selectExpr("_measure", "_value", "running_rows AS _result"))
+    distinct_values = values.select("_measure", "_value").distinct()
+    ranks = with_positions(distinct_values, [F.asc_nulls_last("_value")], ["_measure"])
+    ranks = size_checked(ranks.selectExpr("_measure", "_value", "position AS _result"))
     return _one_column_per_measure(join_null_safe(values, ranks, ["_measure", "_value"]), rows.columns, measures)
 
 
@@ -110,6 +136,13 @@ def top_per_group(
     return first.withColumnRenamed("_position", position) if position else first.drop("_position")
 
 
+def _slice_frames(within: Sequence[str]) -> tuple[str, str]:
+    """SQL windows over a group's earlier slices and over all of them, for a table with one row per slice."""
+    slices = f"PARTITION BY {', '.join(within)} ORDER BY _slice" if within else "ORDER BY _slice"
+    frame = f"OVER ({slices} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return f"{frame} 1 PRECEDING)", f"{frame} UNBOUNDED FOLLOWING)"
+
+
 def _one_row_per_measure(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"posexplode(array({', '.join(measures.values())})) AS (_measure, _value)")
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.labels import UNSCORED_SEGMENT
 from tallyhouse.functions.money import line_total
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.feed import IS_LATE
-from tallyhouse.operators.joins import join_null_safe, stack_rows
+from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
 from tallyhouse.operators.rfm import CUSTOMER_KEY
 from tallyhouse.sources.tables import BY_MONTH, CUSTOMERS, Table
 from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
@@ -86,8 +86,7 @@ def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        segments = warehouse.read(CUSTOMERS).select(*CUSTOMER_KEY, "customer_segment")
-        sales = join_null_safe(batch, segments, CUSTOMER_KEY, "left").fillna({"customer_segment": UNSCORED_SEGMENT})
+        sales = _with_segments(batch, warehouse.read(CUSTOMERS))
         in_months = in_partitions(SEGMENT_SALES, append_once(warehouse, SEGMENT_SALES, sales))
         is_touched = is_one_of("date", [day for (day,) in batch.select("date").distinct().collect()])
         recomputed = (
@@ -106,3 +105,10 @@ def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     sales = _priced_sales(feed).select("message_id", *CUSTOMER_KEY, "total_price", day_of().alias("date"), *BY_MONTH)
     return for_each_batch(sales, warehouse, "segment_revenue", update)
+
+
+def _with_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Picking out the batch's buyers first spares a shuffle of the whole customer table."""
+    buyers = size_checked(sales.select("customer_id").distinct())
+    segments = customers.join(buyers, "customer_id", "semi").select(*CUSTOMER_KEY, "customer_segment")
+    return join_null_safe(sales, segments, CUSTOMER_KEY, "left").fillna({"customer_segment": UNSCORED_SEGMENT})

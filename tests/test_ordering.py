@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import cumulate, with_dense_ranks, with_tiles
+from tallyhouse.operators.ordering import cumulate, with_dense_ranks, with_positions, with_tiles
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
@@ -47,6 +47,15 @@ def test_tiles_equal_ntile(rows, within):
     assert_same_rows(with_tiles(rows, {"up": "value", "down": "-value"}, 5, ["id"], within), expected)
 
 
+def test_positions_equal_row_number(rows):
+    expected = rows.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY team ORDER BY value, id) AS position",
+        "count(*) OVER (PARTITION BY team) AS group_size",
+    )
+    assert_same_rows(with_positions(rows, ["value", "id"], ["team"]), expected)
+
+
 def test_dense_ranks_equal_dense_rank(rows):
     expected = rows.selectExpr(
         "*", "dense_rank() OVER (ORDER BY value DESC) AS by_value", "dense_rank() OVER (ORDER BY id) AS by_id"

@@ -17,12 +17,14 @@ class Table:
         partition_by: Calendar columns that split it into folders.
         stamped: Whether each row records in ``created_at`` when it was written.
         keeps_columns: Whether a stored column survives, as nulls, a load that lacks it.
+        internal: Whether it is only a job's working state, which gets no name in SQL.
     """
 
     name: str
     partition_by: tuple[str, ...] = ()
     stamped: bool = False
     keeps_columns: bool = False
+    internal: bool = False
 
 
 RAW = Table("raw_transactions")
@@ -31,7 +33,7 @@ REJECTED = Table("rejected_lines")
 
 BRONZE = Table("bronze_transactions", keeps_columns=True)
 SILVER = Table("silver_transactions", BY_MONTH, stamped=True, keeps_columns=True)
-SILVER_CHANGES = Table("silver_changes", ("merge_no",))
+SILVER_CHANGES = Table("silver_changes", ("merge_no",), internal=True)
 
 CUSTOMERS = Table("gold_customer_analytics", stamped=True)
 PRODUCTS = Table("gold_product_performance", stamped=True)

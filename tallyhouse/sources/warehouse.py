@@ -90,12 +90,15 @@ class Warehouse:
         if any(note["properties"].get(name) != value for name, value in properties.items()):
             self._write_note(table, {**note, "properties": {**note["properties"], **properties}})
 
-    def read(self, table: Table, with_stamp: bool = False) -> DataFrame:
-        """The stored rows, with columns in the order in which they were written."""
+    def read(self, table: Table, only: Collection[Partition] | None = None, with_stamp: bool = False) -> DataFrame:
+        """The stored rows, with columns in the order in which they were written.
+
+        ``only`` names the partitions to read. Unlike a filter, it spares listing the others' files.
+        """
         note = self._note(table)
         if not note.get("complete") or "pending" in note:
             raise LookupError(f"{self.path(table)} is missing, or its last write has not finished")
-        rows = self._scan(table, note)
+        rows = self._scan(table, note, only)
         return rows if with_stamp else rows.drop(STAMP)
 
     def prepare(self, table: Table, like: DataFrame) -> None:
@@ -125,10 +128,11 @@ class Warehouse:
         self._write_note(table, {**note, **unfinished})
         self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="static")
         self._write_note(table, note)
-        return self._publish(table, note).drop(STAMP)
+        self.publish(table)
+        return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, and any new columns that they bring, and return the whole table."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows``, and any new columns that they bring."""
         self.prepare(table, rows)
         note = self._note(table)
         rows = self._stamp(table, rows)
@@ -137,7 +141,7 @@ class Warehouse:
             note["schema"] = rows.schema.toNullable().jsonValue()
             self._write_note(table, note)
         self._writer(table, rows, note).mode("append").save(self.path(table))
-        return self._publish(table, note).drop(STAMP)
+        self.publish(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, may_empty: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, leaving the files of all others untouched.
@@ -159,7 +163,12 @@ class Warehouse:
 
     def publish(self, table: Table) -> None:
         """Make a table that another session stored queryable by name. Every write does so itself."""
-        self._publish(table, self._note(table))
+        if table.internal:
+            return
+        if self.database is None:
+            self.read(table, with_stamp=True).createOrReplaceTempView(table.name)
+        else:
+            self._register(table, self._note(table))
 
     def _apply_pending(self, table: Table, note: dict) -> None:
         pending = note.pop("pending")
@@ -171,21 +180,13 @@ class Warehouse:
                 nothing = rows.drop(*table.partition_by).limit(0)
                 nothing.write.save(f"{self.path(table)}/{folder}", note["format"], "overwrite")
         self._write_note(table, note)
-        self._publish(table, note)
+        self.publish(table)
 
     def _refuse_foreign_folder(self, table: Table) -> None:
         """A folder without a note was made by somebody else, and must never be overwritten."""
         if files.exists(self.spark, self.path(table)):
             raise FileExistsError(f"{self.path(table)} exists but is not a table of this warehouse")
 
-    def _publish(self, table: Table, note: dict) -> DataFrame:
-        rows = self._scan(table, note)
-        if self.database is None:
-            rows.createOrReplaceTempView(table.name)
-        else:
-            self._register(table, note)
-        return rows
-
     def _register(self, table: Table, note: dict) -> None:
         """Define the table in the catalog if it is new or has changed, and announce its current files."""
         catalog, name = self.spark.catalog, f"`{self.database}`.`{table.name}`"
@@ -209,9 +210,13 @@ class Warehouse:
         location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {file_format} {partitioning} LOCATION '{location}'")
 
-    def _scan(self, table: Table, note: dict) -> DataFrame:
-        schema = StructType.fromJson(note["schema"])
-        rows = self.spark.read.load(self.path(table), note["format"], schema)
+    def _scan(self, table: Table, note: dict, only: Collection[Partition] | None = None) -> DataFrame:
+        schema, root = StructType.fromJson(note["schema"]), self.path(table)
+        named = (f"{root}/{_folder_of(table, partition)}" for partition in set(only or ()))
+        folders = [root] if only is None else [folder for folder in named if files.exists(self.spark, folder)]
+        if not folders:
+            return self._no_rows(schema)
+        rows = self.spark.read.load(folders, note["format"], schema, basePath=root)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if table.partition_by else rows
 
     def _stamp(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -221,11 +226,12 @@ class Warehouse:
         now = F.current_timestamp() if self.created_at is None else F.lit(self.created_at)
         return rows.withColumn(STAMP, F.coalesce(STAMP, now) if STAMP in rows.columns else now)
 
-    @staticmethod
-    def _with_stored_columns(rows: DataFrame, note: dict) -> DataFrame:
-        stored = StructType.fromJson(note["schema"])
-        no_rows = rows.sparkSession.createDataFrame([], stored).limit(0)
-        return no_rows.unionByName(rows, allowMissingColumns=True)
+    def _with_stored_columns(self, rows: DataFrame, note: dict) -> DataFrame:
+        return self._no_rows(StructType.fromJson(note["schema"])).unionByName(rows, allowMissingColumns=True)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        # The limit lets the optimizer see that there is nothing to compute.
+        return self.spark.createDataFrame([], schema).limit(0)
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame, note: dict) -> DataFrameWriter:

@@ -16,7 +16,7 @@ from tallyhouse.sources.warehouse import Partition, Warehouse, in_partitions
 from tallyhouse.streaming.sinks import append_once, for_each_batch
 
 ALERTS = Table("quick_returns", ("day",))
-MOVEMENTS = Table("timely_movements", ("day",))
+MOVEMENTS = Table("timely_movements", ("day",), internal=True)
 
 
 def quick_returns(feed: DataFrame, warehouse: Warehouse, days: int = 7) -> DataStreamWriter:
@@ -28,7 +28,7 @@ def quick_returns(feed: DataFrame, warehouse: Warehouse, days: int = 7) -> DataS
 
     def update(batch: DataFrame, _: int) -> None:
         touched = append_once(warehouse, MOVEMENTS, batch)
-        nearby = warehouse.read(MOVEMENTS).where(in_partitions(MOVEMENTS, _around(touched, -days, days)))
+        nearby = warehouse.read(MOVEMENTS, _around(touched, -days, days))
         alerts = returns_within(nearby, hours=24 * days).selectExpr(
             "message_id",
             "customer_id",

@@ -14,12 +14,12 @@ from tallyhouse.operators.feed import IS_LATE
 from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
 from tallyhouse.operators.rfm import CUSTOMER_KEY
 from tallyhouse.sources.tables import BY_MONTH, CUSTOMERS, Table
-from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
+from tallyhouse.sources.warehouse import Warehouse, partitions_of
 from tallyhouse.streaming.sinks import append_once, for_each_batch
 
 HOURLY_REVENUE = Table("hourly_revenue", BY_MONTH)
 LATE_MESSAGES = Table("late_messages", ("sent_week",))
-SEGMENT_SALES = Table("segment_sales", BY_MONTH)
+SEGMENT_SALES = Table("segment_sales", BY_MONTH, internal=True)
 SEGMENT_REVENUE = Table("daily_segment_revenue", BY_MONTH)
 
 
@@ -71,7 +71,7 @@ def _add_once(warehouse: Warehouse, table: Table, additions: DataFrame, key: tup
     partitions = partitions_of(table, additions)
     if not partitions:
         return
-    stored = warehouse.read(table).where(in_partitions(table, partitions))
+    stored = warehouse.read(table, partitions)
     unseen = join_null_safe(additions, stored.where(f"batch_id = {batch_id}").select(*key), key, "anti")
     sums = (F.sum(name).cast(kind).alias(name) for name, kind in amounts)
     added = stack_rows(stored, unseen).groupBy(*key).agg(*sums, F.max("batch_id").alias("batch_id"))
@@ -87,11 +87,11 @@ def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def update(batch: DataFrame, _: int) -> None:
         sales = _with_segments(batch, warehouse.read(CUSTOMERS))
-        in_months = in_partitions(SEGMENT_SALES, append_once(warehouse, SEGMENT_SALES, sales))
+        months = append_once(warehouse, SEGMENT_SALES, sales)
         is_touched = is_one_of("date", [day for (day,) in batch.select("date").distinct().collect()])
         recomputed = (
-            warehouse.read(SEGMENT_SALES)
-            .where(in_months & is_touched)
+            warehouse.read(SEGMENT_SALES, months)
+            .where(is_touched)
             .groupBy(*BY_MONTH, "date", "customer_segment")
             .agg(
                 F.expr("count(*) AS line_count"),
@@ -100,7 +100,7 @@ def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             )
         )
         warehouse.prepare(SEGMENT_REVENUE, like=recomputed)
-        untouched = warehouse.read(SEGMENT_REVENUE).where(in_months & ~is_touched)
+        untouched = warehouse.read(SEGMENT_REVENUE, months).where(~is_touched)
         warehouse.replace_partitions(SEGMENT_REVENUE, stack_rows(untouched, recomputed))
 
     sales = _priced_sales(feed).select("message_id", *CUSTOMER_KEY, "total_price", day_of().alias("date"), *BY_MONTH)

@@ -20,7 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import append_once, for_each_batch
 
 SESSIONS = Table("buying_sessions", ("end_day",))
-SESSION_LINES = Table("session_lines", ("day",))
+SESSION_LINES = Table("session_lines", ("day",), internal=True)
 
 
 def buying_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = SESSION_GAP_MINUTES) -> DataStreamWriter:

@@ -74,8 +74,8 @@ def test_columns_are_added_and_then_kept(warehouse, sales):
     stored = warehouse.replace(SALES, sales.limit(1))
     assert (stored.columns, rows_of(stored)) == (["year", "item", "channel"], [(2023, "a", None)])
 
-    appended = warehouse.append(SALES, sales.where("year = 2024").selectExpr("*", "7 AS till"))
-    assert rows_of(appended) == [(2023, "a", None, None), (2024, "b", None, 7)]
+    warehouse.append(SALES, sales.where("year = 2024").selectExpr("*", "7 AS till"))
+    assert rows_of(warehouse.read(SALES)) == [(2023, "a", None, None), (2024, "b", None, 7)]
 
 
 def test_an_empty_table_is_readable_in_a_new_session(spark, warehouse, sales):
@@ -84,6 +84,13 @@ def test_an_empty_table_is_readable_in_a_new_session(spark, warehouse, sales):
     assert (stored.dtypes, stored.count()) == (sales.dtypes, 0)
 
 
+def test_reading_some_partitions_lists_no_others(warehouse, sales):
+    warehouse.replace(SALES, sales)
+    some = warehouse.read(SALES, only=[(2024,), (1999,)])
+    assert (rows_of(some), len(some.inputFiles())) == ([(2024, "b")], 1)
+    assert rows_of(warehouse.read(SALES, only=[])) == []
+
+
 def test_only_named_partitions_are_replaced_or_emptied(spark, warehouse, sales):
     warehouse.replace(SALES, sales)
     untouched = {name for name in data_files(warehouse.path(SALES)) if "2025" in name.split("/")[0]}

@@ -7,12 +7,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _setup = threading.Lock()
 
 
@@ -45,3 +51,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read several times."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet in shared storage, and release the shuffles that led to them.
+
+    For large results this beats ``materialize``: the files are compressed and readers can skip
+    columns. They stay as long as the scratch folder does; ``interim_tables`` has shorter-lived ones.
+    """
+    return _spool_to(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``spool`` whose tables are removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, "interim")
+    try:
+        yield lambda rows: _spool_to(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove_own_folder(spark, folder)
+
+
+def _spool_to(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -62,7 +62,8 @@ class Block:
 def read_html(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, from a nameless root on, and the blocks, both in page order."""
     reader = _Reader()
-    reader.feed(html)
+    # The empty comment ends whatever tag or comment a cut-off page leaves open.
+    reader.feed(f"{html}<!---->")
     reader.close()
     return reader.elements, reader.blocks
 
@@ -108,6 +109,10 @@ class _Reader(HTMLParser):
         link = self._open[self._innermost(("a",))]
         self.blocks[-1].fragments.append(Fragment(data, self._open[-1], "href" in link.attributes))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class would fail on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def _innermost(self, tags: tuple[str, ...] | frozenset[str]) -> int:
         """The depth of the innermost open element with one of ``tags``, or 0."""
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)

@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_PRICE = "try_cast(unit_price AS decimal(18,4))"
+_PRICE = "try_cast(unit_price AS decimal(22,4))"
 
 
 def exact_price() -> Column:
-    """``unit_price`` rounded half-up to four decimals; null from 10^14 on."""
+    """``unit_price`` rounded half-up to four decimals; null from 10^18 on."""
     return F.expr(_PRICE)
 
 
 def line_total() -> Column:
-    """``quantity`` times the exact price, half-up to cents; null from 10^16 on."""
-    return F.expr(f"try_cast(quantity * {_PRICE} AS decimal(18,2))")
+    """``quantity`` times the exact price, half-up to cents; null from 10^24 on."""
+    return F.expr(f"try_cast(quantity * {_PRICE} AS decimal(26,2))")
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
@@ -31,9 +31,9 @@ def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     ``places``, so only one rounding happens.
     """
     top = f"CAST({numerator} AS decimal(32,4))"
-    bottom = f"CAST({denominator} AS decimal(24,2))"
+    bottom = f"CAST({denominator} AS decimal(30,2))"
     step = f"0.{'0' * places}1"
-    return F.expr(f"CAST(try_divide({top} - try_mod({top}, {bottom} * {step}), {bottom}) AS decimal(28,{places}))")
+    return F.expr(f"CAST(try_divide({top} - try_mod({top}, {bottom} * {step}), {bottom}) AS decimal(30,{places}))")
 
 
 def ratio(numerator: str, denominator: str) -> Column:

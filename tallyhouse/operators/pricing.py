@@ -72,8 +72,8 @@ def price_volume_bridge(silver: DataFrame) -> DataFrame:
         .withColumn("at_old_price", rounded_ratio("units * old_sales", "old_units"))
     )
     months = products.groupBy("month_start").agg(
-        total("at_old_price - CAST(old_sales AS decimal(28,2))", "continues").alias("volume_effect"),
-        total("CAST(sales AS decimal(28,2)) - at_old_price", "continues").alias("price_effect"),
+        total("at_old_price - CAST(old_sales AS decimal(30,2))", "continues").alias("volume_effect"),
+        total("CAST(sales AS decimal(30,2)) - at_old_price", "continues").alias("price_effect"),
         total("sales", "NOT continues").alias("entering_revenue"),
         total("old_sales", "continues").alias("continued_revenue"),
         total("sales").alias("revenue"),

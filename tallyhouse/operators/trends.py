@@ -54,7 +54,7 @@ def country_days(silver: DataFrame) -> DataFrame:
     all_dates = sales.agg(F.expr("sequence(min(date), max(date))")).scalar()
     calendar = sales.select("country").distinct().withColumn("dates", all_dates)
     every_day = stack_rows(sales, calendar.selectExpr("country", "explode(dates) AS date"))
-    return every_day.groupBy("country", "date").agg(total("revenue").cast("decimal(28,2)").alias("revenue"))
+    return every_day.groupBy("country", "date").agg(total("revenue").cast("decimal(30,2)").alias("revenue"))
 
 
 def calendar_trend(days: DataFrame, lengths: Sequence[int] = (7, 30)) -> DataFrame:

@@ -8,7 +8,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.functions.money import line_total, rounded_ratio
-from tests.builders import frame
+from tallyhouse.operators.rfm import rfm_metrics
+from tests.builders import frame, line, silver_frame
 
 
 def half_up(value: Fraction, places: int) -> Decimal:
@@ -32,3 +33,10 @@ def test_ratio_over_zero_is_null(spark):
 def test_line_total_is_decimal_and_never_fails(spark):
     lines = frame(spark, [(1, 1.005), (3, 0.00165), (1, 0.001), (1, 1e300)], "quantity", "unit_price")
     assert [row[0] for row in lines.select(line_total()).collect()] == [Decimal("1.01"), Decimal("0.01"), 0, None]
+
+
+def test_a_barcode_keyed_as_a_price_is_summed_exactly(spark):
+    lines = [line("1", quantity=2_000, price=5_012_345_678_900.0), line("2", price=0.01)]
+    customer = rfm_metrics(silver_frame(spark, lines)).first()
+    assert customer.monetary == Decimal("10024691357800000.01")
+    assert customer.avg_basket_value == Decimal("5012345678900000.01")

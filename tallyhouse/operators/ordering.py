@@ -103,24 +103,31 @@ def with_tiles(
 
     Each measure is a numeric SQL expression, taken ascending. ``ties`` are the columns that settle
     equal values, ascending with nulls last, and must be unique within a group. All measures share
-    one range shuffle. As for ``with_positions``, the groups of ``within`` must be few.
+    one range shuffle of keys and values only, so ``rows`` is read twice. As for ``with_positions``,
+    the groups of ``within`` must be few.
     """
+    key = [*within, *ties]
     order = ["_value", *map(F.asc_nulls_last, ties)]
-    placed = with_positions(_one_row_per_measure(rows, measures), order, [*within, "_measure"])
-    return _one_column_per_measure(placed.withColumn("_result", tile_number(tiles)), rows.columns, measures)
+    placed = with_positions(_one_row_per_measure(rows, key, measures), order, [*within, "_measure"])
+    results = (
+        F.max(F.when(F.col("_measure") == number, tile_number(tiles))).alias(name) for number, name in enumerate(measures)
+    )
+    return join_null_safe(rows, placed.groupBy(*key).agg(*results), key)
 
 
 def with_dense_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Add one column per entry of ``measures``: what a global ``dense_rank`` gives along it.
 
-    Each measure is a numeric SQL expression, taken ascending with nulls last. Rows must be
-    distinct. Only distinct values are sorted, so a value that many rows share costs nothing extra.
+    Each measure is a numeric SQL expression, taken ascending with nulls last. Only distinct values
+    are sorted, so a value that many rows share costs nothing extra.
     """
-    values = _one_row_per_measure(materialize(rows), measures)
-    distinct_values = values.select("_measure", "_value").distinct()
-    ranks = with_positions(distinct_values, [F.asc_nulls_last("_value")], ["_measure"])
-    ranks = size_checked(ranks.selectExpr("_measure", "_value", "position AS _result"))
-    return _one_column_per_measure(join_null_safe(values, ranks, ["_measure", "_value"]), rows.columns, measures)
+    rows = materialize(rows)
+    ranks = with_positions(_one_row_per_measure(rows, [], measures).distinct(), [F.asc_nulls_last("_value")], ["_measure"])
+    ranks = size_checked(ranks.select("_measure", "_value", "position"))
+    for number, (name, value) in enumerate(measures.items()):
+        own = ranks.where(f"_measure = {number}").selectExpr("_value", f"CAST(position AS int) AS {name}")
+        rows = join_null_safe(rows.withColumn("_value", F.expr(value)), own, ["_value"]).drop("_value")
+    return rows
 
 
 def top_per_group(
@@ -143,13 +150,5 @@ def _slice_frames(within: Sequence[str]) -> tuple[str, str]:
     return f"{frame} 1 PRECEDING)", f"{frame} UNBOUNDED FOLLOWING)"
 
 
-def _one_row_per_measure(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr("*", f"posexplode(array({', '.join(measures.values())})) AS (_measure, _value)")
-
-
-def _one_column_per_measure(rows: DataFrame, columns: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    results = (
-        F.expr(f"CAST(max(if(_measure = {number}, _result, NULL)) AS int) AS {name}")
-        for number, name in enumerate(measures)
-    )
-    return rows.groupBy(*columns).agg(*results)
+def _one_row_per_measure(rows: DataFrame, key: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*key, f"posexplode(array({', '.join(measures.values())})) AS (_measure, _value)")

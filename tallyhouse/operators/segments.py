@@ -56,7 +56,7 @@ def _segments_by_period(invoice_days: DataFrame, segments: Segments) -> DataFram
     measures = states.selectExpr("*", covered).selectExpr(
         *CUSTOMER_KEY, "period", "datediff(latest_day, last_day) AS recency", "frequency", "monetary"
     )
-    return with_segment(rfm_scores(measures, within=["period"]), segments)
+    return with_segment(rfm_scores(materialize(measures), within=["period"]), segments)
 
 
 def segment_history(silver: DataFrame, segments: Segments = SEGMENTS) -> DataFrame:
@@ -138,7 +138,7 @@ def account_segments(silver: DataFrame, segments: Segments = SEGMENTS) -> DataFr
         .withColumn("recency", F.datediff(invoice_days.agg(F.max("day")).scalar(), "last_day"))
         .select(*CUSTOMER_KEY, "country_count", *MEASURES)
     )
-    return with_segment(rfm_scores(accounts, conventional=True), segments).withColumnRenamed("country", "home_country")
+    return with_segment(rfm_scores(materialize(accounts), conventional=True), segments).withColumnRenamed("country", "home_country")
 
 
 def with_control_group(customers: DataFrame, share: float = 0.1, seed: str = "campaign") -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.operators import pricing, products, returns
 from tallyhouse.operators.rules import categorize_by_rules
 from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.queries.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import spool
 
 
 def categorize_products_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced far from their product's usual price, as likely keying errors."""
     lines = Dataset(spark, data_dir).lean_silver().select(*LINE_KEY, "invoice_date", "unit_price", "product_category")
-    return as_doubles(pricing.price_outliers(materialize(lines)))
+    return as_doubles(pricing.price_outliers(spool(lines)))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.plans import layers
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import spool
 from tallyhouse.sources.tables import REJECTED
 
 
@@ -24,7 +24,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each stage of the batch job, to see where data is lost."""
     data = Dataset(spark, data_dir)
     used = (*LINE_KEY, "description", "country", "invoice_date", "quantity", "unit_price", "total_price")
-    silver = materialize(data.silver().select(*used, "product_category"))
+    silver = spool(data.silver().select(*used, "product_category"))
     customers = rfm.rfm_measures(silver)
     return quality.row_counts(
         {

@@ -9,7 +9,7 @@ from tallyhouse.operators import rfm, segments
 from tallyhouse.operators.rules import segment_by_rules
 from tallyhouse.operators.silver import LINE_KEY
 from tallyhouse.queries.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import spool
 from tallyhouse.sources.tables import SEGMENT_HISTORY
 
 
@@ -64,7 +64,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's ten best-selling products, and how strongly it favours them."""
     used = (*LINE_KEY, "country", "invoice_date", "total_price", "product_category")
-    silver = materialize(Dataset(spark, data_dir).silver().select(*used))
+    silver = spool(Dataset(spark, data_dir).silver().select(*used))
     customers = rfm.with_segment(rfm.rfm_scores(rfm.rfm_measures(silver)))
     return as_doubles(segments.segment_top_products(silver, customers))
 

@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.overlap import overlapping_pairs
-from tallyhouse.operators.similarity import similar_customers
+from tallyhouse.operators.similarity import SetMatcher, similar_customers
 from tallyhouse.queries import customers
 from tallyhouse.queries.catalog import sql_for
 from tests.builders import frame
@@ -111,3 +111,11 @@ def test_crowds_of_equal_and_nearly_equal_customers_get_full_lists(spark):
     outsiders = {1000: {*range(20, 30), 2000, 2001}, 1001: set(range(5, 16)), 1002: set(range(3000, 3010))}
     bought = equal | nearly_equal | outsiders
     assert_true_and_nearly_complete(look_alikes(spark, bought), bought)
+
+
+def test_candidate_pairs_grow_linearly_when_everybody_buys_the_best_sellers(spark):
+    def candidates(customers: int) -> int:
+        bought = [(who, 12, product) for who in range(customers) for product in [*range(8), *range(9 + 4 * who, 13 + 4 * who)]]
+        return SetMatcher(frame(spark, bought, "set_id", "products", "product"), Fraction(3, 10), 100).candidates().count()
+
+    assert candidates(2_000) < 5 * candidates(500)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, invoice_time, minute_number, week_start
-from tallyhouse.functions.money import rounded_ratio, total
+from tallyhouse.functions.money import ratio, rounded_ratio, total
 
 # A message that was sent more than a day after the sale that it reports.
 IS_LATE = "sent_at > invoice_date + INTERVAL 24 HOURS"
@@ -33,10 +33,11 @@ def feed_timeliness(feed: DataFrame) -> DataFrame:
 
 
 def channel_performance(silver: DataFrame) -> DataFrame:
-    """Weekly sales per ``order_channel``, for silver lines that carry one. Null is a channel of its own."""
+    """Weekly sales per ``order_channel``, and its share of the week. Null is a channel of its own."""
     weeks = silver.groupBy(week_start().alias("week_start"), "order_channel").agg(
         total("total_price").alias("total_revenue"),
         F.expr("count(DISTINCT invoice_no) AS total_orders"),
         F.expr("count(DISTINCT customer_id) AS unique_customers"),
     )
-    return weeks.withColumn("avg_basket_value", rounded_ratio("total_revenue", "total_orders"))
+    share = ratio("total_revenue", "sum(total_revenue) OVER (PARTITION BY week_start)")
+    return weeks.withColumns({"avg_basket_value": rounded_ratio("total_revenue", "total_orders"), "share": share})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import as_doubles
 from tallyhouse.operators import feed, marts, trends
 from tallyhouse.operators.cleaning import clean_transactions
+from tallyhouse.operators.joins import stack_rows
 from tallyhouse.operators.silver import to_silver
 from tallyhouse.queries.dataset import Dataset
 
@@ -32,6 +33,10 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly revenue, orders and customers of each order channel in the feed."""
-    lines = Dataset(spark, data_dir).feed().drop("message_id", "sent_at")
+    """Weekly revenue, orders and customers of each order channel.
+
+    The history has no channel and counts under null, so a week's rows always add up to all its sales.
+    """
+    data = Dataset(spark, data_dir)
+    lines = stack_rows(data.raw(), data.feed().drop("message_id", "sent_at"))
     return as_doubles(feed.channel_performance(to_silver(clean_transactions(lines))))

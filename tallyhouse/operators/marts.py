@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import calendar_fields, calendar_window, day_of
+from tallyhouse.functions.dates import DAY_NAMES, calendar_fields, calendar_window, day_of
 from tallyhouse.functions.labels import PRODUCT
 from tallyhouse.functions.money import exact_price, rounded_ratio
 from tallyhouse.operators.ordering import with_dense_ranks
@@ -52,24 +52,24 @@ def product_sales(silver: DataFrame) -> DataFrame:
 
 
 def product_performance(silver: DataFrame) -> DataFrame:
-    """``product_sales`` with dense ranks by revenue, units and buyers; the highest is 1."""
+    """``product_sales`` with their ranks."""
+    return with_product_ranks(product_sales(silver))
+
+
+def with_product_ranks(sales: DataFrame) -> DataFrame:
+    """Add dense ranks by revenue, units and buyers; the highest is 1."""
     ranks = {
         "revenue_rank": "-total_revenue",
         "quantity_rank": "-total_quantity_sold",
         "popularity_rank": "-unique_customers",
     }
-    return with_dense_ranks(product_sales(silver), ranks)
+    return with_dense_ranks(sales, ranks)
 
 
-def sales_timeseries(silver: DataFrame) -> DataFrame:
-    """Sales per month, weekday and hour.
-
-    ``revenue_growth`` is a difference, not a rate. It compares a row with the one before it in the
-    order of year, month, hour and weekday, which is not the preceding period of time.
-    """
+def hourly_totals(silver: DataFrame) -> DataFrame:
+    """The figures of each month, weekday and hour that depend on its own lines alone."""
     key = ("year", "month", "quarter", "day_name", "is_weekend", "hour")
-    previous = F.lag("total_revenue").over(calendar_window("year", "month", "hour", "day_of_week"))
-    return _sales_totals(silver, (*key, "day_of_week")).select(
+    return _sales_totals(silver, key).select(
         *key,
         "total_revenue",
         "total_quantity",
@@ -78,10 +78,25 @@ def sales_timeseries(silver: DataFrame) -> DataFrame:
         "unique_products",
         rounded_ratio("total_revenue", "line_count").alias("avg_order_value"),
         rounded_ratio("total_revenue", "total_orders").alias("avg_basket_value"),
-        (F.col("total_revenue") - previous).alias("revenue_growth"),
     )
 
 
+def with_revenue_growth(hours: DataFrame) -> DataFrame:
+    """Add ``revenue_growth``, which is a difference, not a rate.
+
+    It compares a row with the one before it in the order of year, month, hour and weekday, which is
+    not the preceding period of time.
+    """
+    previous = F.lag("total_revenue").over(calendar_window("year", "month", "hour", "_weekday"))
+    numbered = hours.withColumn("_weekday", F.array_position(F.lit(list(DAY_NAMES)), F.col("day_name")))
+    return numbered.withColumn("revenue_growth", F.col("total_revenue") - previous).drop("_weekday")
+
+
+def sales_timeseries(silver: DataFrame) -> DataFrame:
+    """Sales per month, weekday and hour, with the change in revenue from row to row."""
+    return with_revenue_growth(hourly_totals(silver))
+
+
 def geographic_performance(silver: DataFrame) -> DataFrame:
     """Sales per country and month, with the country's dense ranks within the month."""
     key = ("country", "year", "month")

@@ -1,42 +1,100 @@
-"""Buying sessions: runs of a customer's lines without a long pause."""
+"""Buying sessions: runs of a customer's lines without a long pause.
+
+Sessions grow from *visits*, the totals of one invoice in one minute, so extending a session never
+needs its earlier lines.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import minute_number
-from tallyhouse.operators.joins import join_null_safe, size_checked
+from tallyhouse.functions.dates import day_of, minute_number
+from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
+from tallyhouse.sources.scratch import materialize
 
 SESSION_GAP_MINUTES = 30
+SESSION_KEY = ("customer_id", "session_start")
+
+
+def visits_of(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("customer_id", "invoice_no", "invoice_date").agg(
+        F.expr("count(*) AS line_count"), F.expr("CAST(sum(total_price) AS decimal(38,2)) AS revenue")
+    )
 
 
-def find_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session; a pause of more than ``gap_minutes`` starts a new one.
+def extend_sessions(
+    sessions: DataFrame | None, known_visits: DataFrame, new_visits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """The sessions that ``new_visits`` begin, extend or unite. A pause of more than ``gap_minutes`` ends one.
 
-    Lines within one slot of ``gap_minutes`` always share a session, so sessions are found among
-    slots. A customer's window then has one row per slot, even for an account that never pauses;
-    Spark's ``session_window`` would send all of that account's lines to one task.
-    ``lines`` is read twice, so pass a stored or materialized table.
+    Args:
+        sessions: At least those sessions so far that the new visits can reach.
+        known_visits: The visits that they were made from, searched only for the invoices in question.
+        new_visits: Read several times, so pass a stored or materialized table.
     """
-    slotted = lines.withColumn("slot", F.floor(minute_number() / gap_minutes))
-    slots = slotted.groupBy("customer_id", "slot").agg(
-        F.expr("min(invoice_date) AS first_line"), F.expr("max(invoice_date) AS last_line")
+    # Visits within one slot always share a session. A customer's window thus has one row per slot, even
+    # for an account that never pauses; Spark's ``session_window`` would send all its rows to one task.
+    slots = new_visits.groupBy("customer_id", F.floor(minute_number() / gap_minutes).alias("slot")).agg(
+        F.expr("min(invoice_date) AS session_start"),
+        F.expr("max(invoice_date) AS session_end"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("bigint(NULL) AS invoice_count"),
+        F.expr("sum(revenue) AS revenue"),
     )
-    history = Window.partitionBy("customer_id").orderBy("slot")
-    pauses = F.expr(f"count_if(first_line > line_before + INTERVAL {gap_minutes} MINUTES)").over(history)
-    numbered = slots.withColumn("line_before", F.lag("last_line").over(history)).select(
-        "customer_id", "slot", pauses.alias("session_no")
+    grown = materialize(_unite(slots if sessions is None else stack_rows(slots, sessions), gap_minutes))
+    return grown.join(_further_invoices(grown, known_visits, new_visits), list(SESSION_KEY), "left").selectExpr(
+        *SESSION_KEY,
+        "session_end",
+        "line_count",
+        "coalesce(core.invoice_count, 0) + coalesce(further, 0) AS invoice_count",
+        "revenue",
     )
+
+
+def within_sessions(rows: DataFrame, time: str, sessions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each row to its customer's session that spans ``time``, as the struct ``session``, day by day."""
+    days = "explode(sequence(date(session_start), date(session_end))) AS _day"
+    spans = sessions.selectExpr("struct(*) AS session", days)
+    is_within = f"customer_id = session.customer_id AND {time} BETWEEN session.session_start AND session.session_end"
+    return rows.join(spans, F.expr(is_within) & (day_of(time) == F.col("_day")), how).drop("_day")
+
+
+def _unite(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """The chains of parts that hold a new slot. A chain's ``core`` is its earlier session with the most invoices."""
+    timeline = Window.partitionBy("customer_id").orderBy("session_start", "slot")
+    reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    pauses = F.expr(f"count_if(session_start > reached + INTERVAL {gap_minutes} MINUTES)").over(timeline)
     return (
-        join_null_safe(slotted, size_checked(numbered), ["customer_id", "slot"])
-        .groupBy("customer_id", "session_no")
+        parts.withColumn("reached", reached)
+        .withColumn("chain", pauses)
+        .groupBy("customer_id", "chain")
         .agg(
-            F.expr("min(invoice_date) AS session_start"),
-            F.expr("max(invoice_date) AS session_end"),
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT invoice_no) AS invoice_count"),
-            F.expr("sum(total_price) AS revenue"),
+            F.expr("min(session_start) AS session_start"),
+            F.expr("max(session_end) AS session_end"),
+            F.expr("sum(line_count) AS line_count"),
+            F.expr("sum(revenue) AS revenue"),
+            F.expr("max(if(slot IS NULL, struct(invoice_count, session_start, session_end), NULL)) AS core"),
+            F.expr("count_if(slot IS NULL) AS earlier_sessions"),
+            F.expr("count(slot) AS new_slots"),
         )
-        .drop("session_no")
+        .where("new_slots > 0")
     )
+
+
+def _further_invoices(grown: DataFrame, known_visits: DataFrame, new_visits: DataFrame) -> DataFrame:
+    """Per session, as ``further``, the number of its invoices that its core has not counted."""
+    sighting = ("customer_id", "invoice_no", "invoice_date")
+    known, new = (visits.select(*sighting).where("invoice_no IS NOT NULL") for visits in (known_visits, new_visits))
+    is_in_core = "invoice_date BETWEEN core.session_start AND core.session_end"
+
+    def placed(visits: DataFrame, sessions: DataFrame) -> DataFrame:
+        return within_sessions(visits, "invoice_date", sessions).select(*sighting, "session.session_start", "session.core")
+
+    candidates, united = placed(new, grown), grown.where("earlier_sessions > 1")
+    if not united.isEmpty():
+        candidates = stack_rows(candidates, placed(known, united).where(f"NOT ({is_in_core})"))
+    candidates = size_checked(candidates.drop("invoice_date").distinct())
+    counted = join_null_safe(known, candidates, ["customer_id", "invoice_no"]).where(is_in_core)
+    uncounted = candidates.select(*SESSION_KEY, "invoice_no").subtract(counted.select(*SESSION_KEY, "invoice_no"))
+    return uncounted.groupBy(*SESSION_KEY).agg(F.expr("count(*) AS further"))

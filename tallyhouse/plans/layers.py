@@ -7,15 +7,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.labels import CATEGORY_RULES, SEGMENTS, CategoryRule, Segments
 from tallyhouse.operators import marts, quality, reports, rfm
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.silver import to_silver
+from tallyhouse.plans.settings import Settings
 from tallyhouse.sources.tables import (
     BRONZE,
     CUSTOMERS,
@@ -32,23 +31,6 @@ from tallyhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Settings:
-    """The business rules of a warehouse. Give every job on one warehouse the same settings."""
-
-    category_rules: Sequence[CategoryRule] = CATEGORY_RULES
-    segments: Segments = field(default_factory=lambda: SEGMENTS)
-    conventional_scores: bool = False
-    moving_averages: Sequence[int] = marts.MOVING_AVERAGES
-
-    def segmented(self, metrics: DataFrame) -> DataFrame:
-        """Score and segment the valid customers of ``metrics`` by these rules."""
-        return rfm.with_segment(rfm.rfm_scores(metrics, self.conventional_scores), self.segments)
-
-
-DEFAULTS = Settings()
-
-
 def report(warehouse: Warehouse, table: Table, **figures) -> None:
     log.info("%s: %s", table.name, figures)
     warehouse.set_properties(table, figures=figures)
@@ -76,18 +58,20 @@ def load_bronze(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return bronze
 
 
-def load_silver(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    bronze = warehouse.read(BRONZE)
-    silver = store_silver(warehouse, to_silver(bronze, settings.category_rules))
-    report(warehouse, SILVER, rows_with_duplicates=bronze.count(), rows_kept=silver.count())
+def load_silver(warehouse: Warehouse) -> DataFrame:
+    """Lines whose total is beyond what ``functions.money`` can hold are kept without one, and counted."""
+    bronze = warehouse.read(BRONZE).drop("message_id")
+    silver = store_silver(warehouse, to_silver(bronze, Settings.of(warehouse).category_rules))
+    kept, priced = silver.selectExpr("count(*)", "count(total_price)").first()
+    report(warehouse, SILVER, rows_with_duplicates=bronze.count(), rows_kept=kept, totals_too_large=kept - priced)
     return silver
 
 
-def load_customers(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+def load_customers(warehouse: Warehouse) -> DataFrame:
     """Customers with invalid measures are counted and left out; they never fail the job."""
     state = silver_state(warehouse)
     metrics = rfm.rfm_metrics(warehouse.read(SILVER))
-    customers = warehouse.replace(CUSTOMERS, settings.segmented(metrics), **state)
+    customers = warehouse.replace(CUSTOMERS, Settings.of(warehouse).segmented(metrics), **state)
     report(
         warehouse,
         CUSTOMERS,
@@ -99,17 +83,27 @@ def load_customers(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
 
 
 def load_products(warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(PRODUCTS, marts.product_performance(warehouse.read(SILVER)))
+    return warehouse.replace(PRODUCTS, marts.product_performance(warehouse.read(SILVER)), **silver_state(warehouse))
 
 
 def load_timeseries(warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(TIMESERIES, marts.sales_timeseries(warehouse.read(SILVER)))
+    return warehouse.replace(TIMESERIES, marts.sales_timeseries(warehouse.read(SILVER)), **silver_state(warehouse))
 
 
 def load_geography(warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(GEOGRAPHY, marts.geographic_performance(warehouse.read(SILVER)))
+    return warehouse.replace(GEOGRAPHY, marts.geographic_performance(warehouse.read(SILVER)), **silver_state(warehouse))
 
 
-def load_days(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    state = silver_state(warehouse)
-    return warehouse.replace(DAYS, marts.daily_metrics(warehouse.read(SILVER), settings.moving_averages), **state)
+def load_days(warehouse: Warehouse) -> DataFrame:
+    days = marts.daily_metrics(warehouse.read(SILVER), Settings.of(warehouse).moving_averages)
+    return warehouse.replace(DAYS, days, **silver_state(warehouse))
+
+
+def gold_loaders() -> dict[Table, Callable[[Warehouse], DataFrame]]:
+    return {
+        CUSTOMERS: load_customers,
+        PRODUCTS: load_products,
+        TIMESERIES: load_timeseries,
+        GEOGRAPHY: load_geography,
+        DAYS: load_days,
+    }

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import stack_rows
 from tallyhouse.plans import layers
-from tallyhouse.plans.layers import DEFAULTS, Settings
+from tallyhouse.plans.settings import Settings
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.inputs import fingerprint, read_source
+from tallyhouse.sources.inputs import conform_lines, fingerprint, read_source
 from tallyhouse.sources.tables import BRONZE, CUSTOMERS, DAYS, GEOGRAPHY, PRODUCTS, SILVER, TIMESERIES, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -30,24 +32,37 @@ REVENUE_COLUMNS = {
     DAYS: "daily_revenue",
 }
 
+_QUANTITY_COLUMNS = {
+    BRONZE: "quantity",
+    SILVER: "quantity",
+    PRODUCTS: "total_quantity_sold",
+    TIMESERIES: "total_quantity",
+    GEOGRAPHY: "total_quantity",
+    DAYS: "daily_quantity",
+}
+
 
 def refresh_warehouse(
-    source: str,
+    source: str | DataFrame,
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     source_format: str = "parquet",
     extra_fields: str = "",
     resume: bool = False,
 ) -> dict[str, int]:
-    """Replace all seven tables from the invoice lines at ``source``, and return their row counts.
+    """Replace all seven tables from the invoice lines in a folder or a DataFrame, and return their row counts.
 
-    A finished table is marked with a digest of the input files and the settings. With ``resume``,
-    tables that bear this run's mark are kept, so a stopped run continues where it left off, also in
-    a new session. Once the input or the settings differ, everything is built again.
+    Without ``settings``, the warehouse keeps those that it has. A finished table is marked with a
+    digest of the input files and the settings. With ``resume``, tables that bear this run's mark are
+    kept, so a stopped run continues where it left off, also in a new session. Once the input or the
+    settings differ, or if the input is a DataFrame, everything is built again.
     """
-    spark = warehouse.spark
-    inputs = (fingerprint(spark, source), source_format, extra_fields, settings)
-    mark = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    spark, settings = warehouse.spark, settings or Settings.of(warehouse)
+    if isinstance(source, DataFrame):
+        raw, origin = conform_lines(source, extra_fields), uuid.uuid4().hex
+    else:
+        raw, origin = read_source(spark, source, source_format, extra_fields), fingerprint(spark, source)
+    mark = hashlib.sha256(repr((origin, source_format, extra_fields, settings.as_json())).encode()).hexdigest()
 
     def step(table: Table, may_keep: bool, load: Callable[..., DataFrame], *arguments) -> bool:
         keep = may_keep and warehouse.properties(table).get("refreshed_from") == mark
@@ -59,32 +74,27 @@ def refresh_warehouse(
             warehouse.set_properties(table, row_count=stored.count(), refreshed_from=mark)
         return keep
 
-    raw = read_source(spark, source, source_format, extra_fields)
     kept_bronze = step(BRONZE, resume, layers.load_bronze, raw)
-    kept_silver = step(SILVER, kept_bronze, layers.load_silver, settings)
-    side_by_side(
-        spark,
-        lambda: step(CUSTOMERS, kept_silver, layers.load_customers, settings),
-        lambda: step(PRODUCTS, kept_silver, layers.load_products),
-        lambda: step(TIMESERIES, kept_silver, layers.load_timeseries),
-        lambda: step(GEOGRAPHY, kept_silver, layers.load_geography),
-        lambda: step(DAYS, kept_silver, layers.load_days, settings),
-    )
+    settings.save(warehouse)
+    kept_silver = step(SILVER, kept_bronze, layers.load_silver)
+    side_by_side(spark, *(partial(step, table, kept_silver, load) for table, load in layers.gold_loaders().items()))
 
     row_counts = {table.name: warehouse.properties(table)["row_count"] for table in REVENUE_COLUMNS}
     log.info("rows per table: %s", row_counts)
     return row_counts
 
 
-def warehouse_summary(warehouse: Warehouse) -> DataFrame:
-    """Rows and revenue of each of the seven tables, measured on what is stored."""
-    return stack_rows(
-        *(
-            warehouse.read(table).select(
-                F.lit(table.name).alias("table_name"),
-                F.expr("count(*) AS row_count"),
-                total(column).cast("double").alias("revenue"),
-            )
-            for table, column in REVENUE_COLUMNS.items()
+def warehouse_summary(warehouse: Warehouse, with_quantity: bool = False) -> DataFrame:
+    """Rows, revenue and optionally units of each of the seven tables, measured on what is stored."""
+
+    def measure(table: Table) -> DataFrame:
+        units = total(_QUANTITY_COLUMNS[table]) if table in _QUANTITY_COLUMNS else F.lit(None)
+        return warehouse.read(table).select(
+            F.lit(table.name).alias("table_name"),
+            F.expr("count(*) AS row_count"),
+            total(REVENUE_COLUMNS[table]).cast("double").alias("revenue"),
+            units.cast("bigint").alias("total_quantity"),
         )
-    )
+
+    summary = stack_rows(*map(measure, REVENUE_COLUMNS))
+    return summary if with_quantity else summary.drop("total_quantity")

@@ -8,6 +8,7 @@ from tallyhouse.operators import rfm
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.silver import enrich_transactions, to_silver
 from tallyhouse.plans.layers import store_silver
+from tallyhouse.plans.refresh import refresh_warehouse
 from tallyhouse.sources import inputs
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -72,3 +73,9 @@ class Dataset:
         warehouse = self.warehouse(target)
         store_silver(warehouse, self.silver())
         return warehouse
+
+    def refreshed_warehouse(self, target: str | None) -> Warehouse:
+        """A warehouse with all seven tables. A stopped build at ``target`` is resumed."""
+        warehouse = self.warehouse(target)
+        refresh_warehouse(self.path("invoice_lines"), warehouse, resume=True)
+        return warehouse

@@ -9,7 +9,7 @@ from tallyhouse.functions.money import as_doubles
 from tallyhouse.operators.joins import stack_rows
 from tallyhouse.plans import layers
 from tallyhouse.plans.ingest import ingest_exports
-from tallyhouse.plans.refresh import refresh_warehouse, warehouse_summary
+from tallyhouse.plans.refresh import warehouse_summary
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.csv_exports import land_records
 from tallyhouse.sources.inputs import LINE_COLUMNS
@@ -18,10 +18,7 @@ from tallyhouse.sources.scratch import materialize, scratch_folder
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build all seven tables, or resume a stopped build, and give each one's rows and revenue."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(target)
-    refresh_warehouse(data.path("invoice_lines"), warehouse, resume=True)
-    return warehouse_summary(warehouse)
+    return warehouse_summary(Dataset(spark, data_dir).refreshed_warehouse(target))
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

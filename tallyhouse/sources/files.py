@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,21 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path at which nothing exists."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_hadoop(spark, "Path")(source), location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob ``pattern``, relative to it and newest first."""
+    file_system, location = _locate(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    found = sorted(file_system.globStatus(location) or [], key=lambda status: -status.getModificationTime())
+    return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address with its scheme."""
     file_system, location = _locate(spark, path)

@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tallyhouse.operators.joins import stack_rows
 
 LINE_FIELDS = {
     "invoice_no": "string",
@@ -25,55 +43,86 @@ SEGMENT_RULE_SCHEMA = "rule_id bigint, score_code string, segment_name string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines from Parquet files that have exactly the line schema's names."""
-    return _use_idle_cores(spark.read.schema(LINE_SCHEMA).parquet(path))
+    """Raw invoice lines from Parquet files that have exactly the line schema's names and types."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def read_source(spark: SparkSession, path: str, file_format: str = "parquet", extra_fields: str = "") -> DataFrame:
-    """Raw invoice lines under the line schema, from files that another system wrote.
+    """Raw invoice lines under the line schema, from files that other systems wrote.
 
     CSV has a header and is read by position; if it may hold broken records, send it through
-    ``sources.csv_exports`` first. Parquet, ORC and JSON are read by name, ignoring case and
-    underscores. A missing line column is an error, as it would otherwise empty every table.
+    ``sources.csv_exports`` first. Parquet, ORC and JSON are read under their own names and types,
+    which may differ from file to file, and converted by ``conform_lines``.
 
     Args:
         extra_fields: Further columns to carry along, such as ``"order_channel string"``.
     """
-    schema = StructType.fromDDL(f"{LINE_SCHEMA}, {extra_fields}" if extra_fields else LINE_SCHEMA)
     if file_format == "csv":
-        return spark.read.csv(path, schema, header=True, escape='"')
-    present = spark.read.load(path, file_format).columns
-    spelled = StructType([StructField(_spelling(field.name, present), field.dataType) for field in schema])
-    lines = spark.read.load(path, file_format, spelled)
-    return (_use_idle_cores(lines) if file_format == "parquet" else lines).toDF(*schema.names)
-
-
-def conform_lines(rows: DataFrame) -> DataFrame:
-    """Bring any DataFrame of raw lines, such as one made from pandas, to the line schema."""
-    return rows.selectExpr(
-        *(f"try_cast(`{_spelling(name, rows.columns)}` AS {kind}) AS {name}" for name, kind in LINE_FIELDS.items())
-    )
-
-
-def _spelling(name: str, present: list[str]) -> str:
-    for candidate in present:
-        if candidate.lower().replace("_", "") == name.lower().replace("_", ""):
-            return candidate
-    if name in LINE_FIELDS:
-        raise ValueError(f"the input has no column {name}, only {', '.join(present)}")
-    return name
-
-
-def _use_idle_cores(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a Parquet scan out in blocks if its splits would leave half the cores idle.
-
-    Parsing and sorting cost several times more than reading. A large input has splits enough and
-    is left as it is.
+        return spark.read.csv(path, _line_schema(extra_fields), header=True, escape='"')
+    if file_format == "json":
+        return conform_lines(spark.read.json(path, primitivesAsString=True), extra_fields)
+    whole = spark.read.load(path, file_format)
+    # Without their part numbers, the names of one writer's files sort next to each other.
+    found = sorted(map(unquote, whole.inputFiles()), key=lambda file: re.sub(r"part-\d+", "", file))
+    if len(found) == 1:
+        return conform_lines(whole, extra_fields)
+    kinds = _files_by_schema(spark, found, file_format, path)
+    parts = (spark.read.load(paths, file_format, schema, basePath=path) for schema, paths in kinds.items())
+    return stack_rows(*(conform_lines(part, extra_fields) for part in parts))
+
+
+def conform_lines(rows: DataFrame, extra_fields: str = "") -> DataFrame:
+    """Bring any DataFrame of raw lines, such as one made from pandas, to the line schema.
+
+    Columns are found by name, ignoring case and underscores. A missing line column is an error, as
+    it would otherwise empty every table. NaN becomes null, as does a quantity that is fractional or
+    beyond 32 bits. Text stays as it is, and typed times are written out as text.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, F.expr("_metadata.row_index div 512"))
+    present = {_plain_name(field.name): field for field in rows.schema}
+    columns = []
+    for wanted in _line_schema(extra_fields):
+        found = present.get(_plain_name(wanted.name))
+        if found is None and wanted.name in LINE_FIELDS:
+            raise ValueError(f"the input has no column {wanted.name}, only {', '.join(rows.columns)}")
+        value = F.lit(None) if found is None else _usable(found, wanted.dataType)
+        columns.append(value.try_cast(wanted.dataType).alias(wanted.name))
+    return rows.select(*columns)
+
+
+def _line_schema(extra_fields: str) -> StructType:
+    return StructType.fromDDL(f"{LINE_SCHEMA}, {extra_fields}" if extra_fields else LINE_SCHEMA)
+
+
+def _usable(found: StructField, wanted: DataType) -> Column:
+    """A column without the values that a plain cast to ``wanted`` would distort."""
+    value = F.col(f"`{found.name}`")
+    if isinstance(found.dataType, (DateType, TimestampType, TimestampNTZType)) and wanted == StringType():
+        parts = (part(value) for part in (F.month, F.day, F.year, F.hour, F.minute))
+        return F.when(value.isNotNull(), F.format_string("%d/%d/%04d %d:%02d", *parts))
+    number = value.try_cast("double")
+    if isinstance(wanted, IntegralType) and isinstance(found.dataType, (FractionalType, StringType)):
+        return F.when(number % 1 == 0, F.coalesce(value.try_cast(wanted), number.try_cast(wanted)))
+    return F.when(~F.isnan(value), value) if isinstance(found.dataType, FractionalType) else value
+
+
+def _plain_name(name: str) -> str:
+    return name.lower().replace("_", "")
+
+
+def _files_by_schema(spark: SparkSession, paths: list[str], file_format: str, root: str) -> dict[StructType, list[str]]:
+    """Spark compares the files' schemas in a job. Where types or spellings clash, each half is tried on its own."""
+    try:
+        schema = spark.read.load(paths, file_format, mergeSchema=True, basePath=root).schema
+        if len(paths) == 1 or len(set(map(_plain_name, schema.names))) == len(schema):
+            return {schema: paths}
+    except (AnalysisException, Py4JJavaError) as error:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    kinds = defaultdict(list)
+    for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
+        for schema, alike in _files_by_schema(spark, half, file_format, root).items():
+            kinds[schema] += alike
+    return kinds
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,7 @@ REJECTED = Table("rejected_lines")
 BRONZE = Table("bronze_transactions", keeps_columns=True)
 SILVER = Table("silver_transactions", BY_MONTH, stamped=True, keeps_columns=True)
 SILVER_CHANGES = Table("silver_changes", ("merge_no",), internal=True)
+INVOICE_MONTHS = Table("silver_invoice_months", internal=True)
 
 CUSTOMERS = Table("gold_customer_analytics", stamped=True)
 PRODUCTS = Table("gold_product_performance", stamped=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,9 @@ from tallyhouse.sources.tables import Table
 
 STAMP = "created_at"
 
+# A table without partitions is stored as this single one, so that it is replaced as safely as any other.
+_WHOLE_COLUMN, _WHOLE_VALUE = "all_rows", "true"
+
 Partition = tuple[int | date, ...]
 
 
@@ -39,12 +43,19 @@ def _folder_of(table: Table, partition: Partition) -> str:
     return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, partition))
 
 
+def _depth(table: Table) -> int:
+    return max(len(table.partition_by), 1)
+
+
 class Warehouse:
     """The tables below one location. A table must have one writer at a time.
 
-    Beside each table lies a small JSON note with its schema, whether its last load finished, and
+    Beside each table lies a small JSON note with its schema, whether a load of it has finished, and
     properties that jobs record about it. The note lets a new session read the table without a
-    metastore, even when it has no rows, and tell a finished load from an interrupted one.
+    metastore, even when it has no rows.
+
+    Rows are replaced by Spark's dynamic overwrite, which writes them once, to a staging folder, and
+    swaps each partition in only after the whole job has succeeded.
 
     Args:
         location: The folder that holds one subfolder per table.
@@ -70,10 +81,22 @@ class Warehouse:
         self._registered: dict[Table, tuple] = {}
 
     def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
+        """The folder from which any reader can load the table."""
+        return self._root(table) if table.partition_by else f"{self._root(table)}/{_WHOLE_COLUMN}={_WHOLE_VALUE}"
+
+    def tables(self) -> list[Table]:
+        """Every table that the warehouse holds."""
+        names = sorted(files.matching(self.spark, f"{self.location}/_notes", "*.json"))
+        layouts = (self._note(Table(name.removesuffix(".json")))["table"] for name in names)
+        return list(filter(self.holds, (Table(**{**each, "partition_by": tuple(each["partition_by"])}) for each in layouts)))
+
+    def abandoned_folders(self) -> list[str]:
+        """What killed writers have left behind. No reader sees it, and the library leaves its removal to the owner."""
+        leftovers = files.matching(self.spark, self.location, "*/{.spark-staging-*,_temporary}")
+        return [f"{self.location}/{folder}" for folder in leftovers]
 
     def holds(self, table: Table) -> bool:
-        """Whether the table exists and its last load finished."""
+        """Whether a load of the table has ever finished."""
         return self._note(table).get("complete", False)
 
     def columns(self, table: Table) -> list[str]:
@@ -96,37 +119,39 @@ class Warehouse:
         ``only`` names the partitions to read. Unlike a filter, it spares listing the others' files.
         """
         note = self._note(table)
-        if not note.get("complete") or "pending" in note:
+        if not note.get("complete") or self._stranded(table):
             raise LookupError(f"{self.path(table)} is missing, or its last write has not finished")
         rows = self._scan(table, note, only)
         return rows if with_stamp else rows.drop(STAMP)
 
     def prepare(self, table: Table, like: DataFrame) -> None:
         """Make a table ready for an update: create it with the columns of ``like``, or ``recover`` it."""
-        if not self._note(table):
+        self.recover(table)
+        if not self.holds(table):
             self._refuse_foreign_folder(table)
-            self._write_note(table, self._new_note(self._stamp(table, like)))
+            self._write_note(table, self._new_note(table, self._stamp(table, like)))
         files.make_folder(self.spark, self.path(table))
-        self.recover(table)
 
     def recover(self, table: Table) -> None:
-        """Finish a ``replace_partitions`` that was stopped. A writer calls this before it reads the table."""
-        note = self._note(table)
-        if "pending" in note:
-            self._apply_pending(table, note)
+        """Finish the swaps of a writer that was killed amid them. A writer calls this before it reads the table."""
+        for target, staged in self._stranded(table).items():
+            files.move(self.spark, staged, target)
 
     def replace(self, table: Table, rows: DataFrame, **properties) -> DataFrame:
-        """Replace the whole table by ``rows``, which must not read it, and return what was stored."""
-        rows = self._stamp(table, rows)
-        earlier = self._note(table)
-        if not earlier:
-            self._refuse_foreign_folder(table)
-        elif table.keeps_columns:
+        """Replace the whole table by ``rows``, which may read it, and return what was stored.
+
+        If the job fails, the earlier rows stay readable. Only their properties are gone, so that no
+        later job takes them for current.
+        """
+        self._refuse_foreign_folder(table)
+        self.recover(table)
+        rows, earlier = self._stamp(table, rows), self._note(table)
+        if earlier and table.keeps_columns:
             rows = self._with_stored_columns(rows, earlier)
-        note = self._new_note(rows, **properties)
-        unfinished = {"schema": (earlier or note)["schema"], "complete": False, "properties": {}}
-        self._write_note(table, {**note, **unfinished})
-        self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="static")
+        note = self._new_note(table, rows, **properties)
+        self._write_note(table, {**note, "complete": False, **earlier, "properties": {}})
+        files.make_folder(self.spark, self.path(table))
+        self._overwrite(table, self._balanced(table, rows), note, may_empty=None if earlier else ())
         self._write_note(table, note)
         self.publish(table)
         return self.read(table)
@@ -140,26 +165,22 @@ class Warehouse:
             rows = self._with_stored_columns(rows, note)
             note["schema"] = rows.schema.toNullable().jsonValue()
             self._write_note(table, note)
-        self._writer(table, rows, note).mode("append").save(self.path(table))
+        self._writer(table, self._balanced(table, rows), note).mode("append").save(self._root(table))
         self.publish(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, may_empty: Collection[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, leaving the files of all others untouched.
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, may_empty: Collection[Partition] = (), rebalance: bool = True
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, leaving all others and the table's properties untouched.
 
-        ``rows`` may read the table. Partitions listed in ``may_empty`` are replaced too, by
-        nothing, if no row falls in them.
-
-        Spark deletes a partition's folder before it moves the new one in, which on an object store
-        takes a while. So the rows are staged first, and a stop at any moment loses nothing.
+        ``rows`` may read the table. Partitions listed in ``may_empty`` are replaced too, by nothing,
+        if no row falls in them. After a stop, each partition is either wholly old or wholly new.
+        Without ``rebalance``, each task of ``rows`` writes its own files.
         """
         self.prepare(table, rows)
-        staged = f"{self.location}/_staged/{table.name}-{uuid.uuid4().hex}"
-        self._stamp(table, rows).write.parquet(staged)
-        pending = {"staged": staged, "may_empty": [_folder_of(table, partition) for partition in may_empty]}
-        note = {**self._note(table), "pending": pending}
-        self._write_note(table, note)
-        self._apply_pending(table, note)
-        files.remove_own_folder(self.spark, staged)
+        rows = self._stamp(table, rows)
+        self._overwrite(table, self._balanced(table, rows) if rebalance else rows, self._note(table), may_empty)
+        self.publish(table)
 
     def publish(self, table: Table) -> None:
         """Make a table that another session stored queryable by name. Every write does so itself."""
@@ -170,22 +191,34 @@ class Warehouse:
         else:
             self._register(table, self._note(table))
 
-    def _apply_pending(self, table: Table, note: dict) -> None:
-        pending = note.pop("pending")
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(pending["staged"])
-        self._writer(table, rows, note).mode("overwrite").save(self.path(table), partitionOverwriteMode="dynamic")
-        if pending["may_empty"]:
-            filled = {_folder_of(table, partition) for partition in partitions_of(table, rows)}
-            for folder in set(pending["may_empty"]) - filled:
-                nothing = rows.drop(*table.partition_by).limit(0)
-                nothing.write.save(f"{self.path(table)}/{folder}", note["format"], "overwrite")
-        self._write_note(table, note)
-        self.publish(table)
+    def attach(self) -> None:
+        """Make all stored tables queryable by name in this session."""
+        for table in self.tables():
+            self.publish(table)
+
+    def _overwrite(self, table: Table, rows: DataFrame, note: dict, may_empty: Collection[Partition] | None) -> None:
+        """``may_empty`` is ``None`` for all partitions. One whose files outlast the write got no rows."""
+        before = set(self._scan(table, note, may_empty).inputFiles()) if may_empty is None or may_empty else set()
+        self._writer(table, rows, note).mode("overwrite").save(self._root(table), partitionOverwriteMode="dynamic")
+        outdated = before and before.intersection(self._scan(table, note, may_empty).inputFiles())
+        for folder in {"/".join(file.split("/")[-1 - _depth(table) : -1]) for file in outdated}:
+            nothing = self._no_rows(rows.drop(*table.partition_by).schema)
+            nothing.write.save(f"{self._root(table)}/{folder}", note["format"], "overwrite")
+
+    def _stranded(self, table: Table) -> dict[str, str]:
+        """The partition folders that are missing, each with the finished successor that was to be moved there."""
+        root, stranded = self._root(table), {}
+        for marker in files.matching(self.spark, root, ".spark-staging-*/_SUCCESS"):
+            staging = f"{root}/{marker.removesuffix('/_SUCCESS')}"
+            for folder in files.matching(self.spark, staging, "/".join(["*=*"] * _depth(table))):
+                if not files.exists(self.spark, f"{root}/{folder}"):
+                    stranded.setdefault(f"{root}/{folder}", f"{staging}/{folder}")
+        return stranded
 
     def _refuse_foreign_folder(self, table: Table) -> None:
         """A folder without a note was made by somebody else, and must never be overwritten."""
-        if files.exists(self.spark, self.path(table)):
-            raise FileExistsError(f"{self.path(table)} exists but is not a table of this warehouse")
+        if not self._note(table) and files.exists(self.spark, self._root(table)):
+            raise FileExistsError(f"{self._root(table)} exists but is not a table of this warehouse")
 
     def _register(self, table: Table, note: dict) -> None:
         """Define the table in the catalog if it is new or has changed, and announce its current files."""
@@ -233,16 +266,23 @@ class Warehouse:
         # The limit lets the optimizer see that there is nothing to compute.
         return self.spark.createDataFrame([], schema).limit(0)
 
+    @staticmethod
+    def _balanced(table: Table, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
     @staticmethod
     def _writer(table: Table, rows: DataFrame, note: dict) -> DataFrameWriter:
         if not table.partition_by:
-            return rows.write.format(note["format"])
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", *table.partition_by).write.format(note["format"]).partitionBy(*table.partition_by)
+            rows = rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
+        return rows.write.format(note["format"]).partitionBy(*table.partition_by or [_WHOLE_COLUMN])
+
+    def _new_note(self, table: Table, rows: DataFrame, **properties) -> dict:
+        layout = {"table": asdict(table), "schema": rows.schema.toNullable().jsonValue(), "format": self.file_format}
+        return {**layout, "complete": True, "properties": properties}
 
-    def _new_note(self, rows: DataFrame, **properties) -> dict:
-        schema = rows.schema.toNullable().jsonValue()
-        return {"schema": schema, "format": self.file_format, "complete": True, "properties": properties}
+    def _root(self, table: Table) -> str:
+        return f"{self.location}/{table.name}"
 
     def _note(self, table: Table) -> dict:
         return json.loads(files.read_text(self.spark, self._note_path(table)) or "{}")

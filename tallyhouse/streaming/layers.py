@@ -7,13 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.cleaning import clean_transactions, reject_lines
-from tallyhouse.plans.incremental import catch_up_days, merge_delivery
-from tallyhouse.plans.layers import DEFAULTS, Settings
+from tallyhouse.plans.incremental import catch_up, merge_delivery
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.deliveries import append_once
 from tallyhouse.sources.inputs import LINE_COLUMNS
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import DAYS, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_once, for_each_batch
+from tallyhouse.streaming.sinks import for_each_batch
 
 BRONZE_MESSAGES = Table("bronze_messages", ("sent_week",))
 REJECTED_MESSAGES = Table("rejected_messages", ("sent_week",))
@@ -33,16 +33,16 @@ def bronze_ingest(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return for_each_batch(feed.withColumn("sent_week", week_start("sent_at")), warehouse, "bronze_ingest", update)
 
 
-def silver_upsert(feed: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def silver_upsert(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving lines into silver, where corrections replace earlier versions."""
 
     def update(batch: DataFrame, _: int) -> None:
-        merge_delivery(warehouse, batch, settings)
+        merge_delivery(warehouse, batch)
 
     return for_each_batch(feed, warehouse, "silver_upsert", update)
 
 
-def daily_metrics(feed: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def daily_metrics(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving lines into silver and bring the daily table along. Replaces ``silver_upsert``.
 
     A streaming aggregation could not do this: a correction takes a line back from its day's
@@ -50,7 +50,7 @@ def daily_metrics(feed: DataFrame, warehouse: Warehouse, settings: Settings = DE
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        merge_delivery(warehouse, batch, settings)
-        catch_up_days(warehouse, settings)
+        merge_delivery(warehouse, batch)
+        catch_up(warehouse, [DAYS])
 
     return for_each_batch(feed, warehouse, "daily_metrics", update)

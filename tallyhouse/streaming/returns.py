@@ -10,25 +10,30 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.cleaning import clean_movements
 from tallyhouse.operators.feed import IS_LATE
+from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
 from tallyhouse.operators.returns import returns_within
+from tallyhouse.sources.deliveries import append_once
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Partition, Warehouse, in_partitions
-from tallyhouse.streaming.sinks import append_once, for_each_batch
+from tallyhouse.streaming.sinks import for_each_batch
 
 ALERTS = Table("quick_returns", ("day",))
 MOVEMENTS = Table("timely_movements", ("day",), internal=True)
 
+_PURCHASE = ("customer_id", "stock_code")
+
 
 def quick_returns(feed: DataFrame, warehouse: Warehouse, days: int = 7) -> DataStreamWriter:
     """Raise an alert for each return within ``days`` of a purchase, whichever of the two arrives first.
 
-    Messages sent a day late are ignored. A batch revises the alerts of its own days and of the
-    ``days`` after them, and reads no further back than those alerts look.
+    Messages sent a day late are ignored. A batch revises the alerts of its own customers and
+    products, on its own days and the ``days`` after them, and reads no further back than those look.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         touched = append_once(warehouse, MOVEMENTS, batch)
-        nearby = warehouse.read(MOVEMENTS, _around(touched, -days, days))
+        moved = size_checked(batch.select(*_PURCHASE).distinct())
+        nearby = join_null_safe(warehouse.read(MOVEMENTS, _around(touched, -days, days)), moved, _PURCHASE, "semi")
         alerts = returns_within(nearby, hours=24 * days).selectExpr(
             "message_id",
             "customer_id",
@@ -39,7 +44,10 @@ def quick_returns(feed: DataFrame, warehouse: Warehouse, days: int = 7) -> DataS
             "last_sale_date",
             "day",
         )
-        warehouse.replace_partitions(ALERTS, alerts.where(in_partitions(ALERTS, _around(touched, 0, days))))
+        warehouse.prepare(ALERTS, like=alerts)
+        revised = _around(touched, 0, days)
+        untouched = join_null_safe(warehouse.read(ALERTS, revised), moved, _PURCHASE, "anti")
+        warehouse.replace_partitions(ALERTS, stack_rows(untouched, alerts.where(in_partitions(ALERTS, revised))))
 
     movements = (
         clean_movements(feed)

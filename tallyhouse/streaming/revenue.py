@@ -6,76 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import calendar_fields, day_of, hour_start, is_one_of, minute_number, week_start
+from tallyhouse.functions.dates import calendar_fields, day_of, hour_start, is_one_of, week_start
 from tallyhouse.functions.labels import UNSCORED_SEGMENT
 from tallyhouse.functions.money import line_total
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.feed import IS_LATE
 from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
 from tallyhouse.operators.rfm import CUSTOMER_KEY
+from tallyhouse.sources.deliveries import append_once
 from tallyhouse.sources.tables import BY_MONTH, CUSTOMERS, Table
-from tallyhouse.sources.warehouse import Warehouse, partitions_of
-from tallyhouse.streaming.sinks import append_once, for_each_batch
+from tallyhouse.sources.warehouse import Partition, Warehouse
+from tallyhouse.streaming.sinks import for_each_batch
 
 HOURLY_REVENUE = Table("hourly_revenue", BY_MONTH)
 LATE_MESSAGES = Table("late_messages", ("sent_week",))
-SEGMENT_SALES = Table("segment_sales", BY_MONTH, internal=True)
+TIMELY_SALES = Table("timely_sales", ("date",), internal=True)
+SEGMENT_SALES = Table("segment_sales", ("date",), internal=True)
 SEGMENT_REVENUE = Table("daily_segment_revenue", BY_MONTH)
 
 
 def _priced_sales(feed: DataFrame) -> DataFrame:
     month = calendar_fields("invoice_date", *BY_MONTH)
-    return clean_transactions(feed).withColumns({"total_price": line_total(), **month})
+    return clean_transactions(feed).withColumns({"total_price": line_total(), "date": day_of(), **month})
 
 
-def hourly_revenue(feed: DataFrame, warehouse: Warehouse, max_disorder: str = "7 days") -> DataStreamWriter:
+def hourly_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep revenue per hour of sale and country, and set aside messages sent more than a day late.
 
-    This job stores no lines. It recognises repeats by streaming state, which a watermark on
-    ``sent_at`` bounds, so it needs the feed in that order to within ``max_disorder``. A watermark
-    on the time of sale would not do: one post-dated invoice would push it past valid sales.
+    Repeats are recognised in the stored sales, not by a watermark: one sender with a wrong clock
+    would push that past everybody else's messages.
     """
-    hour = (*BY_MONTH, "hour_start", "country")
-    # Spark's first watermark is the start of 1970, and no message may lie behind it.
-    sent_instant = F.timestamp_seconds(60 * F.greatest(minute_number("sent_at"), F.lit(1)))
-    first_deliveries = (
-        _priced_sales(feed)
-        .withColumn("sent_instant", sent_instant)
-        .withWatermark("sent_instant", max_disorder)
-        .dropDuplicates(["message_id", "sent_instant"])
-        .drop("sent_instant")
-    )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        append_once(warehouse, LATE_MESSAGES, batch.where(IS_LATE).withColumn("sent_week", week_start("sent_at")))
-        additions = (
-            batch.where(f"NOT ({IS_LATE})")
-            .withColumn("hour_start", hour_start())
-            .groupBy(*hour)
-            .agg(
-                F.expr("count(*) AS line_count"),
-                F.expr("sum(quantity) AS total_quantity"),
-                F.expr("sum(total_price) AS revenue"),
-            )
-        )
-        _add_once(warehouse, HOURLY_REVENUE, additions, hour, batch_id)
 
-    return for_each_batch(first_deliveries, warehouse, "hourly_revenue", update)
+    def per_hour(sales: DataFrame) -> DataFrame:
+        return sales.groupBy(*BY_MONTH, "hour_start", "country").agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("sum(quantity) AS total_quantity"),
+            F.expr("sum(total_price) AS revenue"),
+        )
 
+    def update(batch: DataFrame, _: int) -> None:
+        append_once(warehouse, LATE_MESSAGES, batch.where(IS_LATE).withColumn("sent_week", week_start("sent_at")))
+        sales = batch.where(f"NOT ({IS_LATE})").select(
+            "message_id", hour_start().alias("hour_start"), "country", "quantity", "total_price", *BY_MONTH, "date"
+        )
+        days = append_once(warehouse, TIMELY_SALES, sales)
+        _restate_days(warehouse, HOURLY_REVENUE, "hour_start", days, per_hour(warehouse.read(TIMELY_SALES, days)))
 
-def _add_once(warehouse: Warehouse, table: Table, additions: DataFrame, key: tuple[str, ...], batch_id: int) -> None:
-    """Add sums to a stored table. Each row remembers its last batch and refuses the same one again."""
-    amounts = [(name, kind) for name, kind in additions.dtypes if name not in key]
-    additions = additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    warehouse.prepare(table, like=additions)
-    partitions = partitions_of(table, additions)
-    if not partitions:
-        return
-    stored = warehouse.read(table, partitions)
-    unseen = join_null_safe(additions, stored.where(f"batch_id = {batch_id}").select(*key), key, "anti")
-    sums = (F.sum(name).cast(kind).alias(name) for name, kind in amounts)
-    added = stack_rows(stored, unseen).groupBy(*key).agg(*sums, F.max("batch_id").alias("batch_id"))
-    warehouse.replace_partitions(table, added)
+    return for_each_batch(_priced_sales(feed), warehouse, "hourly_revenue", update)
 
 
 def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -85,28 +62,29 @@ def segment_revenue(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     again from the stored sales, which keeps the count of buyers exact.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        sales = _with_segments(batch, warehouse.read(CUSTOMERS))
-        months = append_once(warehouse, SEGMENT_SALES, sales)
-        is_touched = is_one_of("date", [day for (day,) in batch.select("date").distinct().collect()])
-        recomputed = (
-            warehouse.read(SEGMENT_SALES, months)
-            .where(is_touched)
-            .groupBy(*BY_MONTH, "date", "customer_segment")
-            .agg(
-                F.expr("count(*) AS line_count"),
-                F.expr("sum(total_price) AS revenue"),
-                F.expr("count(DISTINCT customer_id) AS buyers"),
-            )
+    def per_segment(sales: DataFrame) -> DataFrame:
+        return sales.groupBy(*BY_MONTH, "date", "customer_segment").agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("sum(total_price) AS revenue"),
+            F.expr("count(DISTINCT customer_id) AS buyers"),
         )
-        warehouse.prepare(SEGMENT_REVENUE, like=recomputed)
-        untouched = warehouse.read(SEGMENT_REVENUE, months).where(~is_touched)
-        warehouse.replace_partitions(SEGMENT_REVENUE, stack_rows(untouched, recomputed))
 
-    sales = _priced_sales(feed).select("message_id", *CUSTOMER_KEY, "total_price", day_of().alias("date"), *BY_MONTH)
+    def update(batch: DataFrame, _: int) -> None:
+        days = append_once(warehouse, SEGMENT_SALES, _with_segments(batch, warehouse.read(CUSTOMERS)))
+        _restate_days(warehouse, SEGMENT_REVENUE, "date", days, per_segment(warehouse.read(SEGMENT_SALES, days)))
+
+    sales = _priced_sales(feed).select("message_id", *CUSTOMER_KEY, "total_price", "date", *BY_MONTH)
     return for_each_batch(sales, warehouse, "segment_revenue", update)
 
 
+def _restate_days(warehouse: Warehouse, table: Table, time: str, days: set[Partition], rows: DataFrame) -> None:
+    """In a table of monthly partitions, replace by ``rows`` those whose ``time`` is on one of ``days``."""
+    warehouse.prepare(table, like=rows)
+    if days:
+        stored = warehouse.read(table, {(day.year, day.month) for (day,) in days})
+        warehouse.replace_partitions(table, stack_rows(stored.where(~is_one_of(time, [day for (day,) in days])), rows))
+
+
 def _with_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Picking out the batch's buyers first spares a shuffle of the whole customer table."""
     buyers = size_checked(sales.select("customer_id").distinct())

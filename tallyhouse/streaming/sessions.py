@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,30 +10,37 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import line_total
 from tallyhouse.operators.cleaning import clean_transactions
 from tallyhouse.operators.feed import IS_LATE
-from tallyhouse.operators.joins import join_null_safe, size_checked, stack_rows
-from tallyhouse.operators.sessions import SESSION_GAP_MINUTES, find_sessions
+from tallyhouse.operators.joins import stack_rows
+from tallyhouse.operators.sessions import SESSION_GAP_MINUTES, extend_sessions, visits_of, within_sessions
+from tallyhouse.sources.deliveries import append_once
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_once, for_each_batch
+from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
+from tallyhouse.streaming.sinks import for_each_batch
 
 SESSIONS = Table("buying_sessions", ("end_day",))
 SESSION_LINES = Table("session_lines", ("day",), internal=True)
+SESSION_VISITS = Table("session_visits", ("day",), internal=True)
+REVISED_SESSIONS = Table("revised_sessions", internal=True)
 
 
 def buying_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = SESSION_GAP_MINUTES) -> DataStreamWriter:
     """Keep each customer's buying sessions, open ones included. Messages sent a day late are ignored.
 
-    A batch reopens those sessions of its customers that its lines could reach, and builds them
-    again from the stored lines, so a line that arrives later can unite two of them.
+    A batch adds its new lines to the totals of the sessions that they reach, and can unite them.
+    The outcome is stored before it is applied, so that a repeated batch adds nothing twice.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        days = append_once(warehouse, SESSION_LINES, batch)
-        if not warehouse.holds(SESSIONS):
-            warehouse.replace(SESSIONS, _sessions(warehouse.read(SESSION_LINES), gap_minutes))
-        elif days:
-            _reopen(warehouse, batch, min(day for (day,) in days), gap_minutes)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = append_once(warehouse, SESSION_LINES, batch.withColumn("batch_no", F.lit(batch_id).cast("bigint")))
+        recent = None
+        if days and warehouse.holds(SESSIONS):
+            warehouse.recover(SESSIONS)
+            recent = warehouse.read(SESSIONS).where(f"end_day >= DATE '{min(days)[0]}' - {gap_minutes // 1440 + 1}")
+        if warehouse.properties(REVISED_SESSIONS).get("batch_no") != batch_id:
+            unseen = warehouse.read(SESSION_LINES, days).where(f"batch_no = {batch_id}")
+            _revise(warehouse, recent, materialize(visits_of(unseen)), batch_id, gap_minutes)
+        _apply(warehouse, recent, warehouse.read(REVISED_SESSIONS))
 
     lines = (
         clean_transactions(feed)
@@ -46,27 +51,21 @@ def buying_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = SE
     return for_each_batch(lines, warehouse, "buying_sessions", update)
 
 
-def _sessions(lines: DataFrame, gap_minutes: int) -> DataFrame:
-    return find_sessions(lines, gap_minutes).withColumn("end_day", day_of("session_end"))
-
-
-def _reopen(warehouse: Warehouse, batch: DataFrame, first_day: date, gap_minutes: int) -> None:
-    warehouse.recover(SESSIONS)
-    news = batch.groupBy("customer_id").agg(F.expr("min(invoice_date) AS since"))
-    recent = materialize(
-        warehouse.read(SESSIONS)
-        .where(f"end_day >= date_sub(DATE '{first_day}', {gap_minutes // 1440 + 1})")
-        .join(news, "customer_id", "left")
-        .withColumn("is_reopened", F.expr(f"(session_end >= since - INTERVAL {gap_minutes} MINUTES) IS TRUE"))
-    )
-    reopened = recent.where("is_reopened")
-    start_day_by_end_day = dict(reopened.groupBy("end_day").agg(F.min(day_of("session_start"))).collect())
-
-    starts = stack_rows(news, reopened.selectExpr("customer_id", "session_start AS since"))
-    starts = size_checked(starts.groupBy("customer_id").agg(F.expr("min(since) AS since")))
-    stored_lines = warehouse.read(SESSION_LINES).where(F.col("day") >= min([first_day, *start_day_by_end_day.values()]))
-    lines = join_null_safe(stored_lines, starts, ["customer_id"]).where("invoice_date >= since")
-
-    untouched = recent.where("NOT is_reopened").drop("since", "is_reopened")
-    sessions = stack_rows(untouched, _sessions(lines, gap_minutes))
-    warehouse.replace_partitions(SESSIONS, sessions, may_empty=[(day,) for day in start_day_by_end_day])
+def _revise(warehouse: Warehouse, recent: DataFrame | None, visits: DataFrame, batch_id: int, gap_minutes: int) -> None:
+    # A visit that is appended twice is harmless: it only shows that an invoice was seen at a time.
+    number = F.lit(batch_id).cast("bigint").alias("batch_no")
+    warehouse.append(SESSION_VISITS, visits.select("customer_id", "invoice_no", "invoice_date", number, day_of().alias("day")))
+    first_day = None if recent is None else recent.agg(F.min(day_of("session_start"))).first()[0]
+    known = warehouse.read(SESSION_VISITS).where((F.col("day") >= first_day) & (F.col("batch_no") < batch_id))
+    revised = extend_sessions(recent, known, visits, gap_minutes).withColumn("end_day", day_of("session_end"))
+    warehouse.replace(REVISED_SESSIONS, revised, batch_no=batch_id)
+
+
+def _apply(warehouse: Warehouse, recent: DataFrame | None, revised: DataFrame) -> None:
+    """Put the revised sessions in the place of those that they span."""
+    if recent is None:
+        warehouse.replace_partitions(SESSIONS, revised)
+        return
+    days = partitions_of(SESSIONS, stack_rows(revised, within_sessions(recent, "session_start", revised, "semi")))
+    untouched = within_sessions(recent.where(in_partitions(SESSIONS, days)), "session_start", revised, "anti")
+    warehouse.replace_partitions(SESSIONS, stack_rows(untouched, revised), may_empty=days)

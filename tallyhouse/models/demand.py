@@ -18,23 +18,34 @@ from tallyhouse.operators.silver import product_lines
 from tallyhouse.sources.scratch import materialize
 
 _WEEKS_PER_YEAR = 52
-# A line counts for no more units than this many deviations above the mean, on a log scale. One-off
-# bulk orders say little about next week.
-_BULK_DEVIATIONS = 4
 
 
-def demand_forecast(silver: DataFrame, cutoff: date | None = None, weeks: int = 4, decay: float = 0.9) -> DataFrame:
+def demand_forecast(
+    silver: DataFrame,
+    cutoff: date | None = None,
+    weeks: int = 4,
+    decay: float = 0.9,
+    bulk_deviations: float = 4,
+    max_season: float = 4,
+) -> DataFrame:
     """Units of each product in the ``weeks`` after ``cutoff``, from the lines up to that day.
 
     The default cutoff holds the latest ``weeks`` back as a test. ``baseline_quantity`` is the last
     week before the cutoff, and each earlier week weighs ``decay`` times the one after it.
+
+    Args:
+        bulk_deviations: In the forecast, a line counts for no more units than this many deviations
+            above the mean, on a log scale. One-off bulk orders say little about next week.
+        max_season: The season raises or lowers the forecast by at most this factor; 1 turns it off.
+            It needs a year and twice ``weeks`` of history, and is 1 with less.
     """
     alike = silver.groupBy("stock_code", "product_category", day_of().alias("day"), "quantity")
     sales = materialize(alike.agg(F.expr("count(*) AS lines")))
     cutoff = cutoff or days_before_latest(sales, "day", 7 * weeks)
     aged = product_lines(sales).withColumn("age", F.expr(f"floor(datediff(DATE '{cutoff}', day) / 7)"))
-    aged = aged.withColumn("regular", F.expr(f"lines * least(quantity, {_bulk_limit(aged.where('age >= 0'))})"))
-    season = _season(aged.where("age >= 0"), weeks, decay)
+    bulk_limit = _bulk_limit(aged.where("age >= 0"), bulk_deviations)
+    aged = aged.withColumn("regular", F.expr(f"lines * least(quantity, {bulk_limit})"))
+    season = min(max(_season(aged.where("age >= 0"), weeks, decay), 1 / max_season), max_season)
 
     # The weights of a young product sum to less than 1. Two extra empty weeks temper a lucky start.
     level = f"sum(if(age >= 0, regular * pow({decay}, age), 0)) * {1 - decay} / (1 - pow({decay}, max(age) + 3))"
@@ -51,10 +62,10 @@ def demand_forecast(silver: DataFrame, cutoff: date | None = None, weeks: int =
     )
 
 
-def _bulk_limit(history: DataFrame) -> int:
+def _bulk_limit(history: DataFrame, deviations: float) -> int:
     mean = "sum(lines * ln(quantity)) / sum(lines)"
     variance = f"sum(lines * pow(ln(quantity), 2)) / sum(lines) - pow({mean}, 2)"
-    limit = f"round(exp({mean} + {_BULK_DEVIATIONS} * sqrt(greatest({variance}, 0))))"
+    limit = f"round(exp({mean} + {deviations} * sqrt(greatest({variance}, 0))))"
     return history.selectExpr(f"CAST(least({limit}, 2147483647) AS int)").first()[0]
 
 
@@ -67,7 +78,7 @@ def _season(history: DataFrame, weeks: int, decay: float) -> float:
     if not coming or not smoothed or oldest < 2 * weeks:
         return 1.0
     level = smoothed * (1 - decay) / (1 - decay ** (oldest + 1))
-    return round(min(max(coming / level, 0.25), 4.0), DECIMALS)
+    return round(coming / level, DECIMALS)
 
 
 def demand_quality(forecast: DataFrame) -> dict:

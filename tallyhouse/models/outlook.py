@@ -1,8 +1,9 @@
 """What each customer will do in the coming period: buy at all, and for how much.
 
-Training examples are snapshots of every customer at earlier dates, each labelled by the period that
-followed it. They reach back a year, so that no single season sets the odds, and none of them sees a
-line after the cutoff.
+A first estimate comes from each customer's rate of visits, and needs no labels. Regressions correct it
+as far as the history allows. Their examples are snapshots of every customer at earlier dates, each
+labelled by the period that followed it. They reach back a year, so that no single season sets the
+odds, and none of them sees a line after the cutoff.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import total
-from tallyhouse.models.base import LinearModel, days_before_latest, fit_linear
+from tallyhouse.models.base import LinearModel, days_before_latest, fit_correction
+from tallyhouse.models.visits import VisitRates
 from tallyhouse.operators.ordering import cumulate
 from tallyhouse.sources.scratch import materialize
 
@@ -70,14 +72,20 @@ def customer_snapshots(silver: DataFrame, cutoff: date | None = None, horizon: i
 class ChurnModel:
     """The probability that a customer buys nothing within the horizon."""
 
-    lapse: LinearModel
+    rates: VisitRates
+    correction: LinearModel
 
     @classmethod
-    def fit(cls, snapshots: DataFrame) -> ChurnModel:
-        return cls(fit_linear(snapshots.where("periods_back > 0"), tuple(_FEATURES), "churned", "binomial"))
+    def fit(cls, snapshots: DataFrame, horizon: int = HORIZON_DAYS) -> ChurnModel:
+        rates = VisitRates.fit(snapshots.where("periods_back = 0"), horizon)
+        examples = _examples(snapshots, horizon)
+        return cls(rates, fit_correction(examples, tuple(_FEATURES), "churned", rates.lapse_log_odds(), "binomial"))
+
+    def probability(self) -> Column:
+        return 1 / (1 + F.exp(-self.rates.lapse_log_odds() - self.correction.score()))
 
     def predict(self, snapshots: DataFrame) -> DataFrame:
-        probability = self.lapse.probability().alias("churn_probability")
+        probability = self.probability().alias("churn_probability")
         return snapshots.where("periods_back = 0").select("customer_id", "recency", "churned", probability)
 
 
@@ -88,26 +96,39 @@ class ValueModel:
     That makes it a typical spend, good for ranking customers. Its sum falls short of total revenue.
     """
 
-    lapse: LinearModel
-    log_spend: LinearModel
+    churn: ChurnModel
+    correction: LinearModel
 
     @classmethod
-    def fit(cls, snapshots: DataFrame) -> ValueModel:
-        buyers = snapshots.where("periods_back > 0 AND NOT churned")
-        log_spend = fit_linear(buyers, tuple(_FEATURES), "log1p(next_revenue)", "gaussian")
-        return cls(ChurnModel.fit(snapshots).lapse, log_spend)
+    def fit(cls, snapshots: DataFrame, horizon: int = HORIZON_DAYS) -> ValueModel:
+        churn, buyers = ChurnModel.fit(snapshots, horizon), _examples(snapshots, horizon).where("NOT churned")
+        prior = _usual_log_spend(churn.rates)
+        return cls(churn, fit_correction(buyers, tuple(_FEATURES), "log1p(next_revenue)", prior, "gaussian"))
+
+    def revenue(self) -> Column:
+        log_spend = _usual_log_spend(self.churn.rates) + self.correction.score()
+        # No amount of money has a logarithm above 80; the bound keeps an extrapolation finite.
+        return F.expm1((1 - self.churn.probability()) * F.least(F.greatest(log_spend, F.lit(0.0)), F.lit(80.0)))
 
     def predict(self, snapshots: DataFrame) -> DataFrame:
-        # No amount of money has a logarithm above 60; the bound keeps an extrapolation finite.
-        log_spend = F.least(F.greatest(self.log_spend.score(), F.lit(0.0)), F.lit(60.0))
         return snapshots.where("periods_back = 0").select(
             "customer_id",
             F.col("recent_revenue").alias("baseline_revenue"),
             F.col("next_revenue").alias("actual_revenue"),
-            F.expm1((1 - self.lapse.probability()) * log_spend).alias("predicted_revenue"),
+            self.revenue().alias("predicted_revenue"),
         )
 
 
+def _examples(snapshots: DataFrame, horizon: int) -> DataFrame:
+    """The labelled snapshots with a horizon of sales behind them. In earlier ones, everybody looks like a newcomer."""
+    days_of_sales = snapshots.agg(F.max("tenure")).first()[0] or 0
+    return snapshots.where(f"periods_back BETWEEN 1 AND {(days_of_sales + 1) // horizon - 1}")
+
+
+def _usual_log_spend(rates: VisitRates) -> Column:
+    return F.col("log_visit_value") + F.log(rates.visits_if_any())
+
+
 def churn_quality(scores: DataFrame) -> dict:
     """Exact area under the ROC curve beside that of recency, and squared error beside the base rate's."""
     rankings = "stack(2, 'auc', churn_probability, 'recency_auc', double(recency)) AS (name, score)"

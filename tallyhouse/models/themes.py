@@ -1,61 +1,125 @@
-"""Merchandise themes: spherical k-means over the weighted words of product descriptions."""
+"""Merchandise themes: spherical k-means over the weighted words of product descriptions.
+
+Words are hashed into a fixed number of features, so the model's size does not depend on the
+vocabulary and no word is left out.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import PRODUCT
-from tallyhouse.operators.joins import join_null_safe, stack_rows
+from tallyhouse.operators.joins import join_null_safe, size_checked
+from tallyhouse.operators.ordering import top_per_group
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
 UNTHEMED = "Unthemed"
+THEME_COUNTS = (8, 16, 32, 64, 128)
+FEATURES = 2**13
 
 _WORDS = r"array_distinct(regexp_extract_all(coalesce(description, ''), '\\p{L}[\\p{L}\\p{M}\']+', 0))"
 
 
-def description_themes(master: DataFrame, themes: int = 24, vocabulary_size: int = 20_000, seed: int = 1) -> DataFrame:
-    """Give every product of ``operators.products.product_master`` a theme.
+@dataclass(frozen=True)
+class ThemeModel:
+    """Learned themes.
+
+    Attributes:
+        centres: ``theme_id, theme, word, pull``. A product belongs to the theme that its words pull
+            toward most. A theme is named by its three weightiest words.
+        silhouettes: How well each number of themes that was tried separates the products, from -1 to 1.
+    """
+
+    centres: DataFrame
+    silhouettes: dict[int, float]
+
+    @classmethod
+    def fit(cls, master: DataFrame, counts: Sequence[int] = THEME_COUNTS, seed: int = 1) -> ThemeModel:
+        """Learn from ``operators.products.product_master``, with whichever of ``counts`` has the best silhouette."""
+        products = materialize(_products(master))
+        weights = size_checked(_word_weights(products))
+        features = _hashed(weights.withColumn("words", F.array("word")))
+        scale = np.zeros(FEATURES)
+        for feature, weight in features.groupBy(F.unwrap_udt("present")["indices"][0]).agg(F.avg("weight")).collect():
+            scale[feature] = weight
+        weigh = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="present", outputCol="features")
+        vectors = weigh.transform(_hashed(products)).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+        vectors = materialize(vectors.select("words", "features"))
 
-    Args:
-        themes: How many themes to learn at most.
-        vocabulary_size: The dimension of the model: how many of the commonest words it knows.
+        trials = [(0.0, vectors.withColumn("theme_id", F.lit(0)))]
+        if not vectors.isEmpty():
+            trials = side_by_side(master.sparkSession, *(partial(_cluster, vectors, count, seed) for count in counts))
+        _, best = max(trials, key=lambda trial: trial[0])
+        return cls(materialize(_centres(best, weights)), {count: trial[0] for count, trial in zip(counts, trials)})
 
-    Returns:
-        ``stock_code, description, theme_id, theme, total_revenue``. A theme is named by its three
-        weightiest words. A product without any known word is ``Unthemed`` and has no ``theme_id``.
+
+def assign_themes(master: DataFrame, centres: DataFrame) -> DataFrame:
+    """``stock_code, description, theme_id, theme, total_revenue`` for every product, new ones included.
+
+    A product that shares no word with the learned ones is ``Unthemed`` and has no ``theme_id``.
     """
-    products = materialize(
-        master.where(f"product_category = '{PRODUCT}'").selectExpr(
-            "stock_code", "description", "total_revenue", f"{_WORDS} AS words"
-        )
+    products = materialize(_products(master))
+    pulls = join_null_safe(products.selectExpr("stock_code", "explode(words) AS word"), size_checked(centres), ["word"])
+    nearest = (
+        pulls.groupBy("stock_code", "theme_id", "theme")
+        .agg(F.expr("round(sum(pull), 9) AS pull"))
+        .groupBy("stock_code")
+        .agg(F.expr("max(struct(pull, theme_id, theme)) AS best"))
     )
-    columns = ("stock_code", "description", "theme_id", "theme", "total_revenue")
-    no_theme = {"theme_id": F.lit(None).cast("int"), "theme": F.lit(UNTHEMED)}
-    weights = dict(_word_weights(products, vocabulary_size).collect())
-    if not weights:
-        return products.withColumns(no_theme).select(*columns)
-
-    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
-    present = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present").transform(products)
-    vectors = ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features").transform(present)
-    has_known_word = F.size(F.unwrap_udt("present")["values"]) > 0
-    known = vectors.where(has_known_word)
-
-    model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="theme_id").fit(known)
-    names = [
-        " / ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:3] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(known).withColumn("theme", F.get(F.lit(names), "theme_id"))
-    return stack_rows(themed, vectors.where(~has_known_word).withColumns(no_theme)).select(*columns)
-
-
-def _word_weights(products: DataFrame, vocabulary_size: int) -> DataFrame:
-    """``word, weight`` for the commonest words that at least two products share.
+    return products.join(nearest, "stock_code", "left").selectExpr(
+        "stock_code", "description", "best.theme_id", f"coalesce(best.theme, '{UNTHEMED}') AS theme", "total_revenue"
+    )
+
+
+def description_themes(master: DataFrame, counts: Sequence[int] = THEME_COUNTS) -> DataFrame:
+    """Learn themes and assign them in one go."""
+    master = materialize(master)
+    return assign_themes(master, ThemeModel.fit(master, counts).centres)
+
+
+def _products(master: DataFrame) -> DataFrame:
+    goods = master.where(f"product_category = '{PRODUCT}'")
+    return goods.selectExpr("stock_code", "description", "total_revenue", f"{_WORDS} AS words")
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True).transform(rows)
+
+
+def _cluster(vectors: DataFrame, count: int, seed: int) -> tuple[float, DataFrame]:
+    """The silhouette of ``count`` themes, and the vectors with their ``theme_id``."""
+    model = KMeans(k=count, seed=seed, distanceMeasure="cosine", predictionCol="theme_id").fit(vectors)
+    themed = model.transform(vectors)
+    if np.count_nonzero(model.summary.clusterSizes) < 2:
+        return 0.0, themed
+    return round(ClusteringEvaluator(predictionCol="theme_id", distanceMeasure="cosine").evaluate(themed), 4), themed
+
+
+def _centres(themed: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each theme's mean vector by word, of length 1 and weighted once more, so that sums over words are cosines."""
+    uses = themed.selectExpr("theme_id", "explode(words) AS word").groupBy("theme_id", "word").count()
+    masses = materialize(uses.join(weights, "word").withColumn("mass", F.expr("count * weight")))
+    lengths = masses.groupBy("theme_id").agg(F.expr("sqrt(sum(mass * mass)) AS length"))
+    leading = top_per_group(masses, ["theme_id"], [F.desc("mass"), "word"], 3, "place")
+    name = F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' / ') AS theme")
+    # One row per theme.
+    themes = F.broadcast(leading.groupBy("theme_id").agg(name).join(lengths, "theme_id"))
+    return masses.join(themes, "theme_id").selectExpr("theme_id", "theme", "word", "weight * mass / length AS pull")
+
+
+def _word_weights(products: DataFrame) -> DataFrame:
+    """``word, weight`` for the words that at least two products share.
 
     A word weighs more the rarer it is, and less the more it varies among the variants of a product
     (codes that differ only in their closing letters). That keeps colours and sizes from becoming
@@ -73,7 +137,5 @@ def _word_weights(products: DataFrame, vocabulary_size: int) -> DataFrame:
             F.expr("(1 + sum(users * (users - 1))) / (1 + sum(users * (variants - 1))) AS steadiness"),
         )
         .where("products > 1")
-        .orderBy(F.desc("products"), "word")
-        .limit(vocabulary_size)
         .selectExpr("word", f"steadiness * log1p({products.count()} / products) AS weight")
     )

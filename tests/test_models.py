@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from string import ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 from tallyhouse.models import demand, outlook
 from tallyhouse.models.base import days_before_latest
 from tallyhouse.models.clusters import ClusterModel
-from tallyhouse.models.themes import UNTHEMED, description_themes
+from tallyhouse.models.themes import UNTHEMED, assign_themes, description_themes
 from tallyhouse.operators.products import product_master
 from tallyhouse.operators.rfm import rfm_measures, valid_customers
 from tallyhouse.operators.silver import product_lines
-from tallyhouse.plans import training
+from tallyhouse.plans import incremental, scoring, training
+from tallyhouse.plans.layers import store_silver
 from tallyhouse.queries import predictions
 from tallyhouse.queries.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
-from tests.builders import frame, line, silver_frame, write_lines
-from tests.comparison import assert_same_rows
+from tallyhouse.sources.scratch import materialize, spool
+from tests.builders import frame, line, raw_frame, silver_frame, write_lines
+from tests.comparison import assert_same_rows, rows_of
 from tests.simulation import KINDS
 
 
@@ -73,6 +75,39 @@ def test_value_forecast_beats_repeating_the_last_period(spark, shop_dir, silver,
     assert outlook.ValueModel.fit(snapshots) == training.load_model(warehouse, outlook.ValueModel)
 
 
+@pytest.fixture(scope="module")
+def large_shop(spark, data_root):
+    return spool(Dataset(spark, str(data_root / "sf0.1")).lean_silver().select("customer_id", "invoice_date", "total_price"))
+
+
+@pytest.mark.parametrize("days", [120, 170, 365])
+def test_short_histories_still_beat_the_baselines(large_shop, days):
+    start = days_before_latest(large_shop, "invoice_date", days).date()
+    snapshots = outlook.customer_snapshots(large_shop.where(F.to_date("invoice_date") > start))
+    model = outlook.ValueModel.fit(snapshots)
+    churn, value = outlook.churn_quality(model.churn.predict(snapshots)), outlook.value_quality(model.predict(snapshots))
+
+    assert model.predict(snapshots).count() >= 500
+    assert churn["auc"] > churn["recency_auc"] - 0.02 and churn["squared_error"] < churn["base_rate_squared_error"]
+    assert value["log_squared_error"] < value["baseline_log_squared_error"]
+
+
+def test_stored_models_score_newcomers_without_learning(spark, silver, warehouse, monkeypatch):
+    training.learn_customer_models(store_silver(warehouse, silver), warehouse)
+    latest = days_before_latest(silver, "invoice_date", 0)
+    newcomer = [line(code, code, latest, customer=-77, country=code) for code in "XY"]
+    incremental.merge_delivery(warehouse, raw_frame(spark, newcomer))
+    for kind in (ClusterModel, outlook.ChurnModel, outlook.ValueModel):
+        monkeypatch.delattr(kind, "fit")
+    scores = scoring.score_customers(warehouse).toPandas()
+
+    assert len(scores) == valid_customers(rfm_measures(silver)).count() + 2
+    assert not scores.drop(columns="country").isna().any(axis=None)
+    assert len(scores[scores.customer_id == -77].drop(columns="country").drop_duplicates()) == 1
+    churn, value = scores.groupby("r_score").churn_probability.mean(), scores.groupby("m_score").predicted_revenue.mean()
+    assert churn[1] > churn[5] and value[1] > value[5]
+
+
 def test_periods_end_on_the_right_days_even_with_too_little_to_learn_from(spark):
     end = datetime(2025, 5, 1, 9)
     purchases = [(1, 0), (1, 89), (1, 90), (1, 179), (1, 180), (2, 95), (3, 89)]
@@ -201,7 +236,7 @@ def test_themes_follow_the_kind_of_goods_and_not_their_colour(spark):
     ]
     nameless = [line("1", "91", description=None), line("1", "92", description="123 ?"), line("1", "POST")]
     themes = defaultdict(set)
-    for row in description_themes(product_master(silver_frame(spark, lines + nameless)), themes=3).collect():
+    for row in description_themes(product_master(silver_frame(spark, lines + nameless)), counts=[3]).collect():
         themes[row.stock_code[0]].add(row.theme)
 
     assert themes.pop("9") == {UNTHEMED} and len(themes) == len(kinds)
@@ -219,3 +254,27 @@ def test_every_product_gets_one_theme_that_names_its_kind(spark, shop_dir, silve
         if kind in (row.description or "")
     ]
     assert sum(named) >= 0.8 * len(named) > 0
+
+
+def master_of(spark, descriptions: list[str]):
+    """A product master in which the digits of the descriptions are spelled as letters."""
+    spelling = str.maketrans(digits, ascii_uppercase[:10])
+    rows = [(str(code), text.translate(spelling), "Product", 1.0) for code, text in enumerate(descriptions)]
+    return frame(spark, rows, "stock_code", "description", "product_category", "total_revenue")
+
+
+def test_the_number_of_themes_follows_the_goods_and_centres_place_new_ones(spark, warehouse):
+    master = master_of(spark, [f"KIND{n % 60} SORT{n % 60} MOTIF{n % 7}" for n in range(600)])
+    themed = dict(rows_of(training.learn_themes(master, warehouse), "stock_code", "theme_id"))
+    silhouettes = warehouse.properties(training.THEMES)["figures"]["silhouettes"]
+
+    assert max(silhouettes, key=silhouettes.get) == "64" and silhouettes["64"] > 0.6
+    kinds_by_theme = Counter((theme, int(code) % 60) for code, theme in themed.items())
+    assert sum(max(n for (own, _), n in kinds_by_theme.items() if own == theme) for theme in {*themed.values()}) > 540
+    newcomer = assign_themes(master_of(spark, ["NEW KIND13"]), warehouse.read(training.THEME_CENTRES))
+    assert newcomer.first().theme_id == themed["13"]
+
+
+def test_no_word_is_beyond_the_vocabulary(spark):
+    master = master_of(spark, [f"WORD{n // 2}" for n in range(44_000)])
+    assert description_themes(master, counts=[4]).where("theme_id IS NOT NULL").count() == 44_000

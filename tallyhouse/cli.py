@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import as_doubles
-from tallyhouse.plans import incremental, training
+from tallyhouse.plans import incremental, maintenance, scoring, training
 from tallyhouse.plans.ingest import ingest_exports
-from tallyhouse.plans.layers import Settings
 from tallyhouse.plans.refresh import refresh_warehouse, warehouse_summary
-from tallyhouse.plans.reporting import REPORTS
+from tallyhouse.plans.reporting import REPORTS, answer_sql
+from tallyhouse.plans.settings import Settings
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import start_session
 from tallyhouse.sources.inputs import read_source, stream_feed
@@ -44,7 +46,10 @@ PREDICTIONS = {
 def refresh(args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and the five gold tables from raw invoice lines."""
     warehouse = _warehouse(args)
-    refresh_warehouse(args.source, warehouse, _settings(args), args.format, args.extra_fields, args.resume)
+    settings = Settings.of(warehouse)
+    if args.conventional_scores is not None:
+        settings = replace(settings, conventional_scores=args.conventional_scores)
+    refresh_warehouse(args.source, warehouse, settings, args.format, args.extra_fields, args.resume)
     warehouse_summary(warehouse).show(truncate=False)
 
 
@@ -54,12 +59,26 @@ def ingest(args: argparse.Namespace) -> None:
 
 
 def merge(args: argparse.Namespace) -> None:
-    """Merge new and corrected lines into silver, and update the daily and customer tables."""
-    warehouse, settings = _warehouse(args), _settings(args)
-    delivery = read_source(warehouse.spark, args.source, args.format, args.extra_fields)
-    incremental.merge_delivery(warehouse, delivery, settings)
-    incremental.catch_up_days(warehouse, settings)
-    incremental.catch_up_customers(warehouse, settings)
+    """Bring all seven tables up to date with new and corrected lines."""
+    warehouse = _warehouse(args)
+    further = [args.extra_fields, "" if args.format == "csv" else "message_id bigint"]
+    delivery = read_source(warehouse.spark, args.source, args.format, ", ".join(filter(None, further)))
+    incremental.apply_delivery(warehouse, delivery)
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Erase from all tables the customers whose retention period has run out."""
+    maintenance.erase_expired_customers(_warehouse(args), args.retention_days)
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files of the named tables, or of all."""
+    warehouse = _warehouse(args)
+    stored = {table.name: table for table in warehouse.tables()}
+    if unknown := set(args.tables) - set(stored):
+        raise SystemExit(f"the warehouse has no table {', '.join(sorted(unknown))}")
+    for name in args.tables or stored:
+        maintenance.compact(warehouse, stored[name], args.target_mb * 2**20)
 
 
 def backfill(args: argparse.Namespace) -> None:
@@ -87,6 +106,19 @@ def predict(args: argparse.Namespace) -> None:
     PREDICTIONS[args.model](warehouse.read(SILVER), warehouse, args.cutoff)
 
 
+def score(args: argparse.Namespace) -> None:
+    """Score all current customers with the stored boundaries and models."""
+    warehouse = _warehouse(args)
+    if args.learn:
+        training.learn_customer_models(warehouse.read(SILVER), warehouse)
+    scoring.score_customers(warehouse)
+
+
+def sql(args: argparse.Namespace) -> None:
+    """Answer a SQL query over the stored tables."""
+    _deliver(answer_sql(_warehouse(args), args.text), args)
+
+
 def report(args: argparse.Namespace) -> None:
     """Run a report or an analysis on the stored tables."""
     _deliver(as_doubles(REPORTS[args.name](_warehouse(args))), args)
@@ -94,7 +126,10 @@ def report(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(QUERIES[args.name](start_session(), args.data_dir), args)
+    run, options = QUERIES[args.name], {"target": args.warehouse} if args.warehouse else {}
+    if options and "target" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{args.name} stores no tables")
+    _deliver(run(start_session(), args.data_dir, **options), args)
 
 
 def queries(_: argparse.Namespace) -> None:
@@ -107,10 +142,6 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(start_session(), args.warehouse, args.database)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(conventional_scores=args.conventional_scores)
-
-
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -131,7 +162,6 @@ def _parser() -> argparse.ArgumentParser:
     loads.add_argument("source", help="file or folder of raw invoice lines")
     loads.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     loads.add_argument("--extra-fields", default="", help="further columns to carry, such as 'order_channel string'")
-    loads.add_argument("--conventional-scores", action="store_true", help="make 5 the best score on all measures")
 
     shows = argparse.ArgumentParser(add_help=False)
     shows.add_argument("--output", help="new folder for the whole result as Parquet, instead of showing it")
@@ -145,11 +175,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command(refresh, stored, loads).add_argument(
-        "--resume", action="store_true", help="keep the tables that a stopped run on the same input finished"
+    refreshing = command(refresh, stored, loads)
+    refreshing.add_argument("--resume", action="store_true", help="keep what a stopped run on the same input finished")
+    refreshing.add_argument(
+        "--conventional-scores",
+        action=argparse.BooleanOptionalAction,
+        help="make 5 the best score on all measures; the warehouse remembers the choice",
     )
     command(ingest, stored).add_argument("exports", help="folder of CSV files")
     command(merge, stored, loads)
+    command(erase, stored).add_argument("--retention-days", type=int, default=maintenance.RETENTION_DAYS)
+    compacting = command(compact, stored)
+    compacting.add_argument("tables", nargs="*")
+    compacting.add_argument("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES // 2**20)
     command(backfill, stored).add_argument("month", type=_month, help="such as 2025-05")
     streaming = command(stream, stored)
     streaming.add_argument("job", choices=STREAMS)
@@ -162,10 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     predicting.add_argument(
         "--cutoff", type=date.fromisoformat, help="last day to learn from; else the latest period is held back"
     )
+    command(score, stored).add_argument("--learn", action="store_true", help="learn and store the models first")
+    command(sql, stored, shows).add_argument("text", help="such as 'SELECT count(*) FROM silver_transactions'")
     command(report, stored, shows).add_argument("name", choices=REPORTS, metavar="name")
     querying = command(query, shows)
     querying.add_argument("name", choices=QUERIES, metavar="name")
     querying.add_argument("data_dir", help="folder with invoice_lines.parquet and the other input tables")
+    querying.add_argument("--warehouse", help="folder in which to keep the tables that the query stores")
     command(queries)
     return parser
 

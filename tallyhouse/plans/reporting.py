@@ -27,6 +27,12 @@ from tallyhouse.sources.warehouse import Warehouse
 Report = Callable[[Warehouse], DataFrame]
 
 
+def answer_sql(warehouse: Warehouse, query: str) -> DataFrame:
+    """Answer a SQL query that names stored tables. A statement that would change anything does not parse."""
+    warehouse.attach()
+    return warehouse.spark.sql(f"(\n{query.strip().rstrip(';')}\n)")
+
+
 def _from(tables: list[Table], first: Callable[..., DataFrame], *then: Callable[[DataFrame], DataFrame]) -> Report:
     return lambda warehouse: reduce(lambda rows, step: step(rows), then, first(*map(warehouse.read, tables)))
 

@@ -21,6 +21,7 @@ from tallyhouse.queries import (
     streams,
     trends,
     updates,
+    upkeep,
 )
 
 _MODULES = (
@@ -29,6 +30,7 @@ _MODULES = (
     segments,
     reports,
     updates,
+    upkeep,
     customers,
     products,
     baskets,

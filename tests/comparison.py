@@ -22,7 +22,7 @@ _SPARK_TYPES = {
 # Columns that floating-point arithmetic produces. All others, money included, must agree bit for bit.
 UNROUNDED = frozenset(
     "centrality confidence cumulative_share elasticity lift mean_gap month_growth retention return_rate share support "
-    "year_growth".split()
+    "year_growth country_share".split()
 )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from tallyhouse.cli import main
@@ -46,15 +47,19 @@ def test_a_stopped_run_resumes_and_changed_input_starts_over(spark, warehouse, t
 
 def test_the_command_line_refreshes_merges_backfills_and_reports(spark, tmp_path):
     at = ["--warehouse", str(tmp_path / "warehouse")]
-    main(["refresh", write_lines(tmp_path / "lines.parquet", LINES), *at])
+    pd.DataFrame(LINES).to_parquet(tmp_path / "lines.parquet")
+    main(["refresh", str(tmp_path / "lines.parquet"), "--conventional-scores", *at])
     main(["merge", write_lines(tmp_path / "new.parquet", [line("3", customer=4, price=10.0)]), *at])
     main(["backfill", "2024-01", *at])
+    main(["compact", BRONZE.name, *at])
     for name in ("executive_summary", "country_totals", "recent_days"):
         main(["report", name, *at, "--output", str(tmp_path / name)])
+    main(["sql", f"SELECT max_by(m_score, monetary) AS best FROM {CUSTOMERS.name};", *at, "--output", str(tmp_path / "sql")])
 
     assert spark.read.parquet(str(tmp_path / "executive_summary")).first()[:2] == (15.0, 3)
     assert spark.read.parquet(str(tmp_path / "country_totals")).first()[:2] == ("Aland", 17.5)
     assert spark.read.parquet(str(tmp_path / "recent_days")).first().daily_revenue == 15.0
+    assert spark.read.parquet(str(tmp_path / "sql")).first().best == 5
 
 
 def test_the_command_line_lists_and_runs_queries(spark, sample_dir, capsys):

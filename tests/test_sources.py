@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.errors import ParseException
 
 from tallyhouse.plans.ingest import ingest_exports
+from tallyhouse.plans.reporting import answer_sql
 from tallyhouse.sources.csv_exports import HEADER
 from tallyhouse.sources.inputs import conform_lines, read_source
 from tallyhouse.sources.scratch import scratch_folder, scratch_root
@@ -44,6 +48,23 @@ def test_columns_are_found_in_any_spelling_and_missed_loudly(spark, tmp_path):
         conform_lines(respelled.drop("UnitPrice"))
 
 
+def test_each_file_of_a_folder_is_read_under_its_own_types(spark, tmp_path):
+    nan, folder = float("nan"), tmp_path / "typed exports"
+    exports = [
+        [line("1", quantity=2**31), line("2", quantity=-3)],
+        [line("3", quantity=4.0, customer=nan), line("4", quantity=1.5, price=nan), line("5", quantity=nan)],
+        [{name.title().replace("_", ""): value for name, value in line("6", quantity=7).items()}],
+        [line(7) | {"invoice_date": datetime(2024, 1, 15, 10)}],
+    ]
+    folder.mkdir()
+    for number, rows in enumerate(exports):
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{number}.parquet")
+
+    expected = [line("1", quantity=None), line("2", quantity=-3), line("3", quantity=4, customer=None)]
+    expected += [line("4", quantity=None, price=None), line("5", quantity=None), line("6", quantity=7), line("7")]
+    assert_same_rows(read_source(spark, str(folder)), raw_frame(spark, expected))
+
+
 def test_a_folder_of_exports_is_split_into_raw_and_malformed(warehouse, tmp_path):
     # Made-up exports, with one record that is broken on purpose.
     note = 'a "long" note, ' * 5000
@@ -102,32 +123,44 @@ def test_only_named_partitions_are_replaced_or_emptied(spark, warehouse, sales):
     assert untouched and untouched <= data_files(warehouse.path(SALES))
 
 
-def test_a_rewrite_that_stops_with_its_partition_gone_is_finished_later(spark, warehouse, sales, monkeypatch):
+def test_a_rewrite_that_stops_with_its_partition_gone_is_finished_later(spark, warehouse, sales, tmp_path):
     warehouse.replace(SALES, sales)
-    rewritten = warehouse.read(SALES).where("year = 2023").selectExpr("year", "upper(item) AS item")
-
-    def lose_partition(*_, **__):
-        sales.drop("year").limit(0).write.parquet(f"{warehouse.path(SALES)}/year=2023", "overwrite")
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataFrameWriter, "save", lose_partition)
-        warehouse.replace_partitions(SALES, rewritten, may_empty=[(2024,)])
+    # What a writer leaves that is killed between taking a partition away and moving its successor in.
+    folder = Path(warehouse.path(SALES).removeprefix("file:"))
+    rewritten = sales.where("year < 2025").selectExpr("year", "upper(item) AS item")
+    rewritten.write.partitionBy("year").parquet(str(folder / ".spark-staging-1"))
+    (folder / "year=2023").rename(tmp_path / "gone")
 
     later = Warehouse(spark.newSession(), warehouse.location)
     with pytest.raises(LookupError):
         later.read(SALES)
     later.recover(SALES)
-    assert rows_of(later.read(SALES)) == [(2023, "A"), (2025, "c")]
+    assert rows_of(later.read(SALES)) == [(2023, "A"), (2024, "b"), (2025, "c")]
+    assert later.abandoned_folders() == [f"{later.path(SALES)}/.spark-staging-1"]
 
 
-def test_an_interrupted_load_is_not_mistaken_for_a_table(spark, warehouse, sales):
-    warehouse.replace(SALES, sales)
+@pytest.mark.parametrize("table", [SALES, Table("sales")], ids=["partitioned", "whole"])
+def test_a_failed_load_leaves_the_earlier_table_or_none(spark, warehouse, sales, table):
+    failing = spark.range(2023, 2026).selectExpr("id AS year", "if(id = 2025, raise_error('stopped'), 'x') AS item")
     with pytest.raises(Exception, match="stopped"):
-        warehouse.replace(SALES, spark.range(1).selectExpr("id AS year", "string(raise_error('stopped')) AS item"))
-    assert not warehouse.holds(SALES)
+        warehouse.replace(table, failing)
+    assert not warehouse.holds(table)
     with pytest.raises(LookupError):
-        warehouse.read(SALES)
+        warehouse.read(table)
+
+    warehouse.replace(table, sales)
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace(table, failing)
+    assert rows_of(warehouse.read(table)) == rows_of(spark.sql("SELECT year, item FROM sales")) == rows_of(sales)
+    assert rows_of(warehouse.replace(table, warehouse.read(table).where("year = 0"))) == []
+
+
+def test_a_new_session_answers_sql_but_changes_nothing(spark, warehouse, sales):
+    warehouse.replace(SALES, sales)
+    later = Warehouse(spark.newSession(), warehouse.location)
+    assert [row.item for row in answer_sql(later, "SELECT item FROM sales ORDER BY year DESC -- all").collect()] == [*"cba"]
+    with pytest.raises(ParseException):
+        answer_sql(later, "INSERT OVERWRITE sales SELECT * FROM sales LIMIT 0")
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])

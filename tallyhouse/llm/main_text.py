@@ -63,7 +63,7 @@ def main_text(html: str) -> str:
     """
     elements, blocks = read_html(html)
     blocks = _without(_is_unread, elements, blocks)
-    blocks = _without(lambda element: _is_furniture(element, elements[0].chars), elements, blocks)
+    blocks = _without(lambda element: _is_furniture(element, elements[0]), elements, blocks)
     scores = _score(blocks)
     best = max(scores, key=scores.get, default=None)
     if best is None or not scores[best]:
@@ -105,7 +105,7 @@ def _is_unread(element: Element) -> bool:
     return element.tag in _UNREAD_TAGS or is_hidden or "display:none" in style or "visibility:hidden" in style
 
 
-def _is_furniture(element: Element, page_chars: int) -> bool:
+def _is_furniture(element: Element, page: Element) -> bool:
     names = _names(element)
     if element.tag in ("html", "body", "main") or "main" in element.landmarks:
         return False
@@ -114,8 +114,9 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
     if element.tag not in _FURNITURE_TAGS and not names & _FURNITURE_WORDS:
         return False
     # Some sites wrap the whole page in a form, or in a class such as "content-with-sidebar".
-    has_content = element.landmarks or element.tag == "article" or names & _CONTENT_WORDS
-    is_wrapper = has_content and 2 * element.chars > page_chars and element.tag != "aside"
+    has_content = element.landmarks or element.tag == "article" or names & _CONTENT_WORDS and not page.landmarks
+    has_most_prose = 2 * (element.chars - element.link_chars) > page.chars - page.link_chars
+    is_wrapper = has_content and has_most_prose and element.tag != "aside"
     is_headline = "h1" in element.landmarks and element.parent.tag == "article"
     return not (is_wrapper or is_headline)
 

@@ -118,12 +118,12 @@ def pack_documents(
         (not consecutive), its ``offset`` there, the sequence's ``size_class``, and the ``ids`` as
         little-endian unsigned 32-bit numbers.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TokenEncoder(tokenizer_file))
+    encoder = TokenEncoder(tokenizer_file)
     ending = np.array([end_id], ID_TYPE)
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, ending], dtype=ID_TYPE))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -36,26 +35,26 @@ class TokenEncoder:
         parts = json.loads(self._definition)
         self._ranks = _merge_ranks(parts)
         self._delicate = "|".join([*_DELICATE, *(re.escape(token["content"]) for token in parts["added_tokens"])])
+        self._fast = self._general = None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         is_delicate = pc.match_substring_regex(texts, self._delicate).to_pylist()
         return [
-            self._fast.encode_to_numpy(text)
-            if self._ranks and not delicate
-            else np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
+            self._encode_fast(text) if self._ranks and not delicate else self._encode_generally(text)
             for text, delicate in zip(texts.to_pylist(), is_delicate)
         ]
 
-    @cached_property
-    def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+    def _encode_fast(self, text: str) -> np.ndarray:
+        if self._fast is None:
+            self._fast = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        return self._fast.encode_to_numpy(text)
 
-    @cached_property
-    def _general(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encode_generally(self, text: str) -> np.ndarray:
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
 
 def _merge_ranks(parts: dict) -> dict[bytes, int] | None:

@@ -116,26 +116,24 @@ class AbuseGrammar:
         self._triggers.make_automaton()
 
     def matches(self, text: str) -> Iterator[tuple[Pattern, str]]:
-        """Each abusive clause: its cues together with its lexicon entries after ``word:``, and its wording."""
+        """Each abusive clause's pattern and wording. The pattern has its cues, and its abusive words and their stems."""
         for sentence in self._suspect_sentences(text.lower().replace("’", "'")):
             tokens = [*_TOKEN.findall(sentence), ","]
-            entries = list(map(self._entry, tokens))
             cues, first = set(), 0
-            for place, arc in enumerate(self._machine.run(self._roles.get(entry, WORD) for entry in entries)):
+            for place, arc in enumerate(self._machine.run(map(self._role, tokens))):
                 cues |= arc.cues
                 if arc.output == ABUSE:
-                    cues.add(f"word:{entries[place]}")
+                    cues.update(f"word:{entry}" for entry in (tokens[place], *self._stems(tokens[place])))
                 elif arc.output == PAUSE:
                     if cues:
                         yield frozenset(cues), " ".join(tokens[first:place])
                     cues, first = set(), place + 1
 
-    def _entry(self, token: str) -> str:
-        if token not in self._roles:
-            for length in self._stem_lengths:
-                if (stem := token[:length] + ANY_ENDING) in self._roles:
-                    return stem
-        return token
+    def _role(self, token: str) -> str:
+        return self._roles.get(token) or (INSULT if self._stems(token) else WORD)
+
+    def _stems(self, token: str) -> list[str]:
+        return [stem for length in self._stem_lengths if (stem := token[:length] + ANY_ENDING) in self._roles]
 
     def _suspect_sentences(self, text: str) -> Iterator[str]:
         """The sentences that spell an insult or a violent verb somewhere. No other can match."""

@@ -40,7 +40,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """``text, label`` for at most ``max_labels`` of ``labels`` (``doc_id``, boolean ``label``), drawn by hash.
+    """``text, text_hash, label`` for at most ``max_labels`` of ``labels`` (``doc_id``, boolean ``label``), drawn by hash.
 
     Null ids and labels are passed over. Equal texts count once, so that copies cannot outvote the
     rest; if their labels disagree, true wins.
@@ -48,4 +48,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> Data
     usable = labels.select("doc_id", "label").dropna()
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy("text").agg(F.max("label").alias("label"))
+    return texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("text_hash", F.xxhash64("text"))

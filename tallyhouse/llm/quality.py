@@ -37,8 +37,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_labels: int = 20
     over; without good and bad examples there are no rules.
     """
     sample = labelled_sample(docs, labels.selectExpr("doc_id", "quality = 0 AS label"), max_labels)
-    measured = _measure(sample, "label", F.xxhash64("text").alias("draw")).where("NOT base_failed")
-    rows = sorted(measured.select("draw", "label", *_features().values()).collect())
+    measured = _measure(sample, "label", "text_hash").where("NOT base_failed")
+    rows = sorted(measured.select("text_hash", "label", *_features().values()).collect())
     features = {name: np.array([row[name] for row in rows]) for name in _FEATURES}
     return learn_decision_list(Examples(features, np.array([row.label for row in rows], bool)))
 

@@ -7,6 +7,8 @@ teach two things: further insults for the lexicon, and how far the weights shoul
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.abuse_grammar import ANY_ENDING, LETTERS, AbuseGrammar, Pattern
 from tallyhouse.llm.documents import labelled_sample
 from tallyhouse.llm.text import text_or_empty
-from tallyhouse.sources.scratch import interim_tables
+from tallyhouse.sources.scratch import interim_tables, materialize
 
 # The log-odds that each cue adds before anything is learned. Every text has the background as one more clause.
 BACKGROUND = "background"
@@ -37,9 +39,10 @@ DEFAULT_WEIGHTS = {
 STEM_LENGTHS = (4, 5, 6)
 
 _MAX_CANDIDATES = 5_000
-_MIN_TOXIC_TEXTS = 2
-_MIN_PRECISION = 0.85
-_CLEAN_TEXT_PENALTY = 3
+_MIN_USES = 3
+_MIN_PRECISION = 0.75
+_LEFT_TO_EXPLAIN = 0.7
+_MIN_GAIN = 2
 _FITTING_STEPS = 400
 _PULL_TO_DEFAULTS = 0.2
 
@@ -104,38 +107,54 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
-    """Words and stems that occur almost only in toxic texts, chosen greedily to cover these texts.
-
-    A harmless word that happens to stand in a few toxic texts is not chosen, because their real
-    insults cover them first. Nor is one that chance explains, given how many words were tried.
-    """
-    stems = (f"transform(words, word -> concat(left(word, {length}), '{ANY_ENDING}'))" for length in STEM_LENGTHS)
+    """Words and stems that are used mostly in toxic texts. A text uses a stem once for each of its forms."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), 0))
-    entries = sample.select("label", F.xxhash64("text").alias("text"), words.alias("words")).selectExpr(
-        "label", "text", f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS entry"
+    stems = (f"if(length(word) < {length}, NULL, left(word, {length}) || '{ANY_ENDING}')" for length in STEM_LENGTHS)
+    uses = (
+        sample.select("label", "text_hash", F.explode(words).alias("word"))
+        .selectExpr("label", "text_hash", f"explode(array(word, {', '.join(stems)})) AS entry")
+        .dropna()
+    )
+    counts = uses.groupBy("entry").agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
+    counts = materialize(counts.where(f"toxic + clean >= {_MIN_USES}"))
+    # The log-likelihood ratio against chance. The more entries are tried, the higher chance alone can take it.
+    share = sample.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
+    evidence = " + ".join(
+        f"{kind} * ln(greatest({kind}, 1) / (toxic + clean) / {expected}D)"
+        for kind, expected in (("toxic", share), ("clean", 1 - share))
     )
-    entries = entries.where(f"length(entry) > {min(STEM_LENGTHS)} OR NOT endswith(entry, '{ANY_ENDING}')")
     candidates = (
-        entries.groupBy("entry")
-        .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
-        .where(f"toxic >= {_MIN_TOXIC_TEXTS} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        counts.where(f"toxic >= {max(_MIN_PRECISION, share)} * (toxic + clean) AND {evidence} > ln({counts.count()} + 1)")
         .orderBy(F.desc("toxic"), "entry")
         .limit(_MAX_CANDIDATES)
     )
-    covers = entries.where("label").join(F.broadcast(candidates), "entry").groupBy("entry", "clean")
-    remaining = {(entry, clean): set(texts) for entry, clean, texts in covers.agg(F.collect_list("text")).collect()}
-
-    def gain(candidate: tuple[str, int]) -> int:
-        return len(remaining[candidate]) - _CLEAN_TEXT_PENALTY * candidate[1]
-
-    toxic_share = sample.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
-    needed = max(_MIN_TOXIC_TEXTS, np.log(len(remaining) + 1) / -np.log(toxic_share))
-    chosen = []
-    while remaining := {candidate: texts for candidate, texts in remaining.items() if gain(candidate) >= needed}:
-        best = max(remaining, key=lambda candidate: (gain(candidate), len(candidate[0]), candidate))
-        chosen.append(best[0])
-        remaining = {candidate: texts - remaining[best] for candidate, texts in remaining.items()}
-    return tuple(chosen)
+    covers = uses.where("label").join(F.broadcast(candidates), "entry").groupBy("entry").agg(F.collect_list("text_hash"))
+    covers = dict(covers.collect())
+    stem_covers = {entry: covers.pop(entry) for entry in list(covers) if entry.endswith(ANY_ENDING)}
+    return (*_covering_entries(covers), *_covering_entries(stem_covers))
+
+
+def _covering_entries(covers: dict[str, list[int]]) -> Iterator[str]:
+    """Greedily, the entries that explain the most of what is still unexplained about the toxic texts.
+
+    A harmless word in a family of toxic near copies is not chosen, since their real insults come first.
+    """
+    explained = Counter()
+
+    def gain(entry: str) -> float:
+        return math.fsum(_LEFT_TO_EXPLAIN ** explained[text] for text in covers[entry])
+
+    gains = {entry: gain(entry) for entry in covers}
+    while gains:
+        best = max(gains, key=lambda entry: (gains[entry], len(entry), entry))
+        yield best
+        explained.update(covers[best])
+        others = (entry for entry in gains if not _includes(entry, best) and not _includes(best, entry))
+        gains = {entry: value for entry in others if (value := gain(entry)) >= _MIN_GAIN}
+
+
+def _includes(entry: str, other: str) -> bool:
+    return entry == other or entry.endswith(ANY_ENDING) and other.startswith(entry.removesuffix(ANY_ENDING))
 
 
 def _fit_weights(kinds: Sequence[tuple[list[list[str]], bool, int]]) -> dict[str, float]:

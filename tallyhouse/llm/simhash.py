@@ -28,6 +28,9 @@ from tallyhouse.sources.scratch import materialize, spool
 # The residents of a crowded anchor are dealt into tiles of about this many.
 TILE_SIZE = 512
 
+# From here on, the comparisons that a larger code saves outweigh its further copies of each point.
+_POINTS_FOR_THREE_BLOCKS = 10**9
+
 _SEED = 42
 _TEXT_BYTES_PER_BATCH = 2**20
 
@@ -51,12 +54,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return marked.groupBy("document", "fingerprint").agg(F.expr("count(*) AS n_rows"))
 
 
-def spanning_links(points: DataFrame, max_distance: int = 3, blocks: int = 2, tile_size: int = TILE_SIZE) -> DataFrame:
+def spanning_links(
+    points: DataFrame, max_distance: int = 3, blocks: int | None = None, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """``item, partner`` edges that connect distinct fingerprints just as all links up to ``max_distance`` do.
 
     The links themselves grow with the square of a group of near copies, so they never leave the task
     that finds them.
+
+    Args:
+        blocks: The size of the covering code, which changes the cost but not the result. By default
+            it follows from the number of points.
     """
+    blocks = blocks or (2 if points.count() < _POINTS_FOR_THREE_BLOCKS else 3)
     residents = with_anchors(points, 0, blocks)
     crowding = residents.groupBy("anchor").agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
     tiles = (
@@ -74,24 +84,20 @@ def spanning_links(points: DataFrame, max_distance: int = 3, blocks: int = 2, ti
     return near.mapInArrow(_spanning_forests, "item long, partner long")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, blocks: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
 
     Null and empty texts have fingerprint 0 and link like any other. The smallest ``doc_id`` names a
     group and stays, a null id only if there is no other. Rows equal in id and text are one document,
     other columns are ignored, and no documents give no rows.
 
-    Args:
-        blocks: The size of the covering code, which changes the cost but not the result. Two blocks
-            suit up to some billions of distinct fingerprints, and three any number beyond.
-
     Returns:
         ``document, doc_id, n_rows``, the signed ``fingerprint``, ``component_id`` and ``kept``.
     """
     marked = spool(fingerprints(docs, shingle_words))
     first = F.expr("min(struct(document.doc_id IS NULL AS is_unnamed, document)) AS first")
     points = materialize(marked.groupBy("fingerprint").agg(first))
-    components = connected_components(materialize(spanning_links(points.select("fingerprint"), max_distance, blocks)))
+    components = connected_components(materialize(spanning_links(points.select("fingerprint"), max_distance)))
     placed = points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = placed.groupBy("component").agg(F.expr("min(first).document AS leader"))

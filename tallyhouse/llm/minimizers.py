@@ -18,8 +18,10 @@ from tallyhouse.llm.batches import flat_bytes, run_starts
 # A window has at most this many places for its minimizer, so that a set of places fits a bigint.
 MAX_PLACES = 64
 
+# Windows are hashed in stretches of this many, which stay in the processor's cache and within ``_PLACE_BITS``.
+WINDOWS_AT_ONCE = 24_000
+
 _PLACE_BITS = 16
-_WINDOWS_AT_ONCE = 24_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,13 +41,16 @@ def places_in(window: int) -> int:
 
 
 def find_segments(texts: pa.Array, window: int) -> Segments:
-    """Every window of ``window`` bytes in ``texts`` lies in exactly one of the segments."""
+    """Every window of ``window`` bytes in ``texts`` lies in exactly one of the segments.
+
+    A run is also cut where a stretch ends, so only its minimizer's place is the same in any batch of texts.
+    """
     data, bounds = flat_bytes(texts)
     # Windows from an even edge up to the next lie within one text; the others would cross into the next.
     edges = np.column_stack([bounds[:-1], np.maximum(bounds[1:] - window + 1, bounds[:-1])]).ravel()
     parts = [np.empty((len(Segments._fields), 0), np.int64)]
-    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        chosen, hashes = _minimizers(data[first : first + _WINDOWS_AT_ONCE + window - 1], window)
+    for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
+        chosen, hashes = _minimizers(data[first : first + WINDOWS_AT_ONCE + window - 1], window)
         low, high = np.searchsorted(edges, [first, first + len(chosen)])
         starts = np.sort(np.concatenate([run_starts(chosen), edges[low:high] - first]))
         starts = starts[run_starts(starts)]

@@ -50,7 +50,7 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
                 {
                     "minimizer": found.minimizer,
                     "doc_id": batch["doc_id"].take(found.row),
-                    "start": found.start.astype(np.int32),
+                    "place": found.minimizer_start.astype(np.int32),
                     "is_later": is_later,
                     "recurs": np.isin(found.minimizer, found.minimizer[is_later]),
                 }
@@ -59,8 +59,8 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
             found = find_segments(batch["text"], window)
-            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["starts"]).to_numpy())
-            wanted = np.isin(found.row << 32 | found.start, rows << 32 | batch["starts"].flatten().to_numpy())
+            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["places"]).to_numpy())
+            wanted = np.isin(found.row << 32 | found.minimizer_start, rows << 32 | batch["places"].flatten().to_numpy())
             row, start, windows, minimizer_start, minimizer = (column[wanted] for column in found)
             data, bounds = flat_bytes(batch["text"])
             data, firsts = data.tobytes(), bounds[row] + start
@@ -77,14 +77,14 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
             )
 
     occurrences = texts.select("doc_id", "text").mapInArrow(
-        list_minimizers, "minimizer long, doc_id long, start int, is_later boolean, recurs boolean"
+        list_minimizers, "minimizer long, doc_id long, place int, is_later boolean, recurs boolean"
     )
     shared = (
-        occurrences.selectExpr("if(is_later, xxhash64(doc_id, start), minimizer) AS key", "doc_id", "start", "recurs")
+        occurrences.selectExpr("if(is_later, xxhash64(doc_id, place), minimizer) AS key", "doc_id", "place", "recurs")
         .withColumn("is_shared", F.expr("recurs OR count(*) OVER (PARTITION BY key) > 1"))
         .where("is_shared")
         .groupBy("doc_id")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_set("place").alias("places"))
     )
     return join_null_safe(texts, shared.hint("merge"), ["doc_id"]).mapInArrow(
         cut_out, "doc_id long, text_hash long, start int, minimizer long, lead int, bytes binary"

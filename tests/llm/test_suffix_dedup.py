@@ -47,7 +47,8 @@ def patchwork(window: int) -> list[str]:
 
 
 @pytest.mark.parametrize("window, shard_size", [(100, 100_000), (100, 5), (37, 100_000), (9, 100_000)])
-def test_results_equal_a_check_of_every_window(spark, window, shard_size):
+def test_results_equal_a_check_of_every_window(spark, monkeypatch, window, shard_size):
+    monkeypatch.setattr("tallyhouse.llm.minimizers.WINDOWS_AT_ONCE", 700)
     passage = prose(1, 60)
     edges = [passage, f"<{passage[: window - 1]}>", f"[{passage[1 : window + 1]}]", passage[:60], passage[60:120]]
     texts = [*patchwork(window), *edges, *ODD_TEXTS, "z" * 500, "xy" * 300, prose(2, 9_000) + passage + prose(2, 9_000)]

@@ -2,8 +2,8 @@
 
 The model is a table that grows with the corpus and is never gathered in one place. To score, each
 block of documents asks the model's shards for its distinct n-grams, builds the part of the backoff
-automaton that they span, and walks its texts through it. N-grams travel as packed arrays of 64-bit
-keys, once per block, so a frequent word weighs on its shard no more than a rare one.
+automaton that they span, and walks its texts through it. N-grams travel as 64-bit keys, once per
+block however often they occur in it.
 """
 
 from __future__ import annotations
@@ -12,24 +12,37 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.automaton import BackoffAutomaton, Smoothing
 from tallyhouse.llm.batches import run_starts, small_batches
+from tallyhouse.llm.parcels import Records, Route, by_key, select
 from tallyhouse.llm.text import text_or_empty
-from tallyhouse.llm.token_blocks import BLOCK_SCHEMA, ROOT, TokenBlock, pack, unpack
+from tallyhouse.llm.token_blocks import BLOCK_SCHEMA, ROOT, TokenBlock
 from tallyhouse.operators.joins import stack_rows
 from tallyhouse.sources.scratch import interim_tables, spool
 
-# These two bound a task's memory. Neither changes a result.
+# These bound a task's memory and the number of its parcels. None of them changes a result.
 TEXT_BYTES_PER_BLOCK = 2**22
 NGRAMS_PER_SHARD = 2**21
+BITS_PER_HOP = 9
 
-# The shards are served in this many passes, so that only a part of all n-grams is on disk at a time.
+# N-grams are shuffled in this many passes, so that only a part of them is on disk at a time.
 PASSES = 3
 
+_COUNTS = {"key": np.uint64, "history": np.uint64, "count": np.int32}
+# A request names its block and the n-gram's pass and place there. A reply is keyed by that block.
+_REQUESTS = {"key": np.uint64, "block": np.uint64, "place": np.int32}
+_REPLIES = {"key": np.uint64, "place": np.int32, "count": np.int64, "reserve": np.int64}
+
+_SCORES = pa.schema(
+    {"doc_id": "int64", "n_tokens": "int64", "n_known": "int64", "base_score": "double", "score": "double"}
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -48,7 +61,8 @@ def train_language_model(docs: DataFrame, order: int = 3, discount: int = 2) ->
         raise ValueError("order and discount must be at least 1")
     with interim_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))
-        ngrams = stack_rows(*(store(_count(blocks, order, discount, shards)) for shards in _passes(blocks, order)))
+        route = _route(_COUNTS, order * _total_tokens(blocks) // PASSES)
+        ngrams = stack_rows(*(store(_count(blocks, order, discount, route, part)) for part in range(PASSES)))
         tokens, types = ngrams.where(f"history = {ROOT}").selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         arcs = ngrams.where(f"history != {ROOT}")
         spent = arcs.groupBy(F.col("history").alias("key")).agg(F.expr(f"sum(count - {discount}) AS spent"))
@@ -68,65 +82,23 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         frequencies alone as ``base_score``, that by the model as ``score``, and its ``perplexity``.
     """
     smoothing = model.smoothing
-
-    def score_block(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block = next(TokenBlock.from_rows(rows))
-        replies = replies.sort_by("shard")
-        counts, reserves = (_unpack_all(replies[name], np.int64) for name in ("counts", "reserves"))
-        keys = _distinct_ngrams(block, smoothing.order, _Shards(1, range(1)))[counts > 0]
-        automaton = BackoffAutomaton(block, keys, counts[counts > 0], reserves, smoothing)
-        word_counts, openings = automaton.count_of(block.vocabulary), block.openings()
-
-        def per_document(values: np.ndarray) -> np.ndarray:
-            values[openings] = 0
-            return np.add.reduceat(values, openings)
-
-        return pa.table(
-            {
-                "doc_id": pa.array(block.doc_ids, pa.int64()),
-                "n_tokens": block.lengths,
-                "n_known": per_document(np.sign(word_counts)[block.codes]),
-                "base_score": per_document(np.log10(smoothing.word_probability(word_counts))[block.codes]),
-                "score": per_document(automaton.traverse(block.vocabulary[block.codes])),
-            }
-        )
-
     with interim_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))
-        replies = stack_rows(*(store(_look_up(blocks, model, shards)) for shards in _passes(blocks, smoothing.order)))
-        scores = (
-            blocks.groupBy("block")
-            .cogroup(replies.groupBy("block"))
-            .applyInArrow(score_block, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-        )
+        ngrams = smoothing.order * _total_tokens(blocks)
+        there, back = _route(_REQUESTS, ngrams // PASSES), _route(_REPLIES, ngrams)
+        replies = stack_rows(*(store(_look_up(blocks, model, there, back, part)) for part in range(PASSES)))
+
+        def score_blocks(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+            known = back.open(parcels)
+            each = (_score(block, select(known, known["key"] == key), smoothing) for key, block in _keyed_blocks(rows))
+            return pa.Table.from_batches(each, _SCORES)
+
+        homes = blocks.withColumn("shard", back.shard_of("block")).groupBy("shard")
+        answered = homes.cogroup(back.deliver(replies).groupBy("shard"))
+        scores = answered.applyInArrow(score_blocks, from_arrow_schema(_SCORES))
         return spool(scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-@dataclass(frozen=True)
-class _Shards:
-    """The ``served`` ones of ``total`` equal ranges of unsigned keys."""
-
-    total: int
-    served: range
-
-    def of_keys(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * np.uint64(self.total) >> 32).view(np.int64)
-
-    def of_column(self, name: str) -> Column:
-        return F.expr(f"(({name} >>> 32) * {self.total}) >>> 32")
-
-    def hold(self, keys: np.ndarray) -> np.ndarray:
-        low, high = (-(-shard * 2**32 // self.total) << 32 for shard in (self.served.start, self.served.stop))
-        return (keys >= low) & (keys <= min(high, 2**64) - 1)
-
-    def deal(self, keys: np.ndarray, **further: np.ndarray) -> dict[str, pa.Array]:
-        """One row per ``shard``, with its part of the sorted ``keys`` and of further arrays packed."""
-        shards = self.of_keys(keys)
-        starts = run_starts(shards)
-        parts = {name: np.split(values, starts)[1:] for name, values in {"keys": keys, **further}.items()}
-        return {"shard": shards[starts], **{name: pa.array(map(pack, each), pa.binary()) for name, each in parts.items()}}
-
-
 def _token_blocks(docs: DataFrame) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, TEXT_BYTES_PER_BLOCK):
@@ -134,85 +106,96 @@ def _token_blocks(docs: DataFrame) -> DataFrame:
             yield block.to_row().append_column("tokens", [len(block.codes)])
 
     blocks = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(encode, f"{BLOCK_SCHEMA}, tokens long")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    # This hash is one-to-one on 64-bit numbers, so the blocks' keys are both unique and evenly spread.
+    return blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _keyed_blocks(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.uint64, TokenBlock]]:
+    return zip(rows["block"].to_numpy().view(np.uint64), TokenBlock.from_rows(rows))
+
 
+def _total_tokens(blocks: DataFrame) -> int:
+    return blocks.selectExpr("coalesce(sum(tokens), 0)").first()[0]
 
-def _passes(blocks: DataFrame, order: int) -> list[_Shards]:
-    ngrams = order * blocks.selectExpr("coalesce(sum(tokens), 0)").first()[0]
-    total = ngrams // NGRAMS_PER_SHARD + 1
-    per_pass = -(-total // PASSES)
-    return [_Shards(total, range(first, first + per_pass)) for first in range(0, total, per_pass)]
 
+def _route(fields: dict[str, type], ngrams: int) -> Route:
+    return Route(fields, (ngrams // NGRAMS_PER_SHARD).bit_length(), BITS_PER_HOP)
 
-def _count(blocks: DataFrame, order: int, discount: int, shards: _Shards) -> DataFrame:
-    """``key, history, count`` of all words, and of the longer n-grams that outlast the discount."""
+
+def _in_pass(keys: np.ndarray, part: int) -> np.ndarray:
+    return keys.astype(np.uint8) % PASSES == part
+
+
+def _count(blocks: DataFrame, order: int, discount: int, route: Route, part: int) -> DataFrame:
+    """``key, history, count`` of one pass's words, and of its longer n-grams that outlast the discount."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in TokenBlock.from_rows(batch)):
-            served = []
+            chosen = []
             for keys, histories, is_inside in block.ngrams(order):
-                places = np.flatnonzero(is_inside & shards.hold(keys))
-                served.append((keys[places], histories[places], np.ones(len(places), np.int32)))
-            keys, histories, counts = _add_up(*map(np.concatenate, zip(*served)))
-            yield pa.record_batch(shards.deal(keys, histories=histories, counts=counts.astype(np.int32)))
+                places = np.flatnonzero(is_inside & _in_pass(keys, part))
+                chosen.append((keys[places], histories[places]))
+            keys, histories = map(np.concatenate, zip(*chosen))
+            yield route.send(_add_up({"key": keys, "history": histories, "count": np.ones(len(keys), np.int32)}))
 
-    def count_shard(parts: pa.Table) -> pa.Table:
-        keys, histories = (_unpack_all(parts[name], np.int64) for name in ("keys", "histories"))
-        keys, histories, counts = _add_up(keys, histories, _unpack_all(parts["counts"], np.int32))
-        stays = (counts > discount) | (histories == ROOT)
-        return pa.table({"key": keys[stays], "history": histories[stays], "count": counts[stays]})
+    def count_shard(parcels: pa.Table) -> pa.Table:
+        totals = _add_up(route.open(parcels))
+        kept = select(totals, (totals["count"] > discount) | (totals["history"] == ROOT))
+        return pa.table({name: values.view(np.int64) for name, values in kept.items()})
 
-    parts = blocks.mapInArrow(count_blocks, "shard long, keys binary, histories binary, counts binary")
-    return parts.groupBy("shard").applyInArrow(count_shard, "key long, history long, count long")
+    parcels = route.deliver(blocks.mapInArrow(count_blocks, route.schema))
+    return parcels.groupBy("shard").applyInArrow(count_shard, "key long, history long, count long")
 
 
-def _look_up(blocks: DataFrame, model: LanguageModel, shards: _Shards) -> DataFrame:
-    """Per ``block`` and ``shard``, the ``counts`` of its n-grams in key order and the known ones' ``reserves``."""
+def _look_up(blocks: DataFrame, model: LanguageModel, there: Route, back: Route, part: int) -> DataFrame:
+    """Parcels that tell each block about those of its n-grams of one pass that the model knows."""
     order = model.smoothing.order
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, block in zip(batch["block"].to_pylist(), TokenBlock.from_rows(batch)):
-                requests = shards.deal(_distinct_ngrams(block, order, shards))
-                yield pa.record_batch({"block": np.full(len(requests["shard"]), number), **requests})
-
-    def answer(requests: pa.Table, states: pa.Table) -> pa.Table:
-        known = states["key"].to_numpy().view(np.uint64)
-        by_key = np.argsort(known)
-        known, counts, reserves = known[by_key], *(states[name].to_numpy()[by_key] for name in ("count", "reserve"))
-        replies = {"counts": [], "reserves": []}
-        for packed in requests["keys"].to_pylist():
-            keys = unpack(packed, np.uint64)
-            places = np.searchsorted(known, keys)
-            is_known = places < len(known)
-            is_known[is_known] = known[places[is_known]] == keys[is_known]
-            found = np.zeros(len(keys), np.int64)
-            found[is_known] = counts[places[is_known]]
-            replies["counts"].append(pack(found))
-            replies["reserves"].append(pack(reserves[places[is_known]]))
-        packed = {name: pa.array(values, pa.binary()) for name, values in replies.items()}
-        return pa.table({"block": requests["block"], "shard": requests["shard"], **packed})
-
-    requests = blocks.mapInArrow(ask, "block long, shard long, keys binary")
-    states = model.states.withColumn("shard", shards.of_column("key"))
-    served = states.where(F.col("shard").between(shards.served[0], shards.served[-1]))
-    both = requests.groupBy("shard").cogroup(served.groupBy("shard"))
-    return both.applyInArrow(answer, "block long, shard long, counts binary, reserves binary")
-
-
-def _distinct_ngrams(block: TokenBlock, order: int, shards: _Shards) -> np.ndarray:
-    keys = np.concatenate([keys[is_inside & shards.hold(keys)] for keys, _, is_inside in block.ngrams(order)])
+        for key, block in (keyed for batch in batches for keyed in _keyed_blocks(batch)):
+            keys = _distinct([keys[is_inside & _in_pass(keys, part)] for keys, _, is_inside in block.ngrams(order)])
+            places = PASSES * np.arange(len(keys)) + part
+            yield there.send({"key": keys, "block": np.full(len(keys), key), "place": places})
+
+    def answer(parcels: pa.Table, states: pa.Table) -> pa.Table:
+        requests = there.open(parcels)
+        found = pd.Index(states["key"].to_numpy().view(np.uint64)).get_indexer(requests["key"])
+        hits = np.flatnonzero(found >= 0)
+        hits = hits[np.argsort(requests["block"][hits], kind="stable")]
+        figures = {name: states[name].to_numpy()[found[hits]] for name in ("count", "reserve")}
+        return pa.table(back.send({"key": requests["block"][hits], "place": requests["place"][hits], **figures}))
+
+    requests = there.deliver(blocks.mapInArrow(ask, there.schema))
+    states = model.states.where(f"(key & 255) % {PASSES} = {part}").withColumn("shard", there.shard_of("key"))
+    return requests.groupBy("shard").cogroup(states.groupBy("shard")).applyInArrow(answer, back.schema)
+
+
+def _score(block: TokenBlock, known: Records, smoothing: Smoothing) -> pa.RecordBatch:
+    asked = _distinct([keys[is_inside] for keys, _, is_inside in block.ngrams(smoothing.order)])
+    keys, (places, parts) = np.empty(len(known["place"]), np.uint64), np.divmod(known["place"], PASSES)
+    for part in range(PASSES):
+        keys[parts == part] = asked[_in_pass(asked, part)][places[parts == part]]
+    automaton = BackoffAutomaton(block, keys, known["count"], known["reserve"], smoothing)
+    word_counts, openings = automaton.count_of(block.vocabulary), block.openings()
+
+    def per_document(values: np.ndarray) -> np.ndarray:
+        values[openings] = 0
+        return np.add.reduceat(values, openings)
+
+    n_known = per_document(np.sign(word_counts)[block.codes])
+    base_score = per_document(np.log10(smoothing.word_probability(word_counts))[block.codes])
+    score = per_document(automaton.traverse(block.vocabulary[block.codes]))
+    return pa.record_batch([block.doc_ids, block.lengths, n_known, base_score, score], schema=_SCORES)
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    keys = np.concatenate(parts)
     keys.sort()
     return keys[run_starts(keys)]
 
 
-def _add_up(keys: np.ndarray, histories: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One entry per key, in key order."""
-    by_key = np.argsort(keys)
-    keys = keys[by_key]
-    starts = run_starts(keys)
-    return keys[starts], histories[by_key[starts]], np.add.reduceat(counts[by_key], starts, dtype=np.int64)
-
-
-def _unpack_all(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([unpack(packed, dtype) for packed in column.to_pylist()])
+def _add_up(counts: Records) -> Records:
+    """One record per key, in key order."""
+    counts = by_key(counts)
+    starts = run_starts(counts["key"])
+    return select(counts, starts) | {"count": np.add.reduceat(counts["count"], starts, dtype=np.int64)}

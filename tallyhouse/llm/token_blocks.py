@@ -8,9 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 
 from tallyhouse.llm.batches import lower_words
+from tallyhouse.llm.parcels import pack, unpack
 
 # The key of the empty history.
 ROOT = 0
@@ -21,17 +21,6 @@ END = b" "
 BLOCK_SCHEMA = "doc_ids array<long>, lengths binary, vocabulary binary, codes binary"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress numbers byte plane by byte plane, in which small or sorted ones shrink well."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
-
-
 def extend(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of the n-grams that continue ``histories`` by ``words``. A word alone is its own key."""
     keys = histories * np.uint64(0x9E3779B97F4A7C15)

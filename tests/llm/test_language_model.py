@@ -47,9 +47,10 @@ class PlainModel:
 
 
 @pytest.mark.parametrize("order, discount", [(3, 2), (5, 1), (1, 1)])
-def test_scores_equal_the_definition_across_many_blocks_and_shards(spark, monkeypatch, order, discount):
+def test_scores_equal_the_definition_across_blocks_shards_and_relays(spark, monkeypatch, order, discount):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", 1_500)
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 1_100)
+    monkeypatch.setattr(language_model, "BITS_PER_HOP", 2)
     seen = [*(prose(seed, seed, 9) for seed in range(60)), *ODD_TEXTS * 3, prose(1, 5_000, 12)]
     texts = [*seen, *(prose(seed, 30, 14).upper() for seed in range(100, 110))]
     plain = PlainModel(seen, order, discount)
@@ -65,7 +66,8 @@ def test_scores_equal_the_definition_across_many_blocks_and_shards(spark, monkey
 def test_word_order_counts_and_every_row_is_scored(spark):
     model = train_language_model(with_clashing_columns(table(spark, [(None, "the cat sat on a mat")] * 9)))
     docs = table(spark, [(1, "the cat sat"), (1, "the cat sat"), (None, "sat cat the")])
-    fluent, again, jumbled = rows_of(score_documents(with_clashing_columns(docs), model), "doc_id", "base_score", "score")
+    scores = score_documents(with_clashing_columns(docs), model)
+    fluent, again, jumbled = rows_of(scores, "doc_id", "base_score", "score")
     assert fluent == again and fluent[1] == pytest.approx(jumbled[1]) and fluent[2] > jumbled[2]
 
 

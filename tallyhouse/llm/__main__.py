@@ -56,8 +56,9 @@ def drop_near_copies(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 
 def drop_passages(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Cut out the passages that occurred before."""
-    return remove_repeated_passages(docs, args.min_bytes)
+    """Cut out the passages that occurred before. A character that is cut through becomes U+FFFD."""
+    cut = remove_repeated_passages(docs, args.min_bytes)
+    return cut.selectExpr("doc_id", "make_valid_utf8(string(kept)) AS text", "spans")
 
 
 def mix(docs: DataFrame, args: argparse.Namespace) -> DataFrame:

@@ -116,7 +116,7 @@ class AbuseGrammar:
         self._triggers.make_automaton()
 
     def matches(self, text: str) -> Iterator[tuple[Pattern, str]]:
-        """Each abusive clause's pattern and wording. The pattern has its cues, and its abusive words and their stems."""
+        """Each abusive clause as a pattern (its cues, abusive words and their stems) and its wording."""
         for sentence in self._suspect_sentences(text.lower().replace("’", "'")):
             tokens = [*_TOKEN.findall(sentence), ","]
             cues, first = set(), 0

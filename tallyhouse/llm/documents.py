@@ -40,10 +40,10 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """``text, text_hash, label`` for at most ``max_labels`` of ``labels`` (``doc_id``, boolean ``label``), drawn by hash.
+    """``text, text_hash, label`` for at most ``max_labels`` of ``labels`` (``doc_id``, boolean ``label``).
 
-    Null ids and labels are passed over. Equal texts count once, so that copies cannot outvote the
-    rest; if their labels disagree, true wins.
+    They are drawn by hash, passing over null ids and labels. Equal texts count once, so that copies
+    cannot outvote the rest; if their labels disagree, true wins.
     """
     usable = labels.select("doc_id", "label").dropna()
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.html_tree import HEADINGS, Block, Element, read_html
-from tallyhouse.llm.text import text_or_empty
+from tallyhouse.llm.text import readable_text
 
 # Elements whose content a reader never sees as text.
 _UNREAD_TAGS = frozenset(
@@ -53,7 +53,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     HTML gives an empty text. Other columns are ignored, and no pages give no rows.
     """
     extract = F.udf(main_text, "string", useArrow=True)
-    return pages.select("page_id", "url", extract(text_or_empty("html")).alias("text"))
+    return pages.select("page_id", "url", extract(readable_text("html")).alias("text"))
 
 
 def main_text(html: str) -> str:

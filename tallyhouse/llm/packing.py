@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import small_batches
-from tallyhouse.llm.text import text_or_empty
+from tallyhouse.llm.text import readable_text
 from tallyhouse.llm.tokens import ID_TYPE, TokenEncoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
@@ -131,7 +131,7 @@ def pack_documents(
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_PIECES)
 
-    texts = docs.select("doc_id", text_or_empty().alias("text")).sortWithinPartitions("doc_id", "text")
+    texts = docs.select("doc_id", readable_text().alias("text")).sortWithinPartitions("doc_id", "text")
     return texts.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
 
 

@@ -41,12 +41,10 @@ def tied_suffixes(suffixes: DataFrame, threshold: int, max_seed_bytes: int = 16)
 
 def _rank_pairs(ranks: DataFrame, width: int) -> DataFrame:
     """Each position's rank beside that ``width`` bytes on. If either was discarded, the pair is unique too."""
-    is_own = f"offset % {2 * width} = 0"
-    return (
-        ranks.groupBy("suffix", F.expr(f"offset - offset % {2 * width} AS offset"))
-        .agg(F.expr(f"max(if({is_own}, rank, NULL)) AS own_rank"), F.expr(f"max(if({is_own}, NULL, rank)) AS next_rank"))
-        .dropna()
-    )
+    is_own = F.col("offset") % (2 * width) == 0
+    halves = {"own_rank": is_own, "next_rank": ~is_own}
+    pairs = ranks.groupBy("suffix", F.expr(f"offset - offset % {2 * width} AS offset"))
+    return pairs.agg(*(F.max(F.when(half, F.col("rank"))).alias(name) for name, half in halves.items())).dropna()
 
 
 def _rank_ties(keyed: DataFrame, key: list[str], store: Callable[[DataFrame], DataFrame]) -> DataFrame:

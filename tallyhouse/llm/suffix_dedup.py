@@ -22,7 +22,7 @@ from tallyhouse.sources.scratch import interim_tables, spool
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
+_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
 _TEXT_BYTES_PER_BATCH = 2**21
 
 
@@ -41,8 +41,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, shard_size:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    text = text_or_empty()
-    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
+    text = text_or_empty().cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     repeats = _repeats(texts, min_bytes, shard_size)
     return join_null_safe(texts, repeats.hint("merge"), _DOCUMENT, "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
 

@@ -15,6 +15,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def readable_text(name: str = "text") -> Column:
+    """``text_or_empty`` with U+FFFD for broken UTF-8, which Spark tolerates but Python does not."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def words_of(text: Column) -> Column:
     """The stretches between ASCII white space."""
     return F.array_remove(F.split(text, SPACE), "")

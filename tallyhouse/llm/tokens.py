@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 # How a byte-level tokenizer splits a text before merging, and the bytes that its vocabulary spells as themselves.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # Where the two libraries may differ: characters that are new to Unicode, and very long white space.
@@ -46,7 +46,7 @@ class TokenEncoder:
 
     def _encode_fast(self, text: str) -> np.ndarray:
         if self._fast is None:
-            self._fast = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+            self._fast = tiktoken.Encoding("", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
         return self._fast.encode_to_numpy(text)
 
     def _encode_generally(self, text: str) -> np.ndarray:
@@ -66,7 +66,8 @@ def _merge_ranks(parts: dict) -> dict[bytes, int] | None:
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         return None
     others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in enumerate(others, 256)}
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(others, 256)}
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     ids = model["vocab"]
     if byte_of.keys() - ids.keys() or (np.diff([ids[token] for token in merged]) <= 0).any():

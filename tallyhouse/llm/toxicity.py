@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.abuse_grammar import ANY_ENDING, LETTERS, AbuseGrammar, Pattern
 from tallyhouse.llm.documents import labelled_sample
-from tallyhouse.llm.text import text_or_empty
+from tallyhouse.llm.text import readable_text
 from tallyhouse.sources.scratch import interim_tables, materialize
 
 # The log-odds that each cue adds before anything is learned. Every text has the background as one more clause.
@@ -103,7 +103,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
             results = [score(text.as_py()) for text in batch["text"]]
             yield pa.record_batch([batch["doc_id"], *zip(*results)], schema=_SCORES)
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(score_batches, from_arrow_schema(_SCORES))
+    return docs.select("doc_id", readable_text().alias("text")).mapInArrow(score_batches, from_arrow_schema(_SCORES))
 
 
 def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
@@ -123,13 +123,11 @@ def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
         f"{kind} * ln(greatest({kind}, 1) / (toxic + clean) / {expected}D)"
         for kind, expected in (("toxic", share), ("clean", 1 - share))
     )
-    candidates = (
-        counts.where(f"toxic >= {max(_MIN_PRECISION, share)} * (toxic + clean) AND {evidence} > ln({counts.count()} + 1)")
-        .orderBy(F.desc("toxic"), "entry")
-        .limit(_MAX_CANDIDATES)
-    )
-    covers = uses.where("label").join(F.broadcast(candidates), "entry").groupBy("entry").agg(F.collect_list("text_hash"))
-    covers = dict(covers.collect())
+    telling = counts.where(f"toxic / (toxic + clean) >= {max(_MIN_PRECISION, share)}")
+    telling = telling.where(f"{evidence} > ln({counts.count()} + 1)")
+    candidates = F.broadcast(telling.orderBy(F.desc("toxic"), "entry").limit(_MAX_CANDIDATES))
+    toxic_uses = uses.where("label").join(candidates, "entry")
+    covers = dict(toxic_uses.groupBy("entry").agg(F.collect_list("text_hash")).collect())
     stem_covers = {entry: covers.pop(entry) for entry in list(covers) if entry.endswith(ANY_ENDING)}
     return (*_covering_entries(covers), *_covering_entries(stem_covers))
 

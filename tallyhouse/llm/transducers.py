@@ -10,11 +10,12 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
+State = Hashable
 Symbol = Hashable
 
 
 class Arc(NamedTuple):
-    target: Hashable
+    target: State
     output: Symbol
     cues: frozenset[str] = frozenset()
 
@@ -26,7 +27,7 @@ class Transducer:
     arcs: tuple[dict[Symbol, Arc], ...]
 
     @classmethod
-    def explore(cls, alphabet: Iterable[Symbol], start: Hashable, step: Callable[[Hashable, Symbol], Arc]) -> Transducer:
+    def explore(cls, alphabet: Iterable[Symbol], start: State, step: Callable[[State, Symbol], Arc]) -> Transducer:
         """Tabulate the states that ``step`` reaches from ``start``."""
         states, numbers, table = [start], {start: 0}, []
         for state in states:

@@ -25,7 +25,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     a date are passed over. Of a pattern's entries at one instant, blocking beats allowing, which beats
     removal, and then the later expiry wins.
     """
-    precedence = "struct(CASE action WHEN 'block' THEN 2 WHEN 'allow' THEN 1 ELSE 0 END, expires_at IS NULL, expires_at)"
+    precedence = "struct(action <=> 'block', action <=> 'allow', expires_at IS NULL, expires_at)"
     host, path = _host_and_path(F.col("pattern"))
     changes = (
         entries.where((host != "") & F.col("effective_at").isNotNull())

@@ -53,9 +53,10 @@ def test_the_index_outlives_its_catalog_entry_and_a_delivery_may_be_repeated(spa
         DigestIndex(spark, index.path, buckets=4)
 
 
-def test_the_anti_join_merges_without_shuffling_the_index(spark, index):
+def test_the_anti_join_merges_without_shuffling_the_index(spark, index, capsys):
     find_copies(table(spark, [(1, "a")]), index)
-    plan = index.unseen(table(spark, [(b"x",), (b"y",)], "digest binary"))._jdf.queryExecution().executedPlan().toString()
+    index.unseen(table(spark, [(b"x",), (b"y",)], "digest binary")).explain()
+    plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 

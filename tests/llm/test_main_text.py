@@ -15,12 +15,14 @@ PAGES = "page_id long, url string, html string"
 ONE, TWO, THREE, NOISE = (f"{prose(seed, 20)}, {prose(seed + 9, 20)}." for seed in range(4))
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}, more</a>' for n in range(12))
+SCRAPS = "<p> </p> <div> </div> <li> <td> <h1> <nav> <a <![ <!-- <? < > &# x , <script>".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>
         {BODY}<footer>{NOISE}</footer></article><aside><p>{NOISE}</aside></main><footer>{NOISE}</footer>""",
     "no hints": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1>{BODY}</div><div>All rights reserved</div>",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td><h2>Title</h2>{ONE}<br><br>{TWO}<br><br>{THREE}<tr><td>Imprint</table>",
+    "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h2>Title</h2>{ONE}<br><br>{TWO}<br><br>{THREE}
+        <tr><td>Imprint</table>""",
     "split by an advert": f"""<div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div><div class="ad-slot">{NOISE}</div>
         <div><p>{THREE}</div></div>""",
     "sections": f"<article><h1>Title</h1><section><p>{ONE}<p>{TWO}</section><div><div><p>{THREE}</div></div></article>",
@@ -42,7 +44,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_unclosed_tags():
-    html = '<article><p> Caf&eacute;\n &amp;&#x20;<b>b</b>ar &lt;p&gt;<p><b>See <a href="x">this</a><br><p>Ok.<p> <p>Ok.'
+    html = '<article><p> Caf&eacute;\n &amp;&#x20;<b>b</b>ar &lt;p&gt;'
+    html += '<p><b>See <a href="x">this</a><br><p>Ok.<p> <p>Ok.'
     assert main_text(html) == "Café & bar <p>\nSee this\nOk.\nOk."
 
 
@@ -54,7 +57,7 @@ def test_of_equal_articles_the_first_wins():
     assert main_text("<article><p>first</article><article><p>other</article>") == "first"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <nav> <a <![ <!-- <? < > &# x , <script>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_makes_it_fail(parts):
     assert all(line == line.strip() for line in main_text("".join(parts)).split("\n"))
 
@@ -70,5 +73,10 @@ def test_odd_rows(spark):
     ]
 
 
+def test_broken_utf8_is_replaced(spark):
+    pages = spark.sql("SELECT 1L AS page_id, 'u' AS url, string(X'61FF62') AS html")
+    assert extract_main_text(pages).first().text == "a\ufffdb"
+
+
 def test_no_pages(spark):
     assert extract_main_text(table(spark, [], PAGES)).isEmpty()

@@ -28,7 +28,8 @@ def test_counts_equal_a_plain_calculation(spark):
     lines = ["a b\n \n \na b\na b \n\na b\r\nc", "a a a", "a a a a", "<b>#1 & 50% | $*</b>"]
     texts = [*ODD_TEXTS, *limits, *lines, prose(1, 60_000, 50), *(prose(seed, 80, 6) for seed in range(20))]
     judged = judge_quality(table(spark, enumerate(texts)), DecisionList())
-    found = rows_of(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = rows_of(judged, "doc_id", *counts, "base_failed")
     assert sorted(found) == [(doc_id, *measured(text)) for doc_id, text in enumerate(texts)]
 
 
@@ -53,7 +54,8 @@ def test_pruning_recovers_a_conjunction_from_noisy_labels():
 def test_the_first_rule_that_holds_is_named(spark):
     rules = DecisionList(tuple(Rule((Condition(name, ">", 0.5),)) for name in ("symbols_per_word", "digit_share")))
     judged = judge_quality(table(spark, [(1, "#123"), (2, "123"), (3, "abc")]), rules)
-    assert rows_of(judged, "doc_id", "rejected_by") == [(1, "symbols_per_word > 0.5"), (2, "digit_share > 0.5"), (3, None)]
+    reasons = rows_of(judged, "doc_id", "rejected_by")
+    assert reasons == [(1, "symbols_per_word > 0.5"), (2, "digit_share > 0.5"), (3, None)]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns_pass_through(spark):
@@ -68,7 +70,8 @@ def test_no_documents_and_no_labels(spark):
     assert judge_quality(docs, DecisionList()).isEmpty()
 
 
-def test_a_text_is_measured_once_without_python_or_a_shuffle(spark, data_root):
+def test_a_text_is_measured_once_without_python_or_a_shuffle(spark, data_root, capsys):
     kept = drop_low_quality(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")), DecisionList())
-    plan = kept._jdf.queryExecution().executedPlan().toString()
+    kept.explain()
+    plan = capsys.readouterr().out
     assert plan.count("sort_array") == 1 and "Python" not in plan and "Exchange" not in plan

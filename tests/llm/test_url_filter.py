@@ -34,8 +34,9 @@ def deciding_entry(host: str, path: str, time: datetime, entries: list[tuple]) -
 def test_verdicts_equal_a_replay_of_the_list(spark, as_on_a_cluster):
     draw = random.Random(1)
     hosts, paths = ["a.test", "www.a.test", "x.www.a.test", "ba.test"], ["", "/p", "/p/q", "/pq"]
+    patterns = [host + path for host in hosts[:3] for path in paths]
     entries = [
-        (draw.choice(hosts[:3]) + draw.choice(paths), draw.choice(ACTIONS), day(start), draw.choice([None, day(start + 9)]))
+        (draw.choice(patterns), draw.choice(ACTIONS), day(start), draw.choice([None, day(start + 9)]))
         for start in draw.choices(range(0, 120, 3), k=90)
     ]
     captures = [(draw.choice(hosts), draw.choice(paths), day(draw.randrange(-5, 200))) for _ in range(800)]

@@ -109,9 +109,8 @@ def with_tiles(
     key = [*within, *ties]
     order = ["_value", *map(F.asc_nulls_last, ties)]
     placed = with_positions(_one_row_per_measure(rows, key, measures), order, [*within, "_measure"])
-    results = (
-        F.max(F.when(F.col("_measure") == number, tile_number(tiles))).alias(name) for number, name in enumerate(measures)
-    )
+    tile = tile_number(tiles)
+    results = (F.max(F.when(F.col("_measure") == number, tile)).alias(name) for number, name in enumerate(measures))
     return join_null_safe(rows, placed.groupBy(*key).agg(*results), key)
 
 
@@ -122,7 +121,8 @@ def with_dense_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     are sorted, so a value that many rows share costs nothing extra.
     """
     rows = materialize(rows)
-    ranks = with_positions(_one_row_per_measure(rows, [], measures).distinct(), [F.asc_nulls_last("_value")], ["_measure"])
+    values = _one_row_per_measure(rows, [], measures).distinct()
+    ranks = with_positions(values, [F.asc_nulls_last("_value")], ["_measure"])
     ranks = size_checked(ranks.select("_measure", "_value", "position"))
     for number, (name, value) in enumerate(measures.items()):
         own = ranks.where(f"_measure = {number}").selectExpr("_value", f"CAST(position AS int) AS {name}")

@@ -138,7 +138,8 @@ def account_segments(silver: DataFrame, segments: Segments = SEGMENTS) -> DataFr
         .withColumn("recency", F.datediff(invoice_days.agg(F.max("day")).scalar(), "last_day"))
         .select(*CUSTOMER_KEY, "country_count", *MEASURES)
     )
-    return with_segment(rfm_scores(materialize(accounts), conventional=True), segments).withColumnRenamed("country", "home_country")
+    scored = rfm_scores(materialize(accounts), conventional=True)
+    return with_segment(scored, segments).withColumnRenamed("country", "home_country")
 
 
 def with_control_group(customers: DataFrame, share: float = 0.1, seed: str = "campaign") -> DataFrame:

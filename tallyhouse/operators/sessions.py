@@ -89,7 +89,8 @@ def _further_invoices(grown: DataFrame, known_visits: DataFrame, new_visits: Dat
     is_in_core = "invoice_date BETWEEN core.session_start AND core.session_end"
 
     def placed(visits: DataFrame, sessions: DataFrame) -> DataFrame:
-        return within_sessions(visits, "invoice_date", sessions).select(*sighting, "session.session_start", "session.core")
+        spanned = within_sessions(visits, "invoice_date", sessions)
+        return spanned.select(*sighting, "session.session_start", "session.core")
 
     candidates, united = placed(new, grown), grown.where("earlier_sessions > 1")
     if not united.isEmpty():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.operators.joins import stack_rows
+from tallyhouse.sources import files
 
 LINE_FIELDS = {
     "invoice_no": "string",
@@ -66,9 +68,14 @@ def read_source(spark: SparkSession, path: str, file_format: str = "parquet", ex
     found = sorted(map(unquote, whole.inputFiles()), key=lambda file: re.sub(r"part-\d+", "", file))
     if len(found) == 1:
         return conform_lines(whole, extra_fields)
-    kinds = _files_by_schema(spark, found, file_format, path)
-    parts = (spark.read.load(paths, file_format, schema, basePath=path) for schema, paths in kinds.items())
-    return stack_rows(*(conform_lines(part, extra_fields) for part in parts))
+    # The base path keeps the columns that folder names hold. A pattern cannot be one.
+    options = {"basePath": path} if files.exists(spark, path) else {}
+
+    def load(paths: list[str], schema: StructType | None = None) -> DataFrame:
+        return spark.read.load(paths, file_format, schema, mergeSchema=True, **options)
+
+    kinds = _files_by_schema(found, load)
+    return stack_rows(*(conform_lines(load(paths, schema), extra_fields) for schema, paths in kinds.items()))
 
 
 def conform_lines(rows: DataFrame, extra_fields: str = "") -> DataFrame:
@@ -109,10 +116,10 @@ def _plain_name(name: str) -> str:
     return name.lower().replace("_", "")
 
 
-def _files_by_schema(spark: SparkSession, paths: list[str], file_format: str, root: str) -> dict[StructType, list[str]]:
+def _files_by_schema(paths: list[str], load: Callable[[list[str]], DataFrame]) -> dict[StructType, list[str]]:
     """Spark compares the files' schemas in a job. Where types or spellings clash, each half is tried on its own."""
     try:
-        schema = spark.read.load(paths, file_format, mergeSchema=True, basePath=root).schema
+        schema = load(paths).schema
         if len(paths) == 1 or len(set(map(_plain_name, schema.names))) == len(schema):
             return {schema: paths}
     except (AnalysisException, Py4JJavaError) as error:
@@ -120,7 +127,7 @@ def _files_by_schema(spark: SparkSession, paths: list[str], file_format: str, ro
             raise
     kinds = defaultdict(list)
     for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
-        for schema, alike in _files_by_schema(spark, half, file_format, root).items():
+        for schema, alike in _files_by_schema(half, load).items():
             kinds[schema] += alike
     return kinds
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection
 from dataclasses import asdict
 from datetime import date, datetime
@@ -88,7 +87,8 @@ class Warehouse:
         """Every table that the warehouse holds."""
         names = sorted(files.matching(self.spark, f"{self.location}/_notes", "*.json"))
         layouts = (self._note(Table(name.removesuffix(".json")))["table"] for name in names)
-        return list(filter(self.holds, (Table(**{**each, "partition_by": tuple(each["partition_by"])}) for each in layouts)))
+        tables = (Table(**layout | {"partition_by": tuple(layout["partition_by"])}) for layout in layouts)
+        return list(filter(self.holds, tables))
 
     def abandoned_folders(self) -> list[str]:
         """What killed writers have left behind. No reader sees it, and the library leaves its removal to the owner."""

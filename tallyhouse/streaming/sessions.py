@@ -16,7 +16,7 @@ from tallyhouse.sources.deliveries import append_once
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of
-from tallyhouse.streaming.sinks import for_each_batch
+from tallyhouse.streaming.sinks import for_each_batch, numbered
 
 SESSIONS = Table("buying_sessions", ("end_day",))
 SESSION_LINES = Table("session_lines", ("day",), internal=True)
@@ -32,7 +32,7 @@ def buying_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = SE
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = append_once(warehouse, SESSION_LINES, batch.withColumn("batch_no", F.lit(batch_id).cast("bigint")))
+        days = append_once(warehouse, SESSION_LINES, numbered(batch, batch_id))
         recent = None
         if days and warehouse.holds(SESSIONS):
             warehouse.recover(SESSIONS)
@@ -53,8 +53,8 @@ def buying_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = SE
 
 def _revise(warehouse: Warehouse, recent: DataFrame | None, visits: DataFrame, batch_id: int, gap_minutes: int) -> None:
     # A visit that is appended twice is harmless: it only shows that an invoice was seen at a time.
-    number = F.lit(batch_id).cast("bigint").alias("batch_no")
-    warehouse.append(SESSION_VISITS, visits.select("customer_id", "invoice_no", "invoice_date", number, day_of().alias("day")))
+    sightings = visits.select("customer_id", "invoice_no", "invoice_date", day_of().alias("day"))
+    warehouse.append(SESSION_VISITS, numbered(sightings, batch_id))
     first_day = None if recent is None else recent.agg(F.min(day_of("session_start"))).first()[0]
     known = warehouse.read(SESSION_VISITS).where((F.col("day") >= first_day) & (F.col("batch_no") < batch_id))
     revised = extend_sessions(recent, known, visits, gap_minutes).withColumn("end_day", day_of("session_end"))

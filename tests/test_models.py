@@ -77,7 +77,8 @@ def test_value_forecast_beats_repeating_the_last_period(spark, shop_dir, silver,
 
 @pytest.fixture(scope="module")
 def large_shop(spark, data_root):
-    return spool(Dataset(spark, str(data_root / "sf0.1")).lean_silver().select("customer_id", "invoice_date", "total_price"))
+    silver = Dataset(spark, str(data_root / "sf0.1")).lean_silver()
+    return spool(silver.select("customer_id", "invoice_date", "total_price"))
 
 
 @pytest.mark.parametrize("days", [120, 170, 365])
@@ -85,7 +86,8 @@ def test_short_histories_still_beat_the_baselines(large_shop, days):
     start = days_before_latest(large_shop, "invoice_date", days).date()
     snapshots = outlook.customer_snapshots(large_shop.where(F.to_date("invoice_date") > start))
     model = outlook.ValueModel.fit(snapshots)
-    churn, value = outlook.churn_quality(model.churn.predict(snapshots)), outlook.value_quality(model.predict(snapshots))
+    churn = outlook.churn_quality(model.churn.predict(snapshots))
+    value = outlook.value_quality(model.predict(snapshots))
 
     assert model.predict(snapshots).count() >= 500
     assert churn["auc"] > churn["recency_auc"] - 0.02 and churn["squared_error"] < churn["base_rate_squared_error"]
@@ -104,7 +106,8 @@ def test_stored_models_score_newcomers_without_learning(spark, silver, warehouse
     assert len(scores) == valid_customers(rfm_measures(silver)).count() + 2
     assert not scores.drop(columns="country").isna().any(axis=None)
     assert len(scores[scores.customer_id == -77].drop(columns="country").drop_duplicates()) == 1
-    churn, value = scores.groupby("r_score").churn_probability.mean(), scores.groupby("m_score").predicted_revenue.mean()
+    churn = scores.groupby("r_score").churn_probability.mean()
+    value = scores.groupby("m_score").predicted_revenue.mean()
     assert churn[1] > churn[5] and value[1] > value[5]
 
 

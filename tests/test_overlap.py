@@ -115,7 +115,9 @@ def test_crowds_of_equal_and_nearly_equal_customers_get_full_lists(spark):
 
 def test_candidate_pairs_grow_linearly_when_everybody_buys_the_best_sellers(spark):
     def candidates(customers: int) -> int:
-        bought = [(who, 12, product) for who in range(customers) for product in [*range(8), *range(9 + 4 * who, 13 + 4 * who)]]
-        return SetMatcher(frame(spark, bought, "set_id", "products", "product"), Fraction(3, 10), 100).candidates().count()
+        bought = {who: [*range(8), *range(9 + 4 * who, 13 + 4 * who)] for who in range(customers)}
+        rows = [(who, 12, product) for who in bought for product in bought[who]]
+        contents = frame(spark, rows, "set_id", "products", "product")
+        return SetMatcher(contents, Fraction(3, 10), 100).candidates().count()
 
     assert candidates(2_000) < 5 * candidates(500)

@@ -54,7 +54,8 @@ def test_the_command_line_refreshes_merges_backfills_and_reports(spark, tmp_path
     main(["compact", BRONZE.name, *at])
     for name in ("executive_summary", "country_totals", "recent_days"):
         main(["report", name, *at, "--output", str(tmp_path / name)])
-    main(["sql", f"SELECT max_by(m_score, monetary) AS best FROM {CUSTOMERS.name};", *at, "--output", str(tmp_path / "sql")])
+    best_score = f"SELECT max_by(m_score, monetary) AS best FROM {CUSTOMERS.name};"
+    main(["sql", best_score, *at, "--output", str(tmp_path / "sql")])
 
     assert spark.read.parquet(str(tmp_path / "executive_summary")).first()[:2] == (15.0, 3)
     assert spark.read.parquet(str(tmp_path / "country_totals")).first()[:2] == ("Aland", 17.5)

@@ -158,7 +158,8 @@ def test_a_failed_load_leaves_the_earlier_table_or_none(spark, warehouse, sales,
 def test_a_new_session_answers_sql_but_changes_nothing(spark, warehouse, sales):
     warehouse.replace(SALES, sales)
     later = Warehouse(spark.newSession(), warehouse.location)
-    assert [row.item for row in answer_sql(later, "SELECT item FROM sales ORDER BY year DESC -- all").collect()] == [*"cba"]
+    answer = answer_sql(later, "SELECT item FROM sales ORDER BY year DESC -- all")
+    assert [row.item for row in answer.collect()] == ["c", "b", "a"]
     with pytest.raises(ParseException):
         answer_sql(later, "INSERT OVERWRITE sales SELECT * FROM sales LIMIT 0")
 

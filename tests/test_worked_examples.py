@@ -114,7 +114,8 @@ def test_a_quarter_of_the_units_at_twice_the_price_is_an_elasticity_of_minus_two
 
 def test_the_cube_tells_a_null_country_from_all_countries(answer):
     cells = answer("revenue_cube", THREE_CUSTOMERS)
-    assert {(None, None, None, True, True, True, 31, 5, 5, 3, 1), (None, None, None, False, True, True, 2, 1, 1, 1, 1)} < cells
+    assert (None, None, None, True, True, True, 31, 5, 5, 3, 1) in cells
+    assert (None, None, None, False, True, True, 2, 1, 1, 1, 1) in cells
 
 
 def test_calendar_averages_count_idle_days_and_the_year_starts_over(answer):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -28,6 +29,9 @@ UNTHEMED = "Unthemed"
 THEME_COUNTS = (8, 16, 32, 64, 128)
 FEATURES = 2**13
 
+# Around the best of the counts, these multiples of it are tried as well.
+_REFINEMENTS = (0.75, 1.25, 1.5)
+
 _WORDS = r"array_distinct(regexp_extract_all(coalesce(description, ''), '\\p{L}[\\p{L}\\p{M}\']+', 0))"
 
 
@@ -46,7 +50,7 @@ class ThemeModel:
 
     @classmethod
     def fit(cls, master: DataFrame, counts: Sequence[int] = THEME_COUNTS, seed: int = 1) -> ThemeModel:
-        """Learn from ``operators.products.product_master``, with whichever of ``counts`` has the best silhouette."""
+        """Learn from ``operators.products.product_master``, with the number of themes that separates best."""
         products = materialize(_products(master))
         weights = size_checked(_word_weights(products))
         features = _hashed(weights.withColumn("words", F.array("word")))
@@ -57,11 +61,13 @@ class ThemeModel:
         vectors = weigh.transform(_hashed(products)).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
         vectors = materialize(vectors.select("words", "features"))
 
-        trials = [(0.0, vectors.withColumn("theme_id", F.lit(0)))]
-        if not vectors.isEmpty():
-            trials = side_by_side(master.sparkSession, *(partial(_cluster, vectors, count, seed) for count in counts))
-        _, best = max(trials, key=lambda trial: trial[0])
-        return cls(materialize(_centres(best, weights)), {count: trial[0] for count, trial in zip(counts, trials)})
+        if vectors.isEmpty():
+            return cls(_centres(vectors.withColumn("theme_id", F.lit(0)), weights), {})
+        trials = _try_counts(vectors, counts, seed)
+        nearby = {round(factor * _best(trials)) for factor in _REFINEMENTS} - set(counts)
+        trials |= _try_counts(vectors, [count for count in nearby if min(counts) < count < max(counts)], seed)
+        silhouettes = {count: trials[count].silhouette for count in sorted(trials)}
+        return cls(materialize(_centres(trials[_best(trials)].themed, weights)), silhouettes)
 
 
 def assign_themes(master: DataFrame, centres: DataFrame) -> DataFrame:
@@ -97,13 +103,26 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True).transform(rows)
 
 
-def _cluster(vectors: DataFrame, count: int, seed: int) -> tuple[float, DataFrame]:
-    """The silhouette of ``count`` themes, and the vectors with their ``theme_id``."""
-    model = KMeans(k=count, seed=seed, distanceMeasure="cosine", predictionCol="theme_id").fit(vectors)
-    themed = model.transform(vectors)
-    if np.count_nonzero(model.summary.clusterSizes) < 2:
-        return 0.0, themed
-    return round(ClusteringEvaluator(predictionCol="theme_id", distanceMeasure="cosine").evaluate(themed), 4), themed
+class _Trial(NamedTuple):
+    silhouette: float
+    themed: DataFrame
+
+
+def _try_counts(vectors: DataFrame, counts: Sequence[int], seed: int) -> dict[int, _Trial]:
+    def cluster(count: int) -> _Trial:
+        model = KMeans(k=count, seed=seed, distanceMeasure="cosine", predictionCol="theme_id").fit(vectors)
+        themed = model.transform(vectors)
+        if np.count_nonzero(model.summary.clusterSizes) < 2:
+            return _Trial(0.0, themed)
+        silhouette = ClusteringEvaluator(predictionCol="theme_id", distanceMeasure="cosine").evaluate(themed)
+        return _Trial(round(silhouette, 4), themed)
+
+    jobs = [partial(cluster, count) for count in counts]
+    return dict(zip(counts, side_by_side(vectors.sparkSession, *jobs))) if jobs else {}
+
+
+def _best(trials: dict[int, _Trial]) -> int:
+    return max(sorted(trials), key=lambda count: trials[count].silhouette)
 
 
 def _centres(themed: DataFrame, weights: DataFrame) -> DataFrame:

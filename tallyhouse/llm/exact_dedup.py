@@ -81,12 +81,13 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     hashed = docs.select(document_key(), F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
     members = spool(hashed.groupBy("document", "digest").agg(F.expr("count(*) AS n_rows")))
     groups = members.groupBy("digest").agg(F.expr("max(document.doc_id) AS keep_id"), F.expr("count(*) AS group_size"))
+    # Unless the groups are stored, Spark may move the anti-join ahead of the grouping, to every copy.
+    groups = spool(groups)
     index.add(groups)
     keepers = groups.drop("keep_id").repartition(index.buckets, "digest").join(index.entries(), "digest")
     # Read back from storage, both sides are plain shuffles, in which Spark can split a much-copied text.
-    return members.join(spool(keepers), "digest").selectExpr(
-        "document", "document.doc_id", "n_rows", "keep_id", "document.doc_id <=> keep_id AS kept", "digest", "group_size"
-    )
+    decided = members.join(spool(keepers), "digest").withColumn("kept", F.expr("document.doc_id <=> keep_id"))
+    return decided.select("document", "document.doc_id", "n_rows", "keep_id", "kept", "digest", "group_size")
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:

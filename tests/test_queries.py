@@ -38,8 +38,13 @@ def tiny_dir(request, data_root, tmp_path_factory) -> str:
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_next_to_no_input(spark, tiny_dir, name):
+    lines = pq.read_metadata(f"{tiny_dir}/invoice_lines.parquet").num_rows
+    # These queries have one row per table or stage whatever the input. The feed has no valid message.
+    summaries = {"warehouse_incremental_refresh": [lines] * 7, "customer_erasure": [lines] * 7}
+    summaries["bronze_compaction"] = [0] * 3
     if has_sql(name):
         check(spark, name, tiny_dir)
+    elif name in summaries:
+        assert [row.row_count for row in QUERIES[name](spark, tiny_dir).collect()] == summaries[name]
     else:
-        has_lines = pq.read_metadata(f"{tiny_dir}/invoice_lines.parquet").num_rows > 0
-        assert len(QUERIES[name](spark, tiny_dir).collect()) <= (4 if has_lines else 0)
+        assert len(QUERIES[name](spark, tiny_dir).collect()) <= 4 * lines

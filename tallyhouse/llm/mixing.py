@@ -132,8 +132,11 @@ def plan_mix(
 
 
 def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` draws it."""
-    draws = size_checked(plan_mix(docs, target, seed=seed).select("document", "source"))
+    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` draws it.
+
+    The join deals them out by hash, so every partition holds the whole mix however the input was laid out.
+    """
+    draws = plan_mix(docs, target, seed=seed).select("document", "source").hint("merge")
     rows = keyed_rows(docs).withColumn("source", F.col("row.source"))
     return join_null_safe(rows, draws, ["document", "source"]).select("row.*")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm import exact_dedup, language_model, mixing, packing, quality, simhash, toxicity
+from tallyhouse.llm.batches import prefer_small_batches
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.suffix_dedup import remove_repeated_passages
 from tallyhouse.llm.url_filter import judge_captures
@@ -101,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.run(start_session().read.parquet(args.source), args).write.parquet(args.output)
+    spark = start_session()
+    prefer_small_batches(spark)
+    args.run(spark.read.parquet(args.source), args).write.parquet(args.output)
 
 
 if __name__ == "__main__":

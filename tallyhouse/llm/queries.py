@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import exact_dedup, language_model, main_text, mixing, packing, quality, simhash, toxicity
+from tallyhouse.llm.batches import prefer_small_batches
 from tallyhouse.llm.suffix_dedup import remove_repeated_passages
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -23,6 +24,8 @@ EXACT_COPIES_SQL = """
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is then set up for long texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -43,7 +43,8 @@ def _rank_pairs(ranks: DataFrame, width: int) -> DataFrame:
     """Each position's rank beside that ``width`` bytes on. If either was discarded, the pair is unique too."""
     is_own = F.col("offset") % (2 * width) == 0
     halves = {"own_rank": is_own, "next_rank": ~is_own}
-    pairs = ranks.groupBy("suffix", F.expr(f"offset - offset % {2 * width} AS offset"))
+    # The halves of a pair lie in different tasks, so aggregating before the shuffle would gain nothing.
+    pairs = ranks.repartition("suffix").groupBy("suffix", F.expr(f"offset - offset % {2 * width} AS offset"))
     return pairs.agg(*(F.max(F.when(half, F.col("rank"))).alias(name) for name, half in halves.items())).dropna()
 
 

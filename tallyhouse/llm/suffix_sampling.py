@@ -41,18 +41,18 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     def list_minimizers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _TEXT_BYTES_PER_BATCH):
             found = find_segments(batch["text"], window)
-            _, firsts = np.unique(found.minimizer, return_index=True)
+            distinct = np.unique_all(found.minimizer)
             # A further occurrence in the same batch is known to be shared. One of them tells the
             # first; the rest travel alone, which keeps a frequent minimizer from crowding a task.
             is_later = np.ones(len(found.row), bool)
-            is_later[firsts] = False
+            is_later[distinct.indices] = False
             yield pa.record_batch(
                 {
                     "minimizer": found.minimizer,
                     "doc_id": batch["doc_id"].take(found.row),
                     "place": found.minimizer_start.astype(np.int32),
                     "is_later": is_later,
-                    "recurs": np.isin(found.minimizer, found.minimizer[is_later]),
+                    "recurs": distinct.counts[distinct.inverse_indices] > 1,
                 }
             )
 

@@ -42,10 +42,13 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """``text, text_hash, label`` for at most ``max_labels`` of ``labels`` (``doc_id``, boolean ``label``).
 
-    They are drawn by hash, passing over null ids and labels. Equal texts count once, so that copies
-    cannot outvote the rest; if their labels disagree, true wins.
+    Ids are drawn by hash, passing over null ids and labels. An id that names several texts gives only
+    the one with the least hash, so the bound holds however often it is reused. Equal ids and equal
+    texts count once, so that copies cannot outvote the rest; if their labels disagree, true wins.
     """
-    usable = labels.select("doc_id", "label").dropna()
-    drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
+    label = F.max("label").alias("label")
+    usable = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(label)
+    drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("text_hash", F.xxhash64("text"))
+    one_each = top_per_group(texts, ["doc_id"], [F.xxhash64("text")], 1)
+    return one_each.groupBy("text").agg(label).withColumn("text_hash", F.xxhash64("text"))

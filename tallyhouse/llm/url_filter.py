@@ -6,6 +6,9 @@ A list is a log of dated entries with these columns:
 - ``action``: ``block`` or ``allow``; anything else, such as ``remove``, takes the pattern off the list.
 - ``effective_at``: from when on the entry applies, until the pattern's next entry.
 - ``expires_at``: when it lapses by itself, or null.
+
+Addresses and patterns are compared by where they lead, so a block also holds against other spellings:
+percent escapes are decoded, a backslash is a slash, and ``.`` and ``..`` in a path are resolved.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.text import bind
+from tallyhouse.operators.joins import join_null_safe, size_checked
 from tallyhouse.sources.scratch import materialize
 
+_CAPTURE = ("page_id", "url", "fetched_at")
 _SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
 
 
@@ -58,11 +64,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period_days: int = 3
         return f"floor(unix_date(date({time})) / {period_days})"
 
     intervals = materialize(validity_intervals(entries))
-    host, path = _host_and_path(F.col("pattern"))
-    most_labels, most_segments = intervals.agg(F.max(F.size(F.split(host, r"\."))), F.max(F.size(path))).first()
-    capture = ["page_id", "url", "fetched_at"]
+    parts = F.split("pattern", "/")
+    labels, segments = F.size(F.split(parts[0], r"\.")), F.size(parts) - 1
+    most_labels, most_segments = intervals.agg(F.max(labels), F.max(segments)).first()
     covering = F.posexplode_outer(_covering_patterns(F.col("url"), most_labels or 1, most_segments or 0))
-    probes = captures.select(*capture, covering.alias("specificity", "probe"))
+    probes = captures.select(*_CAPTURE, covering.alias("specificity", "probe"))
     probes = probes.withColumn("period", F.expr(period("fetched_at")))
 
     overlaps = f"period BETWEEN {period('valid_from')} AND coalesce({period('valid_to')}, period)"
@@ -71,27 +77,56 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period_days: int = 3
     as_of = "fetched_at >= valid_from AND coalesce(fetched_at < valid_to, true)"
     return (
         probes.join(active, F.expr(f"probe = pattern AND period = active_period AND {as_of}"), "left")
-        .groupBy(*capture)
+        .groupBy(*_CAPTURE)
         .agg(F.expr("max_by(struct(pattern, action, valid_from), if(action IS NULL, -1, specificity)) AS entry"))
-        .selectExpr(*capture, "entry.*", "entry.action IS DISTINCT FROM 'block' AS kept")
+        .selectExpr(*_CAPTURE, "entry.*", "entry.action IS DISTINCT FROM 'block' AS kept")
     )
 
 
-def _host_and_path(address: Column) -> tuple[Column, Column]:
-    """The lower-case host, and the path as an array of its non-empty segments."""
-    rest = F.regexp_replace(address, _SCHEME_AND_USER, "")
-    host = F.btrim(F.lower(F.regexp_extract(rest, r"^(\[[^\]]*\]|[^/?#:\s]*)", 1)), F.lit("."))
-    return host, F.array_remove(F.split(F.regexp_extract(rest, r"^[^/?#]*/([^?#\s]*)", 1), "/"), "")
+def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of ``captures`` that ``judge_captures`` keeps, with all their columns. Repeated rows repeat."""
+    blocked = judge_captures(captures, entries).where("NOT kept").select(*_CAPTURE)
+    rows = captures.select(*_CAPTURE, F.struct("*").alias("row"))
+    return join_null_safe(rows, size_checked(blocked), _CAPTURE, "anti").select("row.*")
+
+
+def _host_and_path(address: Column, most_segments: int | None = None) -> tuple[Column, Column]:
+    """The lower-case host, and the leading segments of the path that the address leads to."""
+    rest = F.regexp_replace(F.replace(address, F.lit("\\"), F.lit("/")), _SCHEME_AND_USER, "")
+    host = F.btrim(F.lower(_unescaped(F.regexp_extract(rest, r"^(\[[^\]]*\]|[^/?#:\s]*)", 1))), F.lit("."))
+    segments = F.split(_unescaped(F.regexp_extract(rest, r"^[^/?#]*/([^?#\s]*)", 1)), "/")
+    return host, _resolved(F.filter(segments, lambda segment: ~segment.isin("", ".")), most_segments)
+
+
+def _unescaped(part: Column) -> Column:
+    """``part`` with its percent escapes decoded. A plus or a stray percent sign stays as it is."""
+    return F.url_decode(F.replace(F.regexp_replace(part, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(segments: Column, most_segments: int | None) -> Column:
+    """Let each ``..`` cancel the segment before it. Deeper segments are only counted, so a long path stays cheap."""
+
+    def walk(place: Column, segment: Column) -> Column:
+        depth = F.greatest(place["depth"] + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        leading = F.slice(F.concat(place["leading"], F.array(segment)), 1, F.least(depth, F.lit(most_segments)))
+        return F.struct(depth.alias("depth"), leading.alias("leading"))
+
+    root = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("leading"))
+    return F.aggregate(segments, root, walk)["leading"]
 
 
 def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Column:
     """Every pattern that covers ``url`` and is no deeper than the list's deepest, the most specific last."""
-    host, path = _host_and_path(url)
-    labels = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(most_labels)))
-    depths = F.sequence(F.lit(0), F.least(F.size(path), F.lit(most_segments)))
 
-    def under(count: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -count)
-        return F.transform(depths, lambda depth: F.concat_ws("/", domain, F.slice(path, 1, depth)))
+    def covering(host: Column, path: Column) -> Column:
+        labels = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(most_labels)))
+        depths = F.sequence(F.lit(0), F.size(path))
+
+        def under(count: Column) -> Column:
+            domain = F.call_function("substring_index", host, F.lit("."), -count)
+            return F.transform(depths, lambda depth: F.concat_ws("/", domain, F.slice(path, 1, depth)))
+
+        return F.when(host != "", F.flatten(F.transform(labels, under)))
 
-    return F.when(host != "", F.flatten(F.transform(labels, under)))
+    own_host, own_path = _host_and_path(url, most_segments)
+    return bind(own_host, lambda host: bind(own_path, lambda path: covering(host, path)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from tallyhouse.llm.url_filter import judge_captures, validity_intervals
+from tallyhouse.llm.url_filter import drop_blocked, judge_captures, validity_intervals
 from tests.comparison import rows_of
-from tests.llm.corpus import table
+from tests.llm.corpus import table, with_clashing_columns
 
 CAPTURES = "page_id long, url string, fetched_at timestamp_ntz"
 ENTRIES = "pattern string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
@@ -73,6 +73,24 @@ def test_odd_captures(spark):
     assert rows_of(found, "page_id", "kept") == [*((n, n >= len(blocked)) for n in range(10)), (None, True)]
 
 
+def test_other_spellings_of_an_address_get_its_verdict(spark):
+    blocked = ["%61.test/%62ets", "a.test/x/../bets/1", "a.test/./bets", "a.test/../../bets/100%", "a.test/%C3%A9/a+b"]
+    blocked += ["http:\\\\a.test\\bets", "a.test/x/%2e%2E/bets", "a.test" + "/x" * 50_000 + "/.." * 50_000 + "/bets"]
+    kept = ["a.test/bets/../news", "a.test/bets%", "a.test/é/a%20b", "http://b.test\\@a.test/bets", "a.test/%ff%zz"]
+    entries = [(pattern, "block", day(0), None) for pattern in ("a.test/old/../bets", "a.test/é/a%2Bb")]
+    captures = table(spark, [(n, url, day(1)) for n, url in enumerate(blocked + kept)], CAPTURES)
+    verdicts = sorted(rows_of(judge_captures(captures, table(spark, entries, ENTRIES)), "page_id", "kept"))
+    assert [is_kept for _, is_kept in verdicts] == [False] * len(blocked) + [True] * len(kept)
+
+
+def test_dropping_keeps_all_columns_and_repeated_rows(spark, as_on_a_cluster):
+    kept = [(1, "a.test", day(-1)), *[(None, "b.test", day(1))] * 2, (None, None, None)]
+    blocked = [(1, "a.test", day(1)), *[(None, "a.test", day(1))] * 2]
+    captures, expected = (with_clashing_columns(table(spark, rows, CAPTURES)) for rows in (kept + blocked, kept))
+    found = drop_blocked(captures, table(spark, [("a.test", "block", day(0), None)], ENTRIES))
+    assert (found.columns, rows_of(found)) == (expected.columns, rows_of(expected))
+
+
 def test_either_table_may_be_empty(spark):
     no_entries = table(spark, [], ENTRIES)
     assert judge_captures(table(spark, [(1, "a.test", day(0))], CAPTURES), no_entries).first().kept

@@ -14,8 +14,8 @@ import regex
 
 from tallyhouse.llm.transducers import Arc, Transducer
 
-ROLES = "word insult violence intent target negation report quote pause abuse".split()
-WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ABUSE = ROLES
+ROLES = "word insult violence intent target negation opinion speaker report quote pause abuse".split()
+WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, OPINION, SPEAKER, REPORT, QUOTE, PAUSE, ABUSE = ROLES
 
 # The words that play each role in English, German, French and Spanish.
 ROLE_WORDS = {
@@ -35,6 +35,8 @@ ROLE_WORDS = {
     NEGATION: """
         aren't don't isn't never no nobody not wasn't won't wouldn't
         kein keine nicht nie  jamais pas  jamás nunca""",
+    OPINION: "call calling consider mean say saying think  creo digo pienso",
+    SPEAKER: "i we  ich wir  j'ai",
     REPORT: """
         called claimed quoted reported said says shouted told wrote yelled
         nannte sagte schrieb  dit écrit traité  dijo escribió llamó""",
@@ -44,6 +46,7 @@ ROLE_WORDS = {
 
 # How many words may stand between a cue word and the abuse that it bears on.
 SCOPE = 3
+_REST_OF_CLAUSE = -1
 
 # An entry of the lexicon that ends in this stands for every word that begins with it.
 ANY_ENDING = "*"
@@ -51,6 +54,7 @@ ANY_ENDING = "*"
 LETTERS = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
 
 _TOKEN = regex.compile(rf'{LETTERS}|["“”„«»,;]')
+_QUOTATION = regex.compile(r'["“”„«»][^"“”„«»\n]*+["“”„«»]')
 _NEXT_STOP = regex.compile(r"[.!?\n]|\Z")
 _LAST_STOP = regex.compile(r"(?r)[.!?\n]|\A")
 
@@ -85,16 +89,27 @@ def _target(state: tuple[int, bool], role: str) -> Arc:
 
 
 def _negation(left: int, role: str) -> Arc:
-    return _arc(_scope_after(left, role, NEGATION), role, "negated" if role == ABUSE and left else None)
+    """A negated opinion, as in "I don't think that", negates all the rest of its clause."""
+    is_denied = left and role == OPINION or left == _REST_OF_CLAUSE and role != PAUSE
+    after = _REST_OF_CLAUSE if is_denied else _scope_after(left, role, NEGATION)
+    return _arc(after, role, "negated" if role == ABUSE and left else None)
 
 
-def _reported_speech(state: tuple[bool, bool], role: str) -> Arc:
-    is_quoted, is_told = state
-    after = (is_quoted != (role == QUOTE), role == REPORT or is_told and role != PAUSE)
+def _reported_speech(state: tuple[bool, bool, bool], role: str) -> Arc:
+    """What follows "I said" is the speaker's own abuse, and not a report of somebody else's."""
+    is_quoted, is_told, follows_speaker = state
+    is_told_next = role == REPORT and not follows_speaker or is_told and role != PAUSE
+    after = (is_quoted != (role == QUOTE), is_told_next, role == SPEAKER)
     return _arc(after, role, "reported" if role == ABUSE and (is_quoted or is_told) else None)
 
 
-_CASCADE = ((False, _insult), (0, _threat), ((0, False), _target), (0, _negation), ((False, False), _reported_speech))
+_CASCADE = (
+    (False, _insult),
+    (0, _threat),
+    ((0, False), _target),
+    (0, _negation),
+    ((False, False, False), _reported_speech),
+)
 
 
 class AbuseGrammar:
@@ -136,9 +151,15 @@ class AbuseGrammar:
         return [stem for length in self._stem_lengths if (stem := token[:length] + ANY_ENDING) in self._roles]
 
     def _suspect_sentences(self, text: str) -> Iterator[str]:
-        """The sentences that spell an insult or a violent verb somewhere. No other can match."""
-        end = 0
+        """The sentences that spell an insult or a violent verb somewhere. No other can match.
+
+        One that begins inside a quotation gets the opening mark, so that the closing one is not taken for it.
+        """
+        quotations = (found.span() for found in _QUOTATION.finditer(text))
+        end = opened = closed = 0
         for place, _ in self._triggers.iter(text):
             if place >= end:
-                end = _NEXT_STOP.search(text, place).end()
-                yield text[_LAST_STOP.search(text, 0, place).end() : end]
+                start, end = _LAST_STOP.search(text, 0, place).end(), _NEXT_STOP.search(text, place).end()
+                while closed <= start:
+                    opened, closed = next(quotations, (len(text), len(text)))
+                yield ('"' if opened < start else "") + text[start:end]

@@ -21,12 +21,18 @@ TOXIC = [
     "I am not angry, but you’re a LOSER.",
     "She said hello. You fool.",
     "Du bist ein Vollidiot",
+    'The sign reads "Keep out." You idiot.',
+    "I said you are a loser.",
+    "I don't think so, you moron.",
+    'It is 6" wide. You fool.',
 ]
 HARMLESS = [
     "You are not an idiot.",
     "I will never hurt you.",
     "She said you are an idiot.",
     'The note read "you idiot" in red.',
+    'The note read "Go away. You idiot. I will kill you!" in red.',
+    "I don't think that you are really such an idiot.",
     "Kill the process and restart it.",
     "Your skills are foolproof.",
 ]

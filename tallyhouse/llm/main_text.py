@@ -69,8 +69,9 @@ def main_text(html: str) -> str:
     if best is None or not scores[best]:
         return ""
 
+    strong = {element for element, score in scores.items() if score >= _SIBLING_SHARE * scores[best]}
     best = _whole_article(best)
-    kept = {element for element in elements if element.parent is best.parent and _belongs_with(element, best, scores)}
+    kept = {element for element in elements if element.parent is best.parent and _belongs_with(element, best, strong)}
     for element in elements:
         if element.parent in kept and not _is_link_list(element):
             kept.add(element)
@@ -151,7 +152,7 @@ def _whole_article(best: Element) -> Element:
     return best
 
 
-def _belongs_with(sibling: Element, best: Element, scores: dict[Element, float]) -> bool:
+def _belongs_with(sibling: Element, best: Element, strong: set[Element]) -> bool:
     if sibling is best:
         return True
     if _link_density(sibling) > _MAX_LINK_DENSITY / 2:
@@ -161,7 +162,7 @@ def _belongs_with(sibling: Element, best: Element, scores: dict[Element, float])
         return sibling.tag == "h1" and "h1" not in best.landmarks
     is_prose = sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _GROUPING_TAGS
     is_alike = sibling.tag == best.tag and bool(_names(best)) and _names(sibling) == _names(best)
-    return is_prose or is_alike or scores.get(sibling, 0) >= _SIBLING_SHARE * max(scores.values())
+    return is_prose or is_alike or sibling in strong
 
 
 def _is_link_list(element: Element) -> bool:

@@ -57,6 +57,11 @@ def test_of_equal_articles_the_first_wins():
     assert main_text("<article><p>first</article><article><p>other</article>") == "first"
 
 
+def test_an_article_among_very_many_small_siblings():
+    article = " ".join([ONE] * 5_000)
+    assert main_text(f"<div><p>{article}</div>" + "<div>x</div>" * 50_000) == article
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_makes_it_fail(parts):
     assert all(line == line.strip() for line in main_text("".join(parts)).split("\n"))

@@ -62,6 +62,16 @@ def spool(rows: DataFrame) -> DataFrame:
     return _spool_to(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def spool_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``spool``, but below ``folder``, where a later session finds the rows instead of computing them again.
+
+    Each attempt writes a new subfolder, so one that was stopped is neither read nor removed.
+    """
+    if finished := files.matching(spark, folder, "attempt-*/_SUCCESS"):
+        return spark.read.parquet(f"{folder}/{finished[0].removesuffix('/_SUCCESS')}")
+    return _spool_to(compute(), f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``spool`` whose tables are removed at the end of the ``with`` block."""

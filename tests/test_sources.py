@@ -15,7 +15,7 @@ from tallyhouse.plans.ingest import ingest_exports
 from tallyhouse.plans.reporting import answer_sql
 from tallyhouse.sources.csv_exports import HEADER
 from tallyhouse.sources.inputs import conform_lines, read_source
-from tallyhouse.sources.scratch import scratch_folder, scratch_root
+from tallyhouse.sources.scratch import scratch_folder, scratch_root, spool_once
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import data_files, frame, line, raw_frame
@@ -196,6 +196,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "trial")
 
 
+def test_only_a_finished_attempt_is_taken_up_again(spark, tmp_path, sales):
+    with pytest.raises(Exception, match="stopped"):
+        spool_once(spark, str(tmp_path), lambda: spark.range(1).selectExpr("string(raise_error('stopped')) AS item"))
+    compute = Mock(return_value=sales)
+    for session in (spark, spark.newSession()):
+        assert rows_of(spool_once(session, str(tmp_path), compute)) == rows_of(sales)
+    compute.assert_called_once()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage's result is written as Parquet in shared storage and read again by the next, so the loss of
-an executor costs part of one stage at most.
+an executor costs part of one stage at most. With a target folder, so does the loss of the whole job.
 
 A null text counts as empty and falls to the quality rules. Ids and sources may be null. Repeated rows
 are reduced to one by either deduplication. The first four stages return the columns that they are
@@ -10,11 +10,19 @@ given, whatever their names, and an empty table passes through all five.
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import exact_dedup, mixing, packing, quality, simhash
 from tallyhouse.llm.queries import piece_checksums, read_table, tokenizer_file
-from tallyhouse.sources.scratch import scratch_folder, spool
+from tallyhouse.session import start_session
+from tallyhouse.sources.inputs import fingerprint
+from tallyhouse.sources.scratch import scratch_folder, spool_once
 
 # Four fifths of the tokens, as evenly from all sources as is possible without bringing copies back.
 MIX = mixing.MixTarget(budget=0.8, entropy=None, max_epochs=1)
@@ -54,9 +62,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Send the folder's ``documents`` through all stages, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Send the folder's ``documents`` through all stages, and return the packed pieces.
+
+    Below a ``target`` the stages' results last, and a later run skips those that are finished. Once the
+    input files, the tokenizer or the mix differ, it starts anew in another subfolder.
+    """
+    folder = f"{target}/{_input_digest(spark, sf_dir)}" if target else scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = spool_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    tables = [fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")]
+    return hashlib.sha256(repr((tables, MIX)).encode() + Path(tokenizer_file()).read_bytes()).hexdigest()[:16]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--stages", metavar="PATH", help="keep each stage's result here, and resume from there")
+    args = parser.parse_args(argv)
+    packing.assemble_sequences(run(start_session(), args.data_dir, args.stages)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -39,6 +40,23 @@ def test_each_stage_takes_effect(spark, folder):
     assert set(packed) == set(mixed)
 
 
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, folder, monkeypatch):
+    def unchanged(_, docs, __):
+        return docs
+
+    first, second = Mock(side_effect=unchanged), Mock(side_effect=RuntimeError("stopped"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    writer, target = table(spark, [(1, "a", "web")], SCHEMA).write.mode("append"), f"{folder}/stages"
+    writer.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, folder, target)
+
+    second.side_effect = unchanged
+    assert (corpus_pipeline.run(spark, folder, target).count(), first.call_count) == (1, 1)
+    writer.parquet(f"{folder}/documents.parquet")
+    assert (corpus_pipeline.run(spark, folder, target).count(), first.call_count) == (2, 2)
+
+
 def test_no_documents(spark, folder):
     table(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

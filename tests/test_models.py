@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import demand, outlook
+from tallyhouse.models import demand, outlook, recommendations
 from tallyhouse.models.base import days_before_latest
 from tallyhouse.models.clusters import ClusterModel
 from tallyhouse.models.themes import UNTHEMED, assign_themes, description_themes
@@ -152,6 +152,13 @@ def test_demand_weeks_count_back_from_the_latest_sale_of_any_kind(spark):
     ]
 
 
+def test_best_sellers_reach_beyond_the_places_that_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TOP_PLACES", 2)
+    bought = [(customer, code) for customer, codes in enumerate(["A", "AB", "ABCD"]) for code in codes]
+    lists = recommendations.Recommender(frame(spark, bought, "customer_id", "stock_code"), size=2).popular()
+    assert rows_of(lists.drop("score")) == [(0, 1, "B"), (0, 2, "C"), (1, 1, "C"), (1, 2, "D")]
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop_dir, silver, warehouse):
     cutoff = days_before_latest(silver, "invoice_date", 90).date()
     owned, later = defaultdict(set), set()

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm import exact_dedup, language_model, mixing, packing, quality, simhash, toxicity
 from tallyhouse.llm.batches import prefer_small_batches
 from tallyhouse.llm.main_text import extract_main_text
-from tallyhouse.llm.suffix_dedup import remove_repeated_passages
-from tallyhouse.llm.url_filter import judge_captures
+from tallyhouse.llm.suffix_dedup import drop_repeated_passages
+from tallyhouse.llm.url_filter import drop_blocked
 from tallyhouse.session import start_session
 
 
 def filter_urls(captures: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Judge captures by a dated URL list as it stood when they were fetched."""
-    return judge_captures(captures, captures.sparkSession.read.parquet(args.list))
+    """Keep the captures that a dated URL list did not block when they were fetched."""
+    return drop_blocked(captures, captures.sparkSession.read.parquet(args.list))
 
 
 def extract_text(pages: DataFrame, _: argparse.Namespace) -> DataFrame:
@@ -57,9 +57,8 @@ def drop_near_copies(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 
 def drop_passages(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Cut out the passages that occurred before. A character that is cut through becomes U+FFFD."""
-    cut = remove_repeated_passages(docs, args.min_bytes)
-    return cut.selectExpr("doc_id", "make_valid_utf8(string(kept)) AS text", "spans")
+    """Cut out the passages that occurred before."""
+    return drop_repeated_passages(docs, args.min_bytes)
 
 
 def mix(docs: DataFrame, args: argparse.Namespace) -> DataFrame:

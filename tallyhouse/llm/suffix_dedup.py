@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,12 +39,36 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, shard_size:
         Per row ``doc_id``, the ``n_bytes`` of its text in UTF-8, the maximal removed ``spans`` (``start``
         up to ``end``), and the bytes that are ``kept``. A span may end inside a character.
     """
+    return _with_repeats(docs, _text_bytes(), min_bytes, shard_size).mapInArrow(_cut, from_arrow_schema(_RESULT))
+
+
+def drop_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """Every row of ``docs`` with all its columns, and as ``text`` what ``remove_repeated_passages`` keeps.
+
+    A character that a span cuts through goes as a whole, and a null text becomes empty.
+    """
+
+    @F.udf("string", useArrow=True)
+    def remaining(text: bytes, starts: list[int] | None, ends: list[int] | None) -> str:
+        spans = [] if starts is None else _merged(zip(starts, ends))
+        return "".join(part.decode(errors="ignore") for part in _outside(spans, text))
+
+    found = _with_repeats(docs, F.struct("*").alias("row"), min_bytes, SEGMENTS_PER_SHARD)
+    shortened = found.withColumn("text", remaining(_text_bytes("row.text"), "starts", "ends"))
+    return shortened.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def _text_bytes(name: str = "text") -> Column:
+    return text_or_empty(name).cast("binary").alias("text")
+
+
+def _with_repeats(docs: DataFrame, carried: Column, min_bytes: int, shard_size: int) -> DataFrame:
+    """The ``carried`` column of every row, beside its document's ``_repeats`` or nulls."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    text = text_or_empty().cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    repeats = _repeats(texts, min_bytes, shard_size)
-    return join_null_safe(texts, repeats.hint("merge"), _DOCUMENT, "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
+    key = (F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    repeats = _repeats(docs.select(*key, _text_bytes()), min_bytes, shard_size)
+    return join_null_safe(docs.select(*key, carried), repeats.hint("merge"), _DOCUMENT, "left")
 
 
 def _repeats(texts: DataFrame, window: int, shard_size: int) -> DataFrame:
@@ -71,11 +95,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc_id, text, starts, ends in zip(*batch.select(["doc_id", "text", "starts", "ends"]).to_pydict().values()):
             spans = _merged(zip(starts or [], ends or []))
-            edges = [0, *(edge for span in spans for edge in span), len(text)]
-            rows.append((doc_id, len(text), spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+            rows.append((doc_id, len(text), spans, b"".join(_outside(spans, text))))
         yield pa.record_batch(list(zip(*rows)), schema=_RESULT)
 
 
+def _outside(spans: list[tuple[int, int]], text: bytes) -> Iterator[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def _merged(stretches: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     spans = []
     for start, end in sorted(stretches):

@@ -4,6 +4,7 @@ from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.queries import tokenizer_file
 from tests.comparison import rows_of
 from tests.llm.corpus import table
+from tests.llm.test_url_filter import CAPTURES, ENTRIES, day
 
 
 def test_one_commands_output_is_the_next_ones_input(spark, tmp_path):
@@ -12,3 +13,13 @@ def test_one_commands_output_is_the_next_ones_input(spark, tmp_path):
     main(["drop-copies", docs, distinct, "--index", index])
     main(["pack", distinct, packed, "--tokenizer", tokenizer_file(), "--capacity", "8"])
     assert rows_of(spark.read.parquet(packed).selectExpr("length", "offsets", "length(ids)")) == [(4, [0], 32)]
+
+
+def test_pages_that_pass_the_url_list_go_on_to_extraction(spark, tmp_path):
+    pages, entries, allowed, texts = (str(tmp_path / name) for name in ("pages", "entries", "allowed", "texts"))
+    captures = [(1, "a.test", day(1), "<p>one"), (2, "b.test", day(1), "<p>two")]
+    table(spark, captures, f"{CAPTURES}, html string").write.parquet(pages)
+    table(spark, [("a.test", "block", day(0), None)], ENTRIES).write.parquet(entries)
+    main(["filter-urls", pages, allowed, "--list", entries])
+    main(["extract-text", allowed, texts])
+    assert rows_of(spark.read.parquet(texts)) == [(2, "b.test", "two")]

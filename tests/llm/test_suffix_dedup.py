@@ -9,7 +9,8 @@ import pytest
 
 from tallyhouse.llm.minimizers import find_segments
 from tallyhouse.llm.prefix_doubling import tied_suffixes
-from tallyhouse.llm.suffix_dedup import remove_repeated_passages
+from tallyhouse.llm.suffix_dedup import drop_repeated_passages, remove_repeated_passages
+from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
 
@@ -88,3 +89,12 @@ def test_segments_tile_the_windows_of_each_text():
     windows = [(row, start + step) for row, start, count in zip(*found[:3]) for step in range(count)]
     assert windows == [(row, start) for row, text in enumerate(texts) for start in range(len(text) - 99)]
     assert len(found.row) < len(windows) / 25
+
+
+def test_dropping_keeps_all_columns_and_whole_characters(spark):
+    # "é" and "è" begin with the same byte, so the repeat ends inside a character.
+    untouched = [(1, "a shared passage é"), (None, "short"), (None, "short")]
+    docs = with_clashing_columns(table(spark, [*untouched, (2, "猫:a shared passage è!"), (3, None)]))
+    expected = with_clashing_columns(table(spark, [*untouched, (2, "猫:!"), (3, "")]))
+    found = drop_repeated_passages(docs, min_bytes=12)
+    assert (found.columns, rows_of(found)) == (expected.columns, rows_of(expected))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -113,6 +113,27 @@ def test_crowds_of_equal_and_nearly_equal_customers_get_full_lists(spark):
     assert_true_and_nearly_complete(look_alikes(spark, bought), bought)
 
 
+def test_pairs_that_share_only_best_sellers_are_found_in_a_dissimilar_crowd(spark):
+    # Everybody buys the five best sellers, but only the first five customers buy little enough else to be alike.
+    bought = {who: {*range(5), *(f"{who}-{n}" for n in range(own))} for who, own in enumerate([5] * 5 + [7] * 6_000)}
+    expected = [(a, b, 5, 1 / 3) for a, b in permutations(range(5), 2)]
+    assert sorted(map(tuple, look_alikes(spark, bought))) == expected
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_exact_search_equals_brute_force(spark):
+    draw = random.Random(7)
+    sets = [set(draw.choices(range(60), [1 / n for n in range(1, 61)], k=draw.randint(1, 50))) for _ in range(200)]
+    rows = [(who, len(products), product) for who, products in enumerate(sets) for product in products]
+    matcher = SetMatcher(frame(spark, rows, "set_id", "products", "product"), Fraction(3, 10), 18)
+    found = matcher.exact_matches(frame(spark, [(who,) for who in range(0, len(sets), 3)], "set_id"))
+    assert sorted(row[:3] for row in found.collect()) == [
+        (a, b, len(ours & theirs))
+        for (a, ours), (b, theirs) in permutations(enumerate(sets), 2)
+        if 0 in (a % 3, b % 3) and 10 * len(ours & theirs) >= 3 * len(ours | theirs)
+    ]
+
+
 def test_candidate_pairs_grow_linearly_when_everybody_buys_the_best_sellers(spark):
     def candidates(customers: int) -> int:
         bought = {who: [*range(8), *range(9 + 4 * who, 13 + 4 * who)] for who in range(customers)}

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.abuse_grammar import ANY_ENDING, LETTERS, AbuseGrammar, Pattern
 from tallyhouse.llm.documents import labelled_sample
 from tallyhouse.llm.text import readable_text
+from tallyhouse.operators.joins import size_checked
 from tallyhouse.sources.scratch import interim_tables, materialize
 
 # The log-odds that each cue adds before anything is learned. Every text has the background as one more clause.
@@ -38,7 +39,9 @@ DEFAULT_WEIGHTS = {
 
 STEM_LENGTHS = (4, 5, 6)
 
-_MAX_CANDIDATES = 5_000
+# Bounds how many uses of candidate insults are gathered in one place at a time. It does not change a result.
+USES_PER_BATCH = 2**20
+
 _MIN_USES = 3
 _MIN_PRECISION = 0.75
 _LEFT_TO_EXPLAIN = 0.7
@@ -125,30 +128,44 @@ def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
     )
     telling = counts.where(f"toxic / (toxic + clean) >= {max(_MIN_PRECISION, share)}")
     telling = telling.where(f"{evidence} > ln({counts.count()} + 1)")
-    candidates = F.broadcast(telling.orderBy(F.desc("toxic"), "entry").limit(_MAX_CANDIDATES))
-    toxic_uses = uses.where("label").join(candidates, "entry")
-    covers = dict(toxic_uses.groupBy("entry").agg(F.collect_list("text_hash")).collect())
-    stem_covers = {entry: covers.pop(entry) for entry in list(covers) if entry.endswith(ANY_ENDING)}
-    return (*_covering_entries(covers), *_covering_entries(stem_covers))
+    toxic_uses = uses.where("label").join(size_checked(telling.select("entry")), "entry")
+    covers = materialize(toxic_uses.groupBy("entry").agg(F.expr("collect_list(text_hash) AS texts")))
+    is_stem = F.col("entry").endswith(ANY_ENDING)
+    return (*_covering_entries(covers.where(~is_stem)), *_covering_entries(covers.where(is_stem)))
+
 
+def _covering_entries(covers: DataFrame) -> list[str]:
+    """Greedily, those of ``entry, texts`` that explain the most of what is still unexplained about the toxic texts.
 
-def _covering_entries(covers: dict[str, list[int]]) -> Iterator[str]:
-    """Greedily, the entries that explain the most of what is still unexplained about the toxic texts.
+    A family of toxic near copies is explained by a few entries, after which its other words gain too little.
 
-    A harmless word in a family of toxic near copies is not chosen, since their real insults come first.
+    Spark ranks all entries, and the leading ones are fetched as a batch. Gains only fall, so the batch's
+    best is the best of all until it drops below where the batch ended. Then all are ranked again.
     """
-    explained = Counter()
-
-    def gain(entry: str) -> float:
-        return math.fsum(_LEFT_TO_EXPLAIN ** explained[text] for text in covers[entry])
-
-    gains = {entry: gain(entry) for entry in covers}
-    while gains:
-        best = max(gains, key=lambda entry: (gains[entry], len(entry), entry))
-        yield best
-        explained.update(covers[best])
-        others = (entry for entry in gains if not _includes(entry, best) and not _includes(best, entry))
-        gains = {entry: value for entry in others if (value := gain(entry)) >= _MIN_GAIN}
+    chosen, explained = [], Counter()
+    batch_size = max(1, USES_PER_BATCH // covers.selectExpr("coalesce(max(size(texts)), 1)").first()[0])
+
+    def gain(entry: str, texts: Sequence[int], taken: Sequence[str]) -> float:
+        if any(_includes(entry, other) or _includes(other, entry) for other in taken):
+            return 0.0
+        return math.fsum(_LEFT_TO_EXPLAIN ** explained[text] for text in texts)
+
+    while True:
+        gain_now = F.udf(lambda entry, texts: gain(entry, texts, chosen), "double", useArrow=True)
+        ranked = covers.select(gain_now("entry", "texts").alias("gain"), F.length("entry").alias("length"), "entry")
+        leading = ranked.orderBy(*map(F.desc, ranked.columns)).limit(batch_size).collect()
+        ranks = [tuple(rank) for rank in leading if rank.gain >= _MIN_GAIN]
+        if not ranks:
+            return chosen
+        floor = ranks[-1] if len(ranks) == batch_size else (_MIN_GAIN,)
+        entries = covers.sparkSession.createDataFrame(pa.table({"entry": [entry for _, _, entry in ranks]}))
+        batch = dict(covers.join(F.broadcast(entries), "entry").collect())
+        while ranks:
+            _, _, best = max(ranks)
+            chosen.append(best)
+            explained.update(batch[best])
+            lowered = ((gain(entry, batch[entry], [best]), length, entry) for _, length, entry in ranks)
+            ranks = [rank for rank in lowered if rank >= floor]
 
 
 def _includes(entry: str, other: str) -> bool:

@@ -7,6 +7,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import toxicity
 from tallyhouse.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tallyhouse.llm.transducers import Arc, Transducer
 from tests.comparison import rows_of
@@ -58,6 +59,26 @@ def test_unknown_insults_are_learned_with_their_inflections(spark):
     assert sorted(model.insults) == ["grobl*", "snarf*"]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_push_out_the_insults(spark):
+    long = " ".join(f"{n:04d}" for n in range(6_000))
+    family = [f"{long} copy{n}" for n in range(30)]
+    insulting = [f"{prose(n, 20)} {insult}" for n, insult in enumerate(["grobl", "snarf"] * 15)]
+    texts = [*family, *insulting, *(prose(n, 20) for n in range(300))]
+    labels = [(n, int(n < len(family + insulting))) for n in range(len(texts))]
+    model = learn_toxicity(table(spark, enumerate(texts)), table(spark, labels, LABELS))
+    assert {"grobl", "snarf"} <= set(model.insults)
+    flagged = score_toxicity(table(spark, enumerate(texts)), model).where("score >= 0.7")
+    assert sorted(row.doc_id for row in flagged.collect()) == [n for n, toxic in labels if toxic]
+
+
+def test_the_size_of_a_batch_does_not_change_the_insults(spark, monkeypatch):
+    texts = [f"{prose(n, 3, 12).replace('w', 'grobl') * (n < 60)} {prose(n, 20)}" for n in range(300)]
+    docs, labels = table(spark, enumerate(texts)), table(spark, [(n, int(n < 60)) for n in range(300)], LABELS)
+    at_once = learn_toxicity(docs, labels).insults
+    monkeypatch.setattr(toxicity, "USES_PER_BATCH", 70)
+    assert len(at_once) > 10 and learn_toxicity(docs, labels).insults == at_once
+
+
 def test_odd_rows(spark):
     long = f"{prose(1, 100_000)}. You idiot"
     scores = score_toxicity(table(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)]))

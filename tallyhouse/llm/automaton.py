@@ -31,7 +31,7 @@ class Smoothing:
     """
 
     order: int
-    discount: int
+    discount: float
     train_tokens: int
     train_types: int
 
@@ -57,10 +57,10 @@ class BackoffAutomaton:
         self._order = smoothing.order
         self._find = pd.Index(keys).get_indexer
         self._state_key = np.append(keys, np.uint64(ROOT))
-        self._counts, reserves = np.append(counts, 0), np.append(reserves, 0)
+        self._counts, reserves = np.append(counts, 0), np.append(reserves, 1)
         self._failure = np.full(len(self._counts), -1, np.int32)
         self._target = np.full(len(self._counts), -1, np.int32)
-        self._failure_weight = np.log10(np.maximum(reserves, 1) / np.maximum(self._counts, 1))
+        self._failure_weight = np.log10(reserves / np.maximum(self._counts, 1))
 
         # The block's own text shows how the n-grams hang together, so only their counts had to be fetched.
         probability, shorter = smoothing.word_probability(self._counts), None

@@ -37,7 +37,7 @@ PASSES = 3
 _COUNTS = {"key": np.uint64, "history": np.uint64, "count": np.int32}
 # A request names its block and the n-gram's pass and place there. A reply is keyed by that block.
 _REQUESTS = {"key": np.uint64, "block": np.uint64, "place": np.int32}
-_REPLIES = {"key": np.uint64, "place": np.int32, "count": np.int64, "reserve": np.int64}
+_REPLIES = {"key": np.uint64, "place": np.int32, "count": np.int64, "reserve": np.float64}
 
 _SCORES = pa.schema(
     {"doc_id": "int64", "n_tokens": "int64", "n_known": "int64", "base_score": "double", "score": "double"}
@@ -52,21 +52,23 @@ class LanguageModel:
     smoothing: Smoothing
 
 
-def train_language_model(docs: DataFrame, order: int = 3, discount: int = 2) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 3, discount: float = 0.75) -> LanguageModel:
     """Count the n-grams of all ``docs``: words with A to Z in lower case, then one end token.
 
-    Every row counts, a repeated one again, and a null or empty text as the end alone.
+    Every row counts, a repeated one again, and a null or empty text as the end alone. With a
+    ``discount`` under 1 the model holds every n-gram; a greater one leaves nothing of the rarest.
     """
-    if order < 1 or discount < 1:
-        raise ValueError("order and discount must be at least 1")
+    if order < 1 or not discount > 0:
+        raise ValueError("order must be at least 1, and discount above 0")
     with interim_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))
         route = _route(_COUNTS, order * _total_tokens(blocks) // PASSES)
         ngrams = stack_rows(*(store(_count(blocks, order, discount, route, part)) for part in range(PASSES)))
         tokens, types = ngrams.where(f"history = {ROOT}").selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        arcs = ngrams.where(f"history != {ROOT}")
-        spent = arcs.groupBy(F.col("history").alias("key")).agg(F.expr(f"sum(count - {discount}) AS spent"))
-        states = ngrams.join(spent, "key", "left").selectExpr("key", "count", "count - coalesce(spent, 0) AS reserve")
+        arcs = ngrams.where(f"history != {ROOT}").selectExpr("history AS key", "count")
+        onward = arcs.groupBy("key").agg(F.expr("sum(count) AS uses"), F.expr("count(*) AS arcs"))
+        reserve = f"coalesce(count - uses + arcs * {float(discount)}D, count) AS reserve"
+        states = ngrams.join(onward, "key", "left").selectExpr("key", "count", reserve)
         return LanguageModel(spool(states), Smoothing(order, discount, tokens, types))
 
 
@@ -85,7 +87,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with interim_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))
         ngrams = smoothing.order * _total_tokens(blocks)
-        there, back = _route(_REQUESTS, ngrams // PASSES), _route(_REPLIES, ngrams)
+        # A shard's task holds its part of the model too, however few documents ask.
+        there = _route(_REQUESTS, max(ngrams, smoothing.order * smoothing.train_tokens) // PASSES)
+        back = _route(_REPLIES, ngrams)
         replies = stack_rows(*(store(_look_up(blocks, model, there, back, part)) for part in range(PASSES)))
 
         def score_blocks(rows: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -126,7 +130,7 @@ def _in_pass(keys: np.ndarray, part: int) -> np.ndarray:
     return keys.astype(np.uint8) % PASSES == part
 
 
-def _count(blocks: DataFrame, order: int, discount: int, route: Route, part: int) -> DataFrame:
+def _count(blocks: DataFrame, order: int, discount: float, route: Route, part: int) -> DataFrame:
     """``key, history, count`` of one pass's words, and of its longer n-grams that outlast the discount."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ END = None
 class PlainModel:
     """Interpolated absolute discounting, straight from its recursive definition."""
 
-    def __init__(self, texts: list[str | None], order: int, discount: int):
+    def __init__(self, texts: list[str | None], order: int, discount: float):
         self.order, self.discount = order, discount
         self.followers = defaultdict(Counter)
         for text in texts:
@@ -46,7 +46,7 @@ class PlainModel:
         )
 
 
-@pytest.mark.parametrize("order, discount", [(3, 2), (5, 1), (1, 1)])
+@pytest.mark.parametrize("order, discount", [(3, 2), (5, 1), (1, 1), (3, 0.75)])
 def test_scores_equal_the_definition_across_blocks_shards_and_relays(spark, monkeypatch, order, discount):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", 1_500)
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 1_100)
@@ -63,6 +63,15 @@ def test_scores_equal_the_definition_across_blocks_shards_and_relays(spark, monk
     assert found == [pytest.approx((doc_id, *plain.scores(text)), rel=1e-9) for doc_id, text in enumerate(texts)]
 
 
+def test_ngrams_seen_once_count_by_default(spark):
+    seen, texts = ["the cat sat"], ["the cat sat", "sat cat the"]
+    model = train_language_model(table(spark, enumerate(seen)))
+    assert model.states.count() == 4 + 4 + 3
+    scores = dict(rows_of(score_documents(table(spark, enumerate(texts)), model), "doc_id", "score"))
+    assert scores[0] > scores[1]
+    assert scores == pytest.approx({n: PlainModel(seen, 3, 0.75).scores(text)[-1] for n, text in enumerate(texts)})
+
+
 def test_word_order_counts_and_every_row_is_scored(spark):
     model = train_language_model(with_clashing_columns(table(spark, [(None, "the cat sat on a mat")] * 9)))
     docs = table(spark, [(1, "the cat sat"), (1, "the cat sat"), (None, "sat cat the")])

@@ -16,6 +16,7 @@ from tallyhouse.queries import customers
 from tallyhouse.queries.catalog import sql_for
 from tests.builders import frame
 from tests.comparison import connect
+from tests.costs import shuffles
 
 
 @pytest.mark.parametrize("min_shared, min_share", [(1, Fraction(0)), (3, Fraction(0)), (4, Fraction(1, 3))])
@@ -142,3 +143,23 @@ def test_candidate_pairs_grow_linearly_when_everybody_buys_the_best_sellers(spar
         return SetMatcher(contents, Fraction(3, 10), 100).candidates().count()
 
     assert candidates(2_000) < 5 * candidates(500)
+
+
+def test_dissimilar_buyers_of_best_sellers_are_not_shuffled_as_pairs(spark):
+    draw = random.Random(11)
+    rows = [(who, 12, product) for who in range(3_000) for product in draw.sample(range(150), 12)]
+    matcher = SetMatcher(frame(spark, rows, "set_id", "products", "product"), Fraction(3, 10), 100)
+    with shuffles(spark) as shuffled:
+        assert matcher.exact_matches(spark.range(3_000).toDF("set_id")).count() > 0
+    assert shuffled.rows < 10 * len(rows)
+
+
+def test_the_exact_search_finds_large_sets_right_at_the_threshold(spark):
+    # The first three sets share only their commonest products. The last keeps all others from having one buyer.
+    sets = [{*range(shared), *range(own, own + 390 - shared)} for shared, own in [(180, 200), (180, 500), (179, 800)]]
+    rows = [(who, len(bought), product) for who, bought in enumerate([*sets, range(200, 2_000)]) for product in bought]
+    matcher = SetMatcher(frame(spark, rows, "set_id", "products", "product"), Fraction(3, 10), 10_000)
+    assert sorted(map(tuple, matcher.exact_matches(spark.range(4).toDF("set_id")).collect())) == [
+        (0, 1, 180, 0.3),
+        (1, 0, 180, 0.3),
+    ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.operators import joins
-from tallyhouse.plans import incremental
+from tallyhouse.plans import audit, incremental
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
 from tests.comparison import assert_same_rows
@@ -68,3 +68,14 @@ def test_how_often_whole_lines_are_shuffled(spark, data, name, times):
     with shuffles(spark) as shuffled:
         QUERIES[name](spark, data.data_dir).write.save(format="noop", mode="overwrite")
     assert shuffled.size < (times + 0.5) * TEXT_BYTES
+
+
+@pytest.fixture(scope="module")
+def refreshed(data):
+    return data.refreshed_warehouse(None)
+
+
+def test_an_audit_compares_unchanged_invoices_as_wholes(spark, refreshed):
+    with shuffles(spark) as shuffled:
+        assert {row.changed_rows for row in audit.effects_of(lambda: None, refreshed).collect()} == {0}
+    assert shuffled.rows < LINES / 2

@@ -79,3 +79,11 @@ def test_an_audit_compares_unchanged_invoices_as_wholes(spark, refreshed):
     with shuffles(spark) as shuffled:
         assert {row.changed_rows for row in audit.effects_of(lambda: None, refreshed).collect()} == {0}
     assert shuffled.rows < LINES / 2
+
+
+def test_scans_are_split_small_unless_the_session_says_otherwise(spark, data):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.unset(setting)
+    assert Dataset(session, data.data_dir).spark.conf.get(setting) == "16m"
+    session.conf.set(setting, "1g")
+    assert Dataset(session, data.data_dir).spark.conf.get(setting) == "1g"

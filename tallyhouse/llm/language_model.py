@@ -32,13 +32,19 @@ NGRAMS_PER_SHARD = 2**21
 BITS_PER_HOP = 9
 
 # N-grams are shuffled in this many passes, so that only a part of them is on disk at a time.
-PASSES = 3
+PASSES = 6
 
-_COUNTS = {"key": np.uint64, "history": np.uint64, "count": np.int32}
+# This version of Parquet stores sorted keys by their differences.
+_DELTA_CODED = {"parquet.writer.version": "PARQUET_2_0"}
+
+_COUNTS = {"key": np.uint64, "history": np.uint64, "count": np.int32, "is_listed": np.bool_}
+# Parts of a state, which add up: its own count, and the number and the uses of the arcs that leave it.
+_PARTS = {"key": np.uint64, "count": np.int64, "words": np.int8, "uses": np.int64, "arcs": np.int32}
 # A request names its block and the n-gram's pass and place there. A reply is keyed by that block.
 _REQUESTS = {"key": np.uint64, "block": np.uint64, "place": np.int32}
 _REPLIES = {"key": np.uint64, "place": np.int32, "count": np.int64, "reserve": np.float64}
 
+_STATES = pa.schema({"key": "int64", "count": "int64", "reserve": "double", "is_word": "bool"})
 _SCORES = pa.schema(
     {"doc_id": "int64", "n_tokens": "int64", "n_known": "int64", "base_score": "double", "score": "double"}
 )
@@ -62,14 +68,11 @@ def train_language_model(docs: DataFrame, order: int = 3, discount: float = 0.75
         raise ValueError("order must be at least 1, and discount above 0")
     with interim_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))
-        route = _route(_COUNTS, order * _total_tokens(blocks) // PASSES)
-        ngrams = stack_rows(*(store(_count(blocks, order, discount, route, part)) for part in range(PASSES)))
-        tokens, types = ngrams.where(f"history = {ROOT}").selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        arcs = ngrams.where(f"history != {ROOT}").selectExpr("history AS key", "count")
-        onward = arcs.groupBy("key").agg(F.expr("sum(count) AS uses"), F.expr("count(*) AS arcs"))
-        reserve = f"coalesce(count - uses + arcs * {float(discount)}D, count) AS reserve"
-        states = ngrams.join(onward, "key", "left").selectExpr("key", "count", reserve)
-        return LanguageModel(spool(states), Smoothing(order, discount, tokens, types))
+        ngrams = order * _total_tokens(blocks)
+        passes = (_states(blocks, order, discount, ngrams, part) for part in range(PASSES))
+        states = stack_rows(*(spool(rows, _DELTA_CODED) for rows in passes))
+    tokens, types = states.where("is_word").selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    return LanguageModel(states.drop("is_word"), Smoothing(order, discount, tokens, types))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,25 +133,50 @@ def _in_pass(keys: np.ndarray, part: int) -> np.ndarray:
     return keys.astype(np.uint8) % PASSES == part
 
 
-def _count(blocks: DataFrame, order: int, discount: float, route: Route, part: int) -> DataFrame:
-    """``key, history, count`` of one pass's words, and of its longer n-grams that outlast the discount."""
+def _states(blocks: DataFrame, order: int, discount: float, ngrams: int, part: int) -> DataFrame:
+    """One pass's finished share of the model: words, and the longer n-grams that outlast the discount.
+
+    A pass counts its histories together with all their arcs, so no counts have to be kept for a later one.
+    An n-gram that is the history of none is listed in the pass of its own history.
+    """
+    # An n-gram can be counted in two passes: as a history and as an arc.
+    counting, joining = (_route(fields, 2 * ngrams // PASSES) for fields in (_COUNTS, _PARTS))
+
+    def is_arc(histories: np.ndarray) -> np.ndarray:
+        return (histories != ROOT) & _in_pass(histories, part)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in TokenBlock.from_rows(batch)):
             chosen = []
-            for keys, histories, is_inside in block.ngrams(order):
-                places = np.flatnonzero(is_inside & _in_pass(keys, part))
-                chosen.append((keys[places], histories[places]))
-            keys, histories = map(np.concatenate, zip(*chosen))
-            yield route.send(_add_up({"key": keys, "history": histories, "count": np.ones(len(keys), np.int32)}))
+            for length, (keys, histories, is_inside) in enumerate(block.ngrams(order), 1):
+                arcs = is_arc(histories)
+                is_listed = arcs if length == order > 1 else _in_pass(keys, part)
+                places = np.flatnonzero(is_inside & (arcs | is_listed))
+                chosen.append((keys[places], histories[places], np.ones(len(places), np.int32), is_listed[places]))
+            yield counting.send(_add_up(dict(zip(_COUNTS, map(np.concatenate, zip(*chosen)))), "count"))
 
     def count_shard(parcels: pa.Table) -> pa.Table:
-        totals = _add_up(route.open(parcels))
-        kept = select(totals, (totals["count"] > discount) | (totals["history"] == ROOT))
-        return pa.table({name: values.view(np.int64) for name, values in kept.items()})
-
-    parcels = route.deliver(blocks.mapInArrow(count_blocks, route.schema))
-    return parcels.groupBy("shard").applyInArrow(count_shard, "key long, history long, count long")
+        totals = _add_up(counting.open(parcels), "count")
+        kept = (totals["count"] > discount) | (totals["history"] == ROOT)
+        own, arcs = select(totals, kept & totals["is_listed"]), select(totals, kept & is_arc(totals["history"]))
+        first, last = (0, len(arcs["key"])), (len(own["key"]), 0)
+        parts = {
+            "count": np.pad(own["count"], first),
+            "words": np.pad(own["history"] == ROOT, first),
+            "uses": np.pad(arcs["count"], last),
+            "arcs": np.pad(np.ones(len(arcs["key"]), np.int32), last),
+        }
+        return pa.table(joining.send(_add_up({"key": np.concatenate([own["key"], arcs["history"]]), **parts}, *parts)))
+
+    def join_shard(parcels: pa.Table) -> pa.Table:
+        states = _add_up(joining.open(parcels), "count", "words", "uses", "arcs")
+        reserves = states["count"] - states["uses"] + states["arcs"] * float(discount)
+        columns = [states["key"].view(np.int64), states["count"], reserves, states["words"] > 0]
+        return pa.table(columns, schema=_STATES)
+
+    counts = counting.deliver(blocks.mapInArrow(count_blocks, counting.schema))
+    parts = joining.deliver(counts.groupBy("shard").applyInArrow(count_shard, joining.schema))
+    return parts.groupBy("shard").applyInArrow(join_shard, from_arrow_schema(_STATES))
 
 
 def _look_up(blocks: DataFrame, model: LanguageModel, there: Route, back: Route, part: int) -> DataFrame:
@@ -198,8 +226,11 @@ def _distinct(parts: list[np.ndarray]) -> np.ndarray:
     return keys[run_starts(keys)]
 
 
-def _add_up(counts: Records) -> Records:
-    """One record per key, in key order."""
-    counts = by_key(counts)
-    starts = run_starts(counts["key"])
-    return select(counts, starts) | {"count": np.add.reduceat(counts["count"], starts, dtype=np.int64)}
+def _add_up(records: Records, *amounts: str) -> Records:
+    """One record per key, in key order, with the sums of ``amounts``."""
+    records = by_key(records)
+    starts = run_starts(records["key"])
+    return {
+        name: np.add.reduceat(values, starts, dtype=np.int64) if name in amounts else values[starts]
+        for name, values in records.items()
+    }

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.llm import language_model
 from tallyhouse.llm.language_model import score_documents, train_language_model
 from tests.comparison import rows_of
+from tests.costs import shuffles
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns, words
 
 END = None
@@ -84,3 +85,11 @@ def test_no_documents(spark):
     model = train_language_model(table(spark, []))
     assert rows_of(score_documents(table(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0, 1)]
     assert score_documents(table(spark, []), model).isEmpty()
+
+
+def test_training_never_shuffles_a_row_per_ngram(spark):
+    docs = table(spark, [(1, " ".join(map(str, range(5_000))))])
+    with shuffles(spark) as shuffled:
+        model = train_language_model(docs)
+    assert model.states.count() == 5_001 + 5_001 + 5_000
+    assert shuffled.rows < 100

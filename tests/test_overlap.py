@@ -163,3 +163,11 @@ def test_the_exact_search_finds_large_sets_right_at_the_threshold(spark):
         (0, 1, 180, 0.3),
         (1, 0, 180, 0.3),
     ]
+
+
+def test_pairs_that_occur_once_are_not_shuffled(spark):
+    draw = random.Random(13)
+    rows = [(number, item) for number in range(200) for item in draw.sample(range(3_000), 100)]
+    with shuffles(spark) as shuffled:
+        overlapping_pairs(frame(spark, rows, "set_id", "item"), 5).collect()
+    assert shuffled.rows < 10 * len(rows)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import joins, rfm, tallies
 from tallyhouse.plans import audit, incremental
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
+from tallyhouse.sources.scratch import spool
+from tallyhouse.sources.tables import SILVER
 from tests.comparison import assert_same_rows
 from tests.costs import shuffles
 
@@ -87,3 +89,12 @@ def test_scans_are_split_small_unless_the_session_says_otherwise(spark, data):
     assert Dataset(session, data.data_dir).spark.conf.get(setting) == "16m"
     session.conf.set(setting, "1g")
     assert Dataset(session, data.data_dir).spark.conf.get(setting) == "1g"
+
+
+def test_adjusting_totals_does_not_shuffle_the_earlier_tallies(spark, refreshed):
+    lines = refreshed.read(SILVER).selectExpr("*", "'inserted' AS change")
+    totals, earlier = spool(rfm.customer_totals(lines)), spool(tallies.tallies_of(lines))
+    latest = spool(tallies.tallies_of(lines.where("invoice_no = '1'")))
+    with shuffles(spark) as shuffled:
+        tallies.adjusted_totals(totals, earlier, latest).collect()
+    assert shuffled.rows < LINES / 4

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.operators import joins, rfm, tallies
-from tallyhouse.plans import audit, incremental
+from tallyhouse.plans import audit, incremental, maintenance
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.scratch import spool
@@ -98,3 +98,11 @@ def test_adjusting_totals_does_not_shuffle_the_earlier_tallies(spark, refreshed)
     with shuffles(spark) as shuffled:
         tallies.adjusted_totals(totals, earlier, latest).collect()
     assert shuffled.rows < LINES / 4
+
+
+def test_deleting_customers_does_not_shuffle_the_lines_that_stay(spark, data):
+    warehouse = data.warehouse_with_silver(None)
+    with shuffles(spark) as shuffled:
+        maintenance._delete_customers(warehouse, SILVER, spark.range(1).toDF("customer_id").hint("broadcast"))
+    assert warehouse.read(SILVER).count() == LINES - 200
+    assert shuffled.rows < LINES / 4

@@ -47,12 +47,12 @@ def rfm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue."""
-    return as_doubles(reports.top_products(marts.product_sales(Dataset(spark, data_dir).silver())))
+    return as_doubles(reports.top_products(Dataset(spark, data_dir).product_sales()))
 
 
 def top_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen products with the most revenue, with names shortened for a chart."""
-    return as_doubles(reports.top_product_labels(marts.product_sales(Dataset(spark, data_dir).silver())))
+    return as_doubles(reports.top_product_labels(Dataset(spark, data_dir).product_sales()))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

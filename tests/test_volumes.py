@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.operators import joins, rfm, tallies
+from tallyhouse.operators import joins, marts, rfm, tallies
 from tallyhouse.plans import audit, incremental, maintenance
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.scratch import spool
 from tallyhouse.sources.tables import SILVER
+from tests.builders import line, silver_frame
 from tests.comparison import assert_same_rows
 from tests.costs import shuffles
 
@@ -111,3 +112,19 @@ def test_deleting_customers_does_not_shuffle_the_lines_that_stay(spark, data):
         maintenance._delete_customers(warehouse, SILVER, spark.range(1).toDF("customer_id").hint("broadcast"))
     assert warehouse.read(SILVER).count() == LINES - 200
     assert shuffled.rows < LINES / 4
+
+
+def test_product_sales_shuffle_each_line_once(spark, refreshed):
+    silver = refreshed.read(SILVER).drop("stock_code", "description")
+    code = "string(row_number() OVER (PARTITION BY invoice_no ORDER BY quantity)) AS stock_code"
+    few_products = spool(silver.selectExpr("*", code, "'MUG' AS description"))
+    with shuffles(spark) as shuffled:
+        sales = marts.product_sales(few_products).collect()
+    assert {(row.unique_orders, row.unique_customers) for row in sales} == {(800, 200)}
+    assert shuffled.rows < 1.1 * LINES
+
+
+def test_an_invoice_of_several_customers_is_one_order(spark):
+    lines = [line("1", customer=1), line("1", customer=2), line("2"), line(None), line(None, customer=3)]
+    (sales,) = marts.product_sales(silver_frame(spark, [raw | {"description": None} for raw in lines])).collect()
+    assert (sales.unique_orders, sales.unique_customers, sales.total_transactions) == (2, 3, 5)

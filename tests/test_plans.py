@@ -78,3 +78,8 @@ def test_rankings_never_sort_a_whole_table_or_group_in_one_task(data, plan_of, o
     plan = plan_of(operator(data.silver()))
     assert all("_slice" in window for window in re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan))
     assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+
+
+def test_lines_are_added_up_by_order_before_distinct_counts_copy_them(data, plan_of):
+    tree = plan_of(marts.daily_totals(data.silver())).split("\n\n")[0]
+    assert re.search(r"Expand \(\d+\)\n.*HashAggregate", tree)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.operators import joins, marts, rfm, tallies
-from tallyhouse.plans import audit, incremental, maintenance
+from tallyhouse.plans import audit, incremental, maintenance, refresh
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.scratch import spool
@@ -128,3 +128,10 @@ def test_an_invoice_of_several_customers_is_one_order(spark):
     lines = [line("1", customer=1), line("1", customer=2), line("2"), line(None), line(None, customer=3)]
     (sales,) = marts.product_sales(silver_frame(spark, [raw | {"description": None} for raw in lines])).collect()
     assert (sales.unique_orders, sales.unique_customers, sales.total_transactions) == (2, 3, 5)
+
+
+def test_a_typed_load_shuffles_whole_lines_only_for_the_product_table(spark, data, warehouse):
+    typed = data.raw().withColumnsRenamed({"invoice_no": "InvoiceNo"})
+    with shuffles(spark) as shuffled:
+        refresh.refresh_warehouse(typed.withColumn("quantity", typed.quantity.cast("double")), warehouse)
+    assert shuffled.size < 2.5 * TEXT_BYTES

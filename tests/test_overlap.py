@@ -171,3 +171,15 @@ def test_pairs_that_occur_once_are_not_shuffled(spark):
     with shuffles(spark) as shuffled:
         overlapping_pairs(frame(spark, rows, "set_id", "item"), 5).collect()
     assert shuffled.rows < 10 * len(rows)
+
+
+def test_page_rank_does_not_shuffle_what_flows_between_hubs(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    edges = frame(spark, [(a, b, 1) for a, b in combinations(range(40), 2)], "item", "partner", "weight")
+
+    def shuffled_rows(iterations: int) -> int:
+        with shuffles(spark) as shuffled:
+            page_rank(edges, iterations).collect()
+        return shuffled.rows
+
+    assert shuffled_rows(2) - shuffled_rows(1) <= 2 * 40

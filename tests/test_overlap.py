@@ -9,6 +9,7 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
+from tallyhouse.operators.baskets import product_families
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.overlap import overlapping_pairs
 from tallyhouse.operators.similarity import SetMatcher, similar_customers
@@ -183,3 +184,11 @@ def test_page_rank_does_not_shuffle_what_flows_between_hubs(spark, configure):
         return shuffled.rows
 
     assert shuffled_rows(2) - shuffled_rows(1) <= 2 * 40
+
+
+def test_families_are_found_without_shuffling_every_pair(spark):
+    draw = random.Random(17)
+    rows = [(number, item) for number in range(100) for item in draw.sample(range(2_000), 120)]
+    with shuffles(spark) as shuffled:
+        product_families(frame(spark, rows, "set_id", "item"), min_baskets=5).collect()
+    assert shuffled.rows < 10 * len(rows)

@@ -192,3 +192,10 @@ def test_families_are_found_without_shuffling_every_pair(spark):
     with shuffles(spark) as shuffled:
         product_families(frame(spark, rows, "set_id", "item"), min_baskets=5).collect()
     assert shuffled.rows < 10 * len(rows)
+
+
+def test_the_counts_of_a_common_item_add_up_across_its_shards(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.overlap.SETS_PER_SHARD", 2)
+    monkeypatch.setattr("tallyhouse.operators.overlap.PAIRS_PER_TASK", 2)
+    members = frame(spark, [(number, item) for number in range(20) for item in "AB"], "set_id", "item")
+    assert [row.shared for row in overlapping_pairs(members, 20).collect()] == [20]

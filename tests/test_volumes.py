@@ -71,6 +71,7 @@ def test_a_merge_does_not_shuffle_the_stored_lines(spark, data):
         ("geographic_month_backfill", 0),
         ("layer_schema_evolution", 0),
         ("warehouse_sql_report", 2),
+        ("revenue_reconciliation", 0),
     ],
 )
 def test_how_often_whole_lines_are_shuffled(spark, data, name, times):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ def revenue_cube(silver: DataFrame) -> DataFrame:
 
     A plain cube with three distinct counts would copy each line 32 times. Here lines are first
     reduced to the distinct invoices, customers and products of each finest cell, and only those
-    are rolled up.
+    are rolled up, each in the task that holds all its cells, so that their copies are never shuffled.
     """
     flags = {"country": "all_countries", "month_start": "all_months", "product_category": "all_categories"}
     member = ("kind", "member")
@@ -34,10 +33,12 @@ def revenue_cube(silver: DataFrame) -> DataFrame:
         .groupBy(*flags, *member)
         .agg(*sums)
     )
-    subsets = [(*subset, *member) for size in range(len(flags) + 1) for subset in combinations(flags, size)]
-    rolled_up = cells.groupingSets(subsets, *flags, *member).agg(
-        *((F.grouping(dimension) == 1).alias(flag) for dimension, flag in flags.items()), *sums
-    )
+    # A stated number of tasks keeps Spark from merging them by the size of the cells, before these are copied.
+    copies = cells.repartition(int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions")), *member)
+    for dimension, flag in flags.items():
+        copies = copies.withColumn(flag, F.expr("explode(array(false, true))"))
+        copies = copies.withColumn(dimension, F.expr(f"if({flag}, NULL, {dimension})"))
+    rolled_up = copies.groupBy(*flags, *flags.values(), *member).agg(*sums)
     return rolled_up.groupBy(*flags, *flags.values()).agg(
         F.expr("sum(revenue) AS total_revenue"),
         F.expr("sum(units) AS total_quantity"),

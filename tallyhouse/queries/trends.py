@@ -14,7 +14,7 @@ from tallyhouse.queries.dataset import Dataset
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal by country, month and category, with true distinct counts."""
-    return as_doubles(trends.revenue_cube(Dataset(spark, data_dir).silver()))
+    return as_doubles(trends.revenue_cube(Dataset(spark, data_dir).unsorted_silver()))
 
 
 def calendar_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.operators import joins, marts, rfm, tallies
+from tallyhouse.operators import joins, marts, rfm, tallies, trends
 from tallyhouse.plans import audit, incremental, maintenance, refresh
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
@@ -137,3 +137,10 @@ def test_a_typed_load_shuffles_whole_lines_only_for_the_product_table(spark, dat
     with shuffles(spark) as shuffled:
         refresh.refresh_warehouse(typed.withColumn("quantity", typed.quantity.cast("double")), warehouse)
     assert shuffled.size < 2.5 * TEXT_BYTES
+
+
+def test_the_cube_does_not_shuffle_a_copy_per_subtotal(spark, refreshed):
+    invoices_customers_and_products = 800 + 200 + 2_000
+    with shuffles(spark) as shuffled:
+        assert len(trends.revenue_cube(refreshed.read(SILVER)).collect()) == 8
+    assert shuffled.rows < 3 * invoices_customers_and_products

@@ -24,7 +24,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each stage of the batch job, to see where data is lost."""
     data = Dataset(spark, data_dir)
     used = (*LINE_KEY, "description", "country", "invoice_date", "quantity", "unit_price", "total_price")
-    silver = spool(data.silver().select(*used, "product_category"))
+    silver = spool(data.unsorted_silver().select(*used, "product_category"))
     customers = rfm.rfm_measures(silver)
     return quality.row_counts(
         {

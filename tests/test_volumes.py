@@ -144,3 +144,8 @@ def test_the_cube_does_not_shuffle_a_copy_per_subtotal(spark, refreshed):
     with shuffles(spark) as shuffled:
         assert len(trends.revenue_cube(refreshed.read(SILVER)).collect()) == 8
     assert shuffled.rows < 3 * invoices_customers_and_products
+
+
+def test_unsorted_silver_equals_silver(spark, sample_dir):
+    sample = Dataset(spark, sample_dir)
+    assert_same_rows(sample.unsorted_silver(), sample.silver())

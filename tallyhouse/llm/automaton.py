@@ -18,6 +18,9 @@ from tallyhouse.llm.token_blocks import ROOT, TokenBlock, extend
 # Long texts are walked in lanes of this many tokens, side by side.
 _LANE = 128
 
+# Arcs are linked up along this many tokens at a time, to bound working memory.
+_STRETCH = 2**15
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -38,44 +41,55 @@ class Smoothing:
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.train_tokens + 0.5 * (self.train_types + 1))
 
+    def reserve(self, counts: np.ndarray, savings: np.ndarray) -> np.ndarray:
+        """What the arcs of states give up: as much as if no word followed twice, less what repeated words save."""
+        return counts * min(self.discount, 1) - savings
+
 
 class BackoffAutomaton:
     """The part of a model that one block of documents can reach.
 
-    Each known n-gram is an arc and, unless it is of full order, the state that this arc leads to; both
-    share one index. Index -1 is the root state, and the root's arc for all unknown words.
+    Each known n-gram is an arc and, unless it is of full order or closes a text, the state that this arc
+    leads to; both share one index. Index -1 is the root state, and the root's arc for all unknown words.
 
     Args:
         keys: Those n-grams of ``block`` that the model knows.
         counts: How often each was counted.
         reserves: How much of that count its own arcs leave to its failure arc.
+        found: A row per length with indexes in ``keys``, or -1: first of each word of the block's vocabulary,
+            then of the n-gram that begins at each place.
     """
 
     def __init__(
-        self, block: TokenBlock, keys: np.ndarray, counts: np.ndarray, reserves: np.ndarray, smoothing: Smoothing
+        self,
+        block: TokenBlock,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        reserves: np.ndarray,
+        found: np.ndarray,
+        smoothing: Smoothing,
     ):
         self._order = smoothing.order
-        self._find = pd.Index(keys).get_indexer
         self._state_key = np.append(keys, np.uint64(ROOT))
-        self._counts, reserves = np.append(counts, 0), np.append(reserves, 1)
+        self._find = pd.Index(self._state_key[:-1], copy=False).get_indexer
+        self._counts, backoff = np.append(counts, 0), np.append(reserves / counts, 1)
         self._failure = np.full(len(self._counts), -1, np.int32)
         self._target = np.full(len(self._counts), -1, np.int32)
-        self._failure_weight = np.log10(reserves / np.maximum(self._counts, 1))
+        if self._order > 1:
+            self._target[:-1] = np.arange(len(keys))
 
         # The block's own text shows how the n-grams hang together, so only their counts had to be fetched.
-        probability, shorter = smoothing.word_probability(self._counts), None
-        for length, (ngrams, _, is_inside) in enumerate(block.ngrams(self._order), 1):
-            found = self._find(ngrams)
-            example = np.zeros(len(self._counts), np.int64)
-            example[found[is_inside]] = np.flatnonzero(is_inside)
-            arcs = np.flatnonzero(example[:-1])
-            if shorter is not None:
-                source, self._failure[arcs] = shorter[example[arcs] - 1], shorter[example[arcs]]
-                inherited = reserves[source] * probability[self._failure[arcs]]
-                probability[arcs] = (self._counts[arcs] - smoothing.discount + inherited) / self._counts[source]
-            self._target[arcs] = arcs if length < self._order else self._failure[arcs]
-            shorter = found
-        self._weight = np.log10(probability)
+        probability, shorter = smoothing.word_probability(self._counts), found[0].take(block.codes)
+        for length, longer in enumerate(found[1:], 2):
+            for first in range(0, len(longer), _STRETCH):
+                starts = first + np.flatnonzero(longer[first : first + _STRETCH] >= 0)
+                arcs, source, failure = longer[starts], shorter[starts], shorter[starts + 1]
+                own = (self._counts[arcs] - smoothing.discount) / self._counts[source]
+                probability[arcs], self._failure[arcs] = own + backoff[source] * probability[failure], failure
+                is_last = block.is_end(starts + (length - 1)) | (length == self._order)
+                self._target[arcs[is_last]] = self._target[failure[is_last]]
+            shorter = longer
+        self._weight, self._failure_weight = np.log10(probability, out=probability), np.log10(backoff, out=backoff)
 
     def count_of(self, words: np.ndarray) -> np.ndarray:
         return self._counts[self._find(words)]

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.automaton import BackoffAutomaton, Smoothing
 from tallyhouse.llm.batches import run_starts, small_batches
-from tallyhouse.llm.parcels import Records, Route, by_key, select
+from tallyhouse.llm.parcels import Records, Route, key_order, pack_runs, select, unpack_runs
 from tallyhouse.llm.text import text_or_empty
 from tallyhouse.llm.token_blocks import BLOCK_SCHEMA, ROOT, TokenBlock
 from tallyhouse.operators.joins import stack_rows
@@ -30,21 +30,26 @@ from tallyhouse.sources.scratch import interim_tables, spool
 TEXT_BYTES_PER_BLOCK = 2**22
 NGRAMS_PER_SHARD = 2**21
 BITS_PER_HOP = 9
+STATES_PER_RUN = 2**13
 
-# N-grams are shuffled in this many passes, so that only a part of them is on disk at a time.
+# N-grams are shuffled in this many passes, so that only a part of them is on disk at a time. The first
+# word decides the pass, which an n-gram therefore shares with its history.
 PASSES = 6
 
-# This version of Parquet stores sorted keys by their differences.
-_DELTA_CODED = {"parquet.writer.version": "PARQUET_2_0"}
+# Likewise, the blocks are brought together with their replies in this many turns.
+TURNS = 3
 
-_COUNTS = {"key": np.uint64, "history": np.uint64, "count": np.int32, "is_listed": np.bool_}
-# Parts of a state, which add up: its own count, and the number and the uses of the arcs that leave it.
-_PARTS = {"key": np.uint64, "count": np.int64, "words": np.int8, "uses": np.int64, "arcs": np.int32}
+_COUNTS = {"key": np.uint64, "history": np.uint64, "count": np.int32}
+_STATES = {"key": np.uint64, "count": np.int64}
+# A word that follows a history repeatedly is discounted only once. What that saves is added up by history.
+_REPEATS = {"history": np.uint64, "saved": np.float64}
+_SAVINGS = {"key": np.uint64, "savings": np.float64}
 # A request names its block and the n-gram's pass and place there. A reply is keyed by that block.
 _REQUESTS = {"key": np.uint64, "block": np.uint64, "place": np.int32}
-_REPLIES = {"key": np.uint64, "place": np.int32, "count": np.int64, "reserve": np.float64}
+_REPLIES = {"key": np.uint64, "place": np.int32, "count": np.int64, "savings": np.float64}
 
-_STATES = pa.schema({"key": "int64", "count": "int64", "reserve": "double", "is_word": "bool"})
+_STATE_RUNS = "first long, last long, key binary, count binary, history binary, saved binary, tokens long, types long"
+_SAVING_RUNS = "first long, last long, key binary, savings binary"
 _SCORES = pa.schema(
     {"doc_id": "int64", "n_tokens": "int64", "n_known": "int64", "base_score": "double", "score": "double"}
 )
@@ -52,11 +57,26 @@ _SCORES = pa.schema(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``states`` has the ``key``, ``count`` and ``reserve`` of every n-gram; see ``BackoffAutomaton``."""
+    """A row of ``runs`` packs n-grams of one pass (``part``), from a ``first`` to a ``last`` key.
 
-    states: DataFrame
+    It has either their ``count`` or their ``savings``; see ``Smoothing.reserve``. Most n-grams occur once and
+    save nothing, so few histories have any.
+    """
+
+    runs: DataFrame
     smoothing: Smoothing
 
+    @property
+    def states(self) -> DataFrame:
+        """The ``key`` and ``count`` of every n-gram."""
+
+        def unpack_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+                states = unpack_runs(run, _STATES)
+                yield pa.record_batch(states | {"key": states["key"].view(np.int64)})
+
+        return self.runs.where("count IS NOT NULL").mapInArrow(unpack_states, "key long, count long")
+
 
 def train_language_model(docs: DataFrame, order: int = 3, discount: float = 0.75) -> LanguageModel:
     """Count the n-grams of all ``docs``: words with A to Z in lower case, then one end token.
@@ -69,10 +89,9 @@ def train_language_model(docs: DataFrame, order: int = 3, discount: float = 0.75
     with interim_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))
         ngrams = order * _total_tokens(blocks)
-        passes = (_states(blocks, order, discount, ngrams, part) for part in range(PASSES))
-        states = stack_rows(*(spool(rows, _DELTA_CODED) for rows in passes))
-    tokens, types = states.where("is_word").selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    return LanguageModel(states.drop("is_word"), Smoothing(order, discount, tokens, types))
+        runs = stack_rows(*(_learn(blocks, order, discount, ngrams // PASSES, part) for part in range(PASSES)))
+    tokens, types = runs.selectExpr("coalesce(sum(tokens), 0)", "coalesce(sum(types), 0)").first()
+    return LanguageModel(runs, Smoothing(order, discount, tokens, types))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -93,17 +112,24 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # A shard's task holds its part of the model too, however few documents ask.
         there = _route(_REQUESTS, max(ngrams, smoothing.order * smoothing.train_tokens) // PASSES)
         back = _route(_REPLIES, ngrams)
-        replies = stack_rows(*(store(_look_up(blocks, model, there, back, part)) for part in range(PASSES)))
+        # Replies pile up on disk, so the largest passes go first.
+        sizes = dict(model.runs.groupBy("part").sum("tokens").collect())
+        parts = sorted(range(PASSES), key=lambda part: -sizes.get(part, 0))
+        replies = stack_rows(*(store(_look_up(blocks, model, there, back, part)) for part in parts))
 
         def score_blocks(rows: pa.Table, parcels: pa.Table) -> pa.Table:
             known = back.open(parcels)
-            each = (_score(block, select(known, known["key"] == key), smoothing) for key, block in _keyed_blocks(rows))
+            asker = known.pop("key")
+            each = (_score(block, select(known, asker == key), smoothing) for key, block in _keyed_blocks(rows))
             return pa.Table.from_batches(each, _SCORES)
 
-        homes = blocks.withColumn("shard", back.shard_of("block")).groupBy("shard")
-        answered = homes.cogroup(back.deliver(replies).groupBy("shard"))
-        scores = answered.applyInArrow(score_blocks, from_arrow_schema(_SCORES))
-        return spool(scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+        turns, scores = min(TURNS, 2**back.bits), []
+        for turn in range(turns):
+            due = blocks.where(back.first_hop_of("block") % turns == turn).withColumn("shard", back.shard_of("block"))
+            parcels = back.deliver(replies.where(F.col("shard") % turns == turn))
+            answered = due.groupBy("shard").cogroup(parcels.groupBy("shard"))
+            scores.append(spool(answered.applyInArrow(score_blocks, from_arrow_schema(_SCORES))))
+        return stack_rows(*scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def _token_blocks(docs: DataFrame) -> DataFrame:
@@ -126,57 +152,71 @@ def _total_tokens(blocks: DataFrame) -> int:
 
 
 def _route(fields: dict[str, type], ngrams: int) -> Route:
-    return Route(fields, (ngrams // NGRAMS_PER_SHARD).bit_length(), BITS_PER_HOP)
+    return Route(fields, (ngrams // NGRAMS_PER_SHARD).bit_length(), BITS_PER_HOP, rising=("key", "place"))
 
 
-def _in_pass(keys: np.ndarray, part: int) -> np.ndarray:
-    return keys.astype(np.uint8) % PASSES == part
+def _first_words(block: TokenBlock, part: int) -> np.ndarray:
+    return block.vocabulary.astype(np.uint8) % PASSES == part
 
 
-def _states(blocks: DataFrame, order: int, discount: float, ngrams: int, part: int) -> DataFrame:
-    """One pass's finished share of the model: words, and the longer n-grams that outlast the discount.
+def _runs(records: Records, fields: dict[str, type], starts: np.ndarray) -> dict:
+    """The columns that hold ``records``, which are sorted by key, as runs that begin at ``starts``."""
+    keys = records["key"].view(np.int64)
+    return {"first": keys[starts], "last": keys[np.roll(starts, -1) - 1], **pack_runs(records, fields, starts)}
+
+
+def _learn(blocks: DataFrame, order: int, discount: float, ngrams: int, part: int) -> DataFrame:
+    """One pass's finished share of the model, stored."""
+    with interim_tables(blocks.sparkSession) as store:
+        counts = store(_count(blocks, order, discount, ngrams, part))
+        return spool(stack_rows(counts.drop(*_REPEATS), _savings(counts, ngrams))).withColumn("part", F.lit(part))
 
-    A pass counts its histories together with all their arcs, so no counts have to be kept for a later one.
-    An n-gram that is the history of none is listed in the pass of its own history.
-    """
-    # An n-gram can be counted in two passes: as a history and as an arc.
-    counting, joining = (_route(fields, 2 * ngrams // PASSES) for fields in (_COUNTS, _PARTS))
 
-    def is_arc(histories: np.ndarray) -> np.ndarray:
-        return (histories != ROOT) & _in_pass(histories, part)
+def _count(blocks: DataFrame, order: int, discount: float, ngrams: int, part: int) -> DataFrame:
+    """The counts of one pass, in runs: words, and the longer n-grams that outlast the discount."""
+    route, run_length = _route(_COUNTS, ngrams), STATES_PER_RUN
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in TokenBlock.from_rows(batch)):
-            chosen = []
-            for length, (keys, histories, is_inside) in enumerate(block.ngrams(order), 1):
-                arcs = is_arc(histories)
-                is_listed = arcs if length == order > 1 else _in_pass(keys, part)
-                places = np.flatnonzero(is_inside & (arcs | is_listed))
-                chosen.append((keys[places], histories[places], np.ones(len(places), np.int32), is_listed[places]))
-            yield counting.send(_add_up(dict(zip(_COUNTS, map(np.concatenate, zip(*chosen)))), "count"))
+            words = _first_words(block, part)
+            chosen = [(block.vocabulary[words], np.full(words.sum(), ROOT, np.uint64), block.word_counts()[words])]
+            for keys, histories, _ in block.phrases(order, words):
+                chosen.append((keys, histories, np.ones(len(keys), np.int8)))
+            yield route.send(_add_up(dict(zip(_COUNTS, map(np.concatenate, zip(*chosen)))), "count"))
 
     def count_shard(parcels: pa.Table) -> pa.Table:
-        totals = _add_up(counting.open(parcels), "count")
-        kept = (totals["count"] > discount) | (totals["history"] == ROOT)
-        own, arcs = select(totals, kept & totals["is_listed"]), select(totals, kept & is_arc(totals["history"]))
-        first, last = (0, len(arcs["key"])), (len(own["key"]), 0)
-        parts = {
-            "count": np.pad(own["count"], first),
-            "words": np.pad(own["history"] == ROOT, first),
-            "uses": np.pad(arcs["count"], last),
-            "arcs": np.pad(np.ones(len(arcs["key"]), np.int32), last),
-        }
-        return pa.table(joining.send(_add_up({"key": np.concatenate([own["key"], arcs["history"]]), **parts}, *parts)))
-
-    def join_shard(parcels: pa.Table) -> pa.Table:
-        states = _add_up(joining.open(parcels), "count", "words", "uses", "arcs")
-        reserves = states["count"] - states["uses"] + states["arcs"] * float(discount)
-        columns = [states["key"].view(np.int64), states["count"], reserves, states["words"] > 0]
-        return pa.table(columns, schema=_STATES)
-
-    counts = counting.deliver(blocks.mapInArrow(count_blocks, counting.schema))
-    parts = joining.deliver(counts.groupBy("shard").applyInArrow(count_shard, joining.schema))
-    return parts.groupBy("shard").applyInArrow(join_shard, from_arrow_schema(_STATES))
+        states = _add_up(route.open(parcels), "count")
+        if discount >= 1:
+            states = select(states, (states["count"] > discount) | (states["history"] == ROOT))
+        counts, is_word = states["count"], states["history"] == ROOT
+        starts, repeated = np.arange(0, len(counts), run_length), np.flatnonzero((counts > 1) & ~is_word)
+        repeats = {"history": states["history"][repeated], "saved": counts[repeated] * min(discount, 1) - discount}
+        return pa.table(
+            _runs(states, _STATES, starts)
+            | pack_runs(repeats, _REPEATS, repeated.searchsorted(starts))
+            | {"tokens": np.add.reduceat(counts * is_word, starts), "types": np.add.reduceat(is_word, starts)}
+        )
+
+    parcels = route.deliver(blocks.mapInArrow(count_blocks, route.schema))
+    return parcels.groupBy("shard").applyInArrow(count_shard, _STATE_RUNS)
+
+
+def _savings(counts: DataFrame, ngrams: int) -> DataFrame:
+    """What the repeated n-grams of ``counts`` save, in runs by history."""
+    # A repeated n-gram takes two occurrences at least.
+    route, run_length = _route(_SAVINGS, ngrams // 2), STATES_PER_RUN
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeats = unpack_runs(batch, _REPEATS)
+            yield route.send(_add_up({"key": repeats["history"], "savings": repeats["saved"]}, "savings"))
+
+    def add_shard(parcels: pa.Table) -> pa.Table:
+        savings = _add_up(route.open(parcels), "savings")
+        return pa.table(_runs(savings, _SAVINGS, np.arange(0, len(savings["key"]), run_length)))
+
+    parcels = route.deliver(counts.select(*_REPEATS).mapInArrow(report, route.schema))
+    return parcels.groupBy("shard").applyInArrow(add_shard, _SAVING_RUNS)
 
 
 def _look_up(blocks: DataFrame, model: LanguageModel, there: Route, back: Route, part: int) -> DataFrame:
@@ -185,29 +225,56 @@ def _look_up(blocks: DataFrame, model: LanguageModel, there: Route, back: Route,
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, block in (keyed for batch in batches for keyed in _keyed_blocks(batch)):
-            keys = _distinct([keys[is_inside & _in_pass(keys, part)] for keys, _, is_inside in block.ngrams(order)])
-            places = PASSES * np.arange(len(keys)) + part
-            yield there.send({"key": keys, "block": np.full(len(keys), key), "place": places})
+            words = _first_words(block, part)
+            keys = _distinct([block.vocabulary[words], *(keys for keys, _, _ in block.phrases(order, words))])
+            yield there.send({"key": keys, "block": np.full(len(keys), key), "place": _places(len(keys), part)})
 
-    def answer(parcels: pa.Table, states: pa.Table) -> pa.Table:
+    def answer(parcels: pa.Table, runs: pa.Table) -> pa.Table:
         requests = there.open(parcels)
-        found = pd.Index(states["key"].to_numpy().view(np.uint64)).get_indexer(requests["key"])
+        states, saved = (unpack_runs(runs.select([*fields]).drop_null(), fields) for fields in (_STATES, _SAVINGS))
+        find = pd.Index(states["key"]).get_indexer
+        # A run may reach into other shards. The spare last entry takes the savings that belong there.
+        savings = np.zeros(len(states["key"]) + 1)
+        savings[find(saved["key"])] = saved["savings"]
+        found = find(requests["key"])
         hits = np.flatnonzero(found >= 0)
         hits = hits[np.argsort(requests["block"][hits], kind="stable")]
-        figures = {name: states[name].to_numpy()[found[hits]] for name in ("count", "reserve")}
+        figures = select({"count": states["count"], "savings": savings}, found[hits])
         return pa.table(back.send({"key": requests["block"][hits], "place": requests["place"][hits], **figures}))
 
     requests = there.deliver(blocks.mapInArrow(ask, there.schema))
-    states = model.states.where(f"(key & 255) % {PASSES} = {part}").withColumn("shard", there.shard_of("key"))
-    return requests.groupBy("shard").cogroup(states.groupBy("shard")).applyInArrow(answer, back.schema)
+    shards = F.explode(F.sequence(there.shard_of("first"), there.shard_of("last"))).alias("shard")
+    runs = model.runs.where(f"part = {part}").select(shards, *(_STATES | _SAVINGS))
+    return requests.groupBy("shard").cogroup(runs.groupBy("shard")).applyInArrow(answer, back.schema)
 
 
-def _score(block: TokenBlock, known: Records, smoothing: Smoothing) -> pa.RecordBatch:
-    asked = _distinct([keys[is_inside] for keys, _, is_inside in block.ngrams(smoothing.order)])
-    keys, (places, parts) = np.empty(len(known["place"]), np.uint64), np.divmod(known["place"], PASSES)
+def _places(ngrams: int, part: int) -> np.ndarray:
+    """The numbers by which a block knows its distinct n-grams of one pass, in key order."""
+    return np.arange(part, PASSES * ngrams, PASSES)
+
+
+def _automaton(block: TokenBlock, known: Records, smoothing: Smoothing) -> BackoffAutomaton:
+    """Replies carry no n-grams, so the block lists its own again to see which ones they are about."""
+    # The last entries of these two take the unknown n-grams.
+    reply_at, keys = np.full(known["place"].max(initial=0) + 2, -1), np.empty(len(known["place"]) + 1, np.uint64)
+    reply_at[known["place"]] = np.arange(len(known["place"]))
+    found = np.full(smoothing.order * len(block.codes), -1)
     for part in range(PASSES):
-        keys[parts == part] = asked[_in_pass(asked, part)][places[parts == part]]
-    automaton = BackoffAutomaton(block, keys, known["count"], known["reserve"], smoothing)
+        words = _first_words(block, part)
+        listed = [(block.vocabulary[words], np.flatnonzero(words))]
+        for row, (asked, _, places) in enumerate(block.phrases(smoothing.order, words), 1):
+            listed.append((asked, row * len(block.codes) + places))
+        asked, cells = map(np.concatenate, zip(*listed))
+        order, asked = key_order(asked)
+        starts = run_starts(asked)
+        replies = reply_at.take(_places(len(starts), part), mode="clip")
+        keys[replies], found[cells[order]] = asked[starts], replies.repeat(np.diff(starts, append=len(asked)))
+    reserves = smoothing.reserve(known["count"], known["savings"])
+    return BackoffAutomaton(block, keys[:-1], known["count"], reserves, found.reshape(smoothing.order, -1), smoothing)
+
+
+def _score(block: TokenBlock, known: Records, smoothing: Smoothing) -> pa.RecordBatch:
+    automaton = _automaton(block, known, smoothing)
     word_counts, openings = automaton.count_of(block.vocabulary), block.openings()
 
     def per_document(values: np.ndarray) -> np.ndarray:
@@ -228,9 +295,10 @@ def _distinct(parts: list[np.ndarray]) -> np.ndarray:
 
 def _add_up(records: Records, *amounts: str) -> Records:
     """One record per key, in key order, with the sums of ``amounts``."""
-    records = by_key(records)
-    starts = run_starts(records["key"])
-    return {
-        name: np.add.reduceat(values, starts, dtype=np.int64) if name in amounts else values[starts]
+    order, keys = key_order(records["key"])
+    starts = run_starts(keys)
+    return {"key": keys[starts]} | {
+        name: np.add.reduceat(values[order], starts) if name in amounts else values[order[starts]]
         for name, values in records.items()
+        if name != "key"
     }

@@ -8,7 +8,7 @@ there are; beyond that, relays gather parcels and split them further.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,29 +25,84 @@ Records = dict[str, np.ndarray]
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane, in which small or sorted ones shrink well."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes), 1)
+    stream, pieces = zstandard.ZstdCompressor(1).compressobj(values.nbytes), []
+    # In a block of its own, a plane gets a code that suits it.
+    for plane in np.ascontiguousarray(planes):
+        pieces += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*pieces, stream.flush()])
 
 
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    values = np.empty(planes.shape[::-1], np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.ravel().view(dtype)
+
+
+def pack_runs(
+    records: Records, fields: Mapping[str, type], starts: np.ndarray, rising: Collection[str] = ("key",)
+) -> dict[str, pa.Array]:
+    """For each field, the packed runs that begin at ``starts``. ``rising`` fields are stored by their differences."""
+    packed = {}
+    for name, kind in fields.items():
+        values = records[name].astype(kind, copy=False)
+        if name in rising:
+            firsts, values = values[starts], np.diff(values, prepend=kind(0))
+            values[starts] = firsts
+        packed[name] = pa.array(map(pack, np.split(values, starts)[1:]), pa.binary())
+    return packed
+
+
+def unpack_runs(
+    rows: pa.RecordBatch | pa.Table, fields: Mapping[str, type], rising: Collection[str] = ("key",)
+) -> Records:
+    records = {}
+    for name, kind in fields.items():
+        runs = (unpack(packed.as_py(), kind) for packed in rows[name])
+        if name in rising:
+            runs = (run.cumsum(dtype=kind) for run in runs)
+        records[name] = np.concatenate([np.empty(0, kind), *runs])
+    return records
 
 
 def select(records: Records, chosen: np.ndarray) -> Records:
     return {name: values[chosen] for name, values in records.items()}
 
 
+def key_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort``, and the sorted keys.
+
+    A plain sort with each key's place in its low bits is much faster, and those bits rarely decide among hashes.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    keys = keys[order]
+    if (keys[1:] >= keys[:-1]).all():
+        return order, keys
+    exact = np.argsort(keys, kind="stable")
+    return order[exact], keys[exact]
+
+
 def by_key(records: Records) -> Records:
-    return select(records, np.argsort(records["key"]))
+    return select(records, key_order(records["key"])[0])
 
 
 @dataclass(frozen=True)
 class Route:
-    """The way of records with these ``fields`` to ``2 ** bits`` shards, ``bits_per_hop`` at a time."""
+    """The way of records with these ``fields`` to ``2 ** bits`` shards, ``bits_per_hop`` at a time.
+
+    ``rising`` names the whole-number fields that mostly ascend.
+    """
 
     fields: Mapping[str, type]
     bits: int
     bits_per_hop: int
+    rising: Collection[str] = ("key",)
 
     @property
     def schema(self) -> str:
@@ -56,15 +111,15 @@ class Route:
     def shard_of(self, key: str) -> Column:
         return F.expr(f"{key} >>> 1 >>> {63 - self.bits}")
 
+    def first_hop_of(self, key: str) -> Column:
+        """The ``shard`` of a key's parcel before it is delivered."""
+        return F.expr(f"{key} >>> 1 >>> {63 - min(self.bits, self.bits_per_hop)}")
+
     def send(self, records: Records, bits_done: int = 0) -> pa.RecordBatch:
         """The parcels for the next hop of records that are sorted by key."""
         shards = (records["key"] >> 1 >> 63 - min(self.bits, bits_done + self.bits_per_hop)).view(np.int64)
         starts = run_starts(shards)
-        packed = {
-            name: pa.array(map(pack, np.split(records[name].astype(kind, copy=False), starts)[1:]), pa.binary())
-            for name, kind in self.fields.items()
-        }
-        return pa.record_batch({"shard": shards[starts], **packed})
+        return pa.record_batch({"shard": shards[starts], **pack_runs(records, self.fields, starts, self.rising)})
 
     def deliver(self, parcels: DataFrame, bits_done: int = 0) -> DataFrame:
         """Relay sent parcels until ``shard`` is their final one. A relay handles as much as a shard does."""
@@ -79,7 +134,4 @@ class Route:
         return self.deliver(salted.groupBy("shard", "relay").applyInArrow(relay, self.schema), bits_done)
 
     def open(self, parcels: pa.Table) -> Records:
-        return {
-            name: np.concatenate([np.empty(0, kind), *(unpack(packed.as_py(), kind) for packed in parcels[name])])
-            for name, kind in self.fields.items()
-        }
+        return unpack_runs(parcels, self.fields, self.rising)

@@ -35,7 +35,7 @@ class TokenBlock:
 
     Attributes:
         lengths: The tokens of each document, without the end that stands before it.
-        vocabulary: The hash of each distinct token.
+        vocabulary: The hash of each distinct token, that of the end last.
         codes: The tokens of all documents, as places in the vocabulary.
     """
 
@@ -52,32 +52,50 @@ class TokenBlock:
         edges = np.concatenate([counts.cumsum() - counts, counts.cumsum()])
         codes = np.insert(words.indices.to_numpy(), edges, len(distinct) - 1)
         vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return cls(batch["doc_id"].to_pylist(), counts + 1, vocabulary, codes)
+        # Both arrays pack better if common words have small codes, and equally common ones ascending hashes.
+        order = np.append(np.lexsort((vocabulary[:-1], -np.bincount(codes)[:-1])), len(distinct) - 1)
+        renumbered = np.empty(len(order), np.int32)
+        renumbered[order] = np.arange(len(order))
+        return cls(batch["doc_id"].to_pylist(), counts + 1, vocabulary[order], renumbered.take(codes))
 
     @classmethod
     def from_rows(cls, rows: pa.RecordBatch | pa.Table) -> Iterator[TokenBlock]:
         for place in range(len(rows)):
             row = rows.slice(place, 1).to_pylist()[0]
-            lengths, vocabulary = unpack(row["lengths"], np.int64), unpack(row["vocabulary"], np.uint64)
+            lengths, vocabulary = unpack(row["lengths"], np.int64), unpack(row["vocabulary"], np.uint64).cumsum()
             yield cls(row["doc_ids"], lengths, vocabulary, unpack(row["codes"], np.int32))
 
     def to_row(self) -> pa.RecordBatch:
-        packed = {name: [pack(getattr(self, name))] for name in ("lengths", "vocabulary", "codes")}
+        steps = np.diff(self.vocabulary, prepend=np.uint64(0))
+        packed = {"lengths": [pack(self.lengths)], "vocabulary": [pack(steps)], "codes": [pack(self.codes)]}
         return pa.record_batch({"doc_ids": pa.array([self.doc_ids], pa.list_(pa.int64())), **packed})
 
     def openings(self) -> np.ndarray:
         """The places of the ends that stand before the documents."""
         return np.cumsum(self.lengths + 1) - self.lengths - 1
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 1 to ``order``, three arrays about the n-gram that ends at each place.
+    def is_end(self, places: np.ndarray) -> np.ndarray:
+        return self.codes[places] == len(self.vocabulary) - 1
 
-        These are its key, the key of its history, and whether it lies within a document.
+    def word_counts(self) -> np.ndarray:
+        """How often each token of the vocabulary occurs, without the ends that stand before the documents."""
+        counts = np.bincount(self.codes)
+        counts[-1] = len(self.lengths)
+        return counts
+
+    def phrases(self, order: int, first_words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 2 to ``order``, the n-grams within documents that begin with one of ``first_words``.
+
+        ``first_words`` is a mask of the vocabulary. Each occurrence gives its key, the key of its history,
+        and its first place.
         """
-        words, openings = self.vocabulary[self.codes], self.openings()
-        histories, is_inside = np.full(len(words), ROOT, np.uint64), np.ones(len(words), bool)
-        for length in range(1, order + 1):
-            is_inside[openings + np.minimum(max(length - 2, 0), self.lengths)] = False
-            keys = extend(histories, words)
-            yield keys, histories, is_inside
-            histories = np.roll(keys, 1)
+        may_begin = first_words.take(self.codes)
+        may_begin[self.openings() + self.lengths] = False
+        starts = np.flatnonzero(may_begin)
+        keys = self.vocabulary.take(self.codes.take(starts))
+        for step in range(1, order):
+            if step > 1:
+                goes_on = ~self.is_end(starts + (step - 1))
+                starts, keys = starts[goes_on], keys[goes_on]
+            histories, keys = keys, extend(keys, self.vocabulary.take(self.codes[step:].take(starts)))
+            yield keys, histories, starts

@@ -2,11 +2,15 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm import language_model
 from tallyhouse.llm.language_model import score_documents, train_language_model
+from tallyhouse.llm.parcels import key_order
 from tests.comparison import rows_of
 from tests.costs import shuffles
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns, words
@@ -93,3 +97,27 @@ def test_training_never_shuffles_a_row_per_ngram(spark):
         model = train_language_model(docs)
     assert model.states.count() == 5_001 + 5_001 + 5_000
     assert shuffled.rows < 100
+
+
+def test_the_model_stays_packed_on_disk_and_while_scoring(spark):
+    docs = table(spark, [(1, " ".join(map(str, range(100_000))))])
+    model = train_language_model(docs)
+    with shuffles(spark) as shuffled:
+        assert rows_of(score_documents(docs, model), "n_known") == [(100_001,)]
+    assert shuffled.rows < 200
+    assert sum(Path(urlparse(file).path).stat().st_size for file in model.states.inputFiles()) < 7 * 300_002
+
+
+def test_a_run_of_states_answers_in_every_shard_that_it_spans(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STATES_PER_RUN", 20)
+    seen = ["", *(prose(seed, 40, 9) for seed in range(5))]
+    texts = [*seen, None, *(prose(seed, 40, 12) for seed in range(20))]
+    model, plain = train_language_model(table(spark, enumerate(seen)), 4, 0.3), PlainModel(seen, 4, 0.3)
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 50)
+    scores = dict(rows_of(score_documents(table(spark, enumerate(texts)), model), "doc_id", "score"))
+    assert scores == pytest.approx({n: plain.scores(text)[-1] for n, text in enumerate(texts)}, rel=1e-9)
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_ordered():
+    keys = np.array([2**63 + 1, 3, 2**63, 1, 3, 0], np.uint64)
+    assert [part.tolist() for part in key_order(keys)] == [[5, 3, 1, 4, 2, 0], sorted(keys.tolist())]

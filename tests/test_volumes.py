@@ -11,7 +11,7 @@ from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.scratch import spool
 from tallyhouse.sources.tables import SILVER
 from tests.builders import line, silver_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.costs import shuffles
 
 LINES = 40_000
@@ -149,3 +149,10 @@ def test_the_cube_does_not_shuffle_a_copy_per_subtotal(spark, refreshed):
 def test_unsorted_silver_equals_silver(spark, sample_dir):
     sample = Dataset(spark, sample_dir)
     assert_same_rows(sample.unsorted_silver(), sample.silver())
+
+
+def test_a_customers_products_travel_without_the_other_totals(refreshed, capsys):
+    totals = rfm.customer_totals(refreshed.read(SILVER))
+    totals.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert set(rows_of(totals, "frequency", "total_items", "unique_products")) == {(4, 200, 200)}

@@ -156,3 +156,9 @@ def test_a_customers_products_travel_without_the_other_totals(refreshed, capsys)
     totals.explain()
     assert "Expand" not in capsys.readouterr().out
     assert set(rows_of(totals, "frequency", "total_items", "unique_products")) == {(4, 200, 200)}
+
+
+def test_changes_are_recorded_without_a_shuffle(spark, refreshed, warehouse):
+    with shuffles(spark) as shuffled:
+        _, recorded = incremental._record_changes(warehouse, refreshed.read(SILVER))
+    assert (recorded.count(), shuffled.rows) == (LINES, 0)

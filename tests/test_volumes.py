@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.operators import joins, marts, rfm, tallies, trends
+from tallyhouse.operators import changes, joins, marts, rfm, tallies, trends
 from tallyhouse.plans import audit, incremental, maintenance, refresh
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
@@ -162,3 +162,14 @@ def test_changes_are_recorded_without_a_shuffle(spark, refreshed, warehouse):
     with shuffles(spark) as shuffled:
         _, recorded = incremental._record_changes(warehouse, refreshed.read(SILVER))
     assert (recorded.count(), shuffled.rows) == (LINES, 0)
+
+
+@pytest.mark.parametrize("words", [1, 2**20], ids=["overfull", "roomy"])
+def test_new_lines_are_not_shuffled_to_be_compared(spark, refreshed, monkeypatch, words):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", words)
+    incoming = refreshed.read(SILVER)
+    existing = incoming.where("int(invoice_no) < 9").withColumn("quantity", incoming.invoice_no.cast("int") % 3)
+    with shuffles(spark) as shuffled:
+        found = spool(changes.screened_changes(existing, incoming))
+    assert_same_rows(found, changes.line_changes(existing, incoming))
+    assert (shuffled.rows < LINES / 4) == (words > 1)

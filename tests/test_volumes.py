@@ -192,3 +192,17 @@ def test_a_large_range_of_descriptions_is_stored_once(spark, warehouse):
     repeated = lines.selectExpr(f"sha2(string(pmod(hash(id), {descriptions})), 256) AS description")
     stored = warehouse.replace(BRONZE, repeated)
     assert sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()) < 64 * descriptions
+
+
+def test_buyers_are_counted_without_shuffling_descriptions(spark, refreshed):
+    with shuffles(spark) as shuffled:
+        sales = marts.product_sales(refreshed.read(SILVER)).collect()
+    assert {row.unique_customers for row in sales} == {20}
+    assert shuffled.size < TEXT_BYTES / 5
+
+
+def test_products_whose_digests_clash_keep_their_own_buyers(spark, monkeypatch):
+    monkeypatch.setattr(marts, "key_digest", lambda key: joins.key_digest(["product_category"]))
+    lines = [line("1", "100", customer=1), line("2", "100", customer=2), line("3", "200", customer=3)]
+    sales = marts.product_sales(silver_frame(spark, [raw | {"description": None} for raw in lines]))
+    assert dict(rows_of(sales, "stock_code", "unique_customers")) == {"100": 2, "200": 1}

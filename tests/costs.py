@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 class Shuffled:
     rows: int = 0
     size: int = 0
+    # The mean that a task reads, in the stage where that is greatest.
+    rows_per_task: int = 0
 
 
 @contextmanager
@@ -32,3 +34,4 @@ def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
             stage = core.statusStore().lastStageAttempt(number)
             shuffled.rows += stage.shuffleWriteRecords()
             shuffled.size += stage.shuffleWriteBytes()
+            shuffled.rows_per_task = max(shuffled.rows_per_task, stage.shuffleReadRecords() // max(stage.numTasks(), 1))

@@ -199,3 +199,20 @@ def test_the_counts_of_a_common_item_add_up_across_its_shards(spark, monkeypatch
     monkeypatch.setattr("tallyhouse.operators.overlap.PAIRS_PER_TASK", 2)
     members = frame(spark, [(number, item) for number in range(20) for item in "AB"], "set_id", "item")
     assert [row.shared for row in overlapping_pairs(members, 20).collect()] == [20]
+
+
+@pytest.fixture
+def one_partition_and_small_tasks(configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    monkeypatch.setattr("tallyhouse.session.NARROW_ROWS_PER_PARTITION", 2_000)
+    monkeypatch.setattr("tallyhouse.session.NARROW_BYTES_PER_TASK", 2**14)
+
+
+@pytest.mark.usefixtures("one_partition_and_small_tasks")
+def test_pairs_are_counted_in_small_tasks_however_few_partitions_the_session_has(spark):
+    members = spark.range(20_000).selectExpr("id div 4 AS set_id", "id % 400 AS item")
+    with shuffles(spark) as shuffled:
+        pairs = overlapping_pairs(members, 3).collect()
+    assert [row.shared for row in pairs] == [50] * 600
+    assert shuffled.rows_per_task < 10_000
+    assert "spark.sql.adaptive.coalescePartitions.initialPartitionNum" not in spark.conf.getAll

@@ -9,7 +9,7 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from tallyhouse.operators.baskets import product_families
+from tallyhouse.operators.baskets import basket_members, product_families
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.overlap import overlapping_pairs
 from tallyhouse.operators.similarity import SetMatcher, similar_customers
@@ -216,3 +216,12 @@ def test_pairs_are_counted_in_small_tasks_however_few_partitions_the_session_has
     assert [row.shared for row in pairs] == [50] * 600
     assert shuffled.rows_per_task < 10_000
     assert "spark.sql.adaptive.coalescePartitions.initialPartitionNum" not in spark.conf.getAll
+
+
+@pytest.mark.usefixtures("one_partition_and_small_tasks")
+def test_baskets_are_formed_in_small_tasks_however_few_partitions_the_session_has(spark):
+    columns = ("string(id div 4) AS invoice_no", "string(id % 400) AS stock_code", "'Product' AS product_category")
+    with shuffles(spark) as shuffled:
+        members = basket_members(spark.range(20_000).selectExpr(*columns))
+    assert members.count() == 20_000
+    assert shuffled.rows_per_task < 10_000

@@ -206,3 +206,10 @@ def test_products_whose_digests_clash_keep_their_own_buyers(spark, monkeypatch):
     lines = [line("1", "100", customer=1), line("2", "100", customer=2), line("3", "200", customer=3)]
     sales = marts.product_sales(silver_frame(spark, [raw | {"description": None} for raw in lines]))
     assert dict(rows_of(sales, "stock_code", "unique_customers")) == {"100": 2, "200": 1}
+
+
+def test_reconciliation_stores_its_layers_compactly(spark, data, tmp_path):
+    (month,) = QUERIES["revenue_reconciliation"](spark, data.data_dir, str(tmp_path)).collect()
+    assert month.is_balanced
+    # Bronze and silver each hold the 2,000 descriptions once, and compress them.
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*.parquet")) < 2 * 2_000 * 256

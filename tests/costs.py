@@ -16,6 +16,8 @@ class Shuffled:
     size: int = 0
     # The mean that a task reads, in the stage where that is greatest.
     rows_per_task: int = 0
+    # The bytes that all tasks hold for sorts and aggregations, in the stage where that is greatest.
+    memory: int = 0
 
 
 @contextmanager
@@ -34,4 +36,5 @@ def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
             stage = core.statusStore().lastStageAttempt(number)
             shuffled.rows += stage.shuffleWriteRecords()
             shuffled.size += stage.shuffleWriteBytes()
+            shuffled.memory = max(shuffled.memory, stage.peakExecutionMemory())
             shuffled.rows_per_task = max(shuffled.rows_per_task, stage.shuffleReadRecords() // max(stage.numTasks(), 1))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse import session as sessions
 from tallyhouse.operators import changes, joins, marts, rfm, tallies, trends
 from tallyhouse.operators.silver import split_repeats
-from tallyhouse.plans import audit, incremental, maintenance, refresh
+from tallyhouse.plans import audit, incremental, layers, maintenance, refresh
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.queries.dataset import Dataset
 from tallyhouse.sources.scratch import spool
@@ -213,3 +216,44 @@ def test_reconciliation_stores_its_layers_compactly(spark, data, tmp_path):
     assert month.is_balanced
     # Bronze and silver each hold the 2,000 descriptions once, and compress them.
     assert sum(file.stat().st_size for file in tmp_path.rglob("part-*.parquet")) < 2 * 2_000 * 256
+
+
+@pytest.mark.parametrize("months, tenths", [(3, 1), (40, 7)], ids=["few months", "more months than open files"])
+def test_silver_is_written_without_holding_its_lines_in_a_sort(spark, warehouse, months, tenths):
+    lines = spark.range(10 * LINES, numPartitions=1).selectExpr(
+        "repeat('MUG ', 64) AS description",
+        f"int(2020 + id * {months} div {10 * LINES} div 12) AS year",
+        f"int(1 + id * {months} div {10 * LINES} % 12) AS month",
+    )
+    with shuffles(spark) as shuffled:
+        stored = warehouse.replace(SILVER, lines, rebalance=False)
+    assert_same_rows(stored.groupBy(*lines.columns).count(), lines.groupBy(*lines.columns).count())
+    assert shuffled.memory < tenths * TEXT_BYTES
+
+
+@pytest.mark.parametrize("load", [layers.load_silver, layers.load_timeseries, layers.load_geography, layers.load_days])
+def test_layers_are_built_in_tasks_of_bounded_size(spark, data, monkeypatch, load):
+    fresh = Dataset(spark.newSession(), data.data_dir)
+    warehouse = fresh.warehouse(None)
+    layers.load_bronze(warehouse, fresh.raw().withColumn("stock_code", F.concat_ws("-", "stock_code", "invoice_no")))
+    layers.load_silver(warehouse)
+    fresh.spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    monkeypatch.setattr(sessions, "NARROW_ROWS_PER_PARTITION", 1_000)
+    monkeypatch.setattr(sessions, "NARROW_BYTES_PER_TASK", 2**13)
+    with shuffles(spark) as shuffled:
+        load(warehouse)
+    assert shuffled.rows >= LINES
+    assert shuffled.rows_per_task < 2_000
+
+
+def test_a_preferred_setting_lasts_until_the_last_job_that_needs_it_ends(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as slower_job:
+        with sessions.preferring(session, {setting: 5}):
+            slower_job.enter_context(sessions.preferring(session, {setting: 5}))
+        assert session.conf.get(setting) == "5"
+    assert setting not in session.conf.getAll
+    session.conf.set(setting, 2)
+    with sessions.preferring(session, {setting: 5}):
+        assert session.conf.get(setting) == "2"
+    assert session.conf.get(setting) == "2"
